@@ -12,9 +12,10 @@ from pyspark.sql.types import StringType
 
 END_MARK = "end of document 5f0c1d7e"
 
-# A literal made only of these tokens is JSON but for its quotes and three words.
-PLAIN_LITERAL = r"""\A\{(?:'(?:[^'"\\]++|\\u)*+'|[-+\d.eE,:\[\]{} ]++|None|True|False)*+\z"""
+# Python's constants and their JSON spellings.
 JSON_WORDS = {"None": "null", "True": "true", "False": "false"}
+# Text that JSON would accept or read differently from Python, once the quotes are swapped.
+NOT_PLAIN = ('"', "\\'", "\\/", *JSON_WORDS.values())
 
 
 def json_document(text: Column) -> Column:
@@ -51,12 +52,18 @@ def member(value: Column, name: str) -> Column:
 
 
 def plain_literal(text: Column) -> Column:
-    """Read a Python dict literal inside the JVM. Null means that ``any_literal`` has to decide."""
-    rewritten = text
+    """Read a Python dict literal inside the JVM. Null means that ``any_literal`` has to decide.
+
+    Most literals are JSON but for their quotes and three words. Each word is replaced together with a tab,
+    which JSON allows between values but not inside a string, so a quoted ``'None'`` is never altered.
+    """
+    rewritten = F.replace(text, F.lit("'"), F.lit('"'))
     for word, json_word in JSON_WORDS.items():
-        outside_strings = rf"\G((?:'[^']*+'|[^'{word[0]}]++)*+){word}"
-        rewritten = F.regexp_replace(rewritten, outside_strings, f"$1{json_word}")
-    return F.when(text.rlike(PLAIN_LITERAL), json_document(F.replace(rewritten, F.lit("'"), F.lit('"'))))
+        rewritten = F.replace(rewritten, F.lit(word), F.lit(f"\t{json_word}"))
+    is_plain = text.startswith("{") & text.endswith("}")
+    for fragment in NOT_PLAIN:
+        is_plain &= ~text.contains(fragment)
+    return F.when(is_plain, json_document(rewritten))
 
 
 def any_literal(text: Column) -> Column:

@@ -1,31 +1,49 @@
-"""Exact money arithmetic: amounts are added as decimals and become doubles only in a final result."""
+"""Money arithmetic that is exact at six decimals and does not depend on the order of rows.
 
-from __future__ import annotations
+Adding doubles loses digits, and adding wide decimals is several times slower. So an amount is split into
+whole dollars and whole millionths, each part is added without error, and only the total is rounded to the
+nearest double. A double holds all six decimals up to eight billion dollars, so totals can be compared and
+added again; beyond that it still holds sixteen digits.
+"""
 
-from decimal import Decimal
+from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from brokerloom.functions.names import ColumnOrName, column
-from brokerloom.schemas import MONEY
 
-CENT = Decimal("0.01")
+CENT = 0.01
+MILLIONTHS = 1e6
+
+
+def _split(amount: ColumnOrName) -> tuple[Column, Column]:
+    amount = column(amount)
+    dollars = F.rint(amount)
+    return dollars, F.floor((amount - dollars) * MILLIONTHS + 0.5)
+
 
+def _joined(dollars: Column, millionths: Column) -> Column:
+    return (dollars * MILLIONTHS + millionths) / MILLIONTHS
 
-def exact(amount: ColumnOrName) -> Column:
-    """An amount as a decimal with six places."""
-    return column(amount).cast(MONEY.simpleString())
 
+def exact_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The sum of a group's or a window's amounts, null if there are none."""
+    sums = (F.sum(part) for part in _split(amount))
+    return _joined(*(total.over(over) if over else total for total in sums))
 
-def exact_sum(amount: ColumnOrName) -> Column:
-    """The exact sum of a group's amounts, null if there are none."""
-    return F.sum(exact(amount))
 
+def exact_total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The sum of a group's or a window's amounts, 0 if there are none."""
+    return or_zero(exact_sum(amount, over))
 
-def exact_total(amount: ColumnOrName) -> Column:
-    """The exact sum of a group's amounts, 0 if there are none."""
-    return or_zero(exact_sum(amount))
+
+def exact_plus(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return _joined(*(one + other for one, other in zip(_split(left), _split(right))))
+
+
+def exact_minus(left: ColumnOrName, right: ColumnOrName) -> Column:
+    return exact_plus(left, -column(right))
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -33,15 +51,20 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
-    """``part / whole`` as a double, null if ``whole`` is 0."""
-    return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
+    """``part / whole``, null if ``whole`` is 0."""
+    return F.try_divide(part, whole)
+
+
+def platform_gain() -> Column:
+    """What the platform gained from a trade: the customer's gross result with the other sign."""
+    return F.negative("gross_pnl")
 
 
 def to_cents(amount: ColumnOrName) -> Column:
     """Round to two places, halves to even."""
-    return F.bround(exact(amount), 2)
+    return F.bround(amount, 2)
 
 
 def dollar_text(amount: ColumnOrName) -> Column:
     """An amount for display, such as ``$1234.50`` or ``$-7.00``."""
-    return F.concat(F.lit("$"), to_cents(amount).cast("string"))
+    return F.when(F.isnotnull(amount), F.format_string("$%.2f", to_cents(amount)))

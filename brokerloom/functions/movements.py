@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import exact, or_zero
+from brokerloom.functions.money import exact_total
 
 DEPOSIT = "deposit"
 WITHDRAWAL = "withdrawal"
@@ -30,25 +30,25 @@ def is_deposit_or_withdrawal() -> Column:
 
 
 def deposited() -> Column:
-    """The exact amount of a deposit, null for other movements."""
-    return F.when(is_deposit(), exact("transaction_amount"))
+    """The amount of a deposit, null for other movements."""
+    return F.when(is_deposit(), F.col("transaction_amount"))
 
 
 def withdrawn() -> Column:
-    """The exact amount of a withdrawal, null for other movements."""
-    return F.when(is_withdrawal(), exact("transaction_amount"))
+    """The amount of a withdrawal, null for other movements."""
+    return F.when(is_withdrawal(), F.col("transaction_amount"))
 
 
 def net_inflow() -> Column:
     """A deposit's amount, a withdrawal's amount negated, null for other movements."""
-    return F.coalesce(deposited(), -withdrawn())
+    return F.coalesce(deposited(), 0 - withdrawn())
 
 
 def cashflow_totals() -> list[Column]:
     """Aggregates for ``CASHFLOW_COLUMNS``, each 0 if there is nothing to add."""
     return [
         F.count_if(is_deposit()).alias("deposit_count"),
-        or_zero(F.sum(deposited())).alias("total_deposited"),
+        exact_total(deposited()).alias("total_deposited"),
         F.count_if(is_withdrawal()).alias("withdrawal_count"),
-        or_zero(F.sum(withdrawn())).alias("total_withdrawn"),
+        exact_total(withdrawn()).alias("total_withdrawn"),
     ]

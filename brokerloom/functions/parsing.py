@@ -61,9 +61,11 @@ def clock_time(text: Column) -> Column:
 
 def utc_time(text: Column) -> Column:
     """A date, or a date and time, converted to UTC. Text that names no zone is in UTC already."""
-    tail = F.substring(F.rtrim(text), -len("+00:00"), len("+00:00"))
-    offset = F.when(tail.rlike(r"\A[+-]\d\d:"), tail.try_cast("interval hour to minute"))
-    return clock_time(text) - F.coalesce(offset, F.expr("INTERVAL '0:00' HOUR TO MINUTE"))
+    zone = F.substring(F.rtrim(text), -len("+00:00"), len("+00:00"))
+    # An offset such as -03:30 is read as the number -330.
+    hhmm = F.replace(zone, F.lit(":")).try_cast("int")
+    offset = F.make_dt_interval(hours=(hhmm / 100).cast("int"), mins=hhmm % 100)
+    return clock_time(text) - F.when(zone.rlike(r"\A[+-]\d\d:"), offset).otherwise(F.make_dt_interval())
 
 
 def value_type_rank(text: Column) -> Column:

@@ -67,8 +67,8 @@ def first_midnight_from(time: ColumnOrName) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Exact seconds from ``start`` to ``end``, as a decimal."""
-    return (column(end) - column(start)).cast("decimal(18,6)")
+    """The seconds from ``start`` to ``end``, with their fraction."""
+    return F.call_function("div", column(end) - column(start), interval(timedelta(microseconds=1))) / 1e6
 
 
 def since_epoch(time: ColumnOrName) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.jobs.loads import load_screened, screen
+from brokerloom.jobs.loads import Batch, load_batch, screen
 from brokerloom.operators.columns import union_by_name
 from brokerloom.operators.screening import Screened
 from brokerloom.schemas import BIGINT, ENTITIES, INT, TEXT, schema
@@ -36,7 +36,8 @@ def load_batches(warehouse: Warehouse, staged: Books, stop_after: tuple[int, str
     """
     log = _log_of(warehouse)
     done = {(entry["batch_no"], entry["table_name"]) for entry in log.entries()}
-    steps = [step for step in staged_steps(staged) if step not in done]
+    sizes = batch_sizes(staged)
+    steps = sorted(sizes.keys() - done, key=_load_order)
     if stop_after:
         steps = [step for step in steps if _load_order(step) <= _load_order(stop_after)]
     if not steps:
@@ -52,10 +53,9 @@ def load_batches(warehouse: Warehouse, staged: Books, stop_after: tuple[int, str
 
         backlog = dict(concurrently(warehouse.spark, *(partial(typed_backlog, name) for name in ENTITIES)))
         for batch_no, name in steps:
-            batch = Screened(backlog[name].where(f"batch_no = {batch_no}"))
-            result = load_screened(warehouse, name, batch, load_id=f"batch-{batch_no}")
-            staged_rows = result.accepted_rows + result.rejected_rows
-            log.record({"batch_no": batch_no, "table_name": name, "staged_rows": staged_rows} | asdict(result))
+            rows = Screened(backlog[name].where(f"batch_no = {batch_no}"))
+            result = load_batch(warehouse, Batch(name, rows, sizes[batch_no, name]), f"batch-{batch_no}")
+            log.record({"batch_no": batch_no, "table_name": name} | asdict(result))
             warehouse.table(name).discard_superseded()
 
 
@@ -64,10 +64,11 @@ def load_log(warehouse: Warehouse) -> DataFrame:
     return _log_of(warehouse).read(LOAD_LOG)
 
 
-def staged_steps(staged: Books) -> list[tuple[int, str]]:
-    """The batches and tables that have rows, in load order: at most three entries for each day."""
+def batch_sizes(staged: Books) -> dict[tuple[int, str], int]:
+    """The number of staged rows by batch and table: at most three entries for each day."""
     tagged = (rows.selectExpr("batch_no", f"'{name}' AS name") for name, rows in staged.by_name().items())
-    return sorted(map(tuple, union_by_name(tagged).distinct().collect()), key=_load_order)
+    counts = union_by_name(tagged).groupBy("batch_no", "name").count()
+    return {(batch_no, name): rows for batch_no, name, rows in counts.collect()}
 
 
 def _load_order(step: tuple[int, str]) -> tuple[int, int]:

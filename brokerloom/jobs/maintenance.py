@@ -1,16 +1,13 @@
-"""Filling and resetting a warehouse, and publishing it to a relational database."""
+"""Filling and resetting a warehouse."""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
-
 from brokerloom.books import Books
 from brokerloom.operators.columns import no_rows
 from brokerloom.schemas import ENTITIES
 from brokerloom.session import concurrently
-from brokerloom.sources.database import Database
 from brokerloom.sources.warehouse import Warehouse
 
 
@@ -30,14 +27,3 @@ def recreate_tables(warehouse: Warehouse) -> None:
     replace_tables(warehouse, Books(**empty))
     for name in ENTITIES:
         warehouse.table(name).discard_superseded()
-
-
-def publish_to_database(books: Books, database: Database) -> None:
-    """Replace schema and rows of the three tables in a database."""
-    for name, rows in books.by_name().items():
-        database.replace(name, rows)
-
-
-def read_database(spark: SparkSession, database: Database) -> Books:
-    """The three tables as a database holds them, read in parallel ranges of their ids."""
-    return Books(**{name: database.read(spark, name, entity.key) for name, entity in ENTITIES.items()})

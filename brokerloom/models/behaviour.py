@@ -52,7 +52,7 @@ def predict_deposit_value(books: Books, learn_at: datetime, score_at: datetime)
 
     def examples(cutoff: datetime) -> DataFrame:
         depositors = _histories(books, cutoff).where("deposit_count > 0")
-        return depositors.selectExpr("user_id", "double(later_deposits) AS actual", "features")
+        return depositors.selectExpr("user_id", "later_deposits AS actual", "features")
 
     return with_forecast(examples(learn_at), examples(score_at), "actual", "predicted").drop("features")
 
@@ -61,14 +61,17 @@ def _histories(books: Books, cutoff: datetime) -> DataFrame:
     """Per customer, ``features`` from before the cutoff and ``later_`` totals from the month after it."""
 
     def age(time: str) -> Column:
-        return seconds_between(time, instant(cutoff)).cast("double") / timedelta(days=1).total_seconds()
+        return seconds_between(time, instant(cutoff)) / timedelta(days=1).total_seconds()
 
     kind = F.when(is_deposit(), "deposit").when(is_withdrawal(), "withdrawal")
     cash = books.deposits.withColumn("kind", kind).where("kind IS NOT NULL AND transaction_amount > 0")
+    # The result of a position that was still open at the cutoff was not known then.
+    known_result = F.when(F.col("position_closed") < instant(cutoff), F.col("net_pnl_real"))
+    trades = books.trades.withColumn("amount", known_result)
     events = union_by_name(
         [
             cash.selectExpr("user_id", "kind", "transaction_created AS time", "transaction_amount AS amount"),
-            books.trades.selectExpr("user_id", "'trade' AS kind", "position_created AS time", "net_pnl_real AS amount"),
+            trades.selectExpr("user_id", "'trade' AS kind", "position_created AS time", "amount"),
         ]
     )
     events = events.where(F.col("time") < instant(cutoff + timedelta(HORIZON_DAYS))).withColumn("age", age("time"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerloom.session import materialize_counted
+from brokerloom.sources.scratch import Scratch
 
 # The ridge penalty is worth this many rows, so it matters for rare categories and fades as data grows.
 PRIOR_STRENGTH = 4.0
@@ -27,7 +28,11 @@ def with_chance(training: DataFrame, scoring: DataFrame, outcome: str, name: str
     learner = LogisticRegression(
         family="binomial", regParam=PRIOR_STRENGTH / count, standardization=False, maxIter=MAX_PASSES, tol=TOLERANCE
     )
-    scored = learner.fit(examples).transform(scoring)
+    # A freshly fitted model holds on to the session through its training summary, and a session that has
+    # observed a metric cannot be sent to executors. A saved model has no summary.
+    with Scratch(training.sparkSession) as scratch:
+        learner.fit(examples).save(path := scratch.new_path())
+        scored = LogisticRegressionModel.load(path).transform(scoring)
     return scored.select(*scoring.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 

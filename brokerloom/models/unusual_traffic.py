@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from brokerloom.books import Books
 from brokerloom.functions.movements import is_deposit
 from brokerloom.functions.times import affiliate_month_of, in_affiliate_months, month_label
+from brokerloom.operators.columns import zero_if_null
 from brokerloom.operators.merging import top_per_key
 from brokerloom.operators.totals import add_up
 from brokerloom.periods import DayRange
@@ -35,8 +36,8 @@ MIN_PEERS = 5
 # No affiliate weighs more than this many trials in its peers' share, so the biggest cannot set the norm.
 MAX_WEIGHT = 100
 FLAG_SCORE = 3.0
-# The median absolute value of a standard normal variable.
-NORMAL_MEDIAN_DEVIATION = 0.6745
+# The distance between the quartiles of a standard normal variable.
+NORMAL_QUARTILE_RANGE = 1.349
 
 
 def unusual_affiliate_months(
@@ -48,7 +49,9 @@ def unusual_affiliate_months(
     """
     keys = ["month", "affiliate_id"]
     reported = current_roi(roi).select(*keys, "hits", "uniques", "registrations", "ftd")
-    counts = add_up(keys, reported, *_customer_counts(books, days))
+    # A figure that the affiliate system leaves out stays null, and gives no signal instead of a share of 0.
+    counts = reported.join(add_up(keys, *_customer_counts(books, days)), keys, "full")
+    counts = zero_if_null(counts, "referred", "confirmed_ftd")
     listed = current_directory(directory).selectExpr("id AS affiliate_id", "program", "manager_id")
     flagged = score_signals(counts.join(listed, "affiliate_id", "left")).where(F.abs("score") >= flag_score)
     flagged = flagged.selectExpr("*", "int(count(*) OVER (PARTITION BY month, affiliate_id)) AS signals")
@@ -65,21 +68,24 @@ def score_signals(counts: DataFrame) -> DataFrame:
         *("month", "affiliate_id", "program", "manager_id"),
         f"stack({len(SIGNALS)}, {cells}) AS (signal, events, trials)",
     )
-    shares = shares.where(f"trials >= {MIN_TRIALS}").selectExpr(
+    shares = shares.where(f"trials >= {MIN_TRIALS} AND events IS NOT NULL").selectExpr(
         "*",
         "least(greatest(events / trials, 0), 1) AS share",
         f"least(trials, {MAX_WEIGHT}) AS weight",
         "struct(month, program, signal) AS peers",
     )
     shares = materialize(shares)
-    norms = shares.groupBy("peers").agg(F.expr("sum(share * weight) / sum(weight) AS peer_share"), F.count("*").alias("size"))
+    norms = shares.groupBy("peers").agg(
+        F.expr("sum(share * weight) / sum(weight) AS peer_share"), F.count("*").alias("size")
+    )
     # The arcsine of a share's root has a variance of 1 / (4 trials), whatever the share.
     gaps = shares.join(norms.where(f"size >= {MIN_PEERS}"), "peers").selectExpr(
         "*", "2 * sqrt(trials) * (asin(sqrt(share)) - asin(sqrt(least(peer_share, 1)))) AS gap"
     )
-    spread = F.greatest(F.percentile_approx(F.abs("gap"), 0.5) / NORMAL_MEDIAN_DEVIATION, F.lit(1.0))
-    spreads = gaps.groupBy("peers").agg(spread.alias("spread"))
-    return gaps.join(spreads, "peers").selectExpr("*", "gap / spread AS score")
+    # An outlier pulls the peers' share towards itself, but it moves neither their median gap nor its spread.
+    quartiles = gaps.groupBy("peers").agg(F.percentile_approx("gap", [0.25, 0.5, 0.75]).alias("quartiles"))
+    spread = f"greatest((quartiles[2] - quartiles[0]) / {NORMAL_QUARTILE_RANGE}, 1)"
+    return gaps.join(quartiles, "peers").selectExpr("*", f"(gap - quartiles[1]) / {spread} AS score")
 
 
 def _customer_counts(books: Books, days: DayRange) -> list[DataFrame]:

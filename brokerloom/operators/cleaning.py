@@ -14,7 +14,7 @@ from brokerloom.functions import parsing
 from brokerloom.functions.names import quoted
 from brokerloom.operators.columns import compute_once, normalize_headers
 from brokerloom.operators.screening import Screened
-from brokerloom.schemas import BIGINT, DEPOSITS, DOUBLE, TIME, TRADES, USERS
+from brokerloom.schemas import BIGINT, DEPOSITS, DOUBLE, TEXT, TIME, TRADES, USERS, columns_of_type
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,7 @@ RULES = {
     "deposits": rules_by_type(DEPOSITS, FACT_RULES),
     "trades": rules_by_type(TRADES, FACT_RULES),
 }
+INFERRED_RULES = {"integer": WHOLE_NUMBER, "number": NUMBER}
 
 # The lenient loader recognises times by these parts of a name, and numbers by these whole names.
 TIME_NAME_PARTS = ("date", "created", "updated")
@@ -69,14 +70,15 @@ def apply_rules(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
 
     Columns with the same rule are parsed as one array, which keeps the plan and the generated code small.
     """
-    parsed, places, failures = {}, {}, []
+    checked, lenient, places, failures = {}, {}, {}, []
     for number, (rule, names) in enumerate(_columns_by_rule(rows, rules).items()):
         group, texts = f"_parsed_{number}", _text_array(names)
-        parsed[group] = F.transform(F.expr(texts), rule.parse)
+        (checked if rule.rejects_row else lenient)[group] = F.transform(F.expr(texts), rule.parse)
         places |= {name: f"{group}[{place}] AS {quoted(name)}" for place, name in enumerate(names)}
         if rule.rejects_row:
             failures.append(f"size(array_compact({group})) < size(array_compact({texts}))")
-    return (compute_once(rows, **parsed) if parsed else rows).selectExpr(
+    parsed = (compute_once(rows, **checked) if checked else rows).withColumns(lenient)
+    return parsed.selectExpr(
         *(places.get(name, quoted(name)) for name in rows.columns),
         f"{' OR '.join(failures) or 'false'} AS unreadable",
     )
@@ -99,6 +101,21 @@ def value_errors(table: str, raw: DataFrame, row_key: str) -> DataFrame:
     return raw.select(row_key, F.inline(F.array_compact(every_error)))
 
 
+def infer_types(raw: DataFrame) -> DataFrame:
+    """Turn each text column whose values are all integers, or all numbers, into that type.
+
+    One pass over all rows decides. It is meant for exploring: a phone number loses its leading zeros.
+    """
+    names = columns_of_type(raw.schema, TEXT)
+    if not names:
+        return raw
+    cells = raw.selectExpr(f"posexplode({_text_array(names)}) AS (place, text)")
+    widest = cells.groupBy("place").agg(F.max(parsing.value_type_rank(F.col("text"))))
+    types = {names[place]: parsing.VALUE_TYPES[rank] for place, rank in widest.collect()}
+    rules = {name: INFERRED_RULES[kind] for name, kind in types.items() if kind in INFERRED_RULES}
+    return apply_rules(raw, rules).drop("unreadable")
+
+
 def coerce_for_load(rows: DataFrame) -> DataFrame:
     """Type any table leniently by its column names, so that no value can fail a load."""
     rules = {field.name: rule for field in rows.schema if (rule := _lenient_rule(field))}

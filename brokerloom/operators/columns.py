@@ -7,11 +7,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from brokerloom.functions.csv_text import BYTE_ORDER_MARK
 from brokerloom.functions.names import quoted
-from brokerloom.schemas import DOUBLE, TEXT, columns_of_type
+from brokerloom.schemas import TEXT, columns_of_type
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -31,11 +31,6 @@ def cast_present(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
     return _rewrite(rows, {name: f"CAST({quoted(name)} AS {to.simpleString()})" for name, to in types.items()})
 
 
-def money_as_double(rows: DataFrame) -> DataFrame:
-    """Turn the exact decimals of a finished report into doubles."""
-    return cast_present(rows, {f.name: DOUBLE for f in rows.schema if isinstance(f.dataType, DecimalType)})
-
-
 def zero_if_null(rows: DataFrame, *names: str) -> DataFrame:
     return _rewrite(rows, {name: f"coalesce({quoted(name)}, 0)" for name in names})
 

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from brokerloom.session import materialize_counted
 
+MAX_EDGES_IN_MEMORY = 2_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (BIGINT columns ``a`` and ``b``), as ``node`` and ``component``.
@@ -39,23 +41,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _local_roots(edges: DataFrame, pass_no: int) -> DataFrame:
     """Each node with its roots: at most one for every partition, however many edges the node has."""
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-    weighted = both_ways.selectExpr("a", "b", f"xxhash64(a, {pass_no}) AS a_hash", f"xxhash64(b, {pass_no}) AS b_hash")
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    by_node = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
+    weighted = by_node.selectExpr("*", *(f"xxhash64({end}, {pass_no}) AS {end}_hash" for end in "ab"))
     rooted = weighted.mapInArrow(_partition_contractor(), "node BIGINT, root BIGINT")
     return rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
 
 
 def _partition_contractor() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    # A local function travels to the executors by value.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        a, b, a_hash, b_hash = (values.to_numpy() for values in pa.Table.from_batches(held).columns)
+    # Local functions travel to the executors by value.
+    def contract(edges: pa.Table) -> pa.RecordBatch:
+        a, b, a_hash, b_hash = (values.to_numpy() for values in edges.columns)
         nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         by_hash = np.argsort(np.concatenate([a_hash, b_hash])[first_seen], kind="stable")
         nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
 
+        # Hook each edge's higher end to its lower one, flatten the trees, and go on with the edges between them.
         parent = np.arange(len(nodes))
         while ends.size:
             np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
@@ -63,6 +64,16 @@ def _partition_contractor() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 parent = grandparent
             ends = parent[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+        return pa.record_batch({"node": nodes, "root": nodes[parent]})
+
+    def contract_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            if (rows := rows + batch.num_rows) >= MAX_EDGES_IN_MEMORY:
+                yield contract(pa.Table.from_batches(held))
+                held, rows = [], 0
+        if rows:
+            yield contract(pa.Table.from_batches(held))
 
-    return contract
+    return contract_in_pieces

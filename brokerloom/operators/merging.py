@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerloom.functions.names import ColumnOrName
+from brokerloom.operators.columns import conform
 from brokerloom.operators.screening import Screened
 from brokerloom.operators.skew import join_many_to_one
 
@@ -34,13 +35,17 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     values, and are null for a new key. A key that is stored more than once ends as one row if it changes.
     The stored rows meet only the changed keys, so a small batch does not shuffle the table.
     """
-    changed_keys = changes.select(key)
+    untouched = stored.join(changes.select(key), key, "left_anti")
+    return completed_changes(stored, changes, key).unionByName(untouched)
+
+
+def completed_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """The rows that ``upsert`` writes: the changes, with stored values in the columns that they lack."""
     unsupplied = [name for name in stored.columns if name not in changes.columns]
     if unsupplied:
-        before = stored.select(key, *unsupplied).join(changed_keys, key, "left_semi")
+        before = stored.select(key, *unsupplied).join(changes.select(key), key, "left_semi")
         changes = changes.join(latest_per_key(before, [key], [F.struct(*unsupplied)]), key, "left")
-    untouched = stored.join(changed_keys, key, "left_anti")
-    return untouched.unionByName(changes, allowMissingColumns=True).select(*stored.columns)
+    return conform(changes, stored.schema)
 
 
 def of_known_users(totals: DataFrame, users: DataFrame) -> DataFrame:

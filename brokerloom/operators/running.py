@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import or_zero
+from brokerloom.functions.money import exact_plus, exact_total, or_zero
 from brokerloom.functions.names import ColumnOrName
-from brokerloom.session import materialize_counted, shuffle_partitions
+from brokerloom.session import materialize_measured, shuffle_partitions
 
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 4
@@ -25,86 +25,97 @@ SAMPLES_PER_SLICE = 40
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value``, and the way to merge two partial results of it."""
+    """An aggregate of ``value`` over a group or a window, and the way to merge an earlier result into it."""
 
     value: ColumnOrName
-    aggregate: Callable[[ColumnOrName], Column]
+    aggregate: Callable[[ColumnOrName, WindowSpec | None], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def running_sum(value: ColumnOrName) -> Running:
-    """The sum so far, 0 while there is nothing to add."""
-    return Running(value, F.sum, lambda left, right: or_zero(left) + or_zero(right))
+def _over(aggregate: Column, window: WindowSpec | None) -> Column:
+    return aggregate.over(window) if window else aggregate
 
 
-def running_max(value: ColumnOrName) -> Running:
-    return Running(value, F.max, F.greatest)
+def running_count(value: ColumnOrName) -> Running:
+    """The sum of whole numbers so far, 0 while there is nothing to add."""
+    return Running(value, lambda v, window: or_zero(_over(F.sum(v), window)), lambda a, b: a + or_zero(b))
+
+
+def running_total(amount: ColumnOrName) -> Running:
+    """The exact sum of amounts so far, 0 while there is nothing to add."""
+    return Running(amount, exact_total, lambda a, b: exact_plus(a, or_zero(b)))
 
 
-def running_min(value: ColumnOrName) -> Running:
-    return Running(value, F.min, F.least)
+def running_max(value: ColumnOrName) -> Running:
+    return Running(value, lambda v, window: _over(F.max(v), window), F.greatest)
+
 
+class Slices:
+    """Where to cut the long keys of a table, found by counting it and taking a sample of fixed size.
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: dict[str, Running],
-    sample_from: DataFrame | None = None,
-) -> DataFrame:
-    """Add aggregates over each key's rows up to and including the current one, by ascending ``order``.
+    The cuts affect only the balance, never a result. So they can be found on a cheap DataFrame and used on a
+    costlier one with the same ``keys`` and ``order``, such as the same rows after an aggregation.
 
-    Rows that tie in ``order`` get the same result, and a null key is a key like any other. To place the
-    cuts the input is counted and sampled; ``sample_from`` can name a cheaper DataFrame with the same keys
-    and order, such as the rows before an aggregation. The cuts affect only the balance, never the result.
+    Rows that tie in ``order`` stay in one slice. ``has_large_tie`` says that one tie is longer than a slice,
+    and should be aggregated first.
     """
-    cuts = _find_cuts(rows if sample_from is None else sample_from, keys, order)
-    if cuts is None:
-        so_far = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns(
-            {name: m.merge(m.aggregate(m.value).over(so_far), F.lit(None)) for name, m in measures.items()}
-        )
-
-    sliced = _assign_slices(rows, cuts, keys, order)
-    totals = sliced.where("_is_cut").groupBy("_key", "_slice")
-    totals = totals.agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
-    earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(m.aggregate(name).over(earlier).alias(name) for name, m in measures.items()))
-    # One row per slice of a cut key, so about twice MAX_SLICES at most.
-    carry = F.broadcast(totals.select("_key", "_slice", carried.alias("_carried")))
-
-    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    local = sliced.withColumns({f"_local_{name}": m.aggregate(m.value).over(so_far) for name, m in measures.items()})
-    local = local.withColumn("_key", F.struct(*keys)).join(carry, ["_key", "_slice"], "left")
-    merged = {name: m.merge(F.col(f"_local_{name}"), F.col("_carried")[name]) for name, m in measures.items()}
-    return local.withColumns(merged).select(*dict.fromkeys([*rows.columns, *measures]))
-
-
-def _slice_budget(rows: DataFrame) -> int:
-    return min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Each long key with the sorted positions at which its slices start, or None if no key is long."""
-    total = rows.count()
-    slice_rows = max(total / _slice_budget(rows), MIN_SLICE_ROWS)
-    if total <= slice_rows:
-        return None
-    sample = rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("position"))
-    sample = sample.sample(min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
-    numbered = sample.withColumn("place", F.row_number().over(Window.partitionBy("_key").orderBy("position")))
-    starts = numbered.where(F.col("place") % SAMPLES_PER_SLICE == 0).groupBy("_key")
-    cuts, long_keys = materialize_counted(starts.agg(F.sort_array(F.collect_set("position")).alias("_cuts")))
-    return cuts if long_keys else None
-
-
-def _assign_slices(rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Count the cuts at or before each row, by a binary search that is unrolled into projections."""
-    position = F.struct(*order)
-    # The sample has a fixed expected size, which gives about MAX_SLICES cuts at most.
-    sliced = rows.withColumn("_key", F.struct(*keys)).join(F.broadcast(cuts), "_key", "left")
-    sliced = sliced.withColumns({"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)})
-    for power in reversed(range(_slice_budget(rows).bit_length())):
-        passed = F.get("_cuts", F.col("_slice") + (2**power - 1)) <= position
-        sliced = sliced.withColumn("_slice", F.col("_slice") + F.when(passed, 2**power).otherwise(0))
-    return sliced.drop("_cuts")
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self._keys, self._order = keys, order
+        self._cuts, self._most_cuts, self.has_large_tie = None, 0, False
+        total = rows.count()
+        slice_count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        slice_rows = max(total / slice_count, MIN_SLICE_ROWS)
+        if total > slice_rows:
+            self._cuts, (self._most_cuts, self.has_large_tie) = materialize_measured(
+                self._sampled_cuts(rows, slice_rows),
+                "coalesce(max(size(_cuts)), 0)",
+                "count_if(size(array_distinct(_cuts)) < size(_cuts)) > 0",
+            )
+
+    def with_running(self, rows: DataFrame, **measures: Running) -> DataFrame:
+        """Add aggregates over each key's rows up to and including the current one, in ascending order.
+
+        Rows that tie get the same result, and a null key is a key like any other.
+        """
+        if not self._most_cuts:
+            return self._windowed(rows, self._keys, measures)
+        sliced = self._with_slice(rows)
+        local = self._windowed(sliced.drop("_key", "_is_cut"), [*self._keys, "_slice"], measures)
+        # One row per slice of a cut key, so about twice MAX_SLICES at most.
+        carry = F.broadcast(self._carried(sliced.where("_is_cut"), measures))
+        both = local.withColumn("_key", F.struct(*self._keys)).join(carry, ["_key", "_slice"], "left")
+        merged = {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
+        return both.withColumns(merged).select(*rows.columns, *measures)
+
+    def _sampled_cuts(self, rows: DataFrame, slice_rows: float) -> DataFrame:
+        """Each long key with the sorted positions at which its slices start."""
+        sample = rows.select(F.struct(*self._keys).alias("_key"), F.struct(*self._order).alias("position"))
+        sample = sample.sample(min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
+        place = F.row_number().over(Window.partitionBy("_key").orderBy("position"))
+        starts = sample.withColumn("is_start", place % SAMPLES_PER_SLICE == 0).where("is_start")
+        return starts.groupBy("_key").agg(F.sort_array(F.collect_list("position")).alias("_cuts"))
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row, by a binary search that is unrolled into projections."""
+        position, found = F.struct(*self._order), F.col("_slice")
+        # The sample's fixed size allows about MAX_SLICES cuts at most.
+        sliced = rows.withColumn("_key", F.struct(*self._keys)).join(F.broadcast(self._cuts), "_key", "left")
+        sliced = sliced.withColumns({"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)})
+        for power in reversed(range(self._most_cuts.bit_length())):
+            passed = F.get("_cuts", found + (2**power - 1)) <= position
+            sliced = sliced.withColumn("_slice", found + F.when(passed, 2**power).otherwise(0))
+        return sliced.drop("_cuts")
+
+    def _windowed(self, rows: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
+        so_far = Window.partitionBy(*keys).orderBy(*self._order)
+        return rows.withColumns({name: m.aggregate(m.value, so_far) for name, m in measures.items()})
+
+    @staticmethod
+    def _carried(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
+        """For each slice, the aggregates over all earlier slices of its key."""
+        slices = sliced.groupBy("_key", "_slice")
+        totals = slices.agg(*(m.aggregate(m.value, None).alias(name) for name, m in measures.items()))
+        earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(*(m.aggregate(name, earlier).alias(name) for name, m in measures.items()))
+        return totals.select("_key", "_slice", carried.alias("_carried"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from brokerloom.functions.money import exact_total
 from brokerloom.functions.times import interval, slot_of
-from brokerloom.schemas import BIGINT, MONEY, TIME, schema
+from brokerloom.schemas import BIGINT, DOUBLE, TIME, schema
 
 SESSION_GAP = timedelta(minutes=30)
 SESSIONS = schema(
@@ -17,8 +17,8 @@ SESSIONS = schema(
     session_start=TIME,
     session_end=TIME,
     trade_count=BIGINT,
-    invested=MONEY,
-    net_pnl_real=MONEY,
+    invested=DOUBLE,
+    net_pnl_real=DOUBLE,
 )
 
 
@@ -48,6 +48,8 @@ def join_pieces(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     sessions = numbered.groupBy("user_id", "session_no").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
-        *(F.sum(name).alias(name) for name in ("trade_count", "invested", "net_pnl_real")),
+        F.sum("trade_count").alias("trade_count"),
+        exact_total("invested").alias("invested"),
+        exact_total("net_pnl_real").alias("net_pnl_real"),
     )
     return sessions.drop("session_no")

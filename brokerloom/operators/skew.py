@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows."""
+"""Keeping tasks balanced when a few keys, or a few file blocks, hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 50_000
 MAX_HOT_KEYS = 1_000
+MIN_TASK_BYTES = 128 * 1024
+FULL_TASK_BYTES = 128 * 1024 * 1024
 
 
 def broadcast_if_within(rows: DataFrame, count: int | None, limit: int) -> DataFrame:
@@ -37,6 +39,16 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in busy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Share rows that are costly to parse among the cores, if they are too few for the scan to do so."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows)
+    tasks = min(size // MIN_TASK_BYTES, cores)
+    return rows.repartition(tasks, unique_key) if tasks > 1 and size < cores * FULL_TASK_BYTES else rows
+
+
 def _spark_would_broadcast(rows: DataFrame) -> bool:
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

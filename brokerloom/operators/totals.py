@@ -7,21 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brokerloom.functions.money import exact_sum, or_zero
 from brokerloom.functions.names import quoted
 from brokerloom.functions.times import AFFILIATE_OFFSET_HOURS, month_label
 from brokerloom.operators.columns import union_by_name
 from brokerloom.periods import DayRange
+from brokerloom.schemas import DOUBLE, columns_of_type
 
 
 def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
-    """Sum every other column of ``parts`` by ``keys``, with 0 where there is nothing to add.
+    """Sum every other column of ``parts`` by ``keys``, amounts exactly, with 0 where there is nothing to add.
 
     One partially aggregated shuffle stands in for a chain of outer joins. A part that has only the keys,
     such as a calendar, makes sure that its rows appear.
     """
     stacked = union_by_name(parts)
-    measures = [quoted(name) for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
+    amounts = columns_of_type(stacked.schema, DOUBLE)
+    sums = {name: exact_sum(name) if name in amounts else F.sum(name) for name in stacked.columns if name not in keys}
+    return stacked.groupBy(*keys).agg(*(or_zero(total).alias(name) for name, total in sums.items()))
 
 
 def with_subtotals(rows: DataFrame, levels: dict[str, str], measures: Sequence[Column]) -> DataFrame:

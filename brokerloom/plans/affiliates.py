@@ -8,10 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.functions.money import CENT, dollar_text, exact, exact_total, or_zero, ratio, to_cents
+from brokerloom.functions.money import (
+    CENT,
+    dollar_text,
+    exact_minus,
+    exact_total,
+    or_zero,
+    platform_gain,
+    ratio,
+    to_cents,
+)
 from brokerloom.functions.movements import cashflow_totals, deposited, is_deposit, net_inflow
 from brokerloom.functions.times import affiliate_month_of, in_affiliate_months, month_label, months_from
-from brokerloom.operators.columns import conform, money_as_double
+from brokerloom.operators.columns import conform
 from brokerloom.operators.ranking import with_rank
 from brokerloom.operators.totals import add_up, with_subtotals
 from brokerloom.periods import DayRange
@@ -25,14 +34,14 @@ RECONCILED = ("ftd", "deposit_sum", "pnl")
 def monthly_summary(roi: DataFrame) -> DataFrame:
     """Distinct affiliates, deposits and result for each month, in month order."""
     dated = conform(roi, AFFILIATE_ROI).where("month IS NOT NULL")
-    return money_as_double(dated.groupBy("month").agg(*_summary_measures(roi)).orderBy("month"))
+    return dated.groupBy("month").agg(*_summary_measures(roi)).orderBy("month")
 
 
 def overall_summary(roi: DataFrame) -> DataFrame:
     """The grand totals in one row, with the money also as display text."""
     totals = conform(roi, AFFILIATE_ROI).agg(F.count("*").alias("record_count"), *_summary_measures(roi))
     texts = {f"{name}_text": dollar_text(name) for name in ("deposit_sum", "pnl")}
-    return money_as_double(totals.withColumns(texts))
+    return totals.withColumns(texts)
 
 
 def _summary_measures(roi: DataFrame) -> list[Column]:
@@ -60,7 +69,7 @@ def scorecard(roi: DataFrame, directory: DataFrame) -> DataFrame:
     listed = current_directory(directory).selectExpr("id AS affiliate_id", "program", "aff_segment", "manager_id")
     rates = {"ftd_rate": ratio("ftd", "registrations"), "cost_per_ftd": ratio("aff_profit", "ftd")}
     cards = listed.join(totals, "affiliate_id", "right").withColumns(rates)
-    return money_as_double(with_rank(cards, "our_profit", "affiliate_id", "profit_rank"))
+    return with_rank(cards, "our_profit", "affiliate_id", "profit_rank")
 
 
 def manager_totals(directory: DataFrame, users: DataFrame, deposits: DataFrame) -> DataFrame:
@@ -76,31 +85,30 @@ def manager_totals(directory: DataFrame, users: DataFrame, deposits: DataFrame)
     affiliates = current_directory(directory).join(add_up(["id"], customers), "id", "left")
     measures = [or_zero(F.sum(name)).alias(name) for name in customers.columns[1:]]
     levels = {"manager_id": "manager", "program": "program"}
-    return money_as_double(with_subtotals(affiliates, levels, [F.count("id").alias("affiliates"), *measures]))
+    return with_subtotals(affiliates, levels, [F.count("id").alias("affiliates"), *measures])
 
 
 def monthly_trend(roi: DataFrame, last_day: date) -> DataFrame:
     """Each affiliate's deposits in every month since its first: change, share and running profit."""
-    amounts = (exact(name).alias(name) for name in ("deposit_sum", "our_profit"))
-    reported = current_roi(roi).select("affiliate_id", F.col("month").cast("date"), *amounts)
+    reported = current_roi(roi).select("affiliate_id", F.col("month").cast("date"), "deposit_sum", "our_profit")
     # Stored once, so that the three uses below do not each parse the pages.
     reported = materialize(reported.where(F.col("month") <= last_day))
     starts = reported.groupBy("affiliate_id").agg(F.min("month").alias("first_month"))
     grid = starts.select("affiliate_id", F.explode(months_from("first_month", last_day)).alias("month"))
     # One row per calendar month.
-    month_totals = F.broadcast(reported.groupBy("month").agg(F.sum("deposit_sum").alias("month_total")))
+    month_totals = F.broadcast(reported.groupBy("month").agg(exact_total("deposit_sum").alias("month_total")))
 
     history = Window.partitionBy("affiliate_id").orderBy("month")
     filled = add_up(["affiliate_id", "month"], grid, reported).join(month_totals, "month", "left")
-    trend = filled.select(
+    trend = filled.withColumn("previous", F.lag("deposit_sum").over(history)).select(
         "affiliate_id",
         "month",
         "deposit_sum",
-        (F.col("deposit_sum") - F.lag("deposit_sum").over(history)).alias("deposit_change"),
+        exact_minus("deposit_sum", "previous").alias("deposit_change"),
         ratio("deposit_sum", "month_total").alias("month_share"),
-        F.sum("our_profit").over(history).alias("running_profit"),
+        exact_total("our_profit", history).alias("running_profit"),
     )
-    return money_as_double(trend.withColumn("month", month_label("month")))
+    return trend.withColumn("month", month_label("month"))
 
 
 def months_from_facts(books: Books, days: DayRange) -> DataFrame:
@@ -117,7 +125,7 @@ def months_from_facts(books: Books, days: DayRange) -> DataFrame:
         ["month", "user_id"],
         monthly(first_deposits, "user_id", "time", ftd=F.lit(1)),
         monthly(books.deposits, "user_id", "transaction_created", **cash),
-        monthly(books.trades, "user_id", "position_created", pnl=-exact("gross_pnl")),
+        monthly(books.trades, "user_id", "position_created", pnl=platform_gain()),
     )
     referred = books.users.where("aff IS NOT NULL").withColumnRenamed("aff", "affiliate_id")
     totals = add_up(
@@ -125,7 +133,7 @@ def months_from_facts(books: Books, days: DayRange) -> DataFrame:
         monthly(referred, "affiliate_id", "registered", registrations=F.lit(1)),
         per_user.join(referred.select("user_id", "affiliate_id"), "user_id").drop("user_id"),
     )
-    return money_as_double(totals.withColumn("month", month_label("month")))
+    return totals.withColumn("month", month_label("month"))
 
 
 def reconciliation(roi: DataFrame, books: Books, days: DayRange) -> DataFrame:
@@ -136,7 +144,7 @@ def reconciliation(roi: DataFrame, books: Books, days: DayRange) -> DataFrame:
         return rows.select(*keys, F.struct(*RECONCILED).alias(name))
 
     def agrees(name: str) -> Column:
-        return F.abs(exact(f"reported.{name}") - exact(f"computed.{name}")) < CENT
+        return F.abs(exact_minus(f"reported.{name}", f"computed.{name}")) < CENT
 
     both = side(current_roi(roi), "reported").join(side(months_from_facts(books, days), "computed"), keys, "full")
     status = (

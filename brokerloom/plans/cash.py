@@ -12,13 +12,20 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import exact, exact_sum
-from brokerloom.functions.movements import is_deposit, is_deposit_or_withdrawal, is_withdrawal, movement_type
+from brokerloom.functions.money import exact_sum, exact_total, or_zero
+from brokerloom.functions.movements import (
+    is_deposit,
+    is_deposit_or_withdrawal,
+    is_withdrawal,
+    movement_type,
+    net_inflow,
+)
 from brokerloom.functions.times import interval, seconds_between, since_epoch, slot_of
-from brokerloom.operators.columns import money_as_double, union_by_name
-from brokerloom.operators.running import running_max, running_min, running_sum, with_running
+from brokerloom.operators.columns import union_by_name
+from brokerloom.operators.running import Running, Slices, running_count, running_max, running_total
 from brokerloom.operators.skew import join_many_to_one
 from brokerloom.operators.totals import add_up
+from brokerloom.session import materialize
 
 LOOK_BACK = timedelta(days=7)
 FOLLOW_UP = timedelta(hours=48)
@@ -27,24 +34,15 @@ WAIT_PERCENTILES = {"median_wait": 50, "p95_wait": 95}
 
 def running_ledger(deposits: DataFrame, trades: DataFrame) -> DataFrame:
     """Each customer's statement: distinct cash movements and closed trades, with the real-money balance."""
-    amount = F.col("transaction_amount")
-    cash = deposits.where(is_deposit_or_withdrawal()).select(
-        "user_id",
-        movement_type().alias("kind"),
-        F.col("transaction_id").alias("entry_id"),
-        F.col("transaction_created").alias("entry_time"),
-        F.when(is_deposit(), amount).otherwise(-amount).alias("amount"),
-    )
+    cash = deposits.select("user_id", movement_type(), "transaction_id", "transaction_created", net_inflow())
     results = trades.selectExpr("user_id", "'trade'", "position_id", "position_closed", "net_pnl_real")
-    entries = cash.union(results).dropna(subset=["user_id", "entry_time", "amount"])
-    ledger = with_running(
-        entries.distinct(),
-        ["user_id"],
-        ["entry_time", "kind", "entry_id", "amount"],
-        {"entry_no": running_sum(F.lit(1)), "running_balance": running_sum(exact("amount"))},
-        sample_from=entries,
+    entries = cash.union(results).toDF("user_id", "kind", "entry_id", "entry_time", "amount")
+    entries = entries.where("user_id IS NOT NULL AND entry_time IS NOT NULL AND amount IS NOT NULL")
+    slices = Slices(entries, ["user_id"], ["entry_time", "kind", "entry_id", "amount"])
+    ledger = slices.with_running(
+        entries.distinct(), entry_no=running_count(F.lit(1)), running_balance=running_total("amount")
     )
-    return money_as_double(ledger.select("user_id", "entry_no", *entries.columns[1:], "running_balance"))
+    return ledger.select("user_id", "entry_no", *entries.columns[1:], "running_balance")
 
 
 def trading_after_deposit(deposits: DataFrame, trades: DataFrame) -> DataFrame:
@@ -55,23 +53,15 @@ def trading_after_deposit(deposits: DataFrame, trades: DataFrame) -> DataFrame:
     positions = trades.selectExpr(
         "user_id", "position_created AS time", "1 AS trades", "total_investment AS invested", "net_pnl_real"
     )
-    events = _timeline([fundings, positions], amounts=["deposited", "invested", "net_pnl_real"])
-    instants = with_running(
-        add_up(["user_id", "time"], events),
-        ["user_id"],
-        ["time"],
-        {"funded_at": running_max(F.expr("IF(fundings > 0, time, NULL)"))},
-        sample_from=events,
-    )
-    funded = instants.where("funded_at IS NOT NULL")
-    totals = funded.groupBy("user_id", "funded_at").agg(
-        F.sum("deposited").alias("deposited"),
-        F.sum("trades").alias("trade_count"),
+    events = _along_timeline([fundings, positions], funded_at=running_max(F.expr("IF(fundings > 0, time, NULL)")))
+    funded = events.where("funded_at IS NOT NULL")
+    return funded.groupBy("user_id", "funded_at").agg(
+        exact_total("deposited").alias("deposited"),
+        or_zero(F.sum("trades")).alias("trade_count"),
         F.expr("min(IF(trades > 0, time, NULL)) AS first_trade"),
-        F.sum("invested").alias("invested"),
-        F.sum("net_pnl_real").alias("net_pnl_real"),
+        exact_total("invested").alias("invested"),
+        exact_total("net_pnl_real").alias("net_pnl_real"),
     )
-    return money_as_double(totals)
 
 
 def withdrawals_without_trading(
@@ -82,73 +72,80 @@ def withdrawals_without_trading(
     What happened within the look-back is the difference of the running totals at its two ends, so each
     payout is put on the timeline twice: with sign 1 at its time, and with -1 just before the look-back.
     """
-    just_before = F.col("transaction_created") - interval(look_back + timedelta.resolution)
-    payouts = deposits.where(is_withdrawal()).withColumn("before", just_before)
-    probes = payouts.selectExpr(
-        "user_id",
-        "transaction_created AS withdrawn_at",
-        "stack(2, transaction_created, 1, transaction_amount, before, -1, 0D) AS (time, sign, withdrawn)",
+    movements = deposits.withColumnsRenamed({"transaction_created": "time", "transaction_amount": "amount"})
+    payouts = movements.where(is_withdrawal()).groupBy("user_id", F.col("time").alias("withdrawn_at"))
+    just_before = F.col("withdrawn_at") - interval(look_back + timedelta.resolution)
+    probes = payouts.agg(exact_total("amount").alias("withdrawn")).withColumn("before", just_before)
+    probes = probes.selectExpr("* EXCEPT (before)", "stack(2, withdrawn_at, 1, before, -1) AS (time, sign)")
+    events = _along_timeline(
+        [
+            movements.where(is_deposit()).selectExpr("user_id", "time", "amount AS paid"),
+            trades.selectExpr("user_id", "position_created AS time", "investment_real AS staked"),
+        ],
+        probes,
+        paid_so_far=running_total("paid"),
+        staked_so_far=running_total("staked"),
     )
-    paid = deposits.where(is_deposit())
-    paid = paid.selectExpr("user_id", "transaction_created AS time", "transaction_amount AS paid")
-    staked = trades.selectExpr("user_id", "position_created AS time", "investment_real AS staked")
-    events = _timeline([probes, paid, staked], amounts=["withdrawn", "paid", "staked"])
-    instants = with_running(
-        add_up(["user_id", "time", "withdrawn_at", "sign"], events),
-        ["user_id"],
-        ["time"],
-        {"paid_so_far": running_sum("paid"), "staked_so_far": running_sum("staked")},
-        sample_from=events,
+    ends = events.where("sign IS NOT NULL")
+    totals = ends.groupBy("user_id", "withdrawn_at", "withdrawn").agg(
+        exact_sum(F.expr("sign * paid_so_far")).alias("deposited"),
+        exact_sum(F.expr("sign * staked_so_far")).alias("invested"),
     )
-    ends = instants.where("sign IS NOT NULL")
-    totals = ends.groupBy("user_id", "withdrawn_at").agg(
-        F.sum("withdrawn").alias("withdrawn"),
-        F.expr("sum(sign * paid_so_far) AS deposited"),
-        F.expr("sum(sign * staked_so_far) AS invested"),
-    )
-    return money_as_double(totals.where("deposited > 0 AND 2 * invested < deposited"))
+    return totals.where("deposited > 0 AND 2 * invested < deposited")
+
+
+def _along_timeline(parts: Sequence[DataFrame], *probes: DataFrame, **measures: Running) -> DataFrame:
+    """Run aggregates by ``user_id`` and ``time`` over events whose other columns can be added up.
+
+    ``probes`` are further rows that are only there to read the aggregates off, and are never merged.
+    """
+
+    def with_probes(events: DataFrame) -> DataFrame:
+        return union_by_name([events, *probes]).where("user_id IS NOT NULL AND time IS NOT NULL")
+
+    events = union_by_name(parts)
+    slices = Slices(with_probes(events), ["user_id"], ["time"])
+    if slices.has_large_tie:
+        events = add_up(["user_id", "time"], events)
+    return slices.with_running(with_probes(events), **measures)
 
 
 def deposit_follow_up(deposits: DataFrame, trades: DataFrame, window: timedelta = FOLLOW_UP) -> DataFrame:
-    """Per distinct deposit, the distinct positions opened within a window after it, and the first of them.
+    """Per deposit, the distinct positions opened within a window after it, and the first of them.
 
-    ``deposits`` holds only deposits. The timeline runs backwards, and a position counts from its time for
-    the length of the window. Versions of a position with different times are first cut into spans that do
-    not overlap, so that it never counts twice.
+    ``deposits`` holds only deposits, each once. The timeline runs backwards, and a position counts from its
+    time for the length of the window. Versions of a position with different times are first cut into spans
+    that do not overlap, so that it never counts twice.
     """
-    opened = trades.dropna(subset=["user_id", "position_created"])
+    opened = trades.where("user_id IS NOT NULL AND position_created IS NOT NULL")
     spans = opened.groupBy("user_id", "position_id", slot_of("position_created", window)).agg(
         F.min("position_created").alias("first"), F.max("position_created").alias("last")
     )
     previous = F.lag("last").over(Window.partitionBy("user_id", "position_id").orderBy("first"))
     stop = F.greatest(previous, F.col("first") - interval(window + timedelta.resolution))
-    changes = spans.withColumn("stop", stop).selectExpr("user_id", "stack(2, last, 1, stop, -1) AS (time, change)")
-    moments = opened.selectExpr("user_id", "position_created AS time", "1 AS trades")
-    probes = deposits.selectExpr("user_id", "transaction_created AS time", "transaction_id", "1 AS probes")
-
-    backwards = -since_epoch("time")
-    events = add_up(["user_id", "time", "transaction_id"], _timeline([probes, moments, changes]))
-    instants = with_running(
-        events.withColumn("backwards", backwards),
-        ["user_id"],
-        ["backwards"],
-        {"positions": running_sum("change"), "next_trade": running_min(F.expr("IF(trades > 0, time, NULL)"))},
-        sample_from=_timeline([probes, moments]).withColumn("backwards", backwards),
+    spans = materialize(spans.select("user_id", "last", stop.alias("stop")))
+
+    def backwards(rows: DataFrame, time: str, *columns: str) -> DataFrame:
+        return rows.withColumn("time", -since_epoch(time)).selectExpr("user_id", "time", *columns)
+
+    events = _along_timeline(
+        [
+            backwards(spans.selectExpr("user_id", "stack(2, last, 1, stop, -1) AS (at, change)"), "at", "change"),
+            backwards(opened, "position_created", "1 AS trades"),
+        ],
+        backwards(deposits, "transaction_created", "transaction_id", "transaction_created"),
+        positions=running_count("change"),
+        next_trade=running_max(F.expr("IF(trades > 0, time, NULL)")),
     )
-    return instants.where("probes > 0").selectExpr(
+    return events.where("transaction_created IS NOT NULL").selectExpr(
         "transaction_id",
         "user_id",
-        "time AS transaction_created",
+        "transaction_created",
         "positions",
-        "IF(positions > 0, next_trade, NULL) AS first_trade",
+        "IF(positions > 0, transaction_created + (time - next_trade), NULL) AS first_trade",
     )
 
 
-def _timeline(parts: Sequence[DataFrame], amounts: Sequence[str] = ()) -> DataFrame:
-    events = union_by_name(parts).where("user_id IS NOT NULL AND time IS NOT NULL")
-    return events.withColumns({name: exact(name) for name in amounts})
-
-
 def payment_channel_totals(deposits: DataFrame) -> DataFrame:
     """Volume, customers and exact settlement-time percentiles per movement type, gateway and method."""
     channel = ["transaction_type", "paygate", "payment_method"]
@@ -160,18 +157,19 @@ def payment_channel_totals(deposits: DataFrame) -> DataFrame:
     )
     # As one text, a channel with null parts can be joined like any other.
     channel_id = F.to_json(F.array(*channel)).alias("channel")
-    waits = movements.select(channel_id, seconds_between("transaction_created", "transaction_updated").alias("wait"))
-    percentiles = _exact_percentiles(waits.where("wait >= 0"), "channel", "wait", WAIT_PERCENTILES)
-    return money_as_double(totals.select("*", channel_id).join(percentiles, "channel", "left").drop("channel"))
+    wait = seconds_between("transaction_created", "transaction_updated").alias("wait")
+    waits = movements.select(channel_id, wait).where("wait >= 0")
+    percentiles = _exact_percentiles(waits, "channel", "wait", WAIT_PERCENTILES)
+    return totals.select("*", channel_id).join(percentiles, "channel", "left").drop("channel")
 
 
 def _exact_percentiles(rows: DataFrame, key: str, value: str, percentiles: dict[str, int]) -> DataFrame:
     """Nearest-rank percentiles from a histogram. Spark's own would hold a group's values in one task."""
-    histogram = rows.groupBy(key, value).count()
-    ranked = with_running(histogram, [key], [value], {"reached": running_sum("count")}, sample_from=rows)
-    sizes = histogram.groupBy(key).agg(F.sum("count").alias("size"))
+    histogram = materialize(rows.groupBy(key, value).count())
+    sized = join_many_to_one(histogram, histogram.groupBy(key).agg(F.sum("count").alias("size")), key)
+    ranked = Slices(histogram, [key], [value]).with_running(sized, reached=running_count("count"))
     picks = (
         F.expr(f"min(IF(reached * 100 >= size * {percent}, {value}, NULL)) AS {name}")
         for name, percent in percentiles.items()
     )
-    return join_many_to_one(ranked, sizes, key).groupBy(key).agg(*picks)
+    return ranked.groupBy(key).agg(*picks)

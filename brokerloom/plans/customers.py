@@ -19,7 +19,7 @@ from brokerloom.functions.times import (
     seconds_between,
     up_to,
 )
-from brokerloom.operators.columns import money_as_double, zero_if_null
+from brokerloom.operators.columns import zero_if_null
 from brokerloom.operators.components import connected_components
 from brokerloom.operators.merging import top_per_key
 from brokerloom.operators.skew import join_many_to_one
@@ -48,7 +48,7 @@ def user_features(books: Books, as_of: datetime) -> DataFrame:
         .join(cash, "user_id", "left")
         .join(trading_activity(books.trades, as_of), "user_id", "left")
     )
-    return money_as_double(zero_if_null(features, *CASHFLOW_COLUMNS, "trade_count"))
+    return zero_if_null(features, *CASHFLOW_COLUMNS, "trade_count")
 
 
 def non_depositors(users: DataFrame, deposits: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def first_time_deposits(users: DataFrame, deposits: DataFrame) -> DataFrame:
     earliest = top_per_key(distinct, ["user_id"], ["transaction_created", "transaction_id"], 2)
     second = F.lead("transaction_created").over(Window.partitionBy("user_id").orderBy("place"))
     first = earliest.withColumn("second_deposit", second).where("place = 1")
-    wait = F.floor(seconds_between("registered", "transaction_created")).cast("bigint")
+    wait = F.floor(seconds_between("registered", "transaction_created"))
     return first.join(users.selectExpr("user_id", "aff AS affiliate_id", "registered"), "user_id").select(
         "user_id",
         "affiliate_id",
@@ -124,7 +124,7 @@ def cohort_retention(books: Books, last_day: date) -> DataFrame:
     user_months = add_up(keys, traded.select(*keys, "trades"), moved.select(*keys, "net"))
     active = user_months.join(cohorts, "user_id").where(F.col("month").between(F.col("cohort"), last_day))
     active = active.selectExpr("cohort", "month", "int(trades > 0) AS active_traders", "net AS net_deposits")
-    so_far = F.sum("net_deposits").over(Window.partitionBy("cohort").orderBy("month"))
+    so_far = exact_sum("net_deposits", Window.partitionBy("cohort").orderBy("month"))
     cells = add_up(["cohort", "month"], grid, active).withColumn("so_far", so_far)
     return cells.select(
         month_label("cohort").alias("cohort"),
@@ -132,7 +132,7 @@ def cohort_retention(books: Books, last_day: date) -> DataFrame:
         "cohort_size",
         "active_traders",
         ratio("active_traders", "cohort_size").alias("retention"),
-        F.col("net_deposits").cast("double"),
+        "net_deposits",
         ratio("so_far", "cohort_size").alias("value_per_user"),
     )
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.functions.money import exact, exact_sum, or_zero, ratio
-from brokerloom.functions.movements import CASHFLOW_COLUMNS, is_deposit, is_withdrawal
+from brokerloom.functions.money import exact_sum, exact_total, platform_gain, ratio
+from brokerloom.functions.movements import is_deposit, is_withdrawal
 from brokerloom.functions.times import affiliate_month_of, in_period, month_label
-from brokerloom.operators.columns import money_as_double, select_mapped
+from brokerloom.operators.columns import select_mapped
 from brokerloom.operators.merging import top_per_key
 from brokerloom.periods import Period
 
@@ -34,7 +34,7 @@ REPORT_LABELS = {
 def pnl_by_user(trades: DataFrame, period: Period) -> DataFrame:
     """What the platform gained from each customer's trades in a period: minus the customer's gross result."""
     in_scope = trades.where(in_period("position_created", period))
-    return in_scope.groupBy("user_id").agg((-exact_sum("gross_pnl")).alias("pnl"))
+    return in_scope.groupBy("user_id").agg(exact_sum(platform_gain()).alias("pnl"))
 
 
 def cashflow_by_user(deposits: DataFrame, period: Period) -> DataFrame:
@@ -44,7 +44,7 @@ def cashflow_by_user(deposits: DataFrame, period: Period) -> DataFrame:
     """
 
     def total(of_type: Column) -> Column:
-        return F.sum(F.when(of_type, exact("transaction_amount")).otherwise(0))
+        return exact_sum(F.when(of_type, F.col("transaction_amount")).otherwise(0))
 
     in_scope = deposits.where(in_period("transaction_created", period))
     return in_scope.groupBy("user_id").agg(
@@ -56,7 +56,7 @@ def cashflow_by_user(deposits: DataFrame, period: Period) -> DataFrame:
 
 
 def active_depositors(books: Books, period: Period) -> DataFrame:
-    """The customers with both a trade and a cash movement in a period, unsorted and with exact totals."""
+    """The customers with both a trade and a cash movement in a period, unsorted."""
     activity = cashflow_by_user(books.deposits, period).join(pnl_by_user(books.trades, period), "user_id")
     customers = books.users.selectExpr("user_id", "aff AS affiliate_id", "registered", "email")
     return customers.join(activity, "user_id")
@@ -64,7 +64,7 @@ def active_depositors(books: Books, period: Period) -> DataFrame:
 
 def depositor_report(books: Books, period: Period, labelled: bool = False) -> DataFrame:
     """Every active customer, from the smallest depositor to the biggest, optionally with display labels."""
-    report = money_as_double(active_depositors(books, period).orderBy("total_deposited", "user_id"))
+    report = active_depositors(books, period).orderBy("total_deposited", "user_id")
     return select_mapped(report, REPORT_LABELS) if labelled else report
 
 
@@ -72,20 +72,23 @@ def top_depositors(books: Books, period: Period, count: int = 100) -> DataFrame:
     """The ``count`` active customers who deposited most, each with their ``place``."""
     order = [F.desc("total_deposited"), F.asc("user_id")]
     top = active_depositors(books, period).orderBy(*order).limit(count)
-    return money_as_double(top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*"))
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
 def depositors_by_affiliate(books: Books, period: Period) -> DataFrame:
     """The report per affiliate, with the share of its deposits that hangs on its biggest depositor."""
     groups = active_depositors(books, period).groupBy("affiliate_id")
-    totals = groups.agg(
+    return groups.agg(
         F.count("*").alias("user_count"),
-        *(or_zero(F.sum(name)).alias(name) for name in (*CASHFLOW_COLUMNS, "pnl")),
+        F.sum("deposit_count").alias("deposit_count"),
+        exact_total("total_deposited").alias("total_deposited"),
+        F.sum("withdrawal_count").alias("withdrawal_count"),
+        exact_total("total_withdrawn").alias("total_withdrawn"),
+        exact_total("pnl").alias("pnl"),
         # The complement of the id makes the lower id win a tie.
         F.expr("max_by(user_id, struct(total_deposited, ~user_id)) AS top_user_id"),
-        ratio(F.max("total_deposited"), F.sum("total_deposited")).alias("top_share"),
+        ratio(F.max("total_deposited"), exact_sum("total_deposited")).alias("top_share"),
     )
-    return money_as_double(totals)
 
 
 def top_depositors_per_affiliate_month(users: DataFrame, deposits: DataFrame, count: int = 3) -> DataFrame:
@@ -97,5 +100,5 @@ def top_depositors_per_affiliate_month(users: DataFrame, deposits: DataFrame, co
     referred = users.where("aff IS NOT NULL").selectExpr("user_id", "aff AS affiliate_id")
     order = [F.desc("total_deposited"), "user_id"]
     top = top_per_key(monthly.join(referred, "user_id"), ["month", "affiliate_id"], order, count)
-    top = money_as_double(top.withColumn("month", month_label("month")))
+    top = top.withColumn("month", month_label("month"))
     return top.select("month", "affiliate_id", "place", "user_id", "deposit_count", "total_deposited")

@@ -16,7 +16,7 @@ from brokerloom.books import Books
 from brokerloom.functions.money import exact_sum, or_zero
 from brokerloom.functions.movements import is_deposit
 from brokerloom.functions.times import first_midnight_from, up_to, within_last
-from brokerloom.operators.columns import money_as_double, union_by_name
+from brokerloom.operators.columns import union_by_name
 from brokerloom.operators.merging import of_known_users
 from brokerloom.operators.totals import add_up, day_calendar
 from brokerloom.periods import DayRange
@@ -115,6 +115,12 @@ def segment_table(books: Books, table: str, as_of: datetime) -> DataFrame:
     return trading_segments(books, as_of).where(F.col("segment").isin(SEGMENT_TABLES[table]))
 
 
+def audience(books: Books, label: str, as_of: datetime) -> DataFrame:
+    """The ``user_id`` and ``segment`` rows of one label, for a single campaign."""
+    tables = {known: table for table, labels in SEGMENT_TABLES.items() for known in labels}
+    return segment_table(books, tables[label], as_of).where(F.col("segment") == label)
+
+
 def all_segments(books: Books, as_of: datetime) -> DataFrame:
     """All nine labels in one pass, each with the table that it belongs in and the customer's email."""
     labelled = _labels_at(books, {"labels": as_of}).withColumn("segment", F.explode("labels"))
@@ -150,7 +156,7 @@ def segments_by_recent_result(books: Books, as_of: datetime) -> DataFrame:
         F.expr("count_if(NOT is_trade) AS deposit_count"), F.array(*map(horizon, HORIZON_DAYS)).alias("horizons")
     )
     eligible = of_known_users(totals.where(f"deposit_count >= {MIN_DEPOSITS}"), books.users)
-    return money_as_double(eligible.selectExpr("user_id", "inline(horizons)").where("segment IS NOT NULL"))
+    return eligible.selectExpr("user_id", "inline(horizons)").where("segment IS NOT NULL")
 
 
 def daily_segment_sizes(books: Books, days: DayRange) -> DataFrame:
@@ -184,7 +190,7 @@ def _label_spans(books: Books, days: DayRange) -> DataFrame:
         F.lead("start").over(history).alias("next_change"),
         F.sum("deposit_count").over(history).alias("deposit_count"),
         F.max("last_trade_day").over(history).alias("last_trade_day"),
-        F.sum("result").over(history).alias("result"),
+        exact_sum("result", history).alias("result"),
     )
     spans = (
         F.struct(

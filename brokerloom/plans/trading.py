@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.functions.money import exact, exact_sum, or_zero, ratio
+from brokerloom.functions.money import exact_sum, or_zero, platform_gain, ratio
 from brokerloom.functions.movements import deposited, is_deposit, withdrawn
 from brokerloom.functions.times import chunk_start_of, day_of, first_midnight_from, on_days
-from brokerloom.operators.columns import money_as_double, zero_if_null
+from brokerloom.operators.columns import zero_if_null
 from brokerloom.operators.merging import latest_per_key
 from brokerloom.operators.totals import add_up, chunk_calendar, day_calendar, with_subtotals
 from brokerloom.periods import CHUNK_DAYS, DayRange
@@ -31,17 +31,17 @@ def daily_kpis(books: Books, days: DayRange) -> DataFrame:
         by_day(books.users, "registered").agg(F.count("*").alias("registrations")),
         by_day(first_deposits, "time").agg(F.count("*").alias("first_depositors")),
         by_day(books.deposits, "transaction_created").agg(
-            F.sum(deposited()).alias("total_deposited"), F.sum(withdrawn()).alias("total_withdrawn")
+            exact_sum(deposited()).alias("total_deposited"), exact_sum(withdrawn()).alias("total_withdrawn")
         ),
         by_day(books.trades, "position_created").agg(
             F.count("*").alias("trade_count"),
             F.countDistinct("user_id").alias("traders"),
-            (-exact_sum("gross_pnl")).alias("pnl"),
+            exact_sum(platform_gain()).alias("pnl"),
         ),
     )
     # This window has one row per date, whatever the size of the tables.
     last_week = Window.orderBy("event_date").rowsBetween(1 - WEEK_DAYS, 0)
-    return money_as_double(daily.withColumn("pnl_7_days", F.sum("pnl").over(last_week)))
+    return daily.withColumn("pnl_7_days", exact_sum("pnl", last_week))
 
 
 def trades_by_chunk(trades: DataFrame, days: DayRange, chunk_days: int = CHUNK_DAYS["trades"]) -> DataFrame:
@@ -55,7 +55,7 @@ def trades_by_chunk(trades: DataFrame, days: DayRange, chunk_days: int = CHUNK_D
         exact_sum("gross_pnl").alias("gross_pnl"),
     )
     chunks = chunk_calendar(trades.sparkSession, days, chunk_days).join(totals, "chunk_start", "left")
-    return money_as_double(zero_if_null(chunks, *totals.columns[1:]))
+    return zero_if_null(chunks, *totals.columns[1:])
 
 
 def asset_totals(trades: DataFrame) -> DataFrame:
@@ -65,18 +65,18 @@ def asset_totals(trades: DataFrame) -> DataFrame:
         F.count("*").alias("trades"),
         exact_sum("total_investment").alias("invested"),
         exact_sum("total_volume").alias("volume"),
-        (-exact_sum("gross_pnl")).alias("pnl"),
+        exact_sum(platform_gain()).alias("pnl"),
         F.expr("count_if(gross_pnl > 0) AS won"),
         F.count("gross_pnl").alias("decided"),
     )
     measures = [
         or_zero(F.sum("trades")).alias("trade_count"),
         F.countDistinct("user_id").alias("traders"),
-        *(F.sum(name).alias(name) for name in ("invested", "volume", "pnl")),
+        *(exact_sum(name).alias(name) for name in ("invested", "volume", "pnl")),
         ratio(F.sum("won"), F.sum("decided")).alias("win_rate"),
     ]
     levels = {"instrument_type": "instrument", "asset": "asset"}
-    return money_as_double(with_subtotals(per_user, levels, measures))
+    return with_subtotals(per_user, levels, measures)
 
 
 def open_exposure(trades: DataFrame, days: DayRange) -> DataFrame:
@@ -90,7 +90,7 @@ def open_exposure(trades: DataFrame, days: DayRange) -> DataFrame:
     spans = latest_per_key(created, ["position_id"], version).select(
         "instrument_type",
         "user_id",
-        exact("total_volume").alias("size"),
+        F.col("total_volume").alias("size"),
         F.greatest(first_midnight_from("position_created"), F.lit(days.first)).alias("start"),
         F.least(first_midnight_from("position_closed"), F.date_add(F.lit(days.last), 1)).alias("stop"),
     )
@@ -110,7 +110,7 @@ def open_exposure(trades: DataFrame, days: DayRange) -> DataFrame:
         "instrument_type",
         F.sum("positions").over(history).alias("open_positions"),
         F.sum("traders").over(history).alias("traders"),
-        F.sum("volume").over(history).cast("double").alias("open_volume"),
+        exact_sum("volume", history).alias("open_volume"),
     )
     dates = "explode(sequence(day, next_change - 1)) AS as_of_date"
     return levels.where("open_positions > 0").selectExpr(dates, "* EXCEPT (day, next_change)")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.functions.money import CENT, exact, exact_sum, or_zero
+from brokerloom.functions.money import CENT, exact_minus, exact_sum
 from brokerloom.functions.movements import deposited, is_deposit, withdrawn
 from brokerloom.functions.times import day_of
 from brokerloom.operators.cleaning import value_errors
-from brokerloom.operators.columns import empty_if_null, money_as_double, union_by_name
+from brokerloom.operators.columns import empty_if_null, union_by_name
 from brokerloom.operators.merging import upsert
 from brokerloom.operators.profile import column_profile
 from brokerloom.operators.skew import join_many_to_one
@@ -64,7 +64,7 @@ def control_totals(books: Books) -> DataFrame:
             exact_sum(entity.control_amount).alias("amount_sum"),
         )
 
-    return money_as_double(_per_table(books, totals))
+    return _per_table(books, totals)
 
 
 def control_rows(books: Books) -> DataFrame:
@@ -126,7 +126,7 @@ def orphan_facts(books: Books) -> DataFrame:
         )
 
     totals = _per_table(books, per_user, ORPHAN_AMOUNTS)
-    return money_as_double(totals.join(books.users, "user_id", "left_anti").select(*totals.columns))
+    return totals.join(books.users, "user_id", "left_anti").select(*totals.columns)
 
 
 def user_counter_mismatches(books: Books) -> DataFrame:
@@ -137,19 +137,14 @@ def user_counter_mismatches(books: Books) -> DataFrame:
         deposited().alias("deposits"),
         withdrawn().alias("withdrawals"),
     )
-    facts = add_up(["user_id"], cash, books.trades.select("user_id", exact("net_pnl_real").alias("pnl")))
+    facts = add_up(["user_id"], cash, books.trades.selectExpr("user_id", "net_pnl_real AS pnl"))
     facts = facts.select("user_id", F.struct(*USER_COUNTERS).alias("facts"))
-    pairs = (
-        F.struct(
-            F.lit(name).alias("measure"),
-            exact(name).alias("reported"),
-            or_zero(exact(f"facts.{name}")).alias("computed"),
-        )
-        for name in USER_COUNTERS
+    pairs = ", ".join(f"'{name}', double({name}), coalesce(facts.{name}, 0D)" for name in USER_COUNTERS)
+    compared = books.users.join(facts, "user_id", "left").selectExpr(
+        "user_id", f"stack({len(USER_COUNTERS)}, {pairs}) AS (measure, reported, computed)"
     )
-    compared = books.users.join(facts, "user_id", "left").select("user_id", F.inline(F.array(*pairs)))
-    compared = compared.selectExpr("*", "reported - computed AS difference")
-    return money_as_double(compared.where(f"reported IS NULL OR abs(difference) >= {CENT}"))
+    compared = compared.withColumn("difference", exact_minus("reported", "computed"))
+    return compared.where(f"reported IS NULL OR abs(difference) >= {CENT}")
 
 
 def upsert_preview(users: DataFrame, changes: DataFrame) -> DataFrame:

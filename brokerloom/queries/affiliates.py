@@ -9,20 +9,20 @@ from brokerloom.operators.records import page_records, record_leaves
 from brokerloom.plans import affiliate_tables, affiliates
 from brokerloom.queries.standard import AFFILIATE_MONTHS, new_warehouse, stored
 from brokerloom.session import work_folder
-from brokerloom.sources.dataset import read_books, read_table, read_tables
+from brokerloom.sources.dataset import read_books, read_table, read_tables, read_unparsed
 from brokerloom.sources.pages import restore_pages
 
 PREVIEW_ROWS = 10
 
 
-def directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted directory records."""
-    return affiliate_tables.directory_records(read_table(spark, data_dir, "affiliate_pages")).accepted()
+    return affiliate_tables.directory_records(read_unparsed(spark, data_dir, "affiliate_pages")).accepted()
 
 
-def roi_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted monthly result records of the standard months."""
-    pages = affiliate_tables.pages_of_months(read_table(spark, data_dir, "roi_pages"), AFFILIATE_MONTHS)
+    pages = affiliate_tables.pages_of_months(read_unparsed(spark, data_dir, "roi_pages"), AFFILIATE_MONTHS)
     return affiliate_tables.roi_records(pages).accepted()
 
 
@@ -42,32 +42,32 @@ def affiliate_roi_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affiliate_roi_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten rows of the monthly results."""
-    return affiliate_tables.in_report_order(roi_in_range(spark, data_dir)).limit(PREVIEW_ROWS)
+    return affiliate_tables.in_report_order(standard_roi(spark, data_dir)).limit(PREVIEW_ROWS)
 
 
 def affiliate_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct affiliates, deposits and result per month."""
-    return affiliates.monthly_summary(roi_in_range(spark, data_dir))
+    return affiliates.monthly_summary(standard_roi(spark, data_dir))
 
 
 def affiliate_overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grand totals over all months."""
-    return affiliates.overall_summary(roi_in_range(spark, data_dir))
+    return affiliates.overall_summary(standard_roi(spark, data_dir))
 
 
 def affiliate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affiliates ranked by profit, with their funnel totals and directory attributes."""
-    return affiliates.scorecard(roi_in_range(spark, data_dir), directory(spark, data_dir))
+    return affiliates.scorecard(standard_roi(spark, data_dir), standard_directory(spark, data_dir))
 
 
 def affiliate_manager_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referred customers and their cash flow per manager and programme, with subtotals."""
-    return affiliates.manager_totals(directory(spark, data_dir), *read_tables(spark, data_dir, "users", "deposits"))
+    return affiliates.manager_totals(standard_directory(spark, data_dir), *read_tables(spark, data_dir, "users", "deposits"))
 
 
 def affiliate_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each affiliate's deposits month by month: change, share and running profit."""
-    return affiliates.monthly_trend(roi_in_range(spark, data_dir), AFFILIATE_MONTHS.last)
+    return affiliates.monthly_trend(standard_roi(spark, data_dir), AFFILIATE_MONTHS.last)
 
 
 def affiliate_month_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,21 +77,21 @@ def affiliate_month_from_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affiliate_roi_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affiliate system's monthly figures checked against the warehouse."""
-    return affiliates.reconciliation(roi_in_range(spark, data_dir), read_books(spark, data_dir), AFFILIATE_MONTHS)
+    return affiliates.reconciliation(standard_roi(spark, data_dir), read_books(spark, data_dir), AFFILIATE_MONTHS)
 
 
 def flatten_affiliate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaf of every directory record, under its dotted path."""
-    return record_leaves(page_records(read_table(spark, data_dir, "affiliate_pages").drop("fetched_at")).accepted())
+    return record_leaves(page_records(read_unparsed(spark, data_dir, "affiliate_pages").drop("fetched_at")).accepted())
 
 
 def page_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the skipped pages and records with their text, and return them with the reason."""
-    pages = read_tables(spark, data_dir, "affiliate_pages", "roi_pages")
+    pages = (read_unparsed(spark, data_dir, name) for name in ("affiliate_pages", "roi_pages"))
     skipped = affiliate_tables.skipped_pages_and_records(*pages)
     return stored(new_warehouse(spark).quarantine("pages"), skipped).drop("text")
 
 
 def roi_records_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages and records fetched for each month and in total."""
-    return affiliate_tables.records_per_month(read_table(spark, data_dir, "roi_pages"), AFFILIATE_MONTHS)
+    return affiliate_tables.records_per_month(read_unparsed(spark, data_dir, "roi_pages"), AFFILIATE_MONTHS)

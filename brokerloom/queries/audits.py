@@ -8,7 +8,7 @@ from brokerloom.jobs.loads import newest_users, screen
 from brokerloom.plans import warehouse_audits
 from brokerloom.queries.standard import new_warehouse, stored
 from brokerloom.session import materialize
-from brokerloom.sources.dataset import read_books, read_staged, read_tables
+from brokerloom.sources.dataset import read_books, read_staged, read_table, read_unparsed
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,6 @@ def staged_value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the user upsert: who is new, which columns change, and whose email would clash."""
-    users, staged = read_tables(spark, data_dir, "users", "staged_users")
+    users, staged = read_table(spark, data_dir, "users"), read_unparsed(spark, data_dir, "staged_users")
     changes = materialize(newest_users(screen("users", staged).accepted()))
     return warehouse_audits.upsert_preview(users, changes)

@@ -9,14 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerloom.jobs import refresh
-from brokerloom.operators.exports import Exports
+from brokerloom.operators.cleaning import infer_types
+from brokerloom.operators.exports import Exports, raw_users, rejected_lines
 from brokerloom.plans import export_audits
 from brokerloom.plans.depositors import depositor_report
 from brokerloom.plans.warehouse_audits import control_rows, control_totals
 from brokerloom.queries.standard import HISTORY, REPORT_PERIOD, new_warehouse, stored
 from brokerloom.schemas import ENTITIES
-from brokerloom.session import work_folder
-from brokerloom.sources.dataset import read_tables
+from brokerloom.session import materialize, work_folder
+from brokerloom.sources.dataset import read_table, read_tables, read_unparsed
 from brokerloom.sources.exports import archived_exports, restore_exports
 from brokerloom.sources.warehouse import Warehouse
 
@@ -24,12 +25,14 @@ log = logging.getLogger(__name__)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> Exports:
-    return archived_exports(*read_tables(spark, data_dir, "export_files", "export_lines"))
+    files = read_table(spark, data_dir, "export_files")
+    return archived_exports(files, read_unparsed(spark, data_dir, "export_lines"))
 
 
 def _landing(spark: SparkSession, data_dir: str, reports: Sequence[str]) -> str:
     landing = work_folder(spark, "landing")
-    restore_exports(_archive(spark, data_dir).only(reports, HISTORY), landing)
+    archive = archived_exports(*read_tables(spark, data_dir, "export_files", "export_lines"))
+    restore_exports(archive.only(reports, HISTORY), landing)
     return landing
 
 
@@ -82,6 +85,12 @@ def infer_user_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_audits.user_export_types(_archive(spark, data_dir).only(["users"], HISTORY))
 
 
+def user_exports_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer exports with each column in the type that its values suggest, for exploring them."""
+    exports = _archive(spark, data_dir).only(["users"], HISTORY)
+    return infer_types(materialize(raw_users(exports, rejected_lines(exports))))
+
+
 def export_chunk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each expected five-day chunk gave data, was empty or failed. The tally is logged."""
     coverage = export_audits.chunk_coverage(_archive(spark, data_dir), HISTORY)

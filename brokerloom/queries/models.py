@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brokerloom.models import behaviour, clusters, conversion
 from brokerloom.models.unusual_traffic import unusual_affiliate_months
 from brokerloom.periods import DayRange
-from brokerloom.queries.affiliates import directory, roi_in_range
+from brokerloom.queries.affiliates import standard_directory, standard_roi
 from brokerloom.queries.standard import AFFILIATE_MONTHS
 from brokerloom.sources.dataset import read_books, read_tables
 
@@ -43,5 +43,5 @@ def trader_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_affiliate_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The affiliate months whose traffic or customers look unlike their peers'."""
-    roi, books = roi_in_range(spark, data_dir), read_books(spark, data_dir)
-    return unusual_affiliate_months(roi, directory(spark, data_dir), books, AFFILIATE_MONTHS)
+    roi, books = standard_roi(spark, data_dir), read_books(spark, data_dir)
+    return unusual_affiliate_months(roi, standard_directory(spark, data_dir), books, AFFILIATE_MONTHS)

@@ -19,6 +19,26 @@ def depositor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return depositors.depositor_report(read_books(spark, data_dir), REPORT_PERIOD)
 
 
+def labelled_depositor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depositor report under its Portuguese column labels."""
+    return depositors.depositor_report(read_books(spark, data_dir), REPORT_PERIOD, labelled=True)
+
+
+def pnl_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platform's result from everyone who traded in the report period, with or without a cash movement."""
+    return depositors.pnl_by_user(read_table(spark, data_dir, "trades"), REPORT_PERIOD)
+
+
+def cashflow_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deposits and withdrawals of everyone who moved cash in the report period, with or without a trade."""
+    return depositors.cashflow_by_user(read_table(spark, data_dir, "deposits"), REPORT_PERIOD)
+
+
+def trading_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trader's number of trades, latest trade and lifetime result, with or without a customer record."""
+    return customers.trading_activity(read_table(spark, data_dir, "trades"), AS_OF)
+
+
 def top_depositors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 active customers who deposited most in the report period."""
     return depositors.top_depositors(read_books(spark, data_dir), REPORT_PERIOD)

@@ -28,6 +28,16 @@ def segment_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return marketing.publish_segment_table(new_warehouse(spark), read_books(spark, data_dir), "new_users", AS_OF)
 
 
+def segment_demo_winning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audience of recent non-depositors who are ahead on the demo account."""
+    return segments.audience(read_books(spark, data_dir), segments.DEMO_WINNING, AS_OF)
+
+
+def segment_demo_losing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audience of recent non-depositors who are behind on the demo account."""
+    return segments.audience(read_books(spark, data_dir), segments.DEMO_LOSING, AS_OF)
+
+
 def load_then_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every staged batch, then publish all three segment tables."""
     target = warehouse_with(spark, data_dir, *ENTITIES).root

@@ -12,8 +12,6 @@ DOUBLE = T.DoubleType()
 TEXT = T.StringType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
-# Money is stored as DOUBLE but added as this type, so that totals do not depend on the order of rows.
-MONEY = T.DecimalType(38, 6)
 
 
 def schema(**columns: T.DataType) -> T.StructType:

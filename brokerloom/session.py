@@ -59,11 +59,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
+    """Materialize ``rows``, and work out SQL aggregates over them in the same pass."""
+    observation = Observation()
+    metrics = [F.expr(f"{aggregate} AS metric_{number}") for number, aggregate in enumerate(aggregates)]
+    stored = materialize(rows.observe(observation, *metrics))
+    return stored, list(observation.get.values())
+
+
 def materialize_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count those that meet a SQL condition in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({where}) AS matches")))
-    return stored, observation.get["matches"]
+    stored, (count,) = materialize_measured(rows, f"count_if({where})")
+    return stored, count
 
 
 @contextmanager

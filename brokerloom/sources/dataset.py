@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brokerloom import schemas
 from brokerloom.books import Books
+from brokerloom.operators.skew import spread
 
 TABLE_SCHEMAS = {
     **{name: entity.schema for name, entity in schemas.ENTITIES.items()},
@@ -30,10 +31,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read staged rows, export lines or pages so that every core shares in parsing them."""
+    return spread(read_table(spark, data_dir, name), unique_key=TABLE_SCHEMAS[name].names[0])
+
+
 def read_books(spark: SparkSession, data_dir: str) -> Books:
     return Books(**{name: read_table(spark, data_dir, name) for name in schemas.ENTITIES})
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> Books:
     """The daily pulls that wait to be loaded, still as text."""
-    return Books(**{name: read_table(spark, data_dir, f"staged_{name}") for name in schemas.ENTITIES})
+    return Books(**{name: read_unparsed(spark, data_dir, f"staged_{name}") for name in schemas.ENTITIES})

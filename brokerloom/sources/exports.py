@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerloom.functions.csv_text import has_unpaired_quote
-from brokerloom.operators.columns import no_rows
+from brokerloom.operators.columns import no_rows, union_by_name
 from brokerloom.operators.exports import MAX_BROADCAST_HEADERS, Exports
 from brokerloom.operators.skew import broadcast_if_within
 from brokerloom.periods import DayRange
 from brokerloom.schemas import BIGINT, DATE, TEXT, schema
-from brokerloom.session import cached, shuffle_partitions
+from brokerloom.session import cached, materialize, materialize_counted, materialize_measured, shuffle_partitions
 from brokerloom.sources.files import Folder
 
-MAX_BROADCAST_LINE_IDS = 5_000_000
+MAX_BROADCAST_LINE_IDS = 2_000_000
 LINES_PER_FILE = 250_000
 
 FILE_COLUMNS = ("file_id", "export_id", "chunk_start")
@@ -38,19 +38,18 @@ def open_landed_exports(spark: SparkSession, landing: str, report: str, days: Da
     Quoted fields may hold line breaks, for which Spark's CSV reader needs a whole file in one task. Here
     files are read in blocks like any text, and only the lines of multi-line records are shuffled together.
     """
-    with cached(_physical_lines(spark, landing, report, days)) as lines, cached(_marks(lines)) as marks:
-        marked_lines, file_count = marks.agg(F.count("*"), F.count_if("starts_file")).first()
-        marks = broadcast_if_within(marks, marked_lines, MAX_BROADCAST_LINE_IDS)
-        with cached(_assemble(lines.join(marks, "line_id"))) as assembled:
-            headers = assembled.where("is_header").selectExpr(*FILE_COLUMNS, f"{RECORD_TEXT} AS header_text")
-            records = lines.join(marks, "line_id", "left_anti").unionByName(
-                assembled.where("NOT is_header"), allowMissingColumns=True
-            )
-            yield Exports(
-                headers.withColumn("report", F.lit(report)),
-                records.selectExpr("file_id", "line_id", f"{RECORD_TEXT} AS line_text"),
-                file_count,
-            )
+    # Caching pins the split into blocks, on which the line ids rest.
+    with cached(_physical_lines(spark, landing, report, days)) as lines:
+        marks, (mark_count, file_count) = materialize_measured(_marks(lines), "count(*)", "count_if(starts_file)")
+        marks = broadcast_if_within(marks, mark_count, MAX_BROADCAST_LINE_IDS)
+        assembled = materialize(_assemble(lines.join(marks, "line_id")))
+        headers = assembled.where("is_header").withColumn("report", F.lit(report))
+        records = union_by_name([lines.join(marks, "line_id", "left_anti"), assembled.where("NOT is_header")])
+        yield Exports(
+            headers.selectExpr(*FILE_COLUMNS, "report", f"{RECORD_TEXT} AS header_text"),
+            records.selectExpr("file_id", "line_id", f"{RECORD_TEXT} AS line_text"),
+            file_count,
+        )
 
 
 def _physical_lines(spark: SparkSession, landing: str, report: str, days: DayRange) -> DataFrame:
@@ -121,15 +120,16 @@ def restore_exports(archive: Exports, landing: str) -> None:
     tasks = shuffle_partitions(archive.files.sparkSession)
     sizes = archive.lines.groupBy("file_id").count()
     files = archive.files.join(sizes, "file_id", "left").where("header_text IS NOT NULL OR count > 0")
-    files = files.selectExpr("*", f"int(least(ceil(coalesce(count, 1) / {LINES_PER_FILE}), {tasks})) AS parts")
+    parts = f"int(least(ceil(coalesce(count, 1) / {LINES_PER_FILE}), {tasks})) AS parts"
+    files, file_count = materialize_counted(files.selectExpr("*", parts))
+
     folder = ("report", "chunk_start", "export_id")
-    with cached(files):
-        headers = files.selectExpr(
-            *folder, "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "coalesce(header_text, '') AS text"
-        )
-        lines = archive.lines.join(broadcast_if_within(files, files.count(), MAX_BROADCAST_HEADERS), "file_id")
-        lines = lines.selectExpr(*folder, "pmod(hash(line_id), parts) AS part", "line_id", "line_text AS text")
-        # The parts of an export go to different tasks, so that each file gets exactly one header.
-        task = F.expr(f"pmod(pmod(hash(export_id), {tasks}) + part, {tasks})")
-        ordered = headers.union(lines).repartitionById(tasks, task).sortWithinPartitions(*folder, "line_id")
-        ordered.select(*folder, "text").write.partitionBy(*folder).text(landing)
+    headers = files.selectExpr(
+        *folder, "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "coalesce(header_text, '') AS text"
+    )
+    lines = archive.lines.join(broadcast_if_within(files, file_count, MAX_BROADCAST_HEADERS), "file_id")
+    lines = lines.selectExpr(*folder, "pmod(hash(line_id), parts)", "line_id", "line_text")
+    # The parts of an export go to different tasks, so that each file gets exactly one header.
+    task = F.expr(f"pmod(pmod(hash(export_id), {tasks}) + part, {tasks})")
+    ordered = headers.union(lines).repartitionById(tasks, task).sortWithinPartitions(*folder, "line_id")
+    ordered.select(*folder, "text").write.partitionBy(*folder).option("maxRecordsPerFile", 0).text(landing)

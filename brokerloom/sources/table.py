@@ -77,15 +77,15 @@ class Table:
         if not fields and self.schema is None:
             raise FileNotFoundError(f"No table at {self._folder.path}")
         stored = StructType(list(fields.values())) if fields else self.schema
-        paths = [self._path_of(load) for load in loads if load.rows]
+        paths = [self._path_of(load) for load in loads if load.rows or load.replaces]
         if not paths:
             return no_rows(self.spark, stored)
         if days is None:
             return self.spark.read.schema(stored).parquet(*paths)
         rows = self.spark.read.schema(extended(stored, **{DAY_COLUMN: DATE})).parquet(*paths)
-        # Files shared by ``start_from`` have no day column, so there the time itself decides.
-        undated = F.isnull(DAY_COLUMN) & is_one_of(day_of(self.dated_by), days)
-        return rows.where(is_one_of(DAY_COLUMN, days) | undated).drop(DAY_COLUMN)
+        # Files shared by ``start_from`` have no day column, so the time itself has the last word.
+        skipping = rows.where(is_one_of(DAY_COLUMN, days) | F.isnull(DAY_COLUMN))
+        return skipping.where(is_one_of(day_of(self.dated_by), days)).drop(DAY_COLUMN)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Replace schema and rows. ``rows`` may be computed from this table."""

@@ -15,6 +15,7 @@ from brokerloom.operators.columns import empty_if_null
 from brokerloom.operators.exports import fact_lines, rejected_lines
 from brokerloom.operators.merging import reject_unknown_users
 from brokerloom.operators.screening import Screened
+from brokerloom.operators.skew import spread
 from brokerloom.periods import DayRange
 from brokerloom.plans.affiliate_tables import current_roi, roi_records
 from brokerloom.schemas import AFFILIATE_ROI, BIGINT, ENTITIES, INT, TEXT, TIME, TRADES, USERS, extended, schema
@@ -48,8 +49,8 @@ class TradeExportStream:
         return progress.start(export_lines, self.process)
 
     def process(self, export_lines: DataFrame, load_id: str) -> None:
-        warehouse = self._warehouse
-        exports = archived_exports(self._export_files, export_lines).only(["trades"], self._days)
+        warehouse, lines = self._warehouse, spread(export_lines, "line_id")
+        exports = archived_exports(self._export_files, lines).only(["trades"], self._days)
         raw = fact_lines(exports, "trades").withColumn("event_time", utc_time(F.col("position_created")))
         fresh, _ = concurrently(
             warehouse.spark,
@@ -79,7 +80,7 @@ class UserStream:
         return progress.start(staged_users, self.process)
 
     def process(self, staged_users: DataFrame, load_id: str) -> None:
-        screened = screen("users", staged_users)
+        screened = screen("users", spread(staged_users, "row_id"))
         concurrently(
             self._warehouse.spark,
             partial(self.users.apply, newest_users(screened.accepted()), load_id),
@@ -103,7 +104,7 @@ class TradeRouter:
         return progress.start(staged_trades, self.process)
 
     def process(self, staged_trades: DataFrame, load_id: str) -> None:
-        screened = reject_unknown_users(screen("trades", staged_trades), self._users)
+        screened = reject_unknown_users(screen("trades", spread(staged_trades, "row_id")), self._users)
         settled = Screened(materialize(screened.without_spare_raw().rows))
         concurrently(
             self._spark,
@@ -130,7 +131,7 @@ class RoiStream:
         return progress.start(pages, self.process)
 
     def process(self, pages: DataFrame, load_id: str) -> None:
-        records = Screened(materialize(roi_records(pages).without_spare_raw().rows))
+        records = Screened(materialize(roi_records(spread(pages, "page_id")).without_spare_raw().rows))
         concurrently(
             self._warehouse.spark,
             partial(self.results.apply, current_roi(records.accepted()), load_id),

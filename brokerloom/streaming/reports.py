@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, BooleanType
 
 from brokerloom.functions.movements import cashflow_totals, is_deposit
 from brokerloom.functions.times import day_of, interval, is_one_of
-from brokerloom.operators.columns import money_as_double, union_by_name
+from brokerloom.operators.columns import union_by_name
 from brokerloom.operators.merging import latest_per_key, of_known_users
 from brokerloom.operators.sessions import SESSION_GAP, SESSIONS, join_pieces, session_pieces
 from brokerloom.operators.skew import join_many_to_one
@@ -21,7 +21,7 @@ from brokerloom.operators.totals import add_up
 from brokerloom.periods import DayRange
 from brokerloom.plans.cash import FOLLOW_UP, deposit_follow_up
 from brokerloom.plans.segments import MIN_DEPOSITS, activity, standing, trading_labels
-from brokerloom.schemas import BIGINT, DATE, DEPOSITS, MONEY, TEXT, TIME, schema
+from brokerloom.schemas import BIGINT, DATE, DEPOSITS, DOUBLE, TEXT, TIME, schema
 from brokerloom.session import materialize
 from brokerloom.sources.warehouse import Warehouse
 from brokerloom.streaming.runner import Progress
@@ -31,12 +31,12 @@ DAILY_CASHFLOW = schema(
     event_date=DATE,
     aff_id=BIGINT,
     deposit_count=BIGINT,
-    total_deposited=MONEY,
+    total_deposited=DOUBLE,
     withdrawal_count=BIGINT,
-    total_withdrawn=MONEY,
+    total_withdrawn=DOUBLE,
 )
 STANDINGS = schema(
-    user_id=BIGINT, labels=ArrayType(TEXT), deposit_count=BIGINT, last_trade=TIME, net_pnl_real=MONEY
+    user_id=BIGINT, labels=ArrayType(TEXT), deposit_count=BIGINT, last_trade=TIME, net_pnl_real=DOUBLE
 )
 FOLLOW_UP_EVENTS = schema(user_id=BIGINT, time=TIME, id=BIGINT, is_trade=BooleanType())
 FOLLOW_UPS = schema(
@@ -64,7 +64,7 @@ class CashflowStream:
         self.totals.apply(add_up(self.KEYS, before, added), load_id)
 
     def read(self) -> DataFrame:
-        return money_as_double(self.totals.read())
+        return self.totals.read()
 
 
 class SegmentStream:
@@ -88,7 +88,7 @@ class SegmentStream:
         self.standings.apply(eligible.select("user_id", labels.alias("labels"), "now.*"), load_id)
 
     def read(self) -> DataFrame:
-        standings = money_as_double(self.standings.read())
+        standings = self.standings.read()
         return standings.selectExpr("user_id", "explode(labels) AS segment", "* EXCEPT (user_id, labels)")
 
 
@@ -115,15 +115,15 @@ class DepositFollowUpStream:
 
     def _store(self, events: DataFrame, load_id: str) -> None:
         arrived = self._events.read_loads([self._events.append(events, load_id)])
-        customers = arrived.select("user_id").distinct()
         reach = math.ceil(self._window / timedelta(days=1))
         deposit_days = _widened(days_in(arrived, "time"), range(-reach, 1))
-        nearby = self._events.read(_widened(deposit_days, range(reach + 1)))
-        nearby = materialize(join_many_to_one(nearby, customers, "user_id", "left_semi"))
-        deposits = nearby.where(~F.col("is_trade") & is_one_of(day_of("time"), deposit_days))
+        trade_days = _widened(deposit_days, range(reach + 1))
+        deposits = _near(self._events.read(deposit_days).where("NOT is_trade"), arrived, range(-reach, 1))
+        deposits = materialize(deposits.distinct())
+        trades = materialize(_near(self._events.read(trade_days).where("is_trade"), deposits, range(reach + 1)))
         matches = deposit_follow_up(
             deposits.selectExpr("id AS transaction_id", "user_id", "time AS transaction_created"),
-            nearby.where("is_trade").selectExpr("id AS position_id", "user_id", "time AS position_created"),
+            trades.selectExpr("id AS position_id", "user_id", "time AS position_created"),
             self._window,
         )
         self.matches.apply(matches, load_id)
@@ -132,6 +132,14 @@ class DepositFollowUpStream:
         return self.matches.read()
 
 
+def _near(events: DataFrame, anchors: DataFrame, offsets: range) -> DataFrame:
+    """The events that lie some days from an anchor of the same customer. A hash collision only adds work."""
+    days = anchors.selectExpr("user_id", f"explode(sequence({offsets[0]}, {offsets[-1]})) AS offset", "time")
+    wanted = days.selectExpr("xxhash64(user_id, date(time) + offset) AS cell").distinct()
+    cells = events.selectExpr("*", "xxhash64(user_id, date(time)) AS cell")
+    return join_many_to_one(cells, wanted, "cell", "left_semi").drop("cell")
+
+
 def _widened(days: Iterable[date], offsets: range) -> set[date]:
     ordinals = {day.toordinal() + offset for day in days for offset in offsets}
     return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
@@ -168,4 +176,4 @@ class SessionStream:
         return near.select(*SESSIONS.names)
 
     def read(self) -> DataFrame:
-        return money_as_double(self.sessions.read())
+        return self.sessions.read()
