@@ -17,3 +17,9 @@ class Books:
 
     def by_name(self) -> dict[str, DataFrame]:
         return {"users": self.users, "deposits": self.deposits, "trades": self.trades}
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which ``users``, ``deposits`` and ``trades`` are these tables, as session views."""
+        for name, rows in self.by_name().items():
+            rows.createOrReplaceTempView(name)
+        return self.users.sparkSession.sql(statement)

@@ -65,7 +65,10 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make the depositor report for a period."""
     period = Period.between(args.first, args.last, args.whole_last_day)
     books = Warehouse(spark, args.warehouse).books(period.days)
-    rows = depositors.top_depositors(books, period, args.top) if args.top else depositors.depositor_report(books, period)
+    if args.top:
+        rows = depositors.top_depositors(books, period, args.top)
+    else:
+        rows = depositors.depositor_report(books, period)
     return rows.withColumnsRenamed(depositors.REPORT_LABELS) if args.labels else rows
 
 
@@ -74,6 +77,11 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return AUDITS[args.check](Warehouse(spark, args.warehouse).books())
 
 
+def sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a Spark SQL statement over users, deposits and trades."""
+    return Warehouse(spark, args.warehouse).books().sql(args.statement)
+
+
 def affiliate_directory(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the affiliate directory from its JSON pages."""
     return csv_exports.export_affiliate_directory(spark, args.pages, args.export)
@@ -109,6 +117,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per command function, described by its docstring."""
     parser = ArgumentParser(prog="brokerloom", description="Load, audit, report on and segment trading data.")
     commands = parser.add_subparsers(required=True, metavar="command")
     now = datetime.now(UTC).replace(tzinfo=None)
@@ -134,6 +143,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--top", type=int, help="list only this many of the biggest depositors")
     options.add_argument("--labels", action="store_true", help="use the Portuguese column labels")
     add(audit, "warehouse").add_argument("check", choices=list(AUDITS))
+    add(sql, "warehouse").add_argument("statement")
     add(affiliate_directory, "pages", "export")
     add(affiliate_roi, "pages", "export", dated=True)
     add(publish, "warehouse", "url").add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+QUOTE_AT_FIELD_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
 OUTER_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
@@ -28,9 +29,20 @@ def _unquoted(field: Column) -> Column:
 
 
 def has_unpaired_quote(line: Column) -> Column:
-    """Whether a physical line opens or closes a quoted field that holds a line break."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return quotes % 2 == 1
+    """Whether a physical line opens or closes a quoted field that holds a line break.
+
+    A stray quote in the middle of a field does neither.
+    """
+    return (_occurrences(line, '"') % 2 == 1) & line.rlike(QUOTE_AT_FIELD_EDGE)
+
+
+def most_fields(record: Column) -> Column:
+    """An upper bound of a record's number of fields that is much cheaper than splitting it."""
+    return _occurrences(record, ",") + 1
+
+
+def _occurrences(text: Column, mark: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
 
 
 def header_names(header: Column) -> Column:

@@ -33,6 +33,7 @@ def json_document(text: Column) -> Column:
 
 
 def is_object(value: Column) -> Column:
+    """Whether a value is a JSON object, never null."""
     return value.try_cast("struct<>").isNotNull()
 
 

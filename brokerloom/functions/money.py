@@ -17,20 +17,22 @@ CENT = 0.01
 MILLIONTHS = 1e6
 
 
-def _split(amount: ColumnOrName) -> tuple[Column, Column]:
+def split_amount(amount: ColumnOrName) -> tuple[Column, Column]:
+    """Whole dollars and whole millionths, each of which can be added and subtracted without error."""
     amount = column(amount)
     dollars = F.rint(amount)
     return dollars, F.floor((amount - dollars) * MILLIONTHS + 0.5)
 
 
-def _joined(dollars: Column, millionths: Column) -> Column:
-    return (dollars * MILLIONTHS + millionths) / MILLIONTHS
+def joined_amount(dollars: ColumnOrName, millionths: ColumnOrName) -> Column:
+    """The double nearest to an amount that is given in its two parts."""
+    return (column(dollars) * MILLIONTHS + column(millionths)) / MILLIONTHS
 
 
 def exact_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """The sum of a group's or a window's amounts, null if there are none."""
-    sums = (F.sum(part) for part in _split(amount))
-    return _joined(*(total.over(over) if over else total for total in sums))
+    sums = (F.sum(part) for part in split_amount(amount))
+    return joined_amount(*(total.over(over) if over else total for total in sums))
 
 
 def exact_total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
@@ -38,15 +40,13 @@ def exact_total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     return or_zero(exact_sum(amount, over))
 
 
-def exact_plus(left: ColumnOrName, right: ColumnOrName) -> Column:
-    return _joined(*(one + other for one, other in zip(_split(left), _split(right))))
-
-
 def exact_minus(left: ColumnOrName, right: ColumnOrName) -> Column:
-    return exact_plus(left, -column(right))
+    """The difference of two amounts, null if either is."""
+    return joined_amount(*(one - other for one, other in zip(split_amount(left), split_amount(right))))
 
 
 def or_zero(value: ColumnOrName) -> Column:
+    """A number, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brokerloom.functions.names import ColumnOrName, column
-from brokerloom.periods import DayRange, Days, Period, runs_of
+from brokerloom.periods import EPOCH, DayRange, Days, Period
 
 # The affiliate system closes its months at UTC+03:00.
 AFFILIATE_OFFSET_HOURS = 3
@@ -27,32 +27,35 @@ def instant(moment: datetime | date) -> Column:
 
 
 def interval(length: timedelta) -> Column:
+    """An interval literal."""
     return F.expr(f"INTERVAL '{length.total_seconds():f}' SECOND")
 
 
 def day_of(time: ColumnOrName) -> Column:
+    """A time's date."""
     return column(time).cast("date")
 
 
 def in_period(time: ColumnOrName, period: Period) -> Column:
+    """Whether a time lies in a period, both ends included."""
     return column(time).between(instant(period.start), instant(period.end))
 
 
 def on_days(time: ColumnOrName, days: DayRange) -> Column:
+    """Whether a time falls on a day of a range, the whole last day included."""
     return in_period(time, Period.between(days.first, days.last, whole_last_day=True))
 
 
-def is_one_of(day: ColumnOrName, days: Days) -> Column:
-    """Whether a date is among the given days."""
+def is_one_of(day: str, days: Days) -> Column:
+    """Whether a date, given as a SQL expression, is among some days."""
     if isinstance(days, DayRange):
-        return column(day).between(days.first, days.last)
-    found = column(day).isNull() if None in days else F.lit(False)
-    for run in runs_of(value for value in days if value):
-        found |= column(day).between(run.first, run.last)
-    return found
+        return F.expr(day).between(days.first, days.last)
+    listed = ", ".join(f"DATE '{value}'" for value in sorted(set(days) - {None})) or "NULL"
+    return F.expr(f"{day} IN ({listed})" + (f" OR {day} IS NULL" if None in days else ""))
 
 
 def up_to(time: ColumnOrName, as_of: datetime) -> Column:
+    """Whether a time is at or before a moment."""
     return column(time) <= instant(as_of)
 
 
@@ -73,7 +76,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def since_epoch(time: ColumnOrName) -> Column:
     """The interval from 1970-01-01 to a time. Unlike a time, it can be negated."""
-    return column(time) - instant(date(1970, 1, 1))
+    return column(time) - instant(EPOCH)
 
 
 def slot_of(time: ColumnOrName, length: timedelta) -> Column:

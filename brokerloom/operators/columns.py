@@ -32,6 +32,7 @@ def cast_present(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
 
 
 def zero_if_null(rows: DataFrame, *names: str) -> DataFrame:
+    """Put 0 in place of null in the named columns."""
     return _rewrite(rows, {name: f"coalesce({quoted(name)}, 0)" for name in names})
 
 

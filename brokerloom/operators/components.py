@@ -18,10 +18,11 @@ MAX_EDGES_IN_MEMORY = 2_000_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (BIGINT columns ``a`` and ``b``), as ``node`` and ``component``.
 
-    Each pass shuffles the edges by node into partitions of bounded size, and every task collapses what is
-    connected within its own partition into one root. A node that got several roots ties these together,
-    which gives the smaller graph of the next pass. Roots are chosen by a hash that changes with the pass,
-    so even a long chain of ascending ids needs only a logarithmic number of passes.
+    In each pass every task collapses what is connected within its own partition into one root. A node that
+    got several roots ties these together, which gives the smaller graph of the next pass. The first pass
+    takes the edges where they lie, which dissolves a hub without ever gathering its edges. Later passes bring
+    each node's edges together and choose roots by a hash that changes with the pass, so even a long chain
+    needs only a logarithmic number of them.
     """
     parents = []
     for pass_no in count():
@@ -40,17 +41,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _local_roots(edges: DataFrame, pass_no: int) -> DataFrame:
-    """Each node with its roots: at most one for every partition, however many edges the node has."""
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    by_node = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-    weighted = by_node.selectExpr("*", *(f"xxhash64({end}, {pass_no}) AS {end}_hash" for end in "ab"))
-    rooted = weighted.mapInArrow(_partition_contractor(), "node BIGINT, root BIGINT")
+    """Each node with its roots: at most one for every piece of a partition, however many edges the node has."""
+    if pass_no:
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+        edges = both_ways.hint("rebalance", "a")
+    # Sorted, a partition falls into the same pieces if its task is run again.
+    edges = edges.sortWithinPartitions("a", "b")
+    weighted = edges.selectExpr("a", "b", *(f"xxhash64({end}, {pass_no}) AS {end}_hash" for end in "ab"))
+    rooted = weighted.mapInArrow(_partition_collapser(), "node BIGINT, root BIGINT")
     return rooted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
 
 
-def _partition_contractor() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _partition_collapser() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     # Local functions travel to the executors by value.
-    def contract(edges: pa.Table) -> pa.RecordBatch:
+    def collapse(edges: pa.Table) -> pa.RecordBatch:
         a, b, a_hash, b_hash = (values.to_numpy() for values in edges.columns)
         nodes, first_seen, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
         by_hash = np.argsort(np.concatenate([a_hash, b_hash])[first_seen], kind="stable")
@@ -66,14 +70,14 @@ def _partition_contractor() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             ends = ends[:, ends[0] != ends[1]]
         return pa.record_batch({"node": nodes, "root": nodes[parent]})
 
-    def contract_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows = [], 0
         for batch in batches:
             held.append(batch)
             if (rows := rows + batch.num_rows) >= MAX_EDGES_IN_MEMORY:
-                yield contract(pa.Table.from_batches(held))
+                yield collapse(pa.Table.from_batches(held))
                 held, rows = [], 0
         if rows:
-            yield contract(pa.Table.from_batches(held))
+            yield collapse(pa.Table.from_batches(held))
 
-    return contract_in_pieces
+    return collapse_in_pieces

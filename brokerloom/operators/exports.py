@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerloom.functions.csv_text import csv_fields, first_occurrences, header_names, unless_null_word
+from brokerloom.functions.csv_text import csv_fields, first_occurrences, header_names, most_fields, unless_null_word
 from brokerloom.functions.names import quoted
 from brokerloom.operators.columns import compute_once
 from brokerloom.operators.skew import broadcast_if_within
@@ -24,8 +24,25 @@ FACT_NULL_WORDS = ("", "NULL", "null", "None")
 
 # Words that stand for a missing value in the customer exports: pandas' defaults.
 USER_NULL_WORDS = (
-    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
-    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "",
+    "NA",
+    "N/A",
+    "n/a",
+    "<NA>",
+    "#NA",
+    "#N/A",
+    "#N/A N/A",
+    "NULL",
+    "null",
+    "None",
+    "NaN",
+    "nan",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "-1.#IND",
+    "1.#QNAN",
+    "-1.#QNAN",
 )
 
 MAX_BROADCAST_HEADERS = 200_000
@@ -37,12 +54,12 @@ class Exports:
 
     ``files`` has ``file_id``, ``export_id``, ``report``, ``chunk_start`` and ``header_text``.
     ``lines`` has ``file_id``, ``line_id`` and ``line_text``, which is one whole record.
-    ``file_count``, where known, decides whether the headers are broadcast; otherwise Spark's estimate does.
+    ``file_count`` bounds the rows of ``files``, and decides whether the headers are broadcast.
     """
 
     files: DataFrame
     lines: DataFrame
-    file_count: int | None = None
+    file_count: int
 
     def only(self, reports: Sequence[str], days: DayRange) -> Exports:
         """The exports of some reports whose chunks start on the given days."""
@@ -57,11 +74,19 @@ class Exports:
 
 def split_lines(exports: Exports, columns: Sequence[str] = (), how: str = "inner") -> DataFrame:
     """Each line with its ``fields``, its file's ``header`` and the ``places`` of ``columns`` in it."""
+    return _with_fields(_with_header(exports, columns, how))
+
+
+def _with_header(exports: Exports, columns: Sequence[str] = (), how: str = "inner") -> DataFrame:
     names = F.split(F.lit(",".join(columns)), ",")
     places = F.transform(names, lambda name: (F.array_position("header", name) - 1).cast("int"))
     headers = exports.headers().withColumn("places", places)
     headers = broadcast_if_within(headers, exports.file_count, MAX_BROADCAST_HEADERS)
-    return compute_once(exports.lines.join(headers, "file_id", how), fields=csv_fields(F.col("line_text")))
+    return exports.lines.join(headers, "file_id", how)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return compute_once(lines, fields=csv_fields(F.col("line_text")))
 
 
 def misfit() -> Column:
@@ -71,7 +96,8 @@ def misfit() -> Column:
 
 def rejected_lines(exports: Exports) -> DataFrame:
     """The lines that have no header or more fields than it, with the ``reason``."""
-    lines = split_lines(exports).withColumn("reason", misfit()).where("reason IS NOT NULL")
+    suspects = _with_header(exports).where(F.isnull("header") | (most_fields(F.col("line_text")) > F.size("header")))
+    lines = _with_fields(suspects).withColumn("reason", misfit()).where("reason IS NOT NULL")
     return lines.selectExpr("string(export_id) AS export_id", "report", "chunk_start", "line_text", "reason")
 
 

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import exact_plus, exact_total, or_zero
-from brokerloom.functions.names import ColumnOrName
+from brokerloom.functions.money import or_zero, split_amount
+from brokerloom.functions.names import ColumnOrName, column
 from brokerloom.session import materialize_measured, shuffle_partitions
 
 MIN_SLICE_ROWS = 50_000
@@ -25,29 +25,27 @@ SAMPLES_PER_SLICE = 40
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of ``value`` over a group or a window, and the way to merge an earlier result into it."""
+    """An aggregate of ``value``, and the way to merge two results of it, either of which may be null."""
 
-    value: ColumnOrName
-    aggregate: Callable[[ColumnOrName, WindowSpec | None], Column]
+    value: Column
+    aggregate: Callable[[ColumnOrName], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def _over(aggregate: Column, window: WindowSpec | None) -> Column:
-    return aggregate.over(window) if window else aggregate
-
-
-def running_count(value: ColumnOrName) -> Running:
+def running_sum(value: ColumnOrName) -> Running:
     """The sum of whole numbers so far, 0 while there is nothing to add."""
-    return Running(value, lambda v, window: or_zero(_over(F.sum(v), window)), lambda a, b: a + or_zero(b))
+    return Running(or_zero(value), F.sum, lambda left, right: or_zero(left) + or_zero(right))
 
 
-def running_total(amount: ColumnOrName) -> Running:
-    """The exact sum of amounts so far, 0 while there is nothing to add."""
-    return Running(amount, exact_total, lambda a, b: exact_plus(a, or_zero(b)))
+def running_max(value: ColumnOrName) -> Running:
+    """The greatest value so far, null while there is none."""
+    return Running(column(value), F.max, F.greatest)
 
 
-def running_max(value: ColumnOrName) -> Running:
-    return Running(value, lambda v, window: _over(F.max(v), window), F.greatest)
+def running_money(amount: str) -> dict[str, Running]:
+    """The sums so far of an amount's two exact parts, named ``<amount>_dollars`` and ``<amount>_millionths``."""
+    dollars, millionths = split_amount(amount)
+    return {f"{amount}_dollars": running_sum(dollars), f"{amount}_millionths": running_sum(millionths)}
 
 
 class Slices:
@@ -109,13 +107,13 @@ class Slices:
 
     def _windowed(self, rows: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
         so_far = Window.partitionBy(*keys).orderBy(*self._order)
-        return rows.withColumns({name: m.aggregate(m.value, so_far) for name, m in measures.items()})
+        return rows.withColumns({name: m.aggregate(m.value).over(so_far) for name, m in measures.items()})
 
     @staticmethod
     def _carried(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """For each slice, the aggregates over all earlier slices of its key."""
         slices = sliced.groupBy("_key", "_slice")
-        totals = slices.agg(*(m.aggregate(m.value, None).alias(name) for name, m in measures.items()))
+        totals = slices.agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
         earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.struct(*(m.aggregate(name, earlier).alias(name) for name, m in measures.items()))
+        carried = F.struct(*(m.aggregate(name).over(earlier).alias(name) for name, m in measures.items()))
         return totals.select("_key", "_slice", carried.alias("_carried"))

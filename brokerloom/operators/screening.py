@@ -23,6 +23,7 @@ class Screened:
         return Screened(self.rows.withColumn("raw", F.expr("IF(reason IS NULL, NULL, raw)")))
 
     def accepted(self) -> DataFrame:
+        """The accepted rows, parsed."""
         return self.rows.where("reason IS NULL").drop("raw", "reason")
 
     def rejected(self) -> DataFrame:

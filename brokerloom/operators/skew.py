@@ -12,9 +12,9 @@ MIN_TASK_BYTES = 128 * 1024
 FULL_TASK_BYTES = 128 * 1024 * 1024
 
 
-def broadcast_if_within(rows: DataFrame, count: int | None, limit: int) -> DataFrame:
+def broadcast_if_within(rows: DataFrame, count: int, limit: int) -> DataFrame:
     """Broadcast a side whose counted rows are within a limit. Beyond it, Spark shuffles as usual."""
-    return F.broadcast(rows) if count is not None and count <= limit else rows
+    return F.broadcast(rows) if count <= limit else rows
 
 
 def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from itertools import groupby
+
+EPOCH = date(1970, 1, 1)
 
 # The platform's first day. Customer exports always start here, so that every fact can find its customer.
 LAUNCH_DAY = date(2024, 8, 1)
@@ -37,13 +38,6 @@ class DayRange:
 Days = DayRange | Collection[date | None]
 
 
-def runs_of(days: Iterable[date]) -> list[DayRange]:
-    """Dates as ranges of consecutive days."""
-    ordered = enumerate(sorted(set(days)))
-    runs = ([day for _, day in run] for _, run in groupby(ordered, lambda pair: pair[1].toordinal() - pair[0]))
-    return [DayRange(run[0], run[-1]) for run in runs]
-
-
 @dataclass(frozen=True)
 class Period:
     """The instants from ``start`` through ``end``, both included, as UTC times without a zone."""

@@ -17,44 +17,26 @@ from brokerloom.schemas import AFFILIATE_ROI, AFFILIATES, BIGINT, DOUBLE
 # Of two records about the same thing, the one that is greater in these columns was fetched later.
 FETCH_ORDER = ("page_id", "record_no")
 
-# The members of a monthly result record, and the column that each becomes.
-ROI_MEMBERS = {
-    "group_by.aff_id": "affiliate_id",
-    "hits": "hits",
-    "uniques": "uniques",
-    "installs": "installs",
-    "registrations": "registrations",
-    "ftd": "ftd",
-    "pnl.amount": "pnl",
-    "inout.amount": "in_out",
-    "our_profit.amount": "our_profit",
-    "aff_profit.amount": "aff_profit",
-    "roi": "roi",
-    "roas": "roas",
-    "clicks": "clicks",
-    "deposits_count": "deposit_count",
-    "deposits_amount.amount": "deposit_sum",
-}
-
-# The columns of the monthly results table and their display labels.
-ROI_LABELS = {
-    "month": "Month",
-    "affiliate_id": "Affiliate",
-    "hits": "Hits",
-    "uniques": "Uniques",
-    "installs": "Installs",
-    "registrations": "Registrations",
-    "ftd": "FTD",
-    "pnl": "PNL",
-    "in_out": "In-Out",
-    "our_profit": "Our Profit",
-    "aff_profit": "Aff Profit",
-    "roi": "ROI",
-    "roas": "ROAS",
-    "clicks": "Clicks",
-    "deposit_count": "Deposit count",
-    "deposit_sum": "Deposit sum",
-}
+# The members of a monthly result record, each with the column that it becomes and its display label.
+ROI_FIELDS = (
+    ("group_by.aff_id", "affiliate_id", "Affiliate"),
+    ("hits", "hits", "Hits"),
+    ("uniques", "uniques", "Uniques"),
+    ("installs", "installs", "Installs"),
+    ("registrations", "registrations", "Registrations"),
+    ("ftd", "ftd", "FTD"),
+    ("pnl.amount", "pnl", "PNL"),
+    ("inout.amount", "in_out", "In-Out"),
+    ("our_profit.amount", "our_profit", "Our Profit"),
+    ("aff_profit.amount", "aff_profit", "Aff Profit"),
+    ("roi", "roi", "ROI"),
+    ("roas", "roas", "ROAS"),
+    ("clicks", "clicks", "Clicks"),
+    ("deposits_count", "deposit_count", "Deposit count"),
+    ("deposits_amount.amount", "deposit_sum", "Deposit sum"),
+)
+ROI_MEMBERS = {member: name for member, name, _ in ROI_FIELDS}
+ROI_LABELS = {"month": "Month"} | {name: label for _, name, label in ROI_FIELDS}
 
 DIRECTORY_RULES = rules_by_type(AFFILIATES, {BIGINT: WHOLE_NUMBER})
 ROI_RULES = {
@@ -82,6 +64,7 @@ def roi_records(pages: DataFrame) -> Screened:
 
 
 def pages_of_months(pages: DataFrame, days: DayRange) -> DataFrame:
+    """The pages that were asked for a month that the range touches."""
     return pages.where(F.col("month_year").isin(days.months()))
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import exact_sum, exact_total, or_zero
+from brokerloom.functions.money import exact_sum, exact_total, joined_amount, or_zero
 from brokerloom.functions.movements import (
     is_deposit,
     is_deposit_or_withdrawal,
@@ -22,7 +22,7 @@ from brokerloom.functions.movements import (
 )
 from brokerloom.functions.times import interval, seconds_between, since_epoch, slot_of
 from brokerloom.operators.columns import union_by_name
-from brokerloom.operators.running import Running, Slices, running_count, running_max, running_total
+from brokerloom.operators.running import Running, Slices, running_max, running_money, running_sum
 from brokerloom.operators.skew import join_many_to_one
 from brokerloom.operators.totals import add_up
 from brokerloom.session import materialize
@@ -39,10 +39,9 @@ def running_ledger(deposits: DataFrame, trades: DataFrame) -> DataFrame:
     entries = cash.union(results).toDF("user_id", "kind", "entry_id", "entry_time", "amount")
     entries = entries.where("user_id IS NOT NULL AND entry_time IS NOT NULL AND amount IS NOT NULL")
     slices = Slices(entries, ["user_id"], ["entry_time", "kind", "entry_id", "amount"])
-    ledger = slices.with_running(
-        entries.distinct(), entry_no=running_count(F.lit(1)), running_balance=running_total("amount")
-    )
-    return ledger.select("user_id", "entry_no", *entries.columns[1:], "running_balance")
+    ledger = slices.with_running(entries.distinct(), entry_no=running_sum(F.lit(1)), **running_money("amount"))
+    balance = joined_amount("amount_dollars", "amount_millionths")
+    return ledger.select("user_id", "entry_no", *entries.columns[1:], balance.alias("running_balance"))
 
 
 def trading_after_deposit(deposits: DataFrame, trades: DataFrame) -> DataFrame:
@@ -83,13 +82,16 @@ def withdrawals_without_trading(
             trades.selectExpr("user_id", "position_created AS time", "investment_real AS staked"),
         ],
         probes,
-        paid_so_far=running_total("paid"),
-        staked_so_far=running_total("staked"),
+        **running_money("paid"),
+        **running_money("staked"),
     )
+
+    def between_ends(amount: str) -> Column:
+        return joined_amount(F.expr(f"sum(sign * {amount}_dollars)"), F.expr(f"sum(sign * {amount}_millionths)"))
+
     ends = events.where("sign IS NOT NULL")
     totals = ends.groupBy("user_id", "withdrawn_at", "withdrawn").agg(
-        exact_sum(F.expr("sign * paid_so_far")).alias("deposited"),
-        exact_sum(F.expr("sign * staked_so_far")).alias("invested"),
+        between_ends("paid").alias("deposited"), between_ends("staked").alias("invested")
     )
     return totals.where("deposited > 0 AND 2 * invested < deposited")
 
@@ -134,7 +136,7 @@ def deposit_follow_up(deposits: DataFrame, trades: DataFrame, window: timedelta
             backwards(opened, "position_created", "1 AS trades"),
         ],
         backwards(deposits, "transaction_created", "transaction_id", "transaction_created"),
-        positions=running_count("change"),
+        positions=running_sum("change"),
         next_trade=running_max(F.expr("IF(trades > 0, time, NULL)")),
     )
     return events.where("transaction_created IS NOT NULL").selectExpr(
@@ -167,7 +169,7 @@ def _exact_percentiles(rows: DataFrame, key: str, value: str, percentiles: dict[
     """Nearest-rank percentiles from a histogram. Spark's own would hold a group's values in one task."""
     histogram = materialize(rows.groupBy(key, value).count())
     sized = join_many_to_one(histogram, histogram.groupBy(key).agg(F.sum("count").alias("size")), key)
-    ranked = Slices(histogram, [key], [value]).with_running(sized, reached=running_count("count"))
+    ranked = Slices(histogram, [key], [value]).with_running(sized, reached=running_sum("count"))
     picks = (
         F.expr(f"min(IF(reached * 100 >= size * {percent}, {value}, NULL)) AS {name}")
         for name, percent in percentiles.items()

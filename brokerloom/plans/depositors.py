@@ -64,7 +64,9 @@ def active_depositors(books: Books, period: Period) -> DataFrame:
 
 def depositor_report(books: Books, period: Period, labelled: bool = False) -> DataFrame:
     """Every active customer, from the smallest depositor to the biggest, optionally with display labels."""
-    report = active_depositors(books, period).orderBy("total_deposited", "user_id")
+    # A refreshed users table can hold an id twice, so the customer's other columns settle the last ties.
+    order = ("total_deposited", "user_id", "affiliate_id", "registered", "email")
+    report = active_depositors(books, period).orderBy(*order)
     return select_mapped(report, REPORT_LABELS) if labelled else report
 
 

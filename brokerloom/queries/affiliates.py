@@ -11,6 +11,7 @@ from brokerloom.queries.standard import AFFILIATE_MONTHS, new_warehouse, stored
 from brokerloom.session import work_folder
 from brokerloom.sources.dataset import read_books, read_table, read_tables, read_unparsed
 from brokerloom.sources.pages import restore_pages
+from brokerloom.sources.scratch import Scratch
 
 PREVIEW_ROWS = 10
 
@@ -28,16 +29,18 @@ def standard_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affiliate_directory_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the affiliate directory from its JSON pages as CSV, and return it as read back."""
-    page_folder = work_folder(spark, "pages")
-    restore_pages(read_table(spark, data_dir, "affiliate_pages"), page_folder)
-    return csv_exports.export_affiliate_directory(spark, page_folder, work_folder(spark, "directory"))
+    with Scratch(spark) as scratch:
+        page_folder = scratch.new_path()
+        restore_pages(read_table(spark, data_dir, "affiliate_pages"), page_folder)
+        return csv_exports.export_affiliate_directory(spark, page_folder, work_folder(spark, "directory"))
 
 
 def affiliate_roi_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the affiliate-by-month results from their JSON pages as CSV, and return them as read back."""
-    page_folder = work_folder(spark, "pages")
-    restore_pages(read_table(spark, data_dir, "roi_pages"), page_folder)
-    return csv_exports.export_affiliate_roi(spark, page_folder, work_folder(spark, "roi"), AFFILIATE_MONTHS)
+    with Scratch(spark) as scratch:
+        page_folder = scratch.new_path()
+        restore_pages(read_table(spark, data_dir, "roi_pages"), page_folder)
+        return csv_exports.export_affiliate_roi(spark, page_folder, work_folder(spark, "roi"), AFFILIATE_MONTHS)
 
 
 def affiliate_roi_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +65,8 @@ def affiliate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def affiliate_manager_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referred customers and their cash flow per manager and programme, with subtotals."""
-    return affiliates.manager_totals(standard_directory(spark, data_dir), *read_tables(spark, data_dir, "users", "deposits"))
+    users, deposits = read_tables(spark, data_dir, "users", "deposits")
+    return affiliates.manager_totals(standard_directory(spark, data_dir), users, deposits)
 
 
 def affiliate_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

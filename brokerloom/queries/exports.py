@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,7 @@ from brokerloom.schemas import ENTITIES
 from brokerloom.session import materialize, work_folder
 from brokerloom.sources.dataset import read_table, read_tables, read_unparsed
 from brokerloom.sources.exports import archived_exports, restore_exports
+from brokerloom.sources.scratch import Scratch
 from brokerloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,21 +32,25 @@ def _archive(spark: SparkSession, data_dir: str) -> Exports:
     return archived_exports(files, read_unparsed(spark, data_dir, "export_lines"))
 
 
-def _landing(spark: SparkSession, data_dir: str, reports: Sequence[str]) -> str:
-    landing = work_folder(spark, "landing")
+@contextmanager
+def _landing(spark: SparkSession, data_dir: str, *reports: str) -> Iterator[str]:
+    """A landing folder with the archived exports of some reports, for the length of a ``with`` block."""
     archive = archived_exports(*read_tables(spark, data_dir, "export_files", "export_lines"))
-    restore_exports(archive.only(reports, HISTORY), landing)
-    return landing
+    with Scratch(spark) as scratch:
+        landing = scratch.new_path()
+        restore_exports(archive.only(reports, HISTORY), landing)
+        yield landing
 
 
 def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
-    landing, target = _landing(spark, data_dir, list(ENTITIES)), work_folder(spark, "warehouse")
-    return refresh.full_refresh(spark, landing, target, HISTORY.first, HISTORY.last)
+    with _landing(spark, data_dir, *ENTITIES) as landing:
+        return refresh.full_refresh(spark, landing, work_folder(spark, "warehouse"), HISTORY.first, HISTORY.last)
 
 
 def _ingested(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     warehouse = new_warehouse(spark)
-    refresh.ingest_exports(warehouse, _landing(spark, data_dir, [report]), report, HISTORY)
+    with _landing(spark, data_dir, report) as landing:
+        refresh.ingest_exports(warehouse, landing, report, HISTORY)
     return warehouse.raw_snapshot(report).read()
 
 
@@ -54,10 +61,11 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a recovery: stop a refresh of a filled warehouse after one table, and finish it."""
-    landing, target = _landing(spark, data_dir, list(ENTITIES)), work_folder(spark, "warehouse")
-    refresh.full_refresh(spark, landing, target, HISTORY.first, date(2025, 3, 28))
-    refresh.full_refresh(spark, landing, target, HISTORY.first, HISTORY.last, stop_after="users")
-    return control_rows(refresh.full_refresh(spark, landing, target, HISTORY.first, HISTORY.last).books())
+    with _landing(spark, data_dir, *ENTITIES) as landing:
+        refresh_through = partial(refresh.full_refresh, spark, landing, work_folder(spark, "warehouse"), HISTORY.first)
+        refresh_through(date(2025, 3, 28))
+        refresh_through(HISTORY.last, stop_after="users")
+        return control_rows(refresh_through(HISTORY.last).books())
 
 
 def exports_to_depositor_report(spark: SparkSession, data_dir: str) -> DataFrame:

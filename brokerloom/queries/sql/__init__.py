@@ -13,6 +13,7 @@ INCLUDE = re.compile(r"\{\{(\w+)(?:: (.+?))?\}\}")
 
 
 def has_statement(name: str) -> bool:
+    """Whether there is a ``<name>.sql``."""
     return (files(__name__) / f"{name}.sql").is_file()
 
 

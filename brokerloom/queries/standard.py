@@ -25,6 +25,7 @@ AS_OF_AFTER_LOADS = datetime(2025, 6, 11)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in a new folder on shared storage."""
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 

@@ -5,64 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerloom.queries.standard import AS_OF, HISTORY, new_warehouse
-from brokerloom.sources.dataset import read_table, read_tables, table_path
+from brokerloom.sources.dataset import read_table, table_path
 from brokerloom.streaming.ingestion import RoiStream, TradeExportStream, TradeRouter, UserStream
 from brokerloom.streaming.replay import replay
 from brokerloom.streaming.reports import CashflowStream, DepositFollowUpStream, SegmentStream, SessionStream
 
+# The columns of a trade that the streaming reports read.
+TRADE_FEED = ("position_id", "user_id", "position_created", "total_investment", "net_pnl_real")
+
+
+def _trade_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "trades").select(*TRADE_FEED)
+
 
 def stream_trade_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trades table, built from export lines as they land."""
     job = TradeExportStream(new_warehouse(spark), read_table(spark, data_dir, "export_files"), HISTORY)
-    replay(read_tables(spark, data_dir, "export_lines"), job.start)
-    return job.read()
+    return replay(job, read_table(spark, data_dir, "export_lines"))
 
 
 def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table, kept current from staged rows that may come out of order."""
     job = UserStream(new_warehouse(spark))
     job.users.table.start_from(table_path(data_dir, "users"))
-    replay(read_tables(spark, data_dir, "staged_users"), job.start)
-    return job.read()
+    return replay(job, read_table(spark, data_dir, "staged_users"))
 
 
 def stream_trades_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each streamed trade was loaded, or why it was quarantined."""
     job = TradeRouter(new_warehouse(spark), read_table(spark, data_dir, "users"))
-    replay(read_tables(spark, data_dir, "staged_trades"), job.start)
-    return job.outcomes()
+    return replay(job, read_table(spark, data_dir, "staged_trades"))
 
 
 def stream_roi_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current result of each affiliate and month, as pages arrive and are restated."""
     job = RoiStream(new_warehouse(spark))
-    replay(read_tables(spark, data_dir, "roi_pages"), job.start)
-    return job.read()
+    return replay(job, read_table(spark, data_dir, "roi_pages"))
 
 
 def stream_daily_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cash totals per affiliate, from a stream with repeats and late rows."""
     job = CashflowStream(new_warehouse(spark))
-    replay(read_tables(spark, data_dir, "deposits"), job.start)
-    return job.read()
+    return replay(job, read_table(spark, data_dir, "deposits"))
 
 
 def stream_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The winner and loser segments, kept current from cash movements and trades."""
     job = SegmentStream(new_warehouse(spark), read_table(spark, data_dir, "users"), AS_OF)
-    replay(read_tables(spark, data_dir, "deposits", "trades"), job.start)
-    return job.read()
+    return replay(job, read_table(spark, data_dir, "deposits"), _trade_feed(spark, data_dir))
 
 
 def stream_deposit_to_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions opened in the 48 hours after each deposit."""
     job = DepositFollowUpStream(new_warehouse(spark))
-    replay(read_tables(spark, data_dir, "deposits", "trades"), job.start)
-    return job.read()
+    return replay(job, read_table(spark, data_dir, "deposits"), _trade_feed(spark, data_dir))
 
 
 def stream_trading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's trading sessions, with stake and result."""
     job = SessionStream(new_warehouse(spark))
-    replay(read_tables(spark, data_dir, "trades"), job.start)
-    return job.read()
+    return replay(job, _trade_feed(spark, data_dir))

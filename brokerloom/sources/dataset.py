@@ -28,6 +28,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -37,6 +38,7 @@ def read_unparsed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_books(spark: SparkSession, data_dir: str) -> Books:
+    """The dataset's customers, cash movements and trades."""
     return Books(**{name: read_table(spark, data_dir, name) for name in schemas.ENTITIES})
 
 

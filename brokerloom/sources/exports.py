@@ -6,6 +6,7 @@ export, or each ``export_id=<id>/`` folder is one export in several files.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,11 +19,11 @@ from brokerloom.operators.exports import MAX_BROADCAST_HEADERS, Exports
 from brokerloom.operators.skew import broadcast_if_within
 from brokerloom.periods import DayRange
 from brokerloom.schemas import BIGINT, DATE, TEXT, schema
-from brokerloom.session import cached, materialize, materialize_counted, materialize_measured, shuffle_partitions
+from brokerloom.session import cached, materialize, materialize_measured, shuffle_partitions
 from brokerloom.sources.files import Folder
 
 MAX_BROADCAST_LINE_IDS = 2_000_000
-LINES_PER_FILE = 250_000
+MIN_PART_LINES = 5_000
 
 FILE_COLUMNS = ("file_id", "export_id", "chunk_start")
 PHYSICAL_LINES = schema(file_id=TEXT, export_id=TEXT, chunk_start=DATE, block=BIGINT, line_id=BIGINT, text=TEXT)
@@ -112,7 +113,7 @@ def _assemble(marked: DataFrame) -> DataFrame:
 def archived_exports(export_files: DataFrame, export_lines: DataFrame) -> Exports:
     """The download archive, which keeps each export as a row for its header and a row for each record."""
     files = export_files.selectExpr("export_id AS file_id", "export_id", "report", "chunk_start", "header_text")
-    return Exports(files, export_lines.withColumnRenamed("export_id", "file_id"))
+    return Exports(files, export_lines.withColumnRenamed("export_id", "file_id"), files.count())
 
 
 def restore_exports(archive: Exports, landing: str) -> None:
@@ -120,8 +121,9 @@ def restore_exports(archive: Exports, landing: str) -> None:
     tasks = shuffle_partitions(archive.files.sparkSession)
     sizes = archive.lines.groupBy("file_id").count()
     files = archive.files.join(sizes, "file_id", "left").where("header_text IS NOT NULL OR count > 0")
-    parts = f"int(least(ceil(coalesce(count, 1) / {LINES_PER_FILE}), {tasks})) AS parts"
-    files, file_count = materialize_counted(files.selectExpr("*", parts))
+    files, (file_count, line_count) = materialize_measured(files, "count(*)", "coalesce(sum(count), 0)")
+    part_lines = max(math.ceil(line_count / tasks), MIN_PART_LINES)
+    files = files.selectExpr("*", f"int(ceil(coalesce(count, 1) / {part_lines})) AS parts")
 
     folder = ("report", "chunk_start", "export_id")
     headers = files.selectExpr(

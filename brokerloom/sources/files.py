@@ -44,6 +44,7 @@ class Folder:
             raise FileExistsError(f"Could not move {self / name} to {target}")
 
     def read_text(self, name: str) -> str:
+        """The whole content of a small file."""
         stream = self._files.open(self._hadoop_path(self / name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -69,6 +70,7 @@ class OwnedFolders(Folder):
         self._made: set[str] = set()
 
     def new_name(self) -> str:
+        """The name of a subfolder that does not exist yet."""
         name = uuid.uuid4().hex
         self._made.add(name)
         return name
@@ -89,6 +91,7 @@ class Journal:
         self._entries: list[dict] = []
 
     def entries(self) -> list[dict]:
+        """All entries, oldest first. Each file is read only once."""
         while self._folder.has(name := self._next_name()):
             self._entries.append(json.loads(self._folder.read_text(name)))
         return list(self._entries)

@@ -21,6 +21,7 @@ class Scratch:
         self._folders.remove_own(keep=set())
 
     def new_path(self) -> str:
+        """The path of a folder that does not exist yet."""
         return self._folders / self._folders.new_name()
 
     def store(self, rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from brokerloom.functions.times import day_of, is_one_of
 from brokerloom.operators.columns import conform, no_rows
-from brokerloom.periods import Days
+from brokerloom.periods import EPOCH, DayRange, Days
 from brokerloom.schemas import DATE, extended
 from brokerloom.sources.files import Folder, Journal, OwnedFolders
 
@@ -27,13 +27,23 @@ DAY_COLUMN = "_event_day"
 
 @dataclass(frozen=True)
 class Load:
-    """The receipt of one finished write."""
+    """The receipt of one finished write. Its rows' dates, where known, are bounded in days since 1970."""
 
     load_id: str | None
     replaces: bool
     location: str
     rows: int
     schema: dict
+    min_day: int | None = None
+    max_day: int | None = None
+
+    def may_hold(self, days: Days) -> bool:
+        """False only if the load certainly has no row of these days."""
+        if self.min_day is None:
+            return True
+        if isinstance(days, DayRange):
+            return (days.first - EPOCH).days <= self.max_day and self.min_day <= (days.last - EPOCH).days
+        return any(day is None or self.min_day <= (day - EPOCH).days <= self.max_day for day in days)
 
 
 class Table:
@@ -63,9 +73,11 @@ class Table:
         return loads[max((number for number, load in enumerate(loads) if load.replaces), default=0) :]
 
     def finished(self, load_id: str | None) -> Load | None:
+        """The receipt of the load with this id, if it has happened."""
         return next((load for load in self.loads() if load_id is not None and load.load_id == load_id), None)
 
     def row_count(self) -> int:
+        """The number of rows according to the receipts, without a scan."""
         return sum(load.rows for load in self.live_loads())
 
     def read(self, days: Days | None = None) -> DataFrame:
@@ -73,11 +85,13 @@ class Table:
         return self.read_loads(self.live_loads(), days)
 
     def read_loads(self, loads: list[Load], days: Days | None = None) -> DataFrame:
+        """The rows that some loads wrote, with the columns of all of them."""
         fields = {field.name: field for load in loads for field in StructType.fromJson(load.schema)}
         if not fields and self.schema is None:
             raise FileNotFoundError(f"No table at {self._folder.path}")
         stored = StructType(list(fields.values())) if fields else self.schema
-        paths = [self._path_of(load) for load in loads if load.rows or load.replaces]
+        wanted = (load for load in loads if days is None or load.may_hold(days))
+        paths = [self._path_of(load) for load in wanted if load.rows or load.replaces]
         if not paths:
             return no_rows(self.spark, stored)
         if days is None:
@@ -85,7 +99,7 @@ class Table:
         rows = self.spark.read.schema(extended(stored, **{DAY_COLUMN: DATE})).parquet(*paths)
         # Files shared by ``start_from`` have no day column, so the time itself has the last word.
         skipping = rows.where(is_one_of(DAY_COLUMN, days) | F.isnull(DAY_COLUMN))
-        return skipping.where(is_one_of(day_of(self.dated_by), days)).drop(DAY_COLUMN)
+        return skipping.where(is_one_of(f"date({self.dated_by})", days)).drop(DAY_COLUMN)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Replace schema and rows. ``rows`` may be computed from this table."""
@@ -96,8 +110,9 @@ class Table:
         return self._write(rows, load_id, replaces=False)
 
     def start_from(self, path: str) -> Load:
-        """Make the table a copy of existing Parquet data, whose files it shares and never changes."""
-        self.loads()
+        """Make a new table a copy of existing Parquet data by sharing its files, which must then stay put."""
+        if self.loads():
+            raise FileExistsError(f"There is a table at {self._folder.path} already")
         rows = (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(path)
         location = Folder(self.spark, path).uri()
         return self._record(Load(None, True, location, rows.count(), rows.schema.jsonValue()))
@@ -116,11 +131,13 @@ class Table:
         if earlier := self.finished(load_id):
             return earlier
         stored = rows = conform(rows, self.schema) if self.schema else rows
+        metrics = [F.expr("count(*) AS rows")]
         if self.dated_by:
             stored = rows.withColumn(DAY_COLUMN, day_of(self.dated_by)).sortWithinPartitions(DAY_COLUMN)
+            metrics += [F.expr(f"{end}(unix_date({DAY_COLUMN})) AS {end}_day") for end in ("min", "max")]
         name, written = self._folder.new_name(), Observation()
-        stored.observe(written, F.expr("count(*) AS rows")).write.parquet(self._folder / name, compression="snappy")
-        return self._record(Load(load_id, replaces, name, written.get["rows"], rows.schema.jsonValue()))
+        stored.observe(written, *metrics).write.parquet(self._folder / name, compression="snappy")
+        return self._record(Load(load_id, replaces, name, schema=rows.schema.jsonValue(), **written.get))
 
     def _record(self, load: Load) -> Load:
         self._journal.record(asdict(load))

@@ -29,15 +29,19 @@ class Warehouse:
         return self._tables[name]
 
     def raw_snapshot(self, name: str) -> Table:
+        """A report's exports as one table of text."""
         return self.table(f"raw/{name}")
 
     def clean_snapshot(self, name: str) -> Table:
+        """The typed rows of a raw snapshot."""
         return self.table(f"clean/{name}")
 
     def quarantine(self, name: str) -> Table:
+        """What a job skipped, with the reason."""
         return self.table(f"quarantine/{name}")
 
     def report(self, name: str) -> Table:
+        """A finding that a job stores beside its work."""
         return self.table(f"reports/{name}")
 
     def books(self, fact_days: DayRange | None = None) -> Books:

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from brokerloom.functions.parsing import utc_time
 from brokerloom.jobs.loads import newest_users, screen
@@ -14,15 +13,14 @@ from brokerloom.operators.cleaning import clean
 from brokerloom.operators.columns import empty_if_null
 from brokerloom.operators.exports import fact_lines, rejected_lines
 from brokerloom.operators.merging import reject_unknown_users
-from brokerloom.operators.screening import Screened
 from brokerloom.operators.skew import spread
 from brokerloom.periods import DayRange
 from brokerloom.plans.affiliate_tables import current_roi, roi_records
 from brokerloom.schemas import AFFILIATE_ROI, BIGINT, ENTITIES, INT, TEXT, TIME, TRADES, USERS, extended, schema
-from brokerloom.session import concurrently, materialize
+from brokerloom.session import cached, concurrently
 from brokerloom.sources.exports import archived_exports
 from brokerloom.sources.warehouse import Warehouse
-from brokerloom.streaming.runner import Progress
+from brokerloom.streaming.runner import StreamJob
 from brokerloom.streaming.stores import DistinctRows, KeyedTable
 
 RAW_TRADES = schema(**dict.fromkeys(ENTITIES["trades"].export_columns, TEXT), event_time=TIME)
@@ -36,8 +34,8 @@ REJECTED_TRADES = schema(
 )
 
 
-class TradeExportStream:
-    """Parses the lines of trade exports as they land, drops repeats, and appends the rest to ``trades``."""
+class TradeExportStream(StreamJob):
+    """Parses streamed export lines under their files' headers, drops repeats, and appends to ``trades``."""
 
     def __init__(self, warehouse: Warehouse, export_files: DataFrame, days: DayRange):
         self._warehouse = warehouse
@@ -45,12 +43,9 @@ class TradeExportStream:
         self._days = days
         self._seen = DistinctRows(warehouse, "live/raw_trades", RAW_TRADES, time="event_time")
 
-    def start(self, export_lines: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.start(export_lines, self.process)
-
-    def process(self, export_lines: DataFrame, load_id: str) -> None:
-        warehouse, lines = self._warehouse, spread(export_lines, "line_id")
-        exports = archived_exports(self._export_files, lines).only(["trades"], self._days)
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        warehouse = self._warehouse
+        exports = archived_exports(self._export_files, spread(batch, "line_id")).only(["trades"], self._days)
         raw = fact_lines(exports, "trades").withColumn("event_time", utc_time(F.col("position_created")))
         fresh, _ = concurrently(
             warehouse.spark,
@@ -68,19 +63,16 @@ class TradeExportStream:
         return self._warehouse.table("trades").read()
 
 
-class UserStream:
-    """Keeps ``live/users`` current from staged rows. An older version that arrives late changes nothing."""
+class UserStream(StreamJob):
+    """Keeps ``live/users`` current from staged customers. An older version that comes late changes nothing."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         version = schema(batch_no=INT, row_id=BIGINT)
         self.users = KeyedTable(warehouse, "live/users", USERS, ["user_id"], version)
 
-    def start(self, staged_users: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.start(staged_users, self.process)
-
-    def process(self, staged_users: DataFrame, load_id: str) -> None:
-        screened = screen("users", spread(staged_users, "row_id"))
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        screened = screen("users", spread(batch, "row_id"))
         concurrently(
             self._warehouse.spark,
             partial(self.users.apply, newest_users(screened.accepted()), load_id),
@@ -91,52 +83,46 @@ class UserStream:
         return self.users.read()
 
 
-class TradeRouter:
+class TradeRouter(StreamJob):
     """Sends a staged trade to ``live/trades`` if it is sound and its customer known, else to a quarantine."""
 
     def __init__(self, warehouse: Warehouse, users: DataFrame):
-        self._spark = warehouse.spark
         self._users = users
         self.loaded = warehouse.table("live/trades", extended(TRADES, row_id=BIGINT), "position_created")
         self.quarantine = warehouse.table("quarantine/live_trades", REJECTED_TRADES)
 
-    def start(self, staged_trades: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.start(staged_trades, self.process)
-
-    def process(self, staged_trades: DataFrame, load_id: str) -> None:
-        screened = reject_unknown_users(screen("trades", spread(staged_trades, "row_id")), self._users)
-        settled = Screened(materialize(screened.without_spare_raw().rows))
-        concurrently(
-            self._spark,
-            partial(self.loaded.append, empty_if_null(settled.accepted()), load_id),
-            partial(self.quarantine.append, settled.rows.where("reason IS NOT NULL"), load_id),
-        )
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        screened = reject_unknown_users(screen("trades", spread(batch, "row_id")), self._users).without_spare_raw()
+        with cached(screened.rows):
+            concurrently(
+                batch.sparkSession,
+                partial(self.loaded.append, empty_if_null(screened.accepted()), load_id),
+                partial(self.quarantine.append, screened.rows.where("reason IS NOT NULL"), load_id),
+            )
 
-    def outcomes(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """What became of every row so far: ``loaded``, or the reason for its rejection."""
         trade = ("position_id", "user_id", "position_created")
         loaded = self.loaded.read().selectExpr("row_id", "'loaded' AS outcome", *trade)
         return loaded.union(self.quarantine.read().select("row_id", "reason", *trade))
 
 
-class RoiStream:
-    """Keeps ``live/affiliate_roi`` at the last fetched record of each month and affiliate."""
+class RoiStream(StreamJob):
+    """Keeps ``live/affiliate_roi`` at the last fetched record of each month and affiliate, from pages."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         keys, version = ["month", "affiliate_id"], schema(page_id=BIGINT, record_no=INT)
         self.results = KeyedTable(warehouse, "live/affiliate_roi", AFFILIATE_ROI, keys, version)
 
-    def start(self, pages: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.start(pages, self.process)
-
-    def process(self, pages: DataFrame, load_id: str) -> None:
-        records = Screened(materialize(roi_records(spread(pages, "page_id")).without_spare_raw().rows))
-        concurrently(
-            self._warehouse.spark,
-            partial(self.results.apply, current_roi(records.accepted()), load_id),
-            partial(self._warehouse.quarantine("roi_pages").append, records.rejected(), load_id),
-        )
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        records = roi_records(spread(batch, "page_id")).without_spare_raw()
+        with cached(records.rows):
+            concurrently(
+                self._warehouse.spark,
+                partial(self.results.apply, current_roi(records.accepted()), load_id),
+                partial(self._warehouse.quarantine("roi_pages").append, records.rejected(), load_id),
+            )
 
     def read(self) -> DataFrame:
         return self.results.read()

@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from brokerloom.session import concurrently
 from brokerloom.sources.files import Folder
 from brokerloom.sources.scratch import Scratch
-from brokerloom.streaming.runner import Progress
+from brokerloom.streaming.runner import StreamJob
 
 
-def replay(tables: Sequence[DataFrame], start: Callable[..., StreamingQuery], portions: int = 3) -> None:
-    """Feed every row of ``tables``, in stored order, to the job that ``start(*streams, progress)`` starts.
+def replay(job: StreamJob, *tables: DataFrame, portions: int = 3) -> DataFrame:
+    """Stream every row of ``tables`` through a job in stored order, and return the job's result.
 
     After each portion the job is stopped, and for the next one it resumes from its saved progress.
     """
     spark = tables[0].sparkSession
     with Scratch(spark) as scratch:
         feeds = concurrently(spark, *(partial(_Feed, rows, scratch.new_path(), portions) for rows in tables))
-        progress = Progress(scratch.new_path())
+        checkpoint = scratch.new_path()
         for portion in range(portions):
             for feed in feeds:
                 feed.deliver(portion)
-            start(*(feed.stream for feed in feeds), progress).awaitTermination()
+            job.start([feed.stream for feed in feeds], checkpoint).awaitTermination()
+    return job.read()
 
 
 class _Feed:
@@ -39,7 +39,7 @@ class _Feed:
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / portions)).parquet(self._waiting.path)
         names = self._waiting.names()
         bounds = [len(names) * portion // portions for portion in range(portions + 1)]
-        self._portions = [names[first:last] for first, last in zip(bounds, bounds[1:])]
+        self._portions = [names[first:last] for first, last in pairwise(bounds)]
         self._inbox.create()
         self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox.path)
 

@@ -8,11 +8,10 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, BooleanType
 
 from brokerloom.functions.movements import cashflow_totals, is_deposit
-from brokerloom.functions.times import day_of, interval, is_one_of
+from brokerloom.functions.times import day_of, interval
 from brokerloom.operators.columns import union_by_name
 from brokerloom.operators.merging import latest_per_key, of_known_users
 from brokerloom.operators.sessions import SESSION_GAP, SESSIONS, join_pieces, session_pieces
@@ -22,9 +21,9 @@ from brokerloom.periods import DayRange
 from brokerloom.plans.cash import FOLLOW_UP, deposit_follow_up
 from brokerloom.plans.segments import MIN_DEPOSITS, activity, standing, trading_labels
 from brokerloom.schemas import BIGINT, DATE, DEPOSITS, DOUBLE, TEXT, TIME, schema
-from brokerloom.session import materialize
+from brokerloom.session import cached, materialize
 from brokerloom.sources.warehouse import Warehouse
-from brokerloom.streaming.runner import Progress
+from brokerloom.streaming.runner import StreamJob
 from brokerloom.streaming.stores import DistinctRows, KeyedTable, days_in
 
 DAILY_CASHFLOW = schema(
@@ -44,8 +43,8 @@ FOLLOW_UPS = schema(
 )
 
 
-class CashflowStream:
-    """Keeps daily deposit and withdrawal totals per affiliate, counting a repeated row once."""
+class CashflowStream(StreamJob):
+    """Keeps daily deposit and withdrawal totals per affiliate from cash movements. A repeat counts once."""
 
     KEYS = ("event_date", "aff_id")
 
@@ -53,11 +52,8 @@ class CashflowStream:
         self._seen = DistinctRows(warehouse, "live/movements", DEPOSITS, time="transaction_created")
         self.totals = KeyedTable(warehouse, "live/cashflow", DAILY_CASHFLOW, self.KEYS, dated_by="event_date")
 
-    def start(self, deposits: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.start(deposits, self.process)
-
-    def process(self, deposits: DataFrame, load_id: str) -> None:
-        fresh = self._seen.admit(deposits.where("transaction_created IS NOT NULL"), load_id)
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        fresh = self._seen.admit(batch.where("transaction_created IS NOT NULL"), load_id)
         fresh = fresh.withColumn("event_date", day_of("transaction_created"))
         added = fresh.groupBy(*self.KEYS).agg(*cashflow_totals())
         before = self.totals.read(days_in(fresh, "event_date"), matching=added.select(*self.KEYS))
@@ -67,32 +63,38 @@ class CashflowStream:
         return self.totals.read()
 
 
-class SegmentStream:
-    """Keeps the winner and loser labels current. Its state is three values per customer."""
+class SegmentStream(StreamJob):
+    """Keeps the winner and loser labels current from cash movements and trades.
+
+    Spark's state store holds each customer's running figures, so it grows with customers, not with facts.
+    """
+
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, users: DataFrame, as_of: datetime):
         self._users = users
         self._as_of = as_of
         self.standings = KeyedTable(warehouse, "live/segments", STANDINGS, ["user_id"])
 
-    def start(self, deposits: DataFrame, trades: DataFrame, progress: Progress) -> StreamingQuery:
+    def combine(self, deposits: DataFrame, trades: DataFrame) -> DataFrame:
         customers = activity(deposits, trades, self._as_of).groupBy("user_id")
-        return progress.start(customers.agg(standing(self._as_of).alias("now")), self._store, mode="update")
+        return customers.agg(standing(self._as_of).alias("now"))
 
-    def _store(self, changed: DataFrame, load_id: str) -> None:
-        # Spark commits its state only if the batch is read, and a repeated write below would not read it.
-        changed = materialize(changed)
-        # A deposit count never falls, so a customer below the minimum has no label to withdraw.
-        eligible = of_known_users(changed.where(f"now.deposit_count >= {MIN_DEPOSITS}"), self._users)
-        labels = trading_labels(F.col("now"), self._as_of)
-        self.standings.apply(eligible.select("user_id", labels.alias("labels"), "now.*"), load_id)
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        with cached(batch):
+            # Spark commits its state only if the batch is read, and a repeated write would not read it.
+            batch.count()
+            # A deposit count never falls, so a customer below the minimum has no label to withdraw.
+            eligible = of_known_users(batch.where(f"now.deposit_count >= {MIN_DEPOSITS}"), self._users)
+            labels = trading_labels(F.col("now"), self._as_of)
+            self.standings.apply(eligible.select("user_id", labels.alias("labels"), "now.*"), load_id)
 
     def read(self) -> DataFrame:
         standings = self.standings.read()
         return standings.selectExpr("user_id", "explode(labels) AS segment", "* EXCEPT (user_id, labels)")
 
 
-class DepositFollowUpStream:
+class DepositFollowUpStream(StreamJob):
     """Keeps, for every deposit, the positions opened within a window after it; 0 marks an unused deposit.
 
     A micro-batch recomputes only its own customers' deposits on the days that its rows can affect.
@@ -107,14 +109,14 @@ class DepositFollowUpStream:
             warehouse, "live/deposit_follow_up", FOLLOW_UPS, self.KEYS, dated_by="transaction_created"
         )
 
-    def start(self, deposits: DataFrame, trades: DataFrame, progress: Progress) -> StreamingQuery:
+    def combine(self, deposits: DataFrame, trades: DataFrame) -> DataFrame:
         paid = deposits.where(is_deposit()).selectExpr("user_id", "transaction_created", "transaction_id", "false")
         opened = trades.selectExpr("user_id", "position_created", "position_id", "true")
         events = paid.union(opened).toDF(*FOLLOW_UP_EVENTS.names)
-        return progress.start(events.where("user_id IS NOT NULL AND time IS NOT NULL"), self._store)
+        return events.where("user_id IS NOT NULL AND time IS NOT NULL")
 
-    def _store(self, events: DataFrame, load_id: str) -> None:
-        arrived = self._events.read_loads([self._events.append(events, load_id)])
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        arrived = self._events.read_loads([self._events.append(batch, load_id)])
         reach = math.ceil(self._window / timedelta(days=1))
         deposit_days = _widened(days_in(arrived, "time"), range(-reach, 1))
         trade_days = _widened(deposit_days, range(reach + 1))
@@ -145,7 +147,7 @@ def _widened(days: Iterable[date], offsets: range) -> set[date]:
     return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
 
 
-class SessionStream:
+class SessionStream(StreamJob):
     """Keeps each customer's trading sessions. A late trade can extend a stored session or unite two."""
 
     KEYS = ("user_id", "session_end")
@@ -154,16 +156,12 @@ class SessionStream:
         self._gap = gap
         self.sessions = KeyedTable(warehouse, "live/sessions", SESSIONS, self.KEYS, dated_by="session_end")
 
-    def start(self, trades: DataFrame, progress: Progress) -> StreamingQuery:
-        return progress.start(trades, self.process)
-
-    def process(self, trades: DataFrame, load_id: str) -> None:
-        pieces = materialize(session_pieces(trades, self._gap))
-        touched = self._within_reach(pieces)
-        current = join_pieces(pieces.unionByName(touched), self._gap).withColumn("removed", F.lit(False))
-        replaced = touched.selectExpr(*self.KEYS, "true AS removed")
-        changes = latest_per_key(union_by_name([current, replaced]), self.KEYS, [~F.col("removed")])
-        self.sessions.apply(changes, load_id)
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        with cached(session_pieces(batch, self._gap)) as pieces, cached(self._within_reach(pieces)) as touched:
+            current = join_pieces(pieces.unionByName(touched), self._gap).withColumn("removed", F.lit(False))
+            replaced = touched.selectExpr(*self.KEYS, "true AS removed")
+            changes = latest_per_key(union_by_name([current, replaced]), self.KEYS, [~F.col("removed")])
+            self.sessions.apply(changes, load_id)
 
     def _within_reach(self, pieces: DataFrame) -> DataFrame:
         """The stored sessions that new pieces could touch. Days that end before the batch are not read."""

@@ -3,35 +3,46 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerloom.sources.files import Journal
 
-Sink = Callable[[DataFrame, str], None]
 
+class StreamJob(ABC):
+    """A job that keeps stored tables current from one or more streams."""
 
-@dataclass(frozen=True)
-class Progress:
-    """Where a stream saves its progress, and how often it looks for rows.
+    output_mode = "append"
 
-    Without ``every``, such as ``"1 minute"``, the stream works off what is waiting and then stops.
-    """
+    def start(self, streams: Sequence[DataFrame], checkpoint: str, every: str | None = None) -> StreamingQuery:
+        """Start, or resume from ``checkpoint``.
 
-    checkpoint: str
-    every: str | None = None
-
-    def start(self, rows: DataFrame, sink: Sink, mode: str = "append") -> StreamingQuery:
-        """Call ``sink`` with each micro-batch and its load id, which stays the same if the batch is retried."""
+        With ``every``, such as ``"1 minute"``, the job keeps running. Without it, it works off what is
+        waiting and then stops.
+        """
+        rows = self.combine(*streams)
         # Batch numbers start from 0 in every checkpoint, so the load id also names the checkpoint.
-        identity = Journal(rows.sparkSession, f"{self.checkpoint}/identity")
+        identity = Journal(rows.sparkSession, f"{checkpoint}/identity")
         if not identity.entries():
-            identity.record({"stream": uuid.uuid4().hex})
-        stream = identity.entries()[0]["stream"]
+            identity.record({"name": f"stream-{uuid.uuid4().hex}"})
+        name = identity.entries()[0]["name"]
+
+        writer = rows.writeStream.foreachBatch(lambda batch, number: self.process(batch, f"{name}-{number}"))
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return writer.trigger(**trigger).start(outputMode=self.output_mode, checkpointLocation=f"{checkpoint}/query")
+
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The one stream that ``process`` receives. A job with several inputs overrides this."""
+        (rows,) = streams
+        return rows
+
+    @abstractmethod
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        """Store a micro-batch. After a failure it comes again under the same ``load_id``."""
 
-        writer = rows.writeStream.foreachBatch(lambda batch, number: sink(batch, f"stream-{stream}-{number}"))
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.trigger(**trigger).start(outputMode=mode, checkpointLocation=f"{self.checkpoint}/query")
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result for everything that it has processed so far."""

@@ -14,7 +14,8 @@ from brokerloom.functions.times import day_of
 from brokerloom.operators.merging import latest_per_key
 from brokerloom.periods import Days
 from brokerloom.schemas import BIGINT, extended
-from brokerloom.session import materialize
+from brokerloom.session import cached
+from brokerloom.sources.table import Load
 from brokerloom.sources.warehouse import Warehouse
 
 MAX_PENDING_LOADS = 64
@@ -85,14 +86,14 @@ class DistinctRows:
 
     def admit(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Store and return the rows that are new. For a ``load_id`` seen before, return the same rows again."""
-        load = self.table.finished(load_id) or self.table.append(self._unseen(rows), load_id)
+        load = self.table.finished(load_id) or self._append_unseen(rows, load_id)
         return self.table.read_loads([load]).drop("_digest")
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
+    def _append_unseen(self, rows: DataFrame, load_id: str) -> Load:
         text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
         distinct = rows.distinct().withColumn("_digest", F.unhex(F.sha2(text, 256)))
         if not self.table.row_count():
-            return distinct
-        distinct = materialize(distinct)
-        seen = self.table.read(days_in(distinct, self.table.dated_by)).select("_digest")
-        return distinct.join(seen, "_digest", "left_anti")
+            return self.table.append(distinct, load_id)
+        with cached(distinct):
+            seen = self.table.read(days_in(distinct, self.table.dated_by)).select("_digest")
+            return self.table.append(distinct.join(seen, "_digest", "left_anti"), load_id)

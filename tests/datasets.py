@@ -109,7 +109,10 @@ GOOD_TEXT = {
 ODD_TEXT = {
     BIGINT: [None, "", "x", "1.5", "9223372036854775807", "9223372036854775808", "0x10"],
     DOUBLE: ["", "$", "#REF!", "1e999", "NaN", "1d", "1 2"],
-    TIME: [None, "", "2025", "2025-02-30", "2025-06-01 24:00:00", "2025-06-01T01:00:00Z", "2025-06-01 01:00:00.5-03:30"],
+    TIME: [
+        *(None, "", "2025", "2025-02-30", "2025-06-01 24:00:00"),
+        *("2025-06-01T01:00:00Z", "2025-06-01 01:00:00.5-03:30"),
+    ],
 }
 BAD_BODIES = [None, "", "<html>", '{"data": [{"id": 1', '"text"', "7", '{"data": null}', '{"data": {}}', "[] x"]
 BAD_RECORDS = [None, 0, [1], "{}", {"data": None}, {"data": "{'id': "}, {"data": "[1]"}, {"data": '{"a": null}'}]
@@ -202,11 +205,12 @@ class _AwkwardRows:
 
     def monthly_result(self) -> dict:
         amounts = [None, "1,234.50", "-7.00", 0.005, 0.015, 0, "0.00"] * 4 + ["pending", ""]
+        money = ("pnl", "our_profit", "aff_profit", "deposits_amount")
         counts = [None, 0, 1, "2", 3.0, 40, 2.5, "n/a"]
         return {
             "group_by": self._pick([None, *({"aff_id": aff} for aff in (1, 2, "3", 4, 9))]),
             **{name: self._pick(counts) for name in ("hits", "uniques", "registrations", "ftd", "deposits_count")},
-            **{name: {"amount": self._pick(amounts)} for name in ("pnl", "our_profit", "aff_profit", "deposits_amount")},
+            **{name: {"amount": self._pick(amounts)} for name in money},
             "inout": self._pick([None, 5, {}]),
             "roi": self._pick([None, 1.5, "-2.5", "1,000", "n/a"]),
             "month_year": "2020-01",

@@ -46,7 +46,8 @@ def test_active_traders_are_within_five_percent(spark, large_dir):
         LEFT JOIN (SELECT DISTINCT user_id, position_created::DATE AS day FROM trades)
           ON day > event_date - horizon_days AND day <= event_date
         GROUP BY ALL"""
-    both = beside(reports.approx_active_traders(spark, large_dir), exact(large_dir, truth), "event_date", "horizon_days")
+    result = reports.approx_active_traders(spark, large_dir)
+    both = beside(result, exact(large_dir, truth), "event_date", "horizon_days")
     assert ((both.traders - both.truth).abs() <= 0.05 * both.truth).all()
 
 
@@ -139,8 +140,11 @@ def test_scores_do_not_see_the_future(spark, sample_dir, tmp_path, model):
             FROM trades WHERE position_created < '2025-05-01'""",
     }
     past_dir = write_dataset(tmp_path, **{name: run_sql(sample_dir, rows).to_pylist() for name, rows in past.items()})
-    with_future, without = ({row[0]: row[-1] for row in model(spark, path).collect()} for path in (sample_dir, past_dir))
-    assert without == pytest.approx(with_future, abs=1e-4)
+
+    def scores(data_dir: str) -> dict[int, float]:
+        return {row.user_id: row[-1] for row in model(spark, data_dir).collect()}
+
+    assert scores(past_dir) == pytest.approx(scores(sample_dir), abs=1e-4)
 
 
 @pytest.mark.parametrize("model", [*MODELS, models.trader_clusters, models.unusual_affiliate_traffic])

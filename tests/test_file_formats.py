@@ -69,8 +69,16 @@ def test_a_download_cut_off_inside_quotes_harms_no_other_record(spark, tmp_path)
         assert tuples(raw_facts(exports, "trades"), "user_id", "asset") == [("1", "a"), ("2", '"cut\nof'), ("3", "c")]
 
 
-def test_an_export_restored_in_parts_is_still_skipped_whole(spark, awkward_dir, tmp_path, as_if_large, monkeypatch):
-    monkeypatch.setattr(export_sources, "LINES_PER_FILE", 10)
+def test_a_stray_quote_inside_a_field_swallows_no_line(spark, tmp_path):
+    land(tmp_path, "trades", "2024-08-01", 'User ID,Asset\n1,5" bar\n2,b')
+    with open_landed_exports(spark, str(tmp_path), "trades", AUGUST) as exports:
+        assert tuples(raw_facts(exports, "trades"), "user_id", "asset") == [("1", '5" bar'), ("2", "b")]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_export_restored_in_parts_is_still_skipped_whole(spark, awkward_dir, tmp_path, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 32)
+    monkeypatch.setattr(export_sources, "MIN_PART_LINES", 10)
     monkeypatch.setattr(export_sources, "MAX_BROADCAST_LINE_IDS", 0)
     always = DayRange(date(2024, 1, 1), date(2026, 1, 1))
     archive = archived_exports(*read_tables(spark, awkward_dir, "export_files", "export_lines")).only(["users"], always)
@@ -83,7 +91,8 @@ def test_an_export_restored_in_parts_is_still_skipped_whole(spark, awkward_dir,
 @pytest.mark.parametrize(
     ("literal", "record"),
     [
-        ("{'a': None, 'b': [True, False], 'c': 'None', 'd': 'True x'}", {"a": None, "b": [True, False], "c": "None", "d": "True x"}),
+        ("{'a': None, 'b': [True, False]}", {"a": None, "b": [True, False]}),
+        ("{'a': None, 'c': 'None', 'd': 'True x'}", {"a": None, "c": "None", "d": "True x"}),
         (r"""{'a': "O'Neil", 'b': 'it\'s \xe9 \/'}""", {"a": "O'Neil", "b": "it's é \\/"}),
         (" {'a': (1, 2), 3: 0x10,}", {"a": [1, 2], "3": 16}),
         ("{'a': null}", None),

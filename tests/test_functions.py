@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brokerloom.functions import money, parsing, times
 from brokerloom.functions.csv_text import csv_fields, header_names
-from brokerloom.periods import DayRange, Period, runs_of
+from brokerloom.periods import DayRange, Period
 from tests.datasets import frame
 
 
@@ -33,7 +33,8 @@ def test_dollar_amounts(spark, either_mode):
 
 
 def test_whole_numbers_keep_every_digit(spark, either_mode):
-    readable = {"12": 12, " 12.0 ": 12, "-7": -7, "1.2E1": 12, "9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1}
+    readable = {"12": 12, " 12.0 ": 12, "-7": -7, "1.2E1": 12}
+    readable |= {"9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1}
     junk = [None, "", "x", "1.5", "1.25e1", str(2**63), "1e40", "1.000000000000000000000001"]
     assert_maps(spark, parsing.whole_number, readable | dict.fromkeys(junk))
 
@@ -45,7 +46,8 @@ def test_times_are_converted_to_utc(spark, either_mode):
         "2025-03-09T02:30:00.1234569Z": datetime(2025, 3, 9, 2, 30, 0, 123456),
         "2025-03-01": datetime(2025, 3, 1),
     }
-    junk = [None, "2025", "2025-02-30", "2025-03-01 24:00:00", "2025-03-01T01:00", "2025-03-01Z", "0000-01-01", "+12:xx"]
+    junk = [None, "2025", "2025-02-30", "2025-03-01 24:00:00", "2025-03-01T01:00"]
+    junk += ["2025-03-01Z", "0000-01-01", "+12:xx"]
     assert_maps(spark, parsing.utc_time, readable | dict.fromkeys(junk))
 
 
@@ -111,8 +113,7 @@ def test_a_moment_with_a_zone_means_its_utc_time(spark):
     assert spark.range(1).select(times.instant(moment)).first()[0] == datetime(2024, 12, 31, 21)
 
 
-@given(st.sets(st.dates(date(2025, 1, 1), date(2025, 2, 10))))
-def test_runs_cover_exactly_their_days(days):
-    runs = runs_of(days)
-    assert [day for run in runs for day in run.dates()] == sorted(days)
-    assert all((later.first - earlier.last).days > 1 for earlier, later in zip(runs, runs[1:]))
+def test_days_can_be_a_long_list_with_gaps(spark):
+    every_other = {None, *DayRange(date(2015, 1, 1), date(2025, 1, 1)).dates()[::2]}
+    cases = {date(2015, 1, 1): True, date(2015, 1, 2): False, None: True}
+    assert_maps(spark, lambda _: times.is_one_of("value", every_other), cases, "DATE")

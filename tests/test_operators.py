@@ -9,11 +9,12 @@ from pyspark.errors import NumberFormatException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from brokerloom.functions.money import joined_amount
 from brokerloom.operators import columns, components, running
 from brokerloom.operators.cleaning import clean, coerce_for_load, infer_types
 from brokerloom.operators.merging import upsert
 from brokerloom.operators.ranking import with_rank
-from brokerloom.operators.running import Slices, running_count, running_max, running_total
+from brokerloom.operators.running import Slices, running_max, running_money, running_sum
 from brokerloom.operators.skew import hot_keys, join_many_to_one
 from brokerloom.operators.totals import affiliate_month_calendar, chunk_calendar
 from brokerloom.periods import DayRange
@@ -37,7 +38,8 @@ def test_cleaning_tolerates_missing_and_unknown_columns(spark):
 
 
 def test_a_bad_amount_rejects_its_row_with_the_raw_values(spark):
-    raw = frame(spark, "unique_id STRING, user_id STRING, transaction_amount STRING", [("a", "x", "$2"), ("b", "1", "?")])
+    rows = [("a", "x", "$2"), ("b", "1", "?")]
+    raw = frame(spark, "unique_id STRING, user_id STRING, transaction_amount STRING", rows)
     screened = clean("deposits", raw)
     assert tuples(screened.accepted()) == [(None, 2.0)]
     assert tuples(screened.rejected()) == [("b", "1", "?", "bad_value")]
@@ -101,8 +103,9 @@ def test_the_join_for_hot_keys_equals_a_plain_join(spark, skewed, as_if_large, h
 
 def test_sliced_running_aggregates_equal_a_plain_window(skewed, as_if_large):
     rare = F.expr("IF(id % 400 = 0, id, NULL)")
-    measures = {"n": running_count(F.lit(1)), "cents": running_total(F.col("id") / 100), "top": running_max(rare)}
-    sliced = Slices(skewed, ["key"], ["time"]).with_running(skewed, **measures)
+    measures = {"n": running_sum(F.lit(1)), "top": running_max(rare), **running_money("paid")}
+    sliced = Slices(skewed, ["key"], ["time"]).with_running(skewed.withColumn("paid", skewed.id / 100), **measures)
+    sliced = sliced.select(*skewed.columns, "n", joined_amount("paid_dollars", "paid_millionths"), "top")
     window = Window.partitionBy("key").orderBy("time")
     plain = skewed.select("*", F.count("*").over(window), F.sum("id").over(window) / 100, F.max(rare).over(window))
     assert tuples(sliced) == tuples(plain)
@@ -111,7 +114,7 @@ def test_sliced_running_aggregates_equal_a_plain_window(skewed, as_if_large):
 def test_no_task_gets_a_whole_hot_key(skewed, as_if_large, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", 16)
     monkeypatch.setattr(running, "SAMPLES_PER_SLICE", 20)
-    result = Slices(skewed, ["key"], ["time"]).with_running(skewed, n=running_count(F.lit(1)))
+    result = Slices(skewed, ["key"], ["time"]).with_running(skewed, n=running_sum(F.lit(1)))
     per_task = result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("n") > 0))
     assert max(rows for _, rows in per_task.collect()) < skewed.count() / 6
 

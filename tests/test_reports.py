@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from brokerloom.periods import DayRange, Period
-from brokerloom.plans import affiliates, depositors, extracts, segments, warehouse_audits
+from brokerloom.plans import affiliates, cash, depositors, extracts, segments, warehouse_audits
 from tests.datasets import books, frame, tuples
 
 NOW = datetime(2025, 5, 31)
@@ -76,6 +76,12 @@ def test_new_customers_are_fresh_for_48_hours_and_on_demo_for_6_days(spark):
     ]
 
 
+def test_a_huge_old_deposit_does_not_blur_the_look_back(spark):
+    old = movement(1, amount=1e14, transaction_created=NOW - timedelta(days=7, microseconds=1))
+    data = books(spark, deposits=[old, movement(1, amount=0.01), movement(1, "withdrawal")])
+    assert tuples(cash.withdrawals_without_trading(data.deposits, data.trades)) == [(1, NOW, 1.0, 0.01, 0.0)]
+
+
 def test_null_emails_may_repeat_but_equal_ones_may_not(spark):
     emails = [None, None, "a@example.test", "A@example.test", "a@example.test "]
     data = books(spark, users=[{"user_id": number, "email": email} for number, email in enumerate(emails)])

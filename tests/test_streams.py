@@ -13,7 +13,6 @@ from brokerloom.sources.warehouse import Warehouse
 from brokerloom.streaming import stores
 from brokerloom.streaming.replay import replay
 from brokerloom.streaming.reports import SegmentStream, SessionStream
-from brokerloom.streaming.runner import Progress
 from tests.comparing import assert_same_table, run_sql
 from tests.datasets import frame, tuples
 
@@ -22,15 +21,11 @@ NOON = datetime(2025, 5, 30, 12)
 
 @pytest.mark.parametrize("name", [name for name in dir(streams) if name.startswith("stream_")])
 def test_shuffled_rows_repeated_batches_and_compaction_change_nothing(spark, awkward_dir, monkeypatch, name):
-    start = Progress.start
+    def replay_shuffled(job, *tables):
+        process = job.process
+        monkeypatch.setattr(job, "process", lambda batch, load_id: [process(batch, load_id) for _ in range(2)])
+        return replay(job, *(rows.orderBy(F.rand(1)) for rows in tables))
 
-    def start_with_every_batch_twice(progress, rows, sink, **options):
-        return start(progress, rows, lambda batch, load_id: [sink(batch, load_id) for _ in range(2)], **options)
-
-    def replay_shuffled(tables, job):
-        replay([rows.orderBy(F.rand(1)) for rows in tables], job)
-
-    monkeypatch.setattr(Progress, "start", start_with_every_batch_twice)
     monkeypatch.setattr(streams, "replay", replay_shuffled)
     monkeypatch.setattr(stores, "MAX_PENDING_LOADS", 1)
     assert_same_table(getattr(streams, name)(spark, awkward_dir), run_sql(awkward_dir, sql.statement(name)))
@@ -60,7 +55,7 @@ def test_labels_are_added_and_withdrawn_as_rows_arrive_even_across_a_crash(spark
     def drain() -> list[tuple]:
         deposits = spark.readStream.schema(DEPOSITS).parquet(str(tmp_path / "deposits"))
         trades = spark.readStream.schema(TRADES).parquet(str(tmp_path / "trades"))
-        job.start(deposits, trades, Progress(str(tmp_path / "progress"))).awaitTermination()
+        job.start([deposits, trades], str(tmp_path / "progress")).awaitTermination()
         return tuples(job.read(), "segment", "net_pnl_real")
 
     arrive(5.0)

@@ -50,14 +50,14 @@ def test_a_table_can_be_replaced_from_itself_with_other_columns(spark, tmp_path)
 def test_only_folders_that_the_same_run_wrote_are_removed(spark, tmp_path):
     shared, root = tmp_path / "shared", tmp_path / "table"
     spark.range(3).write.parquet(str(shared))
-    earlier = Table(spark, root).replace(spark.range(1))
     table = Table(spark, root)
     table.start_from(str(shared))
+    foreign = Table(spark, root).append(spark.range(1))
     own = table.append(spark.range(1))
     table.replace(spark.range(7))
     table.discard_superseded()
     assert not (root / own.location).exists()
-    assert [Path(path) for path in table.superseded_paths()] == [root / earlier.location]
+    assert [Path(path) for path in table.superseded_paths()] == [root / foreign.location]
     assert (spark.read.parquet(str(shared)).count(), table.read().count()) == (3, 7)
 
 
@@ -71,6 +71,13 @@ def test_reading_some_days_covers_shared_files_and_rows_without_a_time(spark, tm
     assert tuples(table.read({None, date(2025, 1, 3)}), "id") == [(0,), (0,), (3,), (3,)]
 
 
+def test_loads_of_other_days_are_not_even_listed(spark, tmp_path):
+    table = Table(spark, tmp_path, EVENTS, dated_by="time")
+    loads = [table.append(frame(spark, EVENTS, [(day, datetime(2025, 1, day))])) for day in (1, 2, 3)]
+    for days in ({date(2025, 1, 2)}, DayRange(date(2025, 1, 2), date(2025, 1, 2))):
+        assert {Path(file).parent.name for file in table.read(days).inputFiles()} == {loads[1].location}
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = Journal(spark, tmp_path), Journal(spark, tmp_path)
     one.record({"writer": 1})
