@@ -77,6 +77,19 @@ def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return AUDITS[args.check](Warehouse(spark, args.warehouse).books())
 
 
+def tables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List every stored table with its rows and the folders that it no longer needs."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = {name: warehouse.table(name) for name in warehouse.table_names()}
+    listing = [(name, table.row_count(), " ".join(table.superseded_paths())) for name, table in stored.items()]
+    return spark.createDataFrame(listing, "table_name STRING, row_count BIGINT, superseded_folders STRING")
+
+
+def show(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a stored table, such as segments/winners or quarantine/staged_trades."""
+    return Warehouse(spark, args.warehouse).table(args.table).read()
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a Spark SQL statement over users, deposits and trades."""
     return Warehouse(spark, args.warehouse).books().sql(args.statement)
@@ -143,6 +156,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--top", type=int, help="list only this many of the biggest depositors")
     options.add_argument("--labels", action="store_true", help="use the Portuguese column labels")
     add(audit, "warehouse").add_argument("check", choices=list(AUDITS))
+    add(tables, "warehouse")
+    add(show, "warehouse").add_argument("table")
     add(sql, "warehouse").add_argument("statement")
     add(affiliate_directory, "pages", "export")
     add(affiliate_roi, "pages", "export", dated=True)

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerloom.session import materialize_counted
+from brokerloom.operators.skew import join_many_to_one
+from brokerloom.session import materialize, materialize_counted
 
 MAX_EDGES_IN_MEMORY = 2_000_000
 
@@ -34,9 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = parents.pop()
     for level in reversed(parents):
-        above = labels.toDF("component", "final")
-        labels = level.join(above, "component", "left")
-        labels = labels.selectExpr("node", "coalesce(final, component) AS component")
+        lifted = join_many_to_one(level, labels.toDF("component", "final"), "component", "left")
+        labels = materialize(lifted.selectExpr("node", "coalesce(final, component) AS component"))
     return labels
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1_000
 MIN_TASK_BYTES = 128 * 1024
 FULL_TASK_BYTES = 128 * 1024 * 1024

@@ -1 +1,4 @@
-"""Reports, segments and audits, as functions from DataFrames to a DataFrame. They publish nothing."""
+"""Reports, segments and audits, as functions from DataFrames to a DataFrame.
+
+They publish nothing, but those that must find hot keys or reuse a step run Spark jobs when they are called.
+"""

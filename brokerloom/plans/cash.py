@@ -1,4 +1,4 @@
-"""Reports that follow each customer's money through time, and the comparison of payment channels.
+"""Reports that follow each customer's money through time.
 
 Matching trades to deposits by time looks like a range join, which for a busy customer pairs nearly every
 trade with every deposit. These reports put both on one timeline per customer and use running aggregates.
@@ -12,24 +12,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import exact_sum, exact_total, joined_amount, or_zero
-from brokerloom.functions.movements import (
-    is_deposit,
-    is_deposit_or_withdrawal,
-    is_withdrawal,
-    movement_type,
-    net_inflow,
-)
-from brokerloom.functions.times import interval, seconds_between, since_epoch, slot_of
+from brokerloom.functions.money import exact_total, joined_amount, or_zero
+from brokerloom.functions.movements import is_deposit, is_withdrawal, movement_type, net_inflow
+from brokerloom.functions.times import interval, since_epoch, slot_of
 from brokerloom.operators.columns import union_by_name
 from brokerloom.operators.running import Running, Slices, running_max, running_money, running_sum
-from brokerloom.operators.skew import join_many_to_one
 from brokerloom.operators.totals import add_up
 from brokerloom.session import materialize
 
 LOOK_BACK = timedelta(days=7)
 FOLLOW_UP = timedelta(hours=48)
-WAIT_PERCENTILES = {"median_wait": 50, "p95_wait": 95}
 
 
 def running_ledger(deposits: DataFrame, trades: DataFrame) -> DataFrame:
@@ -146,32 +138,3 @@ def deposit_follow_up(deposits: DataFrame, trades: DataFrame, window: timedelta
         "positions",
         "IF(positions > 0, transaction_created + (time - next_trade), NULL) AS first_trade",
     )
-
-
-def payment_channel_totals(deposits: DataFrame) -> DataFrame:
-    """Volume, customers and exact settlement-time percentiles per movement type, gateway and method."""
-    channel = ["transaction_type", "paygate", "payment_method"]
-    movements = deposits.where(is_deposit_or_withdrawal()).withColumn("transaction_type", movement_type())
-    totals = movements.groupBy(*channel).agg(
-        F.count("*").alias("movements"),
-        F.countDistinct("user_id").alias("user_count"),
-        exact_sum("transaction_amount").alias("amount_sum"),
-    )
-    # As one text, a channel with null parts can be joined like any other.
-    channel_id = F.to_json(F.array(*channel)).alias("channel")
-    wait = seconds_between("transaction_created", "transaction_updated").alias("wait")
-    waits = movements.select(channel_id, wait).where("wait >= 0")
-    percentiles = _exact_percentiles(waits, "channel", "wait", WAIT_PERCENTILES)
-    return totals.select("*", channel_id).join(percentiles, "channel", "left").drop("channel")
-
-
-def _exact_percentiles(rows: DataFrame, key: str, value: str, percentiles: dict[str, int]) -> DataFrame:
-    """Nearest-rank percentiles from a histogram. Spark's own would hold a group's values in one task."""
-    histogram = materialize(rows.groupBy(key, value).count())
-    sized = join_many_to_one(histogram, histogram.groupBy(key).agg(F.sum("count").alias("size")), key)
-    ranked = Slices(histogram, [key], [value]).with_running(sized, reached=running_sum("count"))
-    picks = (
-        F.expr(f"min(IF(reached * 100 >= size * {percent}, {value}, NULL)) AS {name}")
-        for name, percent in percentiles.items()
-    )
-    return ranked.groupBy(key).agg(*picks)

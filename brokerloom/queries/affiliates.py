@@ -9,8 +9,8 @@ from brokerloom.operators.records import page_records, record_leaves
 from brokerloom.plans import affiliate_tables, affiliates
 from brokerloom.queries.standard import AFFILIATE_MONTHS, new_warehouse, stored
 from brokerloom.session import work_folder
+from brokerloom.sources.archive import restore_pages
 from brokerloom.sources.dataset import read_books, read_table, read_tables, read_unparsed
-from brokerloom.sources.pages import restore_pages
 from brokerloom.sources.scratch import Scratch
 
 PREVIEW_ROWS = 10

@@ -19,8 +19,8 @@ from brokerloom.plans.warehouse_audits import control_rows, control_totals
 from brokerloom.queries.standard import HISTORY, REPORT_PERIOD, new_warehouse, stored
 from brokerloom.schemas import ENTITIES
 from brokerloom.session import materialize, work_folder
+from brokerloom.sources.archive import archived_exports, restore_exports
 from brokerloom.sources.dataset import read_table, read_tables, read_unparsed
-from brokerloom.sources.exports import archived_exports, restore_exports
 from brokerloom.sources.scratch import Scratch
 from brokerloom.sources.warehouse import Warehouse
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brokerloom.jobs.csv_exports import export_users
 from brokerloom.periods import LAUNCH_DAY, DayRange
-from brokerloom.plans import cash, customers, depositors, estimates, extracts, trading
+from brokerloom.plans import cash, customers, depositors, estimates, extracts, payments, trading
 from brokerloom.queries.standard import AS_OF, CLOSING_DAY, HISTORY, REPORT_PERIOD, SNAPSHOT_DAYS
 from brokerloom.session import work_folder
 from brokerloom.sources.dataset import read_books, read_table, read_tables
@@ -106,7 +106,7 @@ def open_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_channel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment gateways and methods by volume, customers and settlement time."""
-    return cash.payment_channel_totals(read_table(spark, data_dir, "deposits"))
+    return payments.payment_channel_totals(read_table(spark, data_dir, "deposits"))
 
 
 def user_running_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

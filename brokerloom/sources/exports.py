@@ -1,137 +1,114 @@
-"""CSV exports, read from a landing folder or from the download archive.
+"""CSV exports, read from a landing folder.
 
-A landing folder holds ``report=<name>/chunk_start=<date>/`` folders. Below them, either each file is one
-export, or each ``export_id=<id>/`` folder is one export in several files.
+A landing folder holds ``report=<name>/chunk_start=<date>/`` folders. Each entry in them is one export: a file,
+or a subfolder of files that each start with the header.
+
+Quoted fields may hold line breaks, for which Spark's CSV reader needs a whole file in one task. Here files are
+read in blocks like any text, and the lines of multi-line records are put together afterwards.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brokerloom.functions.csv_text import has_unpaired_quote
 from brokerloom.operators.columns import no_rows, union_by_name
-from brokerloom.operators.exports import MAX_BROADCAST_HEADERS, Exports
+from brokerloom.operators.exports import Exports
 from brokerloom.operators.skew import broadcast_if_within
 from brokerloom.periods import DayRange
-from brokerloom.schemas import BIGINT, DATE, TEXT, schema
-from brokerloom.session import cached, materialize, materialize_measured, shuffle_partitions
+from brokerloom.schemas import BIGINT, TEXT, schema
+from brokerloom.session import cached, materialize, materialize_measured
 from brokerloom.sources.files import Folder
 
 MAX_BROADCAST_LINE_IDS = 2_000_000
-MIN_PART_LINES = 5_000
-
-FILE_COLUMNS = ("file_id", "export_id", "chunk_start")
-PHYSICAL_LINES = schema(file_id=TEXT, export_id=TEXT, chunk_start=DATE, block=BIGINT, line_id=BIGINT, text=TEXT)
 
+PHYSICAL_LINES = schema(file_id=TEXT, block=BIGINT, line_id=BIGINT, text=TEXT)
+# The part of a file's path that names its export, and within that the chunk's date.
+EXPORT_IN_PATH = r".*/(chunk_start=([^/]+)/[^/]+)"
 # A record without the carriage return of a CRLF ending.
 RECORD_TEXT = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
 
 
 @contextmanager
 def open_landed_exports(spark: SparkSession, landing: str, report: str, days: DayRange) -> Iterator[Exports]:
-    """Read one report's files whose chunks start on the given days. No other file is opened.
-
-    Quoted fields may hold line breaks, for which Spark's CSV reader needs a whole file in one task. Here
-    files are read in blocks like any text, and only the lines of multi-line records are shuffled together.
-    """
+    """Read one report's files whose chunks start on the given days. No other chunk is even listed."""
+    folders = _chunk_folders(Folder(spark, f"{landing}/report={report}"), days)
     # Caching pins the split into blocks, on which the line ids rest.
-    with cached(_physical_lines(spark, landing, report, days)) as lines:
-        marks, (mark_count, file_count) = materialize_measured(_marks(lines), "count(*)", "count_if(starts_file)")
+    with cached(_physical_lines(spark, folders)) as lines:
+        marks = _marks(_blocks(lines))
+        marks, (mark_count, file_count) = materialize_measured(marks, "count(*)", "count_if(starts_file)")
         marks = broadcast_if_within(marks, mark_count, MAX_BROADCAST_LINE_IDS)
         assembled = materialize(_assemble(lines.join(marks, "line_id")))
-        headers = assembled.where("is_header").withColumn("report", F.lit(report))
-        records = union_by_name([lines.join(marks, "line_id", "left_anti"), assembled.where("NOT is_header")])
-        yield Exports(
-            headers.selectExpr(*FILE_COLUMNS, "report", f"{RECORD_TEXT} AS header_text"),
-            records.selectExpr("file_id", "line_id", f"{RECORD_TEXT} AS line_text"),
-            file_count,
+        headers = assembled.where("is_header").selectExpr(
+            "file_id",
+            f"regexp_extract(file_id, '{EXPORT_IN_PATH}', 1) AS export_id",
+            f"date(regexp_extract(file_id, '{EXPORT_IN_PATH}', 2)) AS chunk_start",
+            f"{RECORD_TEXT} AS header_text",
         )
+        records = union_by_name([lines.join(marks, "line_id", "left_anti"), assembled.where("NOT is_header")])
+        records = records.selectExpr("file_id", "line_id", f"{RECORD_TEXT} AS line_text")
+        yield Exports(headers.withColumn("report", F.lit(report)), records, file_count)
+
+
+def _chunk_folders(report: Folder, days: DayRange) -> list[str]:
+    names = report.names() if report.exists() else []
+    starts = {name: date.fromisoformat(name.removeprefix("chunk_start=")) for name in names}
+    return [report / name for name, start in starts.items() if days.first <= start <= days.last]
 
 
-def _physical_lines(spark: SparkSession, landing: str, report: str, days: DayRange) -> DataFrame:
+def _physical_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The files' lines. Within a block of a file, ``line_id`` counts up without gaps."""
-    folder, name = Folder(spark, landing), f"report={report}"
-    if not folder.has(name):
+    if not folders:
         return no_rows(spark, PHYSICAL_LINES)
-    text = spark.read.text(folder / name, lineSep="\n")
-    if "chunk_start" not in text.columns:
-        if text.inputFiles():
-            raise ValueError(f"The files under {folder / name} are not in chunk_start=<date> folders")
-        return no_rows(spark, PHYSICAL_LINES)
-    return text.where(F.col("chunk_start").between(days.first, days.last)).selectExpr(
+    return spark.read.text(folders, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file_id",
-        f"string({'export_id' if 'export_id' in text.columns else '_metadata.file_path'}) AS export_id",
-        "date(chunk_start) AS chunk_start",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line_id",
         "value AS text",
     )
 
 
-def _marks(lines: DataFrame) -> DataFrame:
-    """The lines that are no record by themselves: headers, and the parts of multi-line records.
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its ``first`` and ``last`` line, its ``turns``, and the number of turns ``before`` it.
 
-    Lines with an unpaired quote take turns to open and close a record, so the number of those in a file's
-    earlier blocks tells whether a block starts inside one. Lines of one record share ``record_no``.
+    A turn is a line with an unpaired quote. Within a file, turns open and close multi-line records
+    alternately, so a block starts inside a record if an odd number of them came before.
     """
+    turn = F.when(has_unpaired_quote(F.col("text")), F.col("line_id"))
     blocks = lines.groupBy("file_id", "block").agg(
         F.min("line_id").alias("first"),
         F.max("line_id").alias("last"),
-        F.sort_array(F.collect_list(F.when(has_unpaired_quote(F.col("text")), F.col("line_id")))).alias("turns"),
+        F.sort_array(F.collect_list(turn)).alias("turns"),
     )
     earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("before", F.coalesce(F.sum(F.size("turns")).over(earlier), F.lit(0)))
-    spans = blocks.selectExpr(
-        "IF(block = 0, first, -1) AS header_id",
-        """concat(IF(before % 2 = 1, array(first), array()),
-                  turns,
-                  IF((before + size(turns)) % 2 = 1, array(last), array())) AS bounds""",
-        """transform(bounds, (bound, i) ->
-             IF(i % 2 = 0, struct((before + i) DIV 2 AS record_no, bound AS low, bounds[i + 1] AS high), NULL)
-           ) AS multi_line""",
-        """IF(block = 0 AND NOT array_contains(turns, first),
-              struct(-1L AS record_no, first AS low, first AS high), NULL) AS plain_header""",
+    return blocks.withColumn("before", F.coalesce(F.sum(F.size("turns")).over(earlier), F.lit(0)))
+
+
+def _marks(blocks: DataFrame) -> DataFrame:
+    """The lines that are no data record by themselves. Those of one record or header share ``record_no``."""
+    # A block's own ends stand in for the turns that lie in its neighbours, which makes the bounds pair up.
+    bounds = """concat(IF(before % 2 = 1, array(first), array()),
+                       turns,
+                       IF((before + size(turns)) % 2 = 1, array(last), array()))"""
+    multi_line = """transform(bounds, (bound, i) -> IF(i % 2 = 0,
+                        struct((before + i) DIV 2 AS record_no, bound AS low, bounds[i + 1] AS high), NULL))"""
+    one_line_header = """IF(block = 0 AND NOT array_contains(turns, first),
+                            struct(-1L AS record_no, first AS low, first AS high), NULL)"""
+    spans = blocks.selectExpr("*", f"{bounds} AS bounds").selectExpr(
+        "IF(block = 0, first, -1) AS header_id", f"inline(array_compact(array_append({multi_line}, {one_line_header})))"
     )
-    spans = spans.selectExpr("header_id", "inline(array_compact(array_append(multi_line, plain_header)))")
     marks = spans.selectExpr("header_id", "record_no", "explode(sequence(low, high)) AS line_id")
     return marks.selectExpr("line_id", "record_no", "line_id = header_id AS starts_file")
 
 
 def _assemble(marked: DataFrame) -> DataFrame:
-    return marked.groupBy(*FILE_COLUMNS, "record_no").agg(
+    return marked.groupBy("file_id", "record_no").agg(
         F.bool_or("starts_file").alias("is_header"),
         F.min("line_id").alias("line_id"),
         F.expr(r"array_join(sort_array(collect_list(struct(block, line_id, text))).text, '\n') AS text"),
     )
-
-
-def archived_exports(export_files: DataFrame, export_lines: DataFrame) -> Exports:
-    """The download archive, which keeps each export as a row for its header and a row for each record."""
-    files = export_files.selectExpr("export_id AS file_id", "export_id", "report", "chunk_start", "header_text")
-    return Exports(files, export_lines.withColumnRenamed("export_id", "file_id"), files.count())
-
-
-def restore_exports(archive: Exports, landing: str) -> None:
-    """Write archived exports back as files in a new landing folder, long ones in several parts."""
-    tasks = shuffle_partitions(archive.files.sparkSession)
-    sizes = archive.lines.groupBy("file_id").count()
-    files = archive.files.join(sizes, "file_id", "left").where("header_text IS NOT NULL OR count > 0")
-    files, (file_count, line_count) = materialize_measured(files, "count(*)", "coalesce(sum(count), 0)")
-    part_lines = max(math.ceil(line_count / tasks), MIN_PART_LINES)
-    files = files.selectExpr("*", f"int(ceil(coalesce(count, 1) / {part_lines})) AS parts")
-
-    folder = ("report", "chunk_start", "export_id")
-    headers = files.selectExpr(
-        *folder, "explode(sequence(0, parts - 1)) AS part", "NULL AS line_id", "coalesce(header_text, '') AS text"
-    )
-    lines = archive.lines.join(broadcast_if_within(files, file_count, MAX_BROADCAST_HEADERS), "file_id")
-    lines = lines.selectExpr(*folder, "pmod(hash(line_id), parts)", "line_id", "line_text")
-    # The parts of an export go to different tasks, so that each file gets exactly one header.
-    task = F.expr(f"pmod(pmod(hash(export_id), {tasks}) + part, {tasks})")
-    ordered = headers.union(lines).repartitionById(tasks, task).sortWithinPartitions(*folder, "line_id")
-    ordered.select(*folder, "text").write.partitionBy(*folder).option("maxRecordsPerFile", 0).text(landing)

@@ -29,12 +29,15 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def exists(self) -> bool:
+        return self._files.exists(self._hadoop_path(self.path))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self / name))
 
-    def names(self) -> list[str]:
-        """The sorted names of the entries that Spark does not treat as hidden."""
-        names = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self.path)))
+    def names(self, below: str = "") -> list[str]:
+        """The sorted names in this folder, or one below it, that Spark does not treat as hidden."""
+        names = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(self / below)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move(self, name: str, target: str) -> None:

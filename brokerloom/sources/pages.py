@@ -41,9 +41,3 @@ def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     return bundled.selectExpr("page_id", "body", "_metadata.file_path AS path").union(
         single.selectExpr(number, "value", "_metadata.file_path")
     )
-
-
-def restore_pages(pages: DataFrame, folder: str) -> None:
-    """Write archived pages back as bundles in a new page folder."""
-    months = [name for name in pages.columns if name == "month_year"]
-    pages.select(*PAGE.names, *months).write.partitionBy(months).json(folder)

@@ -21,6 +21,8 @@ from brokerloom.sources.files import Folder, Journal, OwnedFolders
 
 log = logging.getLogger(__name__)
 
+RECEIPTS = "_loads"
+
 # Spark cannot skip Parquet pages by a zone-less time, but it can by a date stored next to it.
 DAY_COLUMN = "_event_day"
 
@@ -61,7 +63,7 @@ class Table:
         self.schema = schema
         self.dated_by = dated_by
         self._folder = OwnedFolders(spark, path)
-        self._journal = Journal(spark, self._folder / "_loads")
+        self._journal = Journal(spark, self._folder / RECEIPTS)
 
     def loads(self) -> list[Load]:
         """Every finished load, oldest first."""

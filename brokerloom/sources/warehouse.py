@@ -8,7 +8,8 @@ from pyspark.sql.types import StructType
 from brokerloom.books import Books
 from brokerloom.periods import DayRange
 from brokerloom.schemas import ENTITIES
-from brokerloom.sources.table import Table
+from brokerloom.sources.files import Folder
+from brokerloom.sources.table import RECEIPTS, Table
 
 
 class Warehouse:
@@ -28,6 +29,15 @@ class Warehouse:
             self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema, dated_by)
         return self._tables[name]
 
+    def table_names(self) -> list[str]:
+        """The tables that have been written so far."""
+        root = Folder(self.spark, self.root)
+        names = []
+        for name in root.names():
+            below = [name] if root.has(f"{name}/{RECEIPTS}") else [f"{name}/{part}" for part in root.names(name)]
+            names += [table for table in below if root.has(f"{table}/{RECEIPTS}")]
+        return names
+
     def raw_snapshot(self, name: str) -> Table:
         """A report's exports as one table of text."""
         return self.table(f"raw/{name}")

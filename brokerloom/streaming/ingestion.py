@@ -18,7 +18,7 @@ from brokerloom.periods import DayRange
 from brokerloom.plans.affiliate_tables import current_roi, roi_records
 from brokerloom.schemas import AFFILIATE_ROI, BIGINT, ENTITIES, INT, TEXT, TIME, TRADES, USERS, extended, schema
 from brokerloom.session import cached, concurrently
-from brokerloom.sources.exports import archived_exports
+from brokerloom.sources.archive import archived_exports
 from brokerloom.sources.warehouse import Warehouse
 from brokerloom.streaming.runner import StreamJob
 from brokerloom.streaming.stores import DistinctRows, KeyedTable

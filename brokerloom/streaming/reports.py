@@ -24,7 +24,7 @@ from brokerloom.schemas import BIGINT, DATE, DEPOSITS, DOUBLE, TEXT, TIME, schem
 from brokerloom.session import cached, materialize
 from brokerloom.sources.warehouse import Warehouse
 from brokerloom.streaming.runner import StreamJob
-from brokerloom.streaming.stores import DistinctRows, KeyedTable, days_in
+from brokerloom.streaming.stores import DistinctRows, KeyedTable, Narrowing, days_in
 
 DAILY_CASHFLOW = schema(
     event_date=DATE,
@@ -56,7 +56,11 @@ class CashflowStream(StreamJob):
         fresh = self._seen.admit(batch.where("transaction_created IS NOT NULL"), load_id)
         fresh = fresh.withColumn("event_date", day_of("transaction_created"))
         added = fresh.groupBy(*self.KEYS).agg(*cashflow_totals())
-        before = self.totals.read(days_in(fresh, "event_date"), matching=added.select(*self.KEYS))
+
+        def affected(totals: DataFrame) -> DataFrame:
+            return totals.join(added, [totals[key].eqNullSafe(added[key]) for key in self.KEYS], "left_semi")
+
+        before = self.totals.read(days_in(fresh, "event_date"), affected)
         self.totals.apply(add_up(self.KEYS, before, added), load_id)
 
     def read(self) -> DataFrame:
@@ -167,11 +171,14 @@ class SessionStream(StreamJob):
         """The stored sessions that new pieces could touch. Days that end before the batch are not read."""
         earliest = F.min("session_start") - interval(self._gap)
         latest = F.max("session_end") + interval(self._gap)
-        reach = pieces.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+        reach = pieces.groupBy("user_id").agg(earliest, latest).toDF("customer", "earliest", "latest")
         first_day = pieces.agg(day_of(earliest)).first()[0] or date.max
-        stored = self.sessions.read(DayRange(first_day, date.max), matching=reach.select("user_id"))
-        near = stored.join(reach, "user_id").where("session_end >= earliest AND session_start <= latest")
-        return near.select(*SESSIONS.names)
+
+        def having(condition: str) -> Narrowing:
+            return lambda sessions: sessions.join(reach, F.expr(f"user_id = customer AND {condition}"), "left_semi")
+
+        stored = self.sessions.read(DayRange(first_day, date.max), having("session_end >= earliest"))
+        return stored.transform(having("session_start <= latest"))
 
     def read(self) -> DataFrame:
         return self.sessions.read()

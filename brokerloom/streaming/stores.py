@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,8 @@ from brokerloom.sources.warehouse import Warehouse
 
 MAX_PENDING_LOADS = 64
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
 
 def days_in(rows: DataFrame, time: ColumnOrName) -> set[date | None]:
     """The dates on which the rows fall: a set that the calendar bounds, however many rows there are."""
@@ -60,16 +62,18 @@ class KeyedTable:
         self.table.discard_superseded()
         self.table.replace(self._current())
 
-    def read(self, days: Days | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only of some days, or of the key columns' values in ``matching``."""
-        return self._current(days, matching).selectExpr(*self._columns)
+    def read(self, days: Days | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows, optionally only of some days.
+
+        ``narrow`` drops unwanted keys before their versions are compared, so it may look only at key columns.
+        """
+        return self._current(days, narrow).selectExpr(*self._columns)
 
-    def _current(self, days: Days | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def _current(self, days: Days | None = None, narrow: Narrowing | None = None) -> DataFrame:
         loads = self.table.live_loads()
         rows = self.table.read_loads(loads, days)
-        if matching is not None:
-            same_key = [rows[name].eqNullSafe(matching[name]) for name in matching.columns]
-            rows = rows.join(matching, same_key, "left_semi")
+        if narrow:
+            rows = narrow(rows)
         if len(loads) > 1:
             rows = latest_per_key(rows, self._keys, self._order)
         return rows.where("removed IS NOT TRUE")

@@ -48,9 +48,9 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 def land(landing: Path, report: str, chunk_start: str, text: str, name: str = "export.csv") -> None:
     """Put one CSV export into a landing folder."""
-    folder = landing / f"report={report}" / f"chunk_start={chunk_start}"
-    folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(text.encode())
+    file = landing / f"report={report}" / f"chunk_start={chunk_start}" / name
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(text.encode())
 
 
 def write_dataset(folder: Path, **tables: list[dict]) -> str:

@@ -34,6 +34,8 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path, database):
     assert (report["ID Usuário"], report["Qtd de Depósitos"], report["PNL"]) == ("1", "1", "3.0")
     assert run("sql", "SELECT position_id FROM trades JOIN users USING (user_id)", *warehouse)[1:] == [["5"]]
     assert run("segments", "--as-of", "2024-08-02", *warehouse)[1:] == [["new_users", "Novo - Últimas 24h", "1"]]
+    assert run("show", "segments/new_users", *warehouse)[1][:2] == ["1", "Novo - Últimas 24h"]
+    assert ["clean/users", "1", ""] in run("tables", *warehouse)
     assert ["trades", "1"] in run("publish", "--url", database.url, *warehouse)
     assert ["users", "0"] in run("reset", *warehouse)
 

@@ -15,9 +15,9 @@ from brokerloom.operators.exports import raw_facts, raw_users, rejected_lines
 from brokerloom.operators.records import page_records, record_leaves
 from brokerloom.periods import DayRange
 from brokerloom.plans.affiliate_tables import ROI_LABELS
-from brokerloom.sources import exports as export_sources
+from brokerloom.sources.archive import archived_exports, restore_exports
 from brokerloom.sources.dataset import read_table, read_tables
-from brokerloom.sources.exports import archived_exports, open_landed_exports, restore_exports
+from brokerloom.sources.exports import open_landed_exports
 from brokerloom.sources.pages import PAGE
 from tests.datasets import frame, land, tuples
 
@@ -49,6 +49,19 @@ def test_files_outside_the_range_are_not_opened(spark, tmp_path):
         assert tuples(raw_facts(exports, "trades"), "user_id") == [("1",)]
 
 
+def test_a_subfolder_is_one_export_beside_single_files(spark, tmp_path):
+    for name, text in {"a.csv": "ID\n1", "b/1.csv": "ID\n2", "b/2.csv": "ID\n3,surplus", "c/1.csv": "ID\n4"}.items():
+        land(tmp_path, "users", "2024-08-01", text, name)
+    with open_landed_exports(spark, str(tmp_path), "users", AUGUST) as exports:
+        assert tuples(raw_users(exports, rejected_lines(exports)), "id") == [("1",), ("4",)]
+
+
+def test_files_outside_a_chunk_folder_are_an_error(spark, tmp_path):
+    land(tmp_path, "users", "someday", "ID\n1")
+    with pytest.raises(ValueError, match="someday"), open_landed_exports(spark, str(tmp_path), "users", AUGUST):
+        pass
+
+
 @pytest.mark.parametrize("block_bytes", [37, 400])
 def test_records_with_line_breaks_survive_being_split_into_blocks(spark, tmp_path, configure, block_bytes):
     configure("spark.sql.files.maxPartitionBytes", block_bytes)
@@ -78,8 +91,8 @@ def test_a_stray_quote_inside_a_field_swallows_no_line(spark, tmp_path):
 @pytest.mark.usefixtures("as_if_large")
 def test_an_export_restored_in_parts_is_still_skipped_whole(spark, awkward_dir, tmp_path, configure, monkeypatch):
     configure("spark.sql.shuffle.partitions", 32)
-    monkeypatch.setattr(export_sources, "MIN_PART_LINES", 10)
-    monkeypatch.setattr(export_sources, "MAX_BROADCAST_LINE_IDS", 0)
+    monkeypatch.setattr("brokerloom.sources.archive.MIN_PART_LINES", 10)
+    monkeypatch.setattr("brokerloom.sources.exports.MAX_BROADCAST_LINE_IDS", 0)
     always = DayRange(date(2024, 1, 1), date(2026, 1, 1))
     archive = archived_exports(*read_tables(spark, awkward_dir, "export_files", "export_lines")).only(["users"], always)
     restore_exports(archive, str(tmp_path / "landing"))
