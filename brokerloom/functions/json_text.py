@@ -29,6 +29,7 @@ def json_document(text: Column) -> Column:
     def document(parts: Column) -> Column:
         return F.when(F.get(parts, 1).try_cast("string") == END_MARK, F.get(parts, 0))
 
+    # Passing the list through a lambda parses it once, although it is looked at twice.
     return F.get(F.transform(F.array(marked), document), 0)
 
 

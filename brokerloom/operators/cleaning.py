@@ -1,4 +1,4 @@
-"""Typing of raw text columns by rule. Every step is a projection, with no shuffle and no Python."""
+"""Typing of raw text columns by rule, in projections that need no shuffle and no Python."""
 
 from __future__ import annotations
 
@@ -77,6 +77,7 @@ def apply_rules(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
         places |= {name: f"{group}[{place}] AS {quoted(name)}" for place, name in enumerate(names)}
         if rule.rejects_row:
             failures.append(f"size(array_compact({group})) < size(array_compact({texts}))")
+    # Only what the verdict rests on is shielded from filters, so a quarantine does not parse the rest.
     parsed = (compute_once(rows, **checked) if checked else rows).withColumns(lenient)
     return parsed.selectExpr(
         *(places.get(name, quoted(name)) for name in rows.columns),

@@ -66,7 +66,7 @@ def withdrawals_without_trading(
     movements = deposits.withColumnsRenamed({"transaction_created": "time", "transaction_amount": "amount"})
     payouts = movements.where(is_withdrawal()).groupBy("user_id", F.col("time").alias("withdrawn_at"))
     just_before = F.col("withdrawn_at") - interval(look_back + timedelta.resolution)
-    probes = payouts.agg(exact_total("amount").alias("withdrawn")).withColumn("before", just_before)
+    probes = materialize(payouts.agg(exact_total("amount").alias("withdrawn"))).withColumn("before", just_before)
     probes = probes.selectExpr("* EXCEPT (before)", "stack(2, withdrawn_at, 1, before, -1) AS (time, sign)")
     events = _along_timeline(
         [

@@ -38,19 +38,16 @@ RECORD_TEXT = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
 def open_landed_exports(spark: SparkSession, landing: str, report: str, days: DayRange) -> Iterator[Exports]:
     """Read one report's files whose chunks start on the given days. No other chunk is even listed."""
     folders = _chunk_folders(Folder(spark, f"{landing}/report={report}"), days)
+    lines = _physical_lines(spark, folders).withColumn("is_turn", has_unpaired_quote(F.col("text")))
     # Caching pins the split into blocks, on which the line ids rest.
-    with cached(_physical_lines(spark, folders)) as lines:
-        marks = _marks(_blocks(lines))
-        marks, (mark_count, file_count) = materialize_measured(marks, "count(*)", "count_if(starts_file)")
-        marks = broadcast_if_within(marks, mark_count, MAX_BROADCAST_LINE_IDS)
-        assembled = materialize(_assemble(lines.join(marks, "line_id")))
-        headers = assembled.where("is_header").selectExpr(
+    with cached(lines):
+        headers, records, file_count = _headers_and_records(lines)
+        headers = headers.selectExpr(
             "file_id",
             f"regexp_extract(file_id, '{EXPORT_IN_PATH}', 1) AS export_id",
             f"date(regexp_extract(file_id, '{EXPORT_IN_PATH}', 2)) AS chunk_start",
             f"{RECORD_TEXT} AS header_text",
         )
-        records = union_by_name([lines.join(marks, "line_id", "left_anti"), assembled.where("NOT is_header")])
         records = records.selectExpr("file_id", "line_id", f"{RECORD_TEXT} AS line_text")
         yield Exports(headers.withColumn("report", F.lit(report)), records, file_count)
 
@@ -73,17 +70,32 @@ def _physical_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     )
 
 
+def _headers_and_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Each file's header, its whole data records, and the number of files.
+
+    A turn, which is a line with an unpaired quote, always belongs to a multi-line record. Of all the other
+    lines only a few are marked, so they meet the marks by broadcast and stay where they are.
+    """
+    marks, (unobvious_count, file_count) = materialize_measured(
+        _marks(_blocks(lines)), "count_if(NOT is_sure_turn)", "count_if(starts_file)"
+    )
+    unobvious = broadcast_if_within(marks.where("NOT is_sure_turn"), unobvious_count, MAX_BROADCAST_LINE_IDS)
+    turns, others = lines.where("is_turn"), lines.where("NOT is_turn")
+    assembled = materialize(_assemble(turns.join(marks, "line_id").union(others.join(unobvious, "line_id"))))
+    records = union_by_name([others.join(unobvious, "line_id", "left_anti"), assembled.where("NOT is_header")])
+    return assembled.where("is_header"), records, file_count
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """Per block: its ``first`` and ``last`` line, its ``turns``, and the number of turns ``before`` it.
 
-    A turn is a line with an unpaired quote. Within a file, turns open and close multi-line records
-    alternately, so a block starts inside a record if an odd number of them came before.
+    Within a file, turns open and close multi-line records alternately, so a block starts inside a record if
+    an odd number of them came before.
     """
-    turn = F.when(has_unpaired_quote(F.col("text")), F.col("line_id"))
     blocks = lines.groupBy("file_id", "block").agg(
         F.min("line_id").alias("first"),
         F.max("line_id").alias("last"),
-        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.expr("sort_array(collect_list(line_id) FILTER (WHERE is_turn)) AS turns"),
     )
     earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     return blocks.withColumn("before", F.coalesce(F.sum(F.size("turns")).over(earlier), F.lit(0)))
@@ -100,10 +112,14 @@ def _marks(blocks: DataFrame) -> DataFrame:
     one_line_header = """IF(block = 0 AND NOT array_contains(turns, first),
                             struct(-1L AS record_no, first AS low, first AS high), NULL)"""
     spans = blocks.selectExpr("*", f"{bounds} AS bounds").selectExpr(
-        "IF(block = 0, first, -1) AS header_id", f"inline(array_compact(array_append({multi_line}, {one_line_header})))"
+        "block", "first", "last", f"inline(array_compact(array_append({multi_line}, {one_line_header})))"
+    )
+    return spans.selectExpr("*", "explode(sequence(low, high)) AS line_id").selectExpr(
+        "line_id",
+        "record_no",
+        "block = 0 AND line_id = first AS starts_file",
+        "line_id IN (low, high) AND line_id NOT IN (first, last) AS is_sure_turn",
     )
-    marks = spans.selectExpr("header_id", "record_no", "explode(sequence(low, high)) AS line_id")
-    return marks.selectExpr("line_id", "record_no", "line_id = header_id AS starts_file")
 
 
 def _assemble(marked: DataFrame) -> DataFrame:

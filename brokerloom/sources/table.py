@@ -88,7 +88,8 @@ class Table:
 
     def read_loads(self, loads: list[Load], days: Days | None = None) -> DataFrame:
         """The rows that some loads wrote, with the columns of all of them."""
-        fields = {field.name: field for load in loads for field in StructType.fromJson(load.schema)}
+        described = loads[-1:] if self.schema else loads
+        fields = {field.name: field for load in described for field in StructType.fromJson(load.schema)}
         if not fields and self.schema is None:
             raise FileNotFoundError(f"No table at {self._folder.path}")
         stored = StructType(list(fields.values())) if fields else self.schema

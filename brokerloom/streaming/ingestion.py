@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brokerloom.functions.parsing import utc_time
+from brokerloom.functions.parsing import clock_time
 from brokerloom.jobs.loads import newest_users, screen
 from brokerloom.operators.cleaning import clean
 from brokerloom.operators.columns import empty_if_null
@@ -46,7 +46,7 @@ class TradeExportStream(StreamJob):
     def process(self, batch: DataFrame, load_id: str) -> None:
         warehouse = self._warehouse
         exports = archived_exports(self._export_files, spread(batch, "line_id")).only(["trades"], self._days)
-        raw = fact_lines(exports, "trades").withColumn("event_time", utc_time(F.col("position_created")))
+        raw = fact_lines(exports, "trades").withColumn("event_time", clock_time(F.col("position_created")))
         fresh, _ = concurrently(
             warehouse.spark,
             partial(self._seen.admit, raw, load_id),

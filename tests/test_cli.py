@@ -1,3 +1,5 @@
+"""The commands from end to end, on made-up exports and pages."""
+
 from __future__ import annotations
 
 import json

@@ -1,3 +1,5 @@
+"""Column expressions, value by value. The damaged values in here are made up for the tests."""
+
 from __future__ import annotations
 
 import csv

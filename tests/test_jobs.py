@@ -1,3 +1,5 @@
+"""The batch jobs: what they store, report and quarantine, and how they recover. All rows are made up."""
+
 from __future__ import annotations
 
 from datetime import date, datetime

@@ -1,3 +1,5 @@
+"""The reusable steps, against hand-written results or their plain Spark equivalents, on made-up rows."""
+
 from __future__ import annotations
 
 import random

@@ -1,4 +1,4 @@
-"""The rules of the reports and segments, on rows that are small enough to check by hand."""
+"""The rules of the reports and segments, on made-up rows that are few enough to check by hand."""
 
 from __future__ import annotations
 

@@ -1,3 +1,5 @@
+"""The guarantees of stored tables: atomic loads, each at most once, and no foreign file removed."""
+
 from __future__ import annotations
 
 from datetime import date, datetime
