@@ -110,12 +110,24 @@ def affiliate_roi(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the three tables in a relational database."""
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(args.url, {name: value for name, value in login.items() if value})
+    database = _database(args)
     database_loads.publish_to_database(Warehouse(spark, args.warehouse).books(), database)
     return warehouse_audits.row_counts(database_loads.read_database(spark, database))
 
 
+def publish_staged(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add the sound staged rows to a published database. Running it twice appends the facts twice."""
+    database = _database(args)
+    for name, staged in read_staged(spark, args.staged).by_name().items():
+        database_loads.load_into_database(database, name, loads.screen(name, staged).accepted())
+    return warehouse_audits.row_counts(database_loads.read_database(spark, database))
+
+
+def _database(args: Namespace) -> Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(args.url, {name: value for name, value in login.items() if value})
+
+
 def reset(spark: SparkSession, args: Namespace) -> DataFrame:
     """Empty the three warehouse tables."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -161,7 +173,8 @@ def build_parser() -> ArgumentParser:
     add(sql, "warehouse").add_argument("statement")
     add(affiliate_directory, "pages", "export")
     add(affiliate_roi, "pages", "export", dated=True)
-    add(publish, "warehouse", "url").add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")
+    for options in (add(publish, "warehouse", "url"), add(publish_staged, "staged", "url")):
+        options.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")
     add(reset, "warehouse")
     add(query, "data").add_argument("name")
     return parser

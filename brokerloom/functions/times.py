@@ -49,7 +49,7 @@ def on_days(time: ColumnOrName, days: DayRange) -> Column:
 def is_one_of(day: str, days: Days) -> Column:
     """Whether a date, given as a SQL expression, is among some days."""
     if isinstance(days, DayRange):
-        return F.expr(day).between(days.first, days.last)
+        return F.expr(f"{day} >= DATE '{days.first}' AND {day} <= DATE '{days.last}'")
     listed = ", ".join(f"DATE '{value}'" for value in sorted(set(days) - {None})) or "NULL"
     return F.expr(f"{day} IN ({listed})" + (f" OR {day} IS NULL" if None in days else ""))
 
@@ -110,7 +110,7 @@ def in_affiliate_months(time: ColumnOrName, days: DayRange) -> Column:
 
 def month_label(day: ColumnOrName) -> Column:
     """A date's month as ``YYYY-MM``."""
-    return F.substring(column(day).cast("string"), 1, 7)
+    return F.regexp_extract(column(day).cast("string"), r"\d+-\d\d", 0)
 
 
 def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:

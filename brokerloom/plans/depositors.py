@@ -74,6 +74,7 @@ def top_depositors(books: Books, period: Period, count: int = 100) -> DataFrame:
     """The ``count`` active customers who deposited most, each with their ``place``."""
     order = [F.desc("total_deposited"), F.asc("user_id")]
     top = active_depositors(books, period).orderBy(*order).limit(count)
+    # This window sees only the ``count`` rows that the limit leaves.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 

@@ -2,8 +2,8 @@
 WITH RECURSIVE nodes(page_id, record_no, path, node) AS (
     SELECT page_id, record_no, NULL::VARCHAR, record FROM {{page_records: affiliate_pages}} WHERE record IS NOT NULL
     UNION ALL
-    SELECT page_id, record_no, concat_ws('.', path, name), json_extract(node, '$."' || name || '"')
-    FROM (SELECT *, unnest(json_keys(node)) AS name FROM nodes)
+    SELECT page_id, record_no, concat_ws('.', path, name), member
+    FROM (SELECT *, unnest(json_keys(node)) AS name, unnest(json_extract(node, '$.*')) AS member FROM nodes)
 )
 SELECT
     page_id, record_no, path,

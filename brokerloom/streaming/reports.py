@@ -121,7 +121,7 @@ class DepositFollowUpStream(StreamJob):
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         arrived = self._events.read_loads([self._events.append(batch, load_id)])
-        reach = math.ceil(self._window / timedelta(days=1))
+        reach = _whole_days(self._window)
         deposit_days = _widened(days_in(arrived, "time"), range(-reach, 1))
         trade_days = _widened(deposit_days, range(reach + 1))
         deposits = _near(self._events.read(deposit_days).where("NOT is_trade"), arrived, range(-reach, 1))
@@ -146,7 +146,12 @@ def _near(events: DataFrame, anchors: DataFrame, offsets: range) -> DataFrame:
     return join_many_to_one(cells, wanted, "cell", "left_semi").drop("cell")
 
 
+def _whole_days(length: timedelta) -> int:
+    return math.ceil(length / timedelta(days=1))
+
+
 def _widened(days: Iterable[date], offsets: range) -> set[date]:
+    """Each day moved by each offset, as far as the calendar goes: placeholder times lie at its very ends."""
     ordinals = {day.toordinal() + offset for day in days for offset in offsets}
     return {date.fromordinal(ordinal) for ordinal in ordinals if 1 <= ordinal <= date.max.toordinal()}
 
@@ -172,7 +177,8 @@ class SessionStream(StreamJob):
         earliest = F.min("session_start") - interval(self._gap)
         latest = F.max("session_end") + interval(self._gap)
         reach = pieces.groupBy("user_id").agg(earliest, latest).toDF("customer", "earliest", "latest")
-        first_day = pieces.agg(day_of(earliest)).first()[0] or date.max
+        days_back = range(-_whole_days(self._gap), 1)
+        first_day = min(_widened(days_in(pieces, "session_start"), days_back), default=date.max)
 
         def having(condition: str) -> Narrowing:
             return lambda sessions: sessions.join(reach, F.expr(f"user_id = customer AND {condition}"), "left_semi")

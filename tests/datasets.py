@@ -77,6 +77,29 @@ def write_awkward_dataset(folder: Path, seed: int) -> str:
     )
 
 
+def write_extreme_dataset(folder: Path) -> str:
+    """A dataset with ids and placeholder times at the ends of their ranges, and a deeply nested record."""
+    ids = [2**63 - 1, -(2**63), 0]
+    times = [datetime.min, datetime.max, datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(2025, 4, 20)]
+    facts = [{"user_id": user_id, "time": time} for user_id in ids for time in times]
+    nested = {"leaf": 1}
+    for _ in range(8):
+        nested = {"a.b": nested, "": None}
+    return write_dataset(
+        folder,
+        users=[{"user_id": user_id, "aff": user_id, "registered": time} for user_id, time in zip(ids, times[1:])],
+        deposits=[
+            fact
+            | {"transaction_id": number, "transaction_created": fact["time"]}
+            | {"transaction_type": kind, "transaction_amount": 1e9 + 0.01}
+            for number, fact in enumerate(facts)
+            for kind in ("deposit", "withdrawal")
+        ],
+        trades=[fact | {"position_id": fact["user_id"], "position_created": fact["time"]} for fact in facts],
+        affiliate_pages=[{"page_id": ids[0], "body": json.dumps(nested)}],
+    )
+
+
 ANCHORS = [
     datetime.fromisoformat(text)
     for text in (

@@ -39,6 +39,7 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path, database):
     assert run("show", "segments/new_users", *warehouse)[1][:2] == ["1", "Novo - Últimas 24h"]
     assert ["clean/users", "1", ""] in run("tables", *warehouse)
     assert ["trades", "1"] in run("publish", "--url", database.url, *warehouse)
+    assert ["trades", "3"] in run("publish-staged", "--url", database.url, "--staged", staged)
     assert ["users", "0"] in run("reset", *warehouse)
 
 

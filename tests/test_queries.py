@@ -8,6 +8,7 @@ import pytest
 
 from brokerloom.queries import affiliates, audits, exports, loads, reports, segments, sql, streams
 from tests.comparing import assert_same_table, run_sql
+from tests.datasets import write_extreme_dataset
 
 QUERIES = {
     name: function
@@ -53,6 +54,15 @@ WITH_ROWS_OR_STEPS_FOR_NO_INPUT = [
     "trades_by_chunk",
     "users_sorted_export",
 ]
+WITH_ARITHMETIC_ON_IDS_TIMES_OR_DEPTH = [
+    "depositor_report_by_affiliate",
+    "first_time_deposits",
+    "flatten_affiliate_records",
+    "stream_deposit_to_trade",
+    "stream_trading_sessions",
+    "top_depositors_per_affiliate_month",
+    "withdrawals_without_trading",
+]
 
 
 def check(spark, data_dir: str, name: str) -> None:
@@ -78,3 +88,8 @@ def test_when_hot_keys_are_split(spark, awkward_dir, as_if_large, name):
 @pytest.mark.parametrize("name", WITH_ROWS_OR_STEPS_FOR_NO_INPUT)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, empty_dir, name)
+
+
+@pytest.mark.parametrize("name", WITH_ARITHMETIC_ON_IDS_TIMES_OR_DEPTH)
+def test_on_extreme_values(spark, tmp_path, name):
+    check(spark, write_extreme_dataset(tmp_path), name)
