@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,8 @@ GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 class Words(NamedTuple):
     """The words of some texts, end to end."""
 
-    vocabulary: np.ndarray  # a 64-bit hash of each distinct word
-    codes: np.ndarray  # each word's place in the vocabulary
+    spellings: pa.Array  # the distinct words
+    codes: np.ndarray  # each word's place among the spellings
     lengths: np.ndarray  # the number of words in each text
 
 
@@ -27,12 +28,14 @@ def split_words(texts: pa.Array) -> Words:
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     is_word = pc.greater(pc.binary_length(parts.flatten()), 0)
     coded = parts.flatten().filter(is_word).dictionary_encode()
-    spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return Words(
-        np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)),
-        coded.indices.to_numpy(),
-        np.bincount(pc.list_parent_indices(parts).filter(is_word).to_numpy(), minlength=len(texts)),
-    )
+    lengths = np.bincount(pc.list_parent_indices(parts).filter(is_word).to_numpy(), minlength=len(texts))
+    return Words(coded.dictionary, coded.indices.to_numpy(), lengths)
+
+
+def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    raw = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, raw, repeat(seed)), np.uint64, len(raw))
 
 
 def utf8_bytes(texts: pa.Array) -> list[bytes]:
@@ -63,6 +66,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Runs of numbers as binary values. One row for a run spares a shuffle a row for every number."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True at the first row and wherever any column differs from the row before."""
     starts = np.zeros(len(columns[0]), bool)

@@ -24,14 +24,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerloom.llm.arrays import GOLDEN_RATIO, MEGABYTE, offsets_of, run_starts, split_words, text_batches
+from brokerloom.llm.arrays import MEGABYTE, binary_runs, hash_strings, offsets_of, run_starts, split_words, text_batches
 from brokerloom.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, list_grams
 from brokerloom.llm.corpus import store
 from brokerloom.session import shuffle_partitions
 
 BLOCK_BYTES = 4 * MEGABYTE
 SHARD_GRAMS = 2**19
-END_HASH = GOLDEN_RATIO
+END_HASH = np.uint64(1)
 
 BLOCK = (
     "block BIGINT, n_tokens BIGINT, train_tokens BIGINT, doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, "
@@ -94,7 +94,7 @@ def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "held_out": pa.ListArray.from_arrays([0, len(batch)], batch["held_out"]),
                 "lengths": [lengths.tobytes()],
-                "vocabulary": [np.append(END_HASH, words.vocabulary).tobytes()],
+                "vocabulary": [np.append(END_HASH, hash_strings(words.spellings)).tobytes()],
                 "tokens": [tokens.tobytes()],
             }
         )
@@ -105,12 +105,6 @@ def _unpack(packets: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(packets.to_pylist()), kind)
 
 
-def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Runs of numbers as binary values. One row for a run spares the shuffle a row for every n-gram."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def _open_block(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     kinds = {"vocabulary": np.uint64, "tokens": np.int32, "lengths": np.int64}
     return tuple(_unpack(block[name], kind) for name, kind in kinds.items())
@@ -132,8 +126,8 @@ def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterato
             {
                 "block": pa.repeat(block["block"][0], len(firsts)),
                 "shard": owners[firsts],
-                "keys": _pack(keys, offsets),
-                "counts": _pack(counts[by_key].astype(np.int32), offsets),
+                "keys": binary_runs(keys, offsets),
+                "counts": binary_runs(counts[by_key].astype(np.int32), offsets),
             }
         )
 
@@ -147,7 +141,7 @@ def _answer(questions: pa.Table) -> pa.Table:
         {
             "block": questions["block"],
             "shard": questions["shard"],
-            "counts": _pack(totals[found], offsets),
+            "counts": binary_runs(totals[found], offsets),
             "n_distinct": np.where(np.arange(len(questions)) == 0, np.count_nonzero(totals), 0),
         }
     )

@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brokerloom.llm.corpus import broadcast_if_small, in_fold, read_table, store
+from brokerloom.llm.jaccard_join import jaccard_classes
 from brokerloom.llm.language_model import score_with_language_model
 from brokerloom.llm.mixing import Mix, cycling_weights, mix_sources
+from brokerloom.llm.pieces import encode_pieces
+from brokerloom.llm.quality_classifier import fit_quality_model, score_quality
 from brokerloom.llm.quality_rules import apply_quality_rules, fit_likelihood_ratio
 from brokerloom.llm.repeated_passages import mark_repeated_passages
+from brokerloom.llm.token_shards import read_token_shards, write_token_shards
 from brokerloom.llm.top_k import quantize, top_k_by_inner_product
+from brokerloom.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from brokerloom.session import work_folder
 from brokerloom.sources.scratch import Scratch
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -27,7 +33,13 @@ def label_is_held_out() -> Column:
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``doc_id`` and ``label`` from one column of the labels that may be learnt from."""
-    return read_table(spark, data_dir, "labels").where(~label_is_held_out()).select("doc_id", F.col(name).alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~label_is_held_out())
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The dictionaries learnt from the dataset's documents and training labels."""
+    return fit_toxicity_model(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic"))
 
 
 def standard_mix(docs: DataFrame) -> Mix:
@@ -35,6 +47,13 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cycling_weights(SOURCE_WEIGHTS), budget_share=1.0, max_epochs=3)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is good, and whether that is at least 0.3."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, fit_quality_model(docs, training_labels(spark, data_dir, "quality")), threshold=0.3)
+    return scored.select("doc_id", label_is_held_out().alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the bytes that lie in a repeated string of 200 bytes, and a digest of those that stay."""
     spans = F.col("removed_spans")
@@ -52,17 +71,40 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_with_language_model(read_table(spark, data_dir, "documents"), held_out=in_fold(2, 7))
 
 
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its source's target and the words that the standard mix takes from it."""
     return standard_mix(read_table(spark, data_dir, "documents")).shares
 
 
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled sequences of 2,048 ids to a new work folder, and read every sequence back."""
+    path = work_folder(spark, "shards")
+    write_token_shards(read_table(spark, data_dir, "documents"), path)
+    return read_token_shards(spark, path)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, in steps of 1/64."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=64)
     return top_k_by_inner_product(vectors, is_query=F.col("vec_id") % 20 == 0, k=20)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, where a link is a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and whether that is at least 0.5."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), standard_toxicity_model(spark, data_dir))
+    return scored.select("doc_id", label_is_held_out().alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's surface counts, and whether it is enough like the documents labelled as good to be kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
