@@ -11,13 +11,13 @@ from each state at its start to each state at its end, and matrices combine by t
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from brokerloom.llm.piece_model import PieceModel
+from brokerloom.llm.piece_model import SPACE_MARK, PieceModel
 
 Span = tuple[int, int]
 
@@ -30,6 +30,14 @@ class Chunk(NamedTuple):
     stop: int
 
 
+def cut_chunks(text: str, chunk_chars: int, margin: int) -> Iterator[Chunk]:
+    """Cut a whole text at fixed distances, inside words or not. ``margin`` is the length of the longest piece."""
+    text = " " + text.replace(SPACE_MARK, " ")
+    for start in range(0, len(text), chunk_chars):
+        origin, stop = max(0, start - margin), min(len(text), start + chunk_chars)
+        yield Chunk(text[origin : stop + margin], start - origin, stop - origin)
+
+
 class Lattice:
     """The pieces that may occur from the states at a chunk's start to the states at its end.
 

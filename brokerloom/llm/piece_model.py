@@ -54,7 +54,7 @@ class PieceModel:
     def pieces(self) -> set[str]:
         """The pieces that stand for text, with plain spaces."""
         ids = (i for i in range(self.size) if not self._processor.is_byte(i) and not self._processor.is_unknown(i))
-        return {self._spelling(i).decode() for i in ids} - {""}
+        return {self._spelling(i).decode().replace(SPACE_MARK, " ") for i in ids} - {""}
 
     @cached_property
     def longest_piece(self) -> int:
@@ -86,7 +86,8 @@ class PieceModel:
         """The whole texts that lists of ids stand for. Null ids are skipped, and broken UTF-8 becomes U+FFFD."""
         ends = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
         parts = pa.ListArray.from_arrays(ends, self._spellings.take(token_ids.flatten()).fill_null(b""))
-        texts = [raw.removeprefix(b" ").decode(errors="replace") for raw in pc.binary_join(parts, b"").to_pylist()]
+        mark, joined = SPACE_MARK.encode(), pc.binary_join(parts, b"").to_pylist()
+        texts = [raw.removeprefix(mark).replace(mark, b" ").decode(errors="replace") for raw in joined]
         return pa.array(texts, pa.string(), mask=token_ids.is_null().to_numpy(zero_copy_only=False))
 
     @cached_property
@@ -99,4 +100,4 @@ class PieceModel:
             return bytes([int(piece.strip("<>"), 16)])
         if self._processor.is_control(token_id) or self._processor.is_unknown(token_id):
             return self._processor.decode([token_id]).encode()
-        return piece.replace(SPACE_MARK, " ").encode()
+        return piece.encode()

@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from brokerloom.llm.arrays import MEGABYTE, slices_within, text_batches, text_slices
 from brokerloom.llm.corpus import KEY, keyed_rows, one_per_key, store
-from brokerloom.llm.piece_lattice import Chunk, Lattice, best_states
-from brokerloom.llm.piece_model import SPACE_MARK, PieceModel, read_model, with_leading_space
+from brokerloom.llm.piece_lattice import Chunk, Lattice, best_states, cut_chunks
+from brokerloom.llm.piece_model import PieceModel, read_model, with_leading_space
 from brokerloom.sources.scratch import Scratch
 
 CHUNK_CHARS = 2**15
@@ -89,12 +89,8 @@ def _scan(texts: DataFrame, content: bytes, chunk_chars: int, margin: int) -> Da
 def _cut(batches: Iterable[pa.RecordBatch], chunk_chars: int, margin: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, MEGABYTE):
         for row in batch.to_pylist():
-            text, chunks = " " + row["text"].replace(SPACE_MARK, " "), []
-            for number, start in enumerate(range(0, len(text), chunk_chars)):
-                origin, stop = max(0, start - margin), min(len(text), start + chunk_chars)
-                chunk = Chunk(text[origin : stop + margin], start - origin, stop - origin)
-                chunks.append({name: row[name] for name in KEY} | {"chunk": number} | chunk._asdict())
-            yield pa.RecordBatch.from_pylist(chunks)
+            chunks = enumerate(cut_chunks(row.pop("text"), chunk_chars, margin))
+            yield pa.RecordBatch.from_pylist([row | {"chunk": number} | chunk._asdict() for number, chunk in chunks])
 
 
 def _lattices(model: PieceModel, batch: pa.RecordBatch) -> Iterator[Lattice]:
