@@ -12,7 +12,9 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerloom.jobs import csv_exports, database_loads, incremental, loads, maintenance, marketing
+from brokerloom.jobs.backfill import backfill as backfill_days
 from brokerloom.jobs.refresh import full_refresh
+from brokerloom.jobs.strict_loads import load_strictly
 from brokerloom.operators.columns import union_by_name
 from brokerloom.periods import LAUNCH_DAY, DayRange, Period
 from brokerloom.plans import affiliates, depositors, warehouse_audits
@@ -41,6 +43,12 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse_audits.row_counts(warehouse.books())
 
 
+def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the facts of some days with those in the landed exports."""
+    warehouse = backfill_days(spark, args.landing, args.warehouse, DayRange(args.first, args.last))
+    return warehouse_audits.row_counts(warehouse.books())
+
+
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the staged daily batches that are not loaded yet."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -48,6 +56,12 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     return incremental.load_log(warehouse).orderBy("batch_no", "table_name", ascending=False)
 
 
+def load_strict(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load staged rows, refusing repeated fact ids and taken emails."""
+    outcomes = load_strictly(Warehouse(spark, args.warehouse), read_staged(spark, args.staged))
+    return outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome")
+
+
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge staged corrections into a fact table, leaving one row per id."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -116,10 +130,9 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def publish_staged(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Add the sound staged rows to a published database. Running it twice appends the facts twice."""
+    """Add staged rows to a published database, once. Rejected rows go to the warehouse's quarantine."""
     database = _database(args)
-    for name, staged in read_staged(spark, args.staged).by_name().items():
-        database_loads.load_into_database(database, name, loads.screen(name, staged).accepted())
+    database_loads.load_staged(read_staged(spark, args.staged), database, Warehouse(spark, args.warehouse))
     return warehouse_audits.row_counts(database_loads.read_database(spark, database))
 
 
@@ -129,7 +142,7 @@ def _database(args: Namespace) -> Database:
 
 
 def reset(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Empty the three warehouse tables."""
+    """Empty the warehouse tables, and forget which batches were loaded."""
     warehouse = Warehouse(spark, args.warehouse)
     maintenance.recreate_tables(warehouse)
     return warehouse_audits.row_counts(warehouse.books())
@@ -160,7 +173,9 @@ def build_parser() -> ArgumentParser:
         return options
 
     add(refresh, "landing", "warehouse", dated=True)
+    add(backfill, "landing", "warehouse", dated=True)
     add(load, "staged", "warehouse")
+    add(load_strict, "staged", "warehouse")
     add(merge, "staged", "warehouse").add_argument("table", choices=list(loads.VERSION_PRIORITY))
     add(segments, "warehouse").add_argument("--as-of", type=datetime.fromisoformat, default=now, help="in UTC")
     options = add(report, "warehouse", dated=True)
@@ -173,7 +188,7 @@ def build_parser() -> ArgumentParser:
     add(sql, "warehouse").add_argument("statement")
     add(affiliate_directory, "pages", "export")
     add(affiliate_roi, "pages", "export", dated=True)
-    for options in (add(publish, "warehouse", "url"), add(publish_staged, "staged", "url")):
+    for options in (add(publish, "warehouse", "url"), add(publish_staged, "staged", "warehouse", "url")):
         options.add_argument("--user", help=f"its password is read from {PASSWORD_VARIABLE}")
     add(reset, "warehouse")
     add(query, "data").add_argument("name")

@@ -1,20 +1,25 @@
 """Money arithmetic that is exact at six decimals and does not depend on the order of rows.
 
 Adding doubles loses digits, and adding wide decimals is several times slower. So an amount is split into
-whole dollars and whole millionths, each part is added without error, and only the total is rounded to the
-nearest double. A double holds all six decimals up to eight billion dollars, so totals can be compared and
-added again; beyond that it still holds sixteen digits.
+whole dollars and whole millionths, each part is added without error, and only the final figure is rounded to the
+nearest double. A sum that will be added to others is a *subtotal*: a struct that keeps both parts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from brokerloom.functions.names import ColumnOrName, column
 
 CENT = 0.01
-MILLIONTHS = 1e6
+MILLIONTHS = 1_000_000
+SUBTOTAL = StructType().add("dollars", DoubleType()).add("millionths", LongType())
+# Below this many dollars, a double holds an amount's millionths as a whole number.
+SMALL_AMOUNT = 2.0**33
 
 
 def split_amount(amount: ColumnOrName) -> tuple[Column, Column]:
@@ -26,13 +31,52 @@ def split_amount(amount: ColumnOrName) -> tuple[Column, Column]:
 
 def joined_amount(dollars: ColumnOrName, millionths: ColumnOrName) -> Column:
     """The double nearest to an amount that is given in its two parts."""
-    return (column(dollars) * MILLIONTHS + column(millionths)) / MILLIONTHS
+    whole = column(dollars) + F.call_function("div", column(millionths), F.lit(MILLIONTHS))
+    rest = column(millionths) % MILLIONTHS
+    return F.when(F.abs(whole) < SMALL_AMOUNT, (whole * MILLIONTHS + rest) / 1e6).otherwise(whole + rest / 1e6)
+
+
+def as_subtotal(amount: ColumnOrName) -> Column:
+    """A single amount as a subtotal."""
+    return _of_parts(split_amount(amount))
+
+
+def as_amount(total: ColumnOrName) -> Column:
+    """The double nearest to a subtotal."""
+    return joined_amount(*subtotal_parts(total))
+
+
+def subtotal_parts(total: ColumnOrName) -> list[Column]:
+    """The dollars and the millionths of a subtotal."""
+    return [column(total)[name] for name in SUBTOTAL.names]
+
+
+def subtotal(amount: ColumnOrName) -> Column:
+    """The subtotal of a group's amounts. Its parts are null if there are none."""
+    return _of_parts(map(F.sum, split_amount(amount)))
+
+
+def sum_subtotals(total: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The subtotal of a group's or a window's subtotals."""
+    return _of_parts(part.over(over) if over else part for part in map(F.sum, subtotal_parts(total)))
+
+
+def grand_sum(total: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The amount that a group's or a window's subtotals add up to, null if they hold none."""
+    return _summed(subtotal_parts(total), over)
+
+
+def _of_parts(parts: Iterable[Column]) -> Column:
+    return F.struct(*(part.alias(name) for name, part in zip(SUBTOTAL.names, parts)))
+
+
+def _summed(parts: Iterable[Column], over: WindowSpec | None) -> Column:
+    return joined_amount(*(total.over(over) if over else total for total in map(F.sum, parts)))
 
 
 def exact_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """The sum of a group's or a window's amounts, null if there are none."""
-    sums = (F.sum(part) for part in split_amount(amount))
-    return joined_amount(*(total.over(over) if over else total for total in sums))
+    return _summed(split_amount(amount), over)
 
 
 def exact_total(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:

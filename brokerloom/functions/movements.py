@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,11 +46,11 @@ def net_inflow() -> Column:
     return F.coalesce(deposited(), 0 - withdrawn())
 
 
-def cashflow_totals() -> list[Column]:
-    """Aggregates for ``CASHFLOW_COLUMNS``, each 0 if there is nothing to add."""
+def cashflow_totals(add: Callable[[Column], Column] = exact_total) -> list[Column]:
+    """Aggregates for ``CASHFLOW_COLUMNS``. By default each is 0 if there is nothing to add."""
     return [
         F.count_if(is_deposit()).alias("deposit_count"),
-        exact_total(deposited()).alias("total_deposited"),
+        add(deposited()).alias("total_deposited"),
         F.count_if(is_withdrawal()).alias("withdrawal_count"),
-        exact_total(withdrawn()).alias("total_withdrawn"),
+        add(withdrawn()).alias("total_withdrawn"),
     ]

@@ -77,4 +77,4 @@ def _load_order(step: tuple[int, str]) -> tuple[int, int]:
 
 
 def _log_of(warehouse: Warehouse) -> Journal:
-    return Journal(warehouse.spark, f"{warehouse.root}/batch_log")
+    return Journal(warehouse.spark, f"{warehouse.root}/batch_log/{warehouse.generation}")

@@ -20,10 +20,20 @@ def replace_tables(warehouse: Warehouse, books: Books) -> None:
 def recreate_tables(warehouse: Warehouse) -> None:
     """Reset a warehouse, which need not exist yet, to three empty tables with their declared schemas.
 
+    The streams' tables under ``live/`` are emptied too, and a new generation starts, in which every batch and
+    load id can be loaded again. A reset that stops midway is finished by starting it again.
+
     The old rows leave the tables at once. Their files are removed too if this run wrote them; those of
     earlier runs are left to the storage's retention policy, and ``Table.superseded_paths`` lists them.
     """
-    empty = {name: no_rows(warehouse.spark, entity.schema) for name, entity in ENTITIES.items()}
-    replace_tables(warehouse, Books(**empty))
-    for name in ENTITIES:
-        warehouse.table(name).discard_superseded()
+
+    def empty(name: str) -> None:
+        table = warehouse.table(name)
+        table.replace(no_rows(warehouse.spark, table.schema or table.read().schema))
+        table.discard_superseded()
+
+    concurrently(warehouse.spark, *(partial(empty, name) for name in ENTITIES))
+    for name in warehouse.table_names():
+        if name.startswith("live/"):
+            empty(name)
+    warehouse.start_generation()

@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerloom.books import Books
 from brokerloom.jobs.loads import load_all
@@ -22,10 +23,11 @@ def stored_segments(warehouse: Warehouse, table: str) -> Table:
 
 
 def publish_segment_table(warehouse: Warehouse, books: Books, table: str, as_of: datetime) -> DataFrame:
-    """Replace one segment table, and return it as stored."""
+    """Replace one segment table with what ``publish_segments`` would store, and return its labels as stored."""
+    labels = segment_table(books, table, as_of).withColumn("segment_table", F.lit(table))
     stored = stored_segments(warehouse, table)
-    stored.replace(segment_table(books, table, as_of))
-    return stored.read()
+    stored.replace(labels.join(books.users.select("user_id", "email"), "user_id"))
+    return stored.read().select("user_id", "segment")
 
 
 def publish_segments(warehouse: Warehouse, as_of: datetime) -> DataFrame:

@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import or_zero, split_amount
+from brokerloom.functions.money import or_zero, subtotal_parts
 from brokerloom.functions.names import ColumnOrName, column
-from brokerloom.session import materialize_measured, shuffle_partitions
+from brokerloom.session import materialize_counted, materialize_measured, shuffle_partitions
 
 MIN_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 4
@@ -42,14 +42,14 @@ def running_max(value: ColumnOrName) -> Running:
     return Running(column(value), F.max, F.greatest)
 
 
-def running_money(amount: str) -> dict[str, Running]:
-    """The sums so far of an amount's two exact parts, named ``<amount>_dollars`` and ``<amount>_millionths``."""
-    dollars, millionths = split_amount(amount)
-    return {f"{amount}_dollars": running_sum(dollars), f"{amount}_millionths": running_sum(millionths)}
+def running_money(total: str) -> dict[str, Running]:
+    """The sums so far of a subtotal column's two parts, named ``<total>_dollars`` and ``<total>_millionths``."""
+    dollars, millionths = subtotal_parts(total)
+    return {f"{total}_dollars": running_sum(dollars), f"{total}_millionths": running_sum(millionths)}
 
 
 class Slices:
-    """Where to cut the long keys of a table, found by counting it and taking a sample of fixed size.
+    """Where to cut the long keys of a table, found from one sample of it.
 
     The cuts affect only the balance, never a result. So they can be found on a cheap DataFrame and used on a
     costlier one with the same ``keys`` and ``order``, such as the same rows after an aggregation.
@@ -61,12 +61,16 @@ class Slices:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = keys, order
         self._cuts, self._most_cuts, self.has_large_tie = None, 0, False
-        total = rows.count()
+        # The finest sample that could be needed also tells the table's size, and is thinned to a fixed size later.
+        fraction = min(SAMPLES_PER_SLICE / MIN_SLICE_ROWS, 1.0)
+        places = rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("position"))
+        sample, sampled = materialize_counted(places.sample(fraction, seed=0))
+        total = sampled / fraction
         slice_count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         slice_rows = max(total / slice_count, MIN_SLICE_ROWS)
         if total > slice_rows:
             self._cuts, (self._most_cuts, self.has_large_tie) = materialize_measured(
-                self._sampled_cuts(rows, slice_rows),
+                self._cuts_in(sample.sample(min(SAMPLES_PER_SLICE / slice_rows / fraction, 1.0), seed=1)),
                 "coalesce(max(size(_cuts)), 0)",
                 "count_if(size(array_distinct(_cuts)) < size(_cuts)) > 0",
             )
@@ -86,10 +90,9 @@ class Slices:
         merged = {name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
         return both.withColumns(merged).select(*rows.columns, *measures)
 
-    def _sampled_cuts(self, rows: DataFrame, slice_rows: float) -> DataFrame:
+    @staticmethod
+    def _cuts_in(sample: DataFrame) -> DataFrame:
         """Each long key with the sorted positions at which its slices start."""
-        sample = rows.select(F.struct(*self._keys).alias("_key"), F.struct(*self._order).alias("position"))
-        sample = sample.sample(min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
         place = F.row_number().over(Window.partitionBy("_key").orderBy("position"))
         starts = sample.withColumn("is_start", place % SAMPLES_PER_SLICE == 0).where("is_start")
         return starts.groupBy("_key").agg(F.sort_array(F.collect_list("position")).alias("_cuts"))

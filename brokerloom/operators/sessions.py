@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import exact_total
+from brokerloom.functions.money import SUBTOTAL, subtotal, sum_subtotals
 from brokerloom.functions.times import interval, slot_of
-from brokerloom.schemas import BIGINT, DOUBLE, TIME, schema
+from brokerloom.schemas import BIGINT, TIME, schema
 
 SESSION_GAP = timedelta(minutes=30)
 SESSIONS = schema(
@@ -17,8 +17,8 @@ SESSIONS = schema(
     session_start=TIME,
     session_end=TIME,
     trade_count=BIGINT,
-    invested=DOUBLE,
-    net_pnl_real=DOUBLE,
+    invested=SUBTOTAL,
+    net_pnl_real=SUBTOTAL,
 )
 
 
@@ -33,8 +33,8 @@ def session_pieces(trades: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
         F.min("position_created").alias("session_start"),
         F.max("position_created").alias("session_end"),
         F.count("*").alias("trade_count"),
-        exact_total("total_investment").alias("invested"),
-        exact_total("net_pnl_real").alias("net_pnl_real"),
+        subtotal("total_investment").alias("invested"),
+        subtotal("net_pnl_real").alias("net_pnl_real"),
     )
     return pieces.drop("slot")
 
@@ -49,7 +49,7 @@ def join_pieces(pieces: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("trade_count").alias("trade_count"),
-        exact_total("invested").alias("invested"),
-        exact_total("net_pnl_real").alias("net_pnl_real"),
+        sum_subtotals("invested").alias("invested"),
+        sum_subtotals("net_pnl_real").alias("net_pnl_real"),
     )
     return sessions.drop("session_no")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerloom.session import materialize_counted, shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 HOT_KEY_ROWS = 10_000
-MAX_HOT_KEYS = 1_000
+MAX_BROADCAST_IDS = 5_000_000
 MIN_TASK_BYTES = 128 * 1024
 FULL_TASK_BYTES = 128 * 1024 * 1024
 
@@ -20,23 +22,35 @@ def broadcast_if_within(rows: DataFrame, count: int, limit: int) -> DataFrame:
 def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a side with one row per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    The rows of the busiest keys are not shuffled at all: their partners, at most ``MAX_HOT_KEYS`` rows,
-    are broadcast to them. The sample that finds these keys picks only the route, never the result.
-    Adaptive execution cannot stand in for this, as it splits no join whose other side is an aggregate.
+    The rows of a hot key are salted by the partition that they come from, and its partner is repeated for each
+    salt. The sample that finds these keys picks only the route, never the result. Adaptive execution cannot stand
+    in for this, as it splits no join whose other side is an aggregate.
     """
-    hot = [] if _spark_would_broadcast(one) else hot_keys(many, key)
-    if not hot:
+    if _spark_would_broadcast(one):
+        return many.join(one, key, how)
+    hot, count = materialize_counted(hot_keys(many, key))
+    if not count:
         return many.join(one, key, how)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    crowded = many.where(is_hot | F.col(key).isNull()).join(F.broadcast(one.where(is_hot)), key, how)
-    return many.where(~is_hot & F.col(key).isNotNull()).join(one, key, how).unionByName(crowded)
 
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
+
+    left = salted(many, "spark_partition_id() % coalesce(_salts, 1)")
+    right = salted(one, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return left.join(right, [key, "_salt"], how).drop("_salt")
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The busiest values of ``key`` among those with about ``HOT_KEY_ROWS`` rows or more."""
+
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``_hot_key`` with about ``HOT_KEY_ROWS`` rows or more, busiest first, and the ``_salts`` that it needs.
+
+    There are at most as many as a shuffle has tasks. Any further key has less than one task's share of the rows.
+    """
+    tasks, threshold = shuffle_partitions(rows.sparkSession), HOT_KEY_ROWS * SAMPLE_FRACTION
     sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    busy = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row[key] for row in busy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    busiest = sampled.where(F.col("count") >= threshold).orderBy(F.desc("count")).limit(tasks)
+    salts = F.least(F.ceil(F.col("count") / threshold), F.lit(tasks)).cast("int")
+    return busiest.select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import exact_sum, or_zero
-from brokerloom.functions.names import quoted
-from brokerloom.functions.times import AFFILIATE_OFFSET_HOURS, month_label
+from brokerloom.functions.money import SUBTOTAL, as_amount, or_zero, subtotal, sum_subtotals
+from brokerloom.functions.names import ColumnOrName, quoted
+from brokerloom.functions.times import AFFILIATE_OFFSET_HOURS, day_of, month_label
 from brokerloom.operators.columns import union_by_name
 from brokerloom.periods import DayRange
-from brokerloom.schemas import DOUBLE, columns_of_type
+from brokerloom.schemas import DOUBLE
 
 
 def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
@@ -21,10 +22,25 @@ def add_up(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
     One partially aggregated shuffle stands in for a chain of outer joins. A part that has only the keys,
     such as a calendar, makes sure that its rows appear.
     """
+    return with_amounts(subtotals_by(keys, *parts))
+
+
+def subtotals_by(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """Like ``add_up``, but amounts come out as subtotals, so that they can be added again without error."""
     stacked = union_by_name(parts)
-    amounts = columns_of_type(stacked.schema, DOUBLE)
-    sums = {name: exact_sum(name) if name in amounts else F.sum(name) for name in stacked.columns if name not in keys}
-    return stacked.groupBy(*keys).agg(*(or_zero(total).alias(name) for name, total in sums.items()))
+    adders = {DOUBLE.simpleString(): subtotal, SUBTOTAL.simpleString(): sum_subtotals}
+    sums = (
+        (adders[kind](name) if kind in adders else or_zero(F.sum(name))).alias(name)
+        for name, kind in stacked.dtypes
+        if name not in keys
+    )
+    return stacked.groupBy(*keys).agg(*sums)
+
+
+def with_amounts(rows: DataFrame) -> DataFrame:
+    """Turn every subtotal column into a double, 0 where nothing was added."""
+    totals = (name for name, kind in rows.dtypes if kind == SUBTOTAL.simpleString())
+    return rows.withColumns({name: or_zero(as_amount(name)) for name in totals})
 
 
 def with_subtotals(rows: DataFrame, levels: dict[str, str], measures: Sequence[Column]) -> DataFrame:
@@ -41,6 +57,11 @@ def with_subtotals(rows: DataFrame, levels: dict[str, str], measures: Sequence[C
     return totals.selectExpr("level", "* EXCEPT (level)")
 
 
+def days_in(rows: DataFrame, time: ColumnOrName) -> set[date | None]:
+    """The dates on which the rows fall: a set that the calendar bounds, however many rows there are."""
+    return {row[0] for row in rows.select(day_of(time)).distinct().collect()}
+
+
 def day_calendar(spark: SparkSession, days: DayRange, name: str, step: int = 1) -> DataFrame:
     """Every ``step``-th date of a range, in a column called ``name``."""
     offsets = spark.range(0, days.length, step, numPartitions=1)

@@ -13,16 +13,18 @@ from brokerloom.functions.money import (
     dollar_text,
     exact_minus,
     exact_total,
+    grand_sum,
     or_zero,
     platform_gain,
     ratio,
+    subtotal,
     to_cents,
 )
 from brokerloom.functions.movements import cashflow_totals, deposited, is_deposit, net_inflow
 from brokerloom.functions.times import affiliate_month_of, in_affiliate_months, month_label, months_from
 from brokerloom.operators.columns import conform
 from brokerloom.operators.ranking import with_rank
-from brokerloom.operators.totals import add_up, with_subtotals
+from brokerloom.operators.totals import add_up, subtotals_by, with_subtotals
 from brokerloom.periods import DayRange
 from brokerloom.plans.affiliate_tables import current_directory, current_roi
 from brokerloom.schemas import AFFILIATE_ROI
@@ -74,7 +76,7 @@ def scorecard(roi: DataFrame, directory: DataFrame) -> DataFrame:
 
 def manager_totals(directory: DataFrame, users: DataFrame, deposits: DataFrame) -> DataFrame:
     """Referred customers and their cash flow per programme, per affiliate manager and overall."""
-    cash = deposits.groupBy("user_id").agg(*cashflow_totals())
+    cash = deposits.groupBy("user_id").agg(*cashflow_totals(subtotal))
     customers = users.join(cash, "user_id", "left").selectExpr(
         "aff AS id",
         "1 AS referred_users",
@@ -82,8 +84,9 @@ def manager_totals(directory: DataFrame, users: DataFrame, deposits: DataFrame)
         "total_deposited",
         "total_withdrawn",
     )
-    affiliates = current_directory(directory).join(add_up(["id"], customers), "id", "left")
-    measures = [or_zero(F.sum(name)).alias(name) for name in customers.columns[1:]]
+    affiliates = current_directory(directory).join(subtotals_by(["id"], customers), "id", "left")
+    adders = {"referred_users": F.sum, "depositors": F.sum, "total_deposited": grand_sum, "total_withdrawn": grand_sum}
+    measures = [or_zero(add(name)).alias(name) for name, add in adders.items()]
     levels = {"manager_id": "manager", "program": "program"}
     return with_subtotals(affiliates, levels, [F.count("id").alias("affiliates"), *measures])
 
@@ -121,7 +124,7 @@ def months_from_facts(books: Books, days: DayRange) -> DataFrame:
     paid = books.deposits.where(is_deposit())
     first_deposits = paid.groupBy("user_id").agg(F.min("transaction_created").alias("time"))
     cash = {"deposit_count": is_deposit().cast("int"), "deposit_sum": deposited(), "in_out": net_inflow()}
-    per_user = add_up(
+    per_user = subtotals_by(
         ["month", "user_id"],
         monthly(first_deposits, "user_id", "time", ftd=F.lit(1)),
         monthly(books.deposits, "user_id", "transaction_created", **cash),

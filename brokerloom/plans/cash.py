@@ -12,12 +12,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import exact_total, joined_amount, or_zero
+from brokerloom.functions.money import as_subtotal, exact_total, grand_sum, joined_amount, or_zero
 from brokerloom.functions.movements import is_deposit, is_withdrawal, movement_type, net_inflow
 from brokerloom.functions.times import interval, since_epoch, slot_of
 from brokerloom.operators.columns import union_by_name
 from brokerloom.operators.running import Running, Slices, running_max, running_money, running_sum
-from brokerloom.operators.totals import add_up
+from brokerloom.operators.totals import subtotals_by
+from brokerloom.schemas import DOUBLE, columns_of_type
 from brokerloom.session import materialize
 
 LOOK_BACK = timedelta(days=7)
@@ -31,8 +32,9 @@ def running_ledger(deposits: DataFrame, trades: DataFrame) -> DataFrame:
     entries = cash.union(results).toDF("user_id", "kind", "entry_id", "entry_time", "amount")
     entries = entries.where("user_id IS NOT NULL AND entry_time IS NOT NULL AND amount IS NOT NULL")
     slices = Slices(entries, ["user_id"], ["entry_time", "kind", "entry_id", "amount"])
-    ledger = slices.with_running(entries.distinct(), entry_no=running_sum(F.lit(1)), **running_money("amount"))
-    balance = joined_amount("amount_dollars", "amount_millionths")
+    distinct = entries.distinct().withColumn("balance", as_subtotal("amount"))
+    ledger = slices.with_running(distinct, entry_no=running_sum(F.lit(1)), **running_money("balance"))
+    balance = joined_amount("balance_dollars", "balance_millionths")
     return ledger.select("user_id", "entry_no", *entries.columns[1:], balance.alias("running_balance"))
 
 
@@ -47,11 +49,11 @@ def trading_after_deposit(deposits: DataFrame, trades: DataFrame) -> DataFrame:
     events = _along_timeline([fundings, positions], funded_at=running_max(F.expr("IF(fundings > 0, time, NULL)")))
     funded = events.where("funded_at IS NOT NULL")
     return funded.groupBy("user_id", "funded_at").agg(
-        exact_total("deposited").alias("deposited"),
+        or_zero(grand_sum("deposited")).alias("deposited"),
         or_zero(F.sum("trades")).alias("trade_count"),
         F.expr("min(IF(trades > 0, time, NULL)) AS first_trade"),
-        exact_total("invested").alias("invested"),
-        exact_total("net_pnl_real").alias("net_pnl_real"),
+        or_zero(grand_sum("invested")).alias("invested"),
+        or_zero(grand_sum("net_pnl_real")).alias("net_pnl_real"),
     )
 
 
@@ -91,16 +93,18 @@ def withdrawals_without_trading(
 def _along_timeline(parts: Sequence[DataFrame], *probes: DataFrame, **measures: Running) -> DataFrame:
     """Run aggregates by ``user_id`` and ``time`` over events whose other columns can be added up.
 
-    ``probes`` are further rows that are only there to read the aggregates off, and are never merged.
+    Amounts become subtotals. ``probes`` are further rows that are only there to read the aggregates off, and are
+    never merged.
     """
 
     def with_probes(events: DataFrame) -> DataFrame:
         return union_by_name([events, *probes]).where("user_id IS NOT NULL AND time IS NOT NULL")
 
     events = union_by_name(parts)
+    events = events.withColumns({name: as_subtotal(name) for name in columns_of_type(events.schema, DOUBLE)})
     slices = Slices(with_probes(events), ["user_id"], ["time"])
     if slices.has_large_tie:
-        events = add_up(["user_id", "time"], events)
+        events = subtotals_by(["user_id", "time"], events)
     return slices.with_running(with_probes(events), **measures)
 
 

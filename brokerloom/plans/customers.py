@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.functions.money import exact_sum, ratio
+from brokerloom.functions.money import exact_sum, ratio, sum_subtotals
 from brokerloom.functions.movements import CASHFLOW_COLUMNS, cashflow_totals, is_deposit, net_inflow
 from brokerloom.functions.times import (
     interval,
@@ -23,7 +23,7 @@ from brokerloom.operators.columns import zero_if_null
 from brokerloom.operators.components import connected_components
 from brokerloom.operators.merging import top_per_key
 from brokerloom.operators.skew import join_many_to_one
-from brokerloom.operators.totals import add_up
+from brokerloom.operators.totals import add_up, subtotals_by, with_amounts
 from brokerloom.session import materialize
 
 FUNNEL_WINDOW = timedelta(days=30)
@@ -121,11 +121,11 @@ def cohort_retention(books: Books, last_day: date) -> DataFrame:
     traded = books.trades.withColumns({"month": month_of("position_created"), "trades": F.lit(1)})
     moved = books.deposits.withColumns({"month": month_of("transaction_created"), "net": net_inflow()})
     keys = ["user_id", "month"]
-    user_months = add_up(keys, traded.select(*keys, "trades"), moved.select(*keys, "net"))
+    user_months = subtotals_by(keys, traded.select(*keys, "trades"), moved.select(*keys, "net"))
     active = user_months.join(cohorts, "user_id").where(F.col("month").between(F.col("cohort"), last_day))
     active = active.selectExpr("cohort", "month", "int(trades > 0) AS active_traders", "net AS net_deposits")
-    so_far = exact_sum("net_deposits", Window.partitionBy("cohort").orderBy("month"))
-    cells = add_up(["cohort", "month"], grid, active).withColumn("so_far", so_far)
+    so_far = sum_subtotals("net_deposits", Window.partitionBy("cohort").orderBy("month"))
+    cells = with_amounts(subtotals_by(["cohort", "month"], grid, active).withColumn("so_far", so_far))
     return cells.select(
         month_label("cohort").alias("cohort"),
         months_apart("cohort", "month").alias("months_since"),

@@ -6,11 +6,13 @@ trades is summed map-side and costs the joins one row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.functions.money import exact_sum, exact_total, platform_gain, ratio
+from brokerloom.functions.money import as_amount, exact_sum, grand_sum, or_zero, platform_gain, ratio, subtotal
 from brokerloom.functions.movements import is_deposit, is_withdrawal
 from brokerloom.functions.times import affiliate_month_of, in_period, month_label
 from brokerloom.operators.columns import select_mapped
@@ -30,21 +32,24 @@ REPORT_LABELS = {
     "pnl": "PNL",
 }
 
+# How a customer's amounts are added: to a final figure, or to a subtotal if they go into further sums.
+Adder = Callable[[Column], Column]
+
 
-def pnl_by_user(trades: DataFrame, period: Period) -> DataFrame:
+def pnl_by_user(trades: DataFrame, period: Period, add: Adder = exact_sum) -> DataFrame:
     """What the platform gained from each customer's trades in a period: minus the customer's gross result."""
     in_scope = trades.where(in_period("position_created", period))
-    return in_scope.groupBy("user_id").agg(exact_sum(platform_gain()).alias("pnl"))
+    return in_scope.groupBy("user_id").agg(add(platform_gain()).alias("pnl"))
 
 
-def cashflow_by_user(deposits: DataFrame, period: Period) -> DataFrame:
+def cashflow_by_user(deposits: DataFrame, period: Period, add: Adder = exact_sum) -> DataFrame:
     """Deposits and withdrawals of each customer with any cash movement in a period.
 
     A movement of another type adds 0, so a total is null only if every row is of its type and has no amount.
     """
 
     def total(of_type: Column) -> Column:
-        return exact_sum(F.when(of_type, F.col("transaction_amount")).otherwise(0))
+        return add(F.when(of_type, F.col("transaction_amount")).otherwise(0))
 
     in_scope = deposits.where(in_period("transaction_created", period))
     return in_scope.groupBy("user_id").agg(
@@ -55,9 +60,9 @@ def cashflow_by_user(deposits: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def active_depositors(books: Books, period: Period) -> DataFrame:
+def active_depositors(books: Books, period: Period, add: Adder = exact_sum) -> DataFrame:
     """The customers with both a trade and a cash movement in a period, unsorted."""
-    activity = cashflow_by_user(books.deposits, period).join(pnl_by_user(books.trades, period), "user_id")
+    activity = cashflow_by_user(books.deposits, period, add).join(pnl_by_user(books.trades, period, add), "user_id")
     customers = books.users.selectExpr("user_id", "aff AS affiliate_id", "registered", "email")
     return customers.join(activity, "user_id")
 
@@ -80,17 +85,17 @@ def top_depositors(books: Books, period: Period, count: int = 100) -> DataFrame:
 
 def depositors_by_affiliate(books: Books, period: Period) -> DataFrame:
     """The report per affiliate, with the share of its deposits that hangs on its biggest depositor."""
-    groups = active_depositors(books, period).groupBy("affiliate_id")
-    return groups.agg(
+    customers = active_depositors(books, period, subtotal).withColumn("own", as_amount("total_deposited"))
+    return customers.groupBy("affiliate_id").agg(
         F.count("*").alias("user_count"),
         F.sum("deposit_count").alias("deposit_count"),
-        exact_total("total_deposited").alias("total_deposited"),
+        or_zero(grand_sum("total_deposited")).alias("total_deposited"),
         F.sum("withdrawal_count").alias("withdrawal_count"),
-        exact_total("total_withdrawn").alias("total_withdrawn"),
-        exact_total("pnl").alias("pnl"),
+        or_zero(grand_sum("total_withdrawn")).alias("total_withdrawn"),
+        or_zero(grand_sum("pnl")).alias("pnl"),
         # The complement of the id makes the lower id win a tie.
-        F.expr("max_by(user_id, struct(total_deposited, ~user_id)) AS top_user_id"),
-        ratio(F.max("total_deposited"), exact_sum("total_deposited")).alias("top_share"),
+        F.expr("max_by(user_id, struct(own, ~user_id)) AS top_user_id"),
+        ratio(F.max("own"), grand_sum("total_deposited")).alias("top_share"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.functions.money import exact_sum, or_zero
+from brokerloom.functions.money import exact_sum, grand_sum, or_zero, subtotal
 from brokerloom.functions.movements import is_deposit
 from brokerloom.functions.times import first_midnight_from, up_to, within_last
 from brokerloom.operators.columns import union_by_name
@@ -182,7 +182,7 @@ def _label_spans(books: Books, days: DayRange) -> DataFrame:
     daily = facts.groupBy("user_id", start.alias("start")).agg(
         F.expr("count_if(NOT is_trade) AS deposit_count"),
         F.expr("max(IF(is_trade, date(time), NULL)) AS last_trade_day"),
-        exact_sum("net_pnl_real").alias("result"),
+        subtotal("net_pnl_real").alias("result"),
     )
     history = Window.partitionBy("user_id").orderBy("start")
     standings = of_known_users(daily, books.users).select(
@@ -190,7 +190,7 @@ def _label_spans(books: Books, days: DayRange) -> DataFrame:
         F.lead("start").over(history).alias("next_change"),
         F.sum("deposit_count").over(history).alias("deposit_count"),
         F.max("last_trade_day").over(history).alias("last_trade_day"),
-        exact_sum("result", history).alias("result"),
+        grand_sum("result", history).alias("result"),
     )
     spans = (
         F.struct(

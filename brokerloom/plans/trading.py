@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from brokerloom.books import Books
-from brokerloom.functions.money import exact_sum, or_zero, platform_gain, ratio
+from brokerloom.functions.money import exact_sum, grand_sum, or_zero, platform_gain, ratio, subtotal
 from brokerloom.functions.movements import deposited, is_deposit, withdrawn
 from brokerloom.functions.times import chunk_start_of, day_of, first_midnight_from, on_days
 from brokerloom.operators.columns import zero_if_null
 from brokerloom.operators.merging import latest_per_key
-from brokerloom.operators.totals import add_up, chunk_calendar, day_calendar, with_subtotals
+from brokerloom.operators.totals import chunk_calendar, day_calendar, subtotals_by, with_amounts, with_subtotals
 from brokerloom.periods import CHUNK_DAYS, DayRange
 
 WEEK_DAYS = 7
@@ -25,23 +25,23 @@ def daily_kpis(books: Books, days: DayRange) -> DataFrame:
 
     paid = books.deposits.where(is_deposit() & F.isnotnull("user_id"))
     first_deposits = paid.groupBy("user_id").agg(F.min("transaction_created").alias("time"))
-    daily = add_up(
+    daily = subtotals_by(
         ["event_date"],
         day_calendar(books.users.sparkSession, days, "event_date"),
         by_day(books.users, "registered").agg(F.count("*").alias("registrations")),
         by_day(first_deposits, "time").agg(F.count("*").alias("first_depositors")),
         by_day(books.deposits, "transaction_created").agg(
-            exact_sum(deposited()).alias("total_deposited"), exact_sum(withdrawn()).alias("total_withdrawn")
+            subtotal(deposited()).alias("total_deposited"), subtotal(withdrawn()).alias("total_withdrawn")
         ),
         by_day(books.trades, "position_created").agg(
             F.count("*").alias("trade_count"),
             F.countDistinct("user_id").alias("traders"),
-            exact_sum(platform_gain()).alias("pnl"),
+            subtotal(platform_gain()).alias("pnl"),
         ),
     )
     # This window has one row per date, whatever the size of the tables.
     last_week = Window.orderBy("event_date").rowsBetween(1 - WEEK_DAYS, 0)
-    return daily.withColumn("pnl_7_days", exact_sum("pnl", last_week))
+    return with_amounts(daily.withColumn("pnl_7_days", or_zero(grand_sum("pnl", last_week))))
 
 
 def trades_by_chunk(trades: DataFrame, days: DayRange, chunk_days: int = CHUNK_DAYS["trades"]) -> DataFrame:
@@ -63,16 +63,16 @@ def asset_totals(trades: DataFrame) -> DataFrame:
     # Rolling up per-customer totals, not trades, keeps the threefold expansion small.
     per_user = trades.groupBy("instrument_type", "asset", "user_id").agg(
         F.count("*").alias("trades"),
-        exact_sum("total_investment").alias("invested"),
-        exact_sum("total_volume").alias("volume"),
-        exact_sum(platform_gain()).alias("pnl"),
+        subtotal("total_investment").alias("invested"),
+        subtotal("total_volume").alias("volume"),
+        subtotal(platform_gain()).alias("pnl"),
         F.expr("count_if(gross_pnl > 0) AS won"),
         F.count("gross_pnl").alias("decided"),
     )
     measures = [
         or_zero(F.sum("trades")).alias("trade_count"),
         F.countDistinct("user_id").alias("traders"),
-        *(exact_sum(name).alias(name) for name in ("invested", "volume", "pnl")),
+        *(grand_sum(name).alias(name) for name in ("invested", "volume", "pnl")),
         ratio(F.sum("won"), F.sum("decided")).alias("win_rate"),
     ]
     levels = {"instrument_type": "instrument", "asset": "asset"}
@@ -98,19 +98,19 @@ def open_exposure(trades: DataFrame, days: DayRange) -> DataFrame:
         "instrument_type", "user_id", "stack(2, start, 1, size, stop, -1, -size) AS (day, positions, volume)"
     )
     held = F.sum("positions").over(Window.partitionBy("instrument_type", "user_id").orderBy("day"))
-    per_user = add_up(["instrument_type", "user_id", "day"], changes).withColumn("held", held)
+    per_user = subtotals_by(["instrument_type", "user_id", "day"], changes).withColumn("held", held)
     per_user = per_user.selectExpr(
         "* EXCEPT (user_id, held)",
         "IF(user_id IS NULL, 0, int(held > 0) - int(held - positions > 0)) AS traders",
     )
     history = Window.partitionBy("instrument_type").orderBy("day")
-    levels = add_up(["instrument_type", "day"], per_user).select(
+    levels = subtotals_by(["instrument_type", "day"], per_user).select(
         "day",
         F.lead("day").over(history).alias("next_change"),
         "instrument_type",
         F.sum("positions").over(history).alias("open_positions"),
         F.sum("traders").over(history).alias("traders"),
-        exact_sum("volume", history).alias("open_volume"),
+        or_zero(grand_sum("volume", history)).alias("open_volume"),
     )
     dates = "explode(sequence(day, next_change - 1)) AS as_of_date"
     return levels.where("open_positions > 0").selectExpr(dates, "* EXCEPT (day, next_change)")

@@ -15,12 +15,14 @@ from brokerloom.operators.cleaning import value_errors
 from brokerloom.operators.columns import empty_if_null, union_by_name
 from brokerloom.operators.merging import upsert
 from brokerloom.operators.profile import column_profile
-from brokerloom.operators.skew import join_many_to_one
+from brokerloom.operators.skew import MAX_BROADCAST_IDS, broadcast_if_within, join_many_to_one
 from brokerloom.operators.totals import add_up
 from brokerloom.schemas import ENTITIES
+from brokerloom.session import materialize_counted
 
 # What the reports lose with a fact that has no customer.
 ORPHAN_AMOUNTS = {"deposits": "transaction_amount", "trades": "total_investment"}
+CONTROL_TEXTS = {"users": "email", "deposits": "paysystem", "trades": "close_reason"}
 USER_COUNTERS = ("deposits_count", "deposits", "withdrawals", "pnl")
 
 
@@ -67,15 +69,25 @@ def control_totals(books: Books) -> DataFrame:
     return _per_table(books, totals)
 
 
-def control_rows(books: Books) -> DataFrame:
+def control_rows(books: Books, names: Iterable[str] = ENTITIES) -> DataFrame:
     """The id, customer, time and control amount of every stored row, to compare two loads row by row."""
+    return _per_table(books, _outline, names)
 
-    def outline(name: str, rows: DataFrame) -> DataFrame:
-        entity = ENTITIES[name]
-        picked = rows.select(entity.key, "user_id", entity.time, entity.control_amount)
-        return picked.toDF("record_id", "user_id", "event_time", "amount")
 
-    return _per_table(books, outline)
+def detailed_control_rows(books: Books) -> DataFrame:
+    """``control_rows`` with a text ``detail`` and the row's ``null_count``, which show whether a copy altered text."""
+
+    def detailed(name: str, rows: DataFrame) -> DataFrame:
+        nulls = " + ".join(f"int({column} IS NULL)" for column in rows.columns)
+        return _outline(name, rows, f"{CONTROL_TEXTS[name]} AS detail", f"{nulls} AS null_count")
+
+    return _per_table(books, detailed)
+
+
+def _outline(name: str, rows: DataFrame, *further: str) -> DataFrame:
+    entity = ENTITIES[name]
+    names = (f"{entity.key} AS record_id", "user_id", f"{entity.time} AS event_time")
+    return rows.selectExpr(*names, f"{entity.control_amount} AS amount", *further)
 
 
 def staged_value_errors(staged: Books) -> DataFrame:
@@ -90,10 +102,16 @@ def shared_emails(users: DataFrame) -> DataFrame:
     return emails.agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def id_counts(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The table's ``row_count`` for each id of a batch that it holds. Other rows are dropped before counting."""
+    wanted, count = materialize_counted(batch.select(key).distinct())
+    held = table.select(key).join(broadcast_if_within(wanted, count, MAX_BROADCAST_IDS), key, "left_semi")
+    return held.groupBy(key).agg(F.count("*").alias("row_count"))
+
+
 def repeated_ids(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The ids of an appended batch that the table now holds more than once."""
-    repeated = table.groupBy(key).agg(F.count("*").alias("row_count")).where("row_count > 1")
-    return repeated.join(batch.select(key).distinct(), key, "left_semi")
+    return id_counts(table, batch, key).where("row_count > 1")
 
 
 def key_violations(books: Books) -> DataFrame:

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brokerloom.jobs import refresh
+from brokerloom.jobs.backfill import FACT_TABLES, backfill
 from brokerloom.operators.cleaning import infer_types
 from brokerloom.operators.exports import Exports, raw_users, rejected_lines
 from brokerloom.plans import export_audits
 from brokerloom.plans.depositors import depositor_report
 from brokerloom.plans.warehouse_audits import control_rows, control_totals
-from brokerloom.queries.standard import HISTORY, REPORT_PERIOD, new_warehouse, stored
+from brokerloom.queries.standard import BACKFILL_DAYS, HISTORY, REPORT_PERIOD, new_warehouse, stored
 from brokerloom.schemas import ENTITIES
 from brokerloom.session import materialize, work_folder
 from brokerloom.sources.archive import archived_exports, restore_exports
@@ -33,15 +35,18 @@ def _archive(spark: SparkSession, data_dir: str) -> Exports:
 
 
 @contextmanager
-def _landing(spark: SparkSession, data_dir: str, *reports: str) -> Iterator[str]:
-    """A landing folder with the archived exports of some reports, for the length of a ``with`` block."""
-    archive = archived_exports(*read_tables(spark, data_dir, "export_files", "export_lines"))
-    with Scratch(spark) as scratch:
-        landing = scratch.new_path()
-        restore_exports(archive.only(reports, HISTORY), landing)
+def _landed(archive: Exports) -> Iterator[str]:
+    """A landing folder with some archived exports, for the length of a ``with`` block."""
+    with Scratch(archive.files.sparkSession) as scratch:
+        restore_exports(archive, landing := scratch.new_path())
         yield landing
 
 
+def _landing(spark: SparkSession, data_dir: str, *reports: str) -> AbstractContextManager[str]:
+    archive = archived_exports(*read_tables(spark, data_dir, "export_files", "export_lines"))
+    return _landed(archive.only(reports, HISTORY))
+
+
 def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
     with _landing(spark, data_dir, *ENTITIES) as landing:
         return refresh.full_refresh(spark, landing, work_folder(spark, "warehouse"), HISTORY.first, HISTORY.last)
@@ -73,6 +78,19 @@ def exports_to_depositor_report(spark: SparkSession, data_dir: str) -> DataFrame
     return depositor_report(_refreshed(spark, data_dir).books(REPORT_PERIOD.days), REPORT_PERIOD)
 
 
+def backfill_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the fact tables from first downloads only, repair a quarter from all downloads, and outline their rows."""
+    files, lines = read_tables(spark, data_dir, "export_files", "export_lines")
+    files, target = files.where(F.col("report").isin(*FACT_TABLES)), work_folder(spark, "warehouse")
+    with _landed(archived_exports(files.where("attempt = 1"), lines).only(FACT_TABLES, HISTORY)) as landing:
+        refresh.full_refresh(spark, landing, target, HISTORY.first, HISTORY.last)
+
+    files = files.where((F.col("chunk_start") <= BACKFILL_DAYS.last) & (F.col("chunk_end") >= BACKFILL_DAYS.first))
+    (longest_chunk,) = files.selectExpr("greatest(max(datediff(chunk_end, chunk_start)), 0) + 1").first()
+    with _landed(archived_exports(files, lines)) as landing:
+        return control_rows(backfill(spark, landing, target, BACKFILL_DAYS, longest_chunk).books(), FACT_TABLES)
+
+
 def ingest_user_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw snapshot of the customer exports, without the malformed files."""
     return _ingested(spark, data_dir, "users")
@@ -100,10 +118,12 @@ def user_exports_with_inferred_types(spark: SparkSession, data_dir: str) -> Data
 
 
 def export_chunk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each expected five-day chunk gave data, was empty or failed. The tally is logged."""
+    """Whether each expected five-day chunk gave data, was empty or failed. The tally is stored and logged."""
     coverage = export_audits.chunk_coverage(_archive(spark, data_dir), HISTORY)
-    coverage = stored(new_warehouse(spark).report("chunk_coverage"), coverage)
-    log.info("Download chunks: %s", export_audits.coverage_tally(coverage).first().asDict())
+    warehouse = new_warehouse(spark)
+    coverage = stored(warehouse.report("chunk_coverage"), coverage)
+    tally = stored(warehouse.report("chunk_tally"), export_audits.coverage_tally(coverage))
+    log.info("Download chunks: %s", tally.first().asDict())
     return coverage
 
 

@@ -1,4 +1,4 @@
--- The kept lines of the deposit exports, before repeats are removed.
+-- The kept lines of the deposit exports that meet a condition, before repeats are removed.
 SELECT *
 FROM (
     SELECT
@@ -23,6 +23,6 @@ FROM (
         {{fact_field: registration_platform_name}} AS registration_platform_name,
         {{fact_field: registration_platform_group}} AS registration_platform_group
     FROM {{split_lines}}
-    WHERE report = 'deposits' AND chunk_start BETWEEN '2024-08-01' AND '2025-05-31' AND len(fields) <= len(header)
+    WHERE report = 'deposits' AND %1 AND len(fields) <= len(header)
 )
 WHERE list_count([*COLUMNS(* EXCLUDE (chunk_start))]) > 0

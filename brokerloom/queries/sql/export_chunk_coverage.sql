@@ -8,9 +8,9 @@ downloads AS (
     SELECT report, chunk_start, count(*) AS files, max(length(header_text)) AS longest FROM export_files GROUP BY ALL
 ),
 kept AS (
-    SELECT 'deposits' AS report, chunk_start, count(*) AS lines FROM {{deposit_export_rows}} GROUP BY ALL
+    SELECT 'deposits' AS report, chunk_start, count(*) AS lines FROM {{deposit_export_rows: chunk_start BETWEEN '2024-08-01' AND '2025-05-31'}} GROUP BY ALL
     UNION ALL
-    SELECT 'trades', chunk_start, count(*) FROM {{trade_export_rows}} GROUP BY ALL
+    SELECT 'trades', chunk_start, count(*) FROM {{trade_export_rows: chunk_start BETWEEN '2024-08-01' AND '2025-05-31'}} GROUP BY ALL
 )
 SELECT
     report, chunk_start, chunk_end, coalesce(files, 0) AS attempts, coalesce(lines, 0) AS data_rows,

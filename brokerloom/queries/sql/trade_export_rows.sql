@@ -1,4 +1,4 @@
--- The kept lines of the trade exports, before repeats are removed.
+-- The kept lines of the trade exports that meet a condition, before repeats are removed.
 SELECT *
 FROM (
     SELECT
@@ -34,6 +34,6 @@ FROM (
         {{fact_field: margin_call}} AS margin_call,
         {{fact_field: dividends}} AS dividends
     FROM {{split_lines}}
-    WHERE report = 'trades' AND chunk_start BETWEEN '2024-08-01' AND '2025-05-31' AND len(fields) <= len(header)
+    WHERE report = 'trades' AND %1 AND len(fields) <= len(header)
 )
 WHERE list_count([*COLUMNS(* EXCLUDE (chunk_start))]) > 0

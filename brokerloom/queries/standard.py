@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 from functools import partial
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerloom.periods import LAUNCH_DAY, DayRange, Period
 from brokerloom.session import concurrently, work_folder
+from brokerloom.sources.database import Database
 from brokerloom.sources.dataset import table_path
 from brokerloom.sources.table import Table
 from brokerloom.sources.warehouse import Warehouse
@@ -22,6 +24,9 @@ REPORT_PERIOD = Period.between(date(2025, 3, 26), date(2025, 5, 26))
 AS_OF = datetime(2025, 5, 31)
 # The midnight after the last staged batch.
 AS_OF_AFTER_LOADS = datetime(2025, 6, 11)
+BACKFILL_DAYS = DayRange(date(2025, 1, 1), date(2025, 3, 31))
+
+DATABASE_URL_SETTING = "spark.brokerloom.database.url"
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
@@ -36,6 +41,21 @@ def warehouse_with(spark: SparkSession, data_dir: str, *names: str) -> Warehouse
     return warehouse
 
 
+def work_database(spark: SparkSession) -> Database:
+    """The database that ``DATABASE_URL_SETTING`` names, whose tables a query may replace.
+
+    Without the setting it is a new Derby database inside this process, which executors elsewhere could not reach.
+    """
+    if url := spark.conf.get(DATABASE_URL_SETTING, None):
+        return Database(url)
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"On a cluster, set {DATABASE_URL_SETTING} to a database that the executors can reach")
+    folder = urlparse(work_folder(spark, "database")).path
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}.log")
+    spark._jvm.System.setProperty("derby.system.durability", "test")
+    return Database(f"jdbc:derby:{folder};create=true")
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Replace a table with ``rows`` and read it back."""
     table.replace(rows)

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brokerloom.queries.standard import AS_OF, HISTORY, new_warehouse
-from brokerloom.sources.dataset import read_table, table_path
-from brokerloom.streaming.ingestion import RoiStream, TradeExportStream, TradeRouter, UserStream
+from brokerloom.periods import Period
+from brokerloom.plans.depositors import depositor_report
+from brokerloom.queries.standard import AS_OF, AS_OF_AFTER_LOADS, HISTORY, REPORT_PERIOD, new_warehouse, warehouse_with
+from brokerloom.schemas import ENTITIES
+from brokerloom.sources.dataset import read_table
+from brokerloom.streaming.ingestion import RoiStream, TradeExportStream, TradeRouter, UserStream, WarehouseStream
 from brokerloom.streaming.replay import replay
 from brokerloom.streaming.reports import CashflowStream, DepositFollowUpStream, SegmentStream, SessionStream
 
@@ -26,8 +29,7 @@ def stream_trade_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table, kept current from staged rows that may come out of order."""
-    job = UserStream(new_warehouse(spark))
-    job.users.table.start_from(table_path(data_dir, "users"))
+    job = UserStream(warehouse_with(spark, data_dir, "users"))
     return replay(job, read_table(spark, data_dir, "staged_users"))
 
 
@@ -37,6 +39,13 @@ def stream_trades_known_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, read_table(spark, data_dir, "staged_trades"))
 
 
+def stream_load_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The depositor report, up to the last staged day, from a warehouse that three streams have kept current."""
+    warehouse, period = warehouse_with(spark, data_dir, *ENTITIES), Period(REPORT_PERIOD.start, AS_OF_AFTER_LOADS)
+    replay(WarehouseStream(warehouse), *(read_table(spark, data_dir, f"staged_{name}") for name in ENTITIES))
+    return depositor_report(warehouse.books(period.days), period)
+
+
 def stream_roi_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current result of each affiliate and month, as pages arrive and are restated."""
     job = RoiStream(new_warehouse(spark))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -95,18 +96,35 @@ class Journal:
 
     def entries(self) -> list[dict]:
         """All entries, oldest first. Each file is read only once."""
-        while self._folder.has(name := self._next_name()):
-            self._entries.append(json.loads(self._folder.read_text(name)))
+        known = len(self._entries)
+        self._entries += map(self.entry, range(known, self.length(at_least=known)))
         return list(self._entries)
 
+    def length(self, at_least: int = 0) -> int:
+        """The number of entries, found with a logarithmic number of lookups and without listing the folder."""
+        reach = 1
+        while self._folder.has(self._name(at_least + reach - 1)):
+            reach *= 2
+        unsure = range(at_least + reach // 2, at_least + reach - 1)
+        return unsure.start + bisect_left(unsure, True, key=lambda number: not self._folder.has(self._name(number)))
+
+    def entry(self, number: int) -> dict:
+        """The entry that has ``number`` others before it."""
+        return json.loads(self._folder.read_text(self._name(number)))
+
     def read(self, schema: StructType) -> DataFrame:
         """The entries as a DataFrame."""
-        return self._spark.read.json(self._folder.path, schema) if self.entries() else no_rows(self._spark, schema)
+        return self._spark.read.json(self._folder.path, schema) if self.length() else no_rows(self._spark, schema)
 
     def record(self, entry: dict) -> None:
         """Add an entry. This fails if someone else has added one since ``entries`` was last called."""
-        self._folder.write_text(self._next_name(), json.dumps(entry))
+        self.write(len(self._entries), entry)
         self._entries.append(entry)
 
-    def _next_name(self) -> str:
-        return f"{len(self._entries) + 1:08d}.json"
+    def write(self, number: int, entry: dict) -> None:
+        """Add the entry after ``number`` others, if that place is still free."""
+        self._folder.write_text(self._name(number), json.dumps(entry))
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number + 1:08d}.json"

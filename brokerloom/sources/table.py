@@ -1,13 +1,15 @@
 """Parquet tables whose loads are atomic and happen at most once.
 
 Overwriting a Parquet folder in place loses the old rows if the job fails, and a retried append doubles the
-new ones. So every load writes a folder of its own, and counts only once its receipt is in the table's journal.
+new ones. So every load writes folders of its own, and counts only once its receipt is in the table's journal.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,88 +17,93 @@ from pyspark.sql.types import StructType
 
 from brokerloom.functions.times import day_of, is_one_of
 from brokerloom.operators.columns import conform, no_rows
-from brokerloom.periods import EPOCH, DayRange, Days
+from brokerloom.operators.merging import latest_per_key
+from brokerloom.operators.totals import days_in
+from brokerloom.periods import Days
 from brokerloom.schemas import DATE, extended
-from brokerloom.sources.files import Folder, Journal, OwnedFolders
+from brokerloom.sources.files import Folder, OwnedFolders
+from brokerloom.sources.receipts import Load, Part, Receipts
 
 log = logging.getLogger(__name__)
 
 RECEIPTS = "_loads"
-
 # Spark cannot skip Parquet pages by a zone-less time, but it can by a date stored next to it.
 DAY_COLUMN = "_event_day"
+# In a table with versions, this column is true in a version that takes its key out.
+REMOVED = "removed"
+# The days in one folder of a dated table. 1 suits tables in which a day fills many files.
+FOLDER_DAYS_SETTING = "spark.brokerloom.folderDays"
+FOLDER_DAYS = 7
+# Days are numbered from a Thursday. Counted from this one, weeks start on Mondays.
+FIRST_MONDAY = 4
 
-
-@dataclass(frozen=True)
-class Load:
-    """The receipt of one finished write. Its rows' dates, where known, are bounded in days since 1970."""
-
-    load_id: str | None
-    replaces: bool
-    location: str
-    rows: int
-    schema: dict
-    min_day: int | None = None
-    max_day: int | None = None
-
-    def may_hold(self, days: Days) -> bool:
-        """False only if the load certainly has no row of these days."""
-        if self.min_day is None:
-            return True
-        if isinstance(days, DayRange):
-            return (days.first - EPOCH).days <= self.max_day and self.min_day <= (days.last - EPOCH).days
-        return any(day is None or self.min_day <= (day - EPOCH).days <= self.max_day for day in days)
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class Table:
     """A Parquet table with one writer at a time.
 
     With a ``schema``, written rows are matched to it by name; without one, the table takes the columns that
-    it is given. With ``dated_by``, files are sorted by that time's day, and reads of a few days skip the rest.
-    A write whose ``load_id`` the table has seen before does nothing and returns the earlier receipt.
+    it is given. With ``dated_by``, replaced and rewritten rows get a folder for each week of that time, and reads
+    of some days list only the folders that can hold them. A write whose ``load_id`` the table has seen before, in
+    the same ``generation``, does nothing and returns the earlier receipt.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, dated_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        dated_by: str | None = None,
+        generation: int = 0,
     ):
         self.spark = spark
         self.schema = schema
         self.dated_by = dated_by
+        self.generation = generation
         self._folder = OwnedFolders(spark, path)
-        self._journal = Journal(spark, self._folder / RECEIPTS)
+        self._receipts = Receipts(spark, self._folder / RECEIPTS)
 
     def loads(self) -> list[Load]:
-        """Every finished load, oldest first."""
-        return [Load(**entry) for entry in self._journal.entries()]
-
-    def live_loads(self) -> list[Load]:
-        """The loads that make up the table now: the last replacement and the appends after it."""
-        loads = self.loads()
-        return loads[max((number for number, load in enumerate(loads) if load.replaces), default=0) :]
+        """Every finished load, oldest first. Unlike a read or a write, this opens all receipts."""
+        return self._receipts.history()
 
     def finished(self, load_id: str | None) -> Load | None:
         """The receipt of the load with this id, if it has happened."""
-        return next((load for load in self.loads() if load_id is not None and load.load_id == load_id), None)
+        return None if load_id is None else self._receipts.finished(self._scoped(load_id))
+
+    def parts(self, days: Days | None = None) -> list[Part]:
+        """The folders that make up the table now, or those that may hold some days."""
+        return [part for part in self._receipts.parts() if days is None or part.may_hold(days)]
+
+    def write_count(self) -> int:
+        """The number of loads so far."""
+        return self._receipts.count()
 
     def row_count(self) -> int:
-        """The number of rows according to the receipts, without a scan."""
-        return sum(load.rows for load in self.live_loads())
-
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows, or those of some days."""
-        return self.read_loads(self.live_loads(), days)
-
-    def read_loads(self, loads: list[Load], days: Days | None = None) -> DataFrame:
-        """The rows that some loads wrote, with the columns of all of them."""
-        described = loads[-1:] if self.schema else loads
-        fields = {field.name: field for load in described for field in StructType.fromJson(load.schema)}
-        if not fields and self.schema is None:
+        """The number of stored rows according to the receipts, without a scan. Pending versions all count."""
+        last = self._receipts.last()
+        return last.table_rows if last else 0
+
+    def read(self, days: Days | None = None, narrow: Narrowing | None = None) -> DataFrame:
+        """The current rows, or those of some days.
+
+        ``narrow`` drops unwanted rows before versions are compared, so it may look only at key columns.
+        """
+        parts = self.parts(days)
+        rows = self.read_parts(parts, days)
+        rows = self._current(narrow(rows) if narrow else rows, parts)
+        return rows.drop(*versions["order"], REMOVED) if (versions := self._versions()) else rows
+
+    def read_parts(self, parts: Sequence[Part], days: Days | None = None) -> DataFrame:
+        """The rows in some parts as they are stored."""
+        last = self._receipts.last()
+        if last is None and self.schema is None:
             raise FileNotFoundError(f"No table at {self._folder.path}")
-        stored = StructType(list(fields.values())) if fields else self.schema
-        wanted = (load for load in loads if days is None or load.may_hold(days))
-        paths = [self._path_of(load) for load in wanted if load.rows or load.replaces]
-        if not paths:
+        stored = StructType.fromJson(last.schema) if last else self.schema
+        if not parts:
             return no_rows(self.spark, stored)
+        paths = [self._path_of(part) for part in parts]
         if days is None:
             return self.spark.read.schema(stored).parquet(*paths)
         rows = self.spark.read.schema(extended(stored, **{DAY_COLUMN: DATE})).parquet(*paths)
@@ -106,46 +113,130 @@ class Table:
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> Load:
         """Replace schema and rows. ``rows`` may be computed from this table."""
-        return self._write(rows, load_id, replaces=True)
+        return self.prepare_replacement(rows, load_id)()
+
+    def prepare_replacement(self, rows: DataFrame, load_id: str | None = None) -> Callable[[], Load]:
+        """Write the files for ``replace``. The table changes only when the returned function is called."""
+        if earlier := self.finished(load_id):
+            return lambda: earlier
+        load = self._write(rows, load_id, replaces=True)
+        return lambda: self._record(load)
+
+    def append(self, rows: DataFrame, load_id: str | None = None, versions: dict | None = None) -> Load:
+        """Add rows without shuffling them or touching the stored ones.
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> Load:
-        """Add rows without touching the stored ones."""
-        return self._write(rows, load_id, replaces=False)
+        With ``versions``, the table from now on shows only the greatest row in ``order`` for each of its ``keys``.
+        """
+        return self.finished(load_id) or self._record(self._write(rows, load_id, pending=True, versions=versions))
+
+    def rewrite(
+        self, parts: Sequence[Part], rows: DataFrame, load_id: str | None = None, leaves_ids_unique: bool = False
+    ) -> Load:
+        """Put ``rows`` in the place of some parts, in one step. All other folders stay as they are."""
+        if earlier := self.finished(load_id):
+            return earlier
+        retired_rows, load = self.read_parts(parts).count(), self._write(rows, load_id)
+        changes = {"retires": [part.location for part in parts], "table_rows": load.table_rows - retired_rows}
+        return self._record(replace(load, **changes, leaves_ids_unique=leaves_ids_unique))
+
+    def compact(self) -> None:
+        """Lay the pending parts out by date. Versions are folded into the folders of their own days only."""
+        parts = pending = [part for part in self.parts() if part.is_pending]
+        if self._versions():
+            touched = self.parts(days_in(self.read_parts(pending), self.dated_by) if self.dated_by else None)
+            parts = list(dict.fromkeys([*touched, *pending]))
+        self.rewrite(parts, self._current(self.read_parts(parts), parts))
 
     def start_from(self, path: str) -> Load:
         """Make a new table a copy of existing Parquet data by sharing its files, which must then stay put."""
-        if self.loads():
+        if self._receipts.last():
             raise FileExistsError(f"There is a table at {self._folder.path} already")
         rows = (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(path)
-        location = Folder(self.spark, path).uri()
-        return self._record(Load(None, True, location, rows.count(), rows.schema.jsonValue()))
+        count, shared = rows.count(), Part(Folder(self.spark, path).uri())
+        return self._record(Load(None, count, [shared], count, rows.schema.jsonValue(), replaces=True))
 
     def superseded_paths(self) -> list[str]:
-        """The folders of replaced loads, for a retention policy to expire."""
-        live = self.live_loads()
-        replaced = (load.location for load in self.loads() if load not in live and "/" not in load.location)
-        return [self._folder / name for name in replaced if self._folder.has(name)]
+        """The folders that have left the table, for a retention policy to expire."""
+        live = {part.location for part in self.parts()}
+        written = (part.location for load in self.loads() for part in load.parts if not _is_shared(part))
+        return [self._folder / name for name in written if name not in live and self._folder.has(name)]
 
     def discard_superseded(self) -> None:
-        """Free the replaced and failed loads that this object wrote. Files of other runs are left alone."""
-        self._folder.remove_own(keep={load.location for load in self.live_loads()})
-
-    def _write(self, rows: DataFrame, load_id: str | None, replaces: bool) -> Load:
-        if earlier := self.finished(load_id):
-            return earlier
-        stored = rows = conform(rows, self.schema) if self.schema else rows
-        metrics = [F.expr("count(*) AS rows")]
+        """Free the loads of this object that failed or have wholly left the table. Other runs' files are left alone."""
+        self._folder.remove_own(keep={part.location.partition("/")[0] for part in self.parts()})
+
+    def _scoped(self, load_id: str) -> str:
+        return f"{self.generation}/{load_id}"
+
+    def _versions(self) -> dict | None:
+        last = self._receipts.last()
+        return last and last.versions
+
+    def _current(self, rows: DataFrame, parts: Sequence[Part]) -> DataFrame:
+        versions = self._versions()
+        if not versions or not any(part.is_pending for part in parts):
+            return rows
+        return latest_per_key(rows, versions["keys"], versions["order"]).where(f"{REMOVED} IS NOT TRUE")
+
+    def _write(
+        self,
+        rows: DataFrame,
+        load_id: str | None,
+        replaces: bool = False,
+        pending: bool = False,
+        versions: dict | None = None,
+    ) -> Load:
+        """Write files, and return the receipt that would add them to the table."""
+        last = self._receipts.last()
+        before = None if replaces else last
+        versions = versions or (before and before.versions)
+        if self.schema:
+            hidden = [field for field in rows.schema if versions and field.name in (*versions["order"], REMOVED)]
+            rows = conform(rows, StructType([*self.schema, *hidden]))
+        earlier = StructType.fromJson(before.schema) if before else []
+        columns = StructType(list({field.name: field for field in (*earlier, *rows.schema)}.values()))
+        count, parts = self._write_files(rows, pending)
+        total, scoped = count + (before.table_rows if before else 0), None if load_id is None else self._scoped(load_id)
+        return Load(scoped, count, parts, total, columns.jsonValue(), replaces, versions=versions)
+
+    def _write_files(self, rows: DataFrame, pending: bool) -> tuple[int, list[Part]]:
+        name, written, metrics = self._folder.new_name(), Observation(), ["count(*) AS rows"]
+        by_period = bool(self.dated_by) and not pending
+        span = int(self.spark.conf.get(FOLDER_DAYS_SETTING, str(FOLDER_DAYS)))
         if self.dated_by:
-            stored = rows.withColumn(DAY_COLUMN, day_of(self.dated_by)).sortWithinPartitions(DAY_COLUMN)
-            metrics += [F.expr(f"{end}(unix_date({DAY_COLUMN})) AS {end}_day") for end in ("min", "max")]
-        name, written = self._folder.new_name(), Observation()
-        stored.observe(written, *metrics).write.parquet(self._folder / name, compression="snappy")
-        return self._record(Load(load_id, replaces, name, schema=rows.schema.jsonValue(), **written.get))
+            rows, day = rows.withColumn(DAY_COLUMN, day_of(self.dated_by)), f"unix_date({DAY_COLUMN})"
+            metrics += [f"collect_set({day}) AS days", f"count_if({day} IS NULL) > 0 AS has_undated"]
+            if by_period:
+                period = F.expr(f"coalesce(string(floor(({day} - {FIRST_MONDAY}) / {span})), 'none')")
+                # Rebalancing gathers each period, merges small ones and splits a busy one over many tasks.
+                rows = rows.withColumn("_period", period).hint("rebalance", "_period")
+            rows = rows.sortWithinPartitions(*["_period"] * by_period, DAY_COLUMN)
+        writer = rows.observe(written, *map(F.expr, metrics)).write.partitionBy(["_period"] * by_period)
+        writer.parquet(self._folder / name, compression="snappy")
+
+        count, days, has_undated = (written.get.get(metric) for metric in ("rows", "days", "has_undated"))
+        if not count or not self.dated_by:
+            return count, [Part(name, is_pending=pending)] if count else []
+        if pending:
+            return count, [_dated_part(name, days, has_undated, is_pending=True)]
+        periods = groupby(sorted(days), key=lambda day: (day - FIRST_MONDAY) // span)
+        parts = [_dated_part(f"{name}/_period={number}", list(own), has_undated=False) for number, own in periods]
+        return count, parts + [_dated_part(f"{name}/_period=none", [], has_undated=True)] * has_undated
 
     def _record(self, load: Load) -> Load:
-        self._journal.record(asdict(load))
-        log.info("%s: %s %d rows", self._folder.path, "now holds" if load.replaces else "appended", load.rows)
+        self._receipts.record(load)
+        log.info("%s: wrote %d rows, and now holds %d", self._folder.path, load.rows, load.table_rows)
         return load
 
-    def _path_of(self, load: Load) -> str:
-        return load.location if "/" in load.location else self._folder / load.location
+    def _path_of(self, part: Part) -> str:
+        return part.location if _is_shared(part) else self._folder / part.location
+
+
+def _dated_part(location: str, days: Sequence[int], has_undated: bool, is_pending: bool = False) -> Part:
+    """Without any day, the bounds are an empty range."""
+    return Part(location, min(days, default=1), max(days, default=0), has_undated, is_pending)
+
+
+def _is_shared(part: Part) -> bool:
+    """Shared folders are named by a URI, and the table's own by a path inside it."""
+    return ":" in part.location

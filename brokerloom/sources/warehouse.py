@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from brokerloom.books import Books
 from brokerloom.periods import DayRange
 from brokerloom.schemas import ENTITIES
-from brokerloom.sources.files import Folder
+from brokerloom.sources.files import Folder, Journal
 from brokerloom.sources.table import RECEIPTS, Table
 
 
@@ -19,6 +19,15 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
+        self._resets = Journal(spark, f"{self.root}/_resets")
+        self.generation = self._resets.length()
+
+    def start_generation(self) -> None:
+        """Forget which loads and batches have happened, so that all of them can be loaded again."""
+        self._resets.write(self.generation, {"generation": self.generation + 1})
+        self.generation += 1
+        for table in self._tables.values():
+            table.generation = self.generation
 
     def table(self, name: str, schema: StructType | None = None, dated_by: str | None = None) -> Table:
         """The table at ``name`` below the root. The three main tables bring their declared schemas."""
@@ -26,7 +35,9 @@ class Warehouse:
             if name in ENTITIES:
                 schema = ENTITIES[name].schema
                 dated_by = None if name == "users" else ENTITIES[name].time
-            self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema, dated_by)
+            self._tables[name] = Table(self.spark, f"{self.root}/{name}", schema, dated_by, self.generation)
+        elif schema and not self._tables[name].schema:
+            self._tables[name].schema, self._tables[name].dated_by = schema, dated_by
         return self._tables[name]
 
     def table_names(self) -> list[str]:

@@ -8,30 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerloom.functions.parsing import clock_time
-from brokerloom.jobs.loads import newest_users, screen
+from brokerloom.jobs.loads import Batch, newest_users, screen
 from brokerloom.operators.cleaning import clean
-from brokerloom.operators.columns import empty_if_null
+from brokerloom.operators.columns import empty_if_null, union_by_name
 from brokerloom.operators.exports import fact_lines, rejected_lines
 from brokerloom.operators.merging import reject_unknown_users
-from brokerloom.operators.skew import spread
+from brokerloom.operators.skew import join_many_to_one, spread
 from brokerloom.periods import DayRange
 from brokerloom.plans.affiliate_tables import current_roi, roi_records
+from brokerloom.plans.warehouse_audits import row_counts
 from brokerloom.schemas import AFFILIATE_ROI, BIGINT, ENTITIES, INT, TEXT, TIME, TRADES, USERS, extended, schema
-from brokerloom.session import cached, concurrently
+from brokerloom.session import cached, concurrently, materialize
 from brokerloom.sources.archive import archived_exports
 from brokerloom.sources.warehouse import Warehouse
 from brokerloom.streaming.runner import StreamJob
-from brokerloom.streaming.stores import DistinctRows, KeyedTable
+from brokerloom.streaming.stores import DistinctRows, KeyedTable, append_batch
 
 RAW_TRADES = schema(**dict.fromkeys(ENTITIES["trades"].export_columns, TEXT), event_time=TIME)
-REJECTED_TRADES = schema(
-    row_id=BIGINT,
-    reason=TEXT,
-    position_id=BIGINT,
-    user_id=BIGINT,
-    position_created=TIME,
-    raw=ENTITIES["trades"].staged_schema,
-)
+ROUTED_TRADES = schema(row_id=BIGINT, position_id=BIGINT, user_id=BIGINT, position_created=TIME)
+REJECTED_TRADES = extended(ROUTED_TRADES, reason=TEXT, raw=ENTITIES["trades"].staged_schema)
 
 
 class TradeExportStream(StreamJob):
@@ -50,13 +45,13 @@ class TradeExportStream(StreamJob):
         fresh, _ = concurrently(
             warehouse.spark,
             partial(self._seen.admit, raw, load_id),
-            partial(warehouse.quarantine("trades_lines").append, rejected_lines(exports), load_id),
+            partial(append_batch, warehouse.quarantine("trades_lines"), rejected_lines(exports), load_id),
         )
         screened = clean("trades", fresh.drop("event_time"))
         concurrently(
             warehouse.spark,
-            partial(warehouse.table("trades").append, screened.accepted(), load_id),
-            partial(warehouse.quarantine("trades_rows").append, screened.rejected(), load_id),
+            partial(append_batch, warehouse.table("trades"), screened.accepted(), load_id),
+            partial(append_batch, warehouse.quarantine("trades_rows"), screened.rejected(), load_id),
         )
 
     def read(self) -> DataFrame:
@@ -64,19 +59,19 @@ class TradeExportStream(StreamJob):
 
 
 class UserStream(StreamJob):
-    """Keeps ``live/users`` current from staged customers. An older version that comes late changes nothing."""
+    """Keeps ``users`` current from staged customers. An older version that comes late changes nothing."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         version = schema(batch_no=INT, row_id=BIGINT)
-        self.users = KeyedTable(warehouse, "live/users", USERS, ["user_id"], version)
+        self.users = KeyedTable(warehouse, "users", USERS, ["user_id"], version)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         screened = screen("users", spread(batch, "row_id"))
         concurrently(
             self._warehouse.spark,
             partial(self.users.apply, newest_users(screened.accepted()), load_id),
-            partial(self._warehouse.quarantine("staged_users").append, screened.rejected(), load_id),
+            partial(append_batch, self._warehouse.quarantine("staged_users"), screened.rejected(), load_id),
         )
 
     def read(self) -> DataFrame:
@@ -84,11 +79,12 @@ class UserStream(StreamJob):
 
 
 class TradeRouter(StreamJob):
-    """Sends a staged trade to ``live/trades`` if it is sound and its customer known, else to a quarantine."""
+    """Sends a staged trade to ``trades`` if it is sound and its customer known, else to a quarantine."""
 
     def __init__(self, warehouse: Warehouse, users: DataFrame):
         self._users = users
-        self.loaded = warehouse.table("live/trades", extended(TRADES, row_id=BIGINT), "position_created")
+        self._trades = warehouse.table("trades")
+        self.loaded = warehouse.table("live/loaded_trades", ROUTED_TRADES)
         self.quarantine = warehouse.table("quarantine/live_trades", REJECTED_TRADES)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
@@ -96,8 +92,9 @@ class TradeRouter(StreamJob):
         with cached(screened.rows):
             concurrently(
                 batch.sparkSession,
-                partial(self.loaded.append, empty_if_null(screened.accepted()), load_id),
-                partial(self.quarantine.append, screened.rows.where("reason IS NOT NULL"), load_id),
+                partial(append_batch, self._trades, empty_if_null(screened.accepted()), load_id),
+                partial(append_batch, self.loaded, screened.accepted(), load_id),
+                partial(append_batch, self.quarantine, screened.rows.where("reason IS NOT NULL"), load_id),
             )
 
     def read(self) -> DataFrame:
@@ -107,6 +104,52 @@ class TradeRouter(StreamJob):
         return loaded.union(self.quarantine.read().select("row_id", "reason", *trade))
 
 
+class WarehouseStream(StreamJob):
+    """Keeps ``users``, ``deposits`` and ``trades`` current from three streams of staged rows, in any interleaving.
+
+    A sound trade whose customer is not stored yet waits in ``live/waiting_trades``, however long that takes.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._users = UserStream(warehouse)
+        self.waiting = KeyedTable(warehouse, "live/waiting_trades", extended(TRADES, row_id=BIGINT), ["row_id"])
+
+    def combine(self, users: DataFrame, deposits: DataFrame, trades: DataFrame) -> DataFrame:
+        streams = zip(ENTITIES, (users, deposits, trades))
+        return union_by_name(rows.select(F.struct("*").alias(name)) for name, rows in streams)
+
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        staged = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in ENTITIES}
+
+        def sound_rows(name: str) -> DataFrame:
+            screened = Batch.of(name, spread(staged[name], "row_id")).screened
+            append_batch(self._warehouse.quarantine(f"staged_{name}"), screened.rejected(), load_id)
+            return empty_if_null(screened.accepted())
+
+        _, deposits, trades = concurrently(
+            batch.sparkSession,
+            partial(self._users.process, staged["users"], load_id),
+            partial(sound_rows, "deposits"),
+            partial(sound_rows, "trades"),
+        )
+        append_batch(self._warehouse.table("deposits"), deposits, load_id)
+        self._release_or_hold(trades, load_id)
+
+    def _release_or_hold(self, arrived: DataFrame, load_id: str) -> None:
+        users, waiting = self._warehouse.table("users"), self.waiting.read().withColumn("has_waited", F.lit(True))
+        # No customer is ever removed, so any stored version shows that they are known.
+        known = users.read_parts(users.parts()).selectExpr("user_id", "true AS is_known").distinct()
+        trades = materialize(join_many_to_one(union_by_name([arrived, waiting]), known, "user_id", "left"))
+        # In this order, a batch that is repeated after a crash still finds the trades that it released.
+        append_batch(self._warehouse.table("trades"), trades.where("is_known"), load_id)
+        self.waiting.apply(trades.where("has_waited <=> is_known").withColumnRenamed("is_known", "removed"), load_id)
+
+    def read(self) -> DataFrame:
+        """The number of rows in each table. The reports read the tables themselves, through ``Warehouse.books``."""
+        return row_counts(self._warehouse.books())
+
+
 class RoiStream(StreamJob):
     """Keeps ``live/affiliate_roi`` at the last fetched record of each month and affiliate, from pages."""
 
@@ -121,7 +164,7 @@ class RoiStream(StreamJob):
             concurrently(
                 self._warehouse.spark,
                 partial(self.results.apply, current_roi(records.accepted()), load_id),
-                partial(self._warehouse.quarantine("roi_pages").append, records.rejected(), load_id),
+                partial(append_batch, self._warehouse.quarantine("roi_pages"), records.rejected(), load_id),
             )
 
     def read(self) -> DataFrame:

@@ -10,29 +10,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
+from brokerloom.functions.money import SUBTOTAL, subtotal
 from brokerloom.functions.movements import cashflow_totals, is_deposit
 from brokerloom.functions.times import day_of, interval
 from brokerloom.operators.columns import union_by_name
 from brokerloom.operators.merging import latest_per_key, of_known_users
 from brokerloom.operators.sessions import SESSION_GAP, SESSIONS, join_pieces, session_pieces
 from brokerloom.operators.skew import join_many_to_one
-from brokerloom.operators.totals import add_up
+from brokerloom.operators.totals import days_in, subtotals_by, with_amounts
 from brokerloom.periods import DayRange
 from brokerloom.plans.cash import FOLLOW_UP, deposit_follow_up
 from brokerloom.plans.segments import MIN_DEPOSITS, activity, standing, trading_labels
 from brokerloom.schemas import BIGINT, DATE, DEPOSITS, DOUBLE, TEXT, TIME, schema
 from brokerloom.session import cached, materialize
+from brokerloom.sources.table import Narrowing
 from brokerloom.sources.warehouse import Warehouse
 from brokerloom.streaming.runner import StreamJob
-from brokerloom.streaming.stores import DistinctRows, KeyedTable, Narrowing, days_in
+from brokerloom.streaming.stores import DistinctRows, KeyedTable, append_batch
 
 DAILY_CASHFLOW = schema(
     event_date=DATE,
     aff_id=BIGINT,
     deposit_count=BIGINT,
-    total_deposited=DOUBLE,
+    total_deposited=SUBTOTAL,
     withdrawal_count=BIGINT,
-    total_withdrawn=DOUBLE,
+    total_withdrawn=SUBTOTAL,
 )
 STANDINGS = schema(
     user_id=BIGINT, labels=ArrayType(TEXT), deposit_count=BIGINT, last_trade=TIME, net_pnl_real=DOUBLE
@@ -55,16 +57,16 @@ class CashflowStream(StreamJob):
     def process(self, batch: DataFrame, load_id: str) -> None:
         fresh = self._seen.admit(batch.where("transaction_created IS NOT NULL"), load_id)
         fresh = fresh.withColumn("event_date", day_of("transaction_created"))
-        added = fresh.groupBy(*self.KEYS).agg(*cashflow_totals())
+        added = fresh.groupBy(*self.KEYS).agg(*cashflow_totals(subtotal))
 
         def affected(totals: DataFrame) -> DataFrame:
             return totals.join(added, [totals[key].eqNullSafe(added[key]) for key in self.KEYS], "left_semi")
 
         before = self.totals.read(days_in(fresh, "event_date"), affected)
-        self.totals.apply(add_up(self.KEYS, before, added), load_id)
+        self.totals.apply(subtotals_by(self.KEYS, before, added), load_id)
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return with_amounts(self.totals.read())
 
 
 class SegmentStream(StreamJob):
@@ -120,7 +122,7 @@ class DepositFollowUpStream(StreamJob):
         return events.where("user_id IS NOT NULL AND time IS NOT NULL")
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        arrived = self._events.read_loads([self._events.append(batch, load_id)])
+        arrived = self._events.read_parts(append_batch(self._events, batch, load_id).parts)
         reach = _whole_days(self._window)
         deposit_days = _widened(days_in(arrived, "time"), range(-reach, 1))
         trade_days = _widened(deposit_days, range(reach + 1))
@@ -187,4 +189,4 @@ class SessionStream(StreamJob):
         return stored.transform(having("session_start <= latest"))
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return with_amounts(self.sessions.read())

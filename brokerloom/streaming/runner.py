@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from brokerloom.sources.files import Journal
+from brokerloom.sources.receipts import SERIES_MARK
 
 
 class StreamJob(ABC):
@@ -28,9 +29,9 @@ class StreamJob(ABC):
         identity = Journal(rows.sparkSession, f"{checkpoint}/identity")
         if not identity.entries():
             identity.record({"name": f"stream-{uuid.uuid4().hex}"})
-        name = identity.entries()[0]["name"]
+        series = identity.entries()[0]["name"] + SERIES_MARK
 
-        writer = rows.writeStream.foreachBatch(lambda batch, number: self.process(batch, f"{name}-{number}"))
+        writer = rows.writeStream.foreachBatch(lambda batch, number: self.process(batch, f"{series}{number}"))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(outputMode=self.output_mode, checkpointLocation=f"{checkpoint}/query")
 

@@ -2,34 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, StructType
 
-from brokerloom.functions.names import ColumnOrName
-from brokerloom.functions.times import day_of
-from brokerloom.operators.merging import latest_per_key
+from brokerloom.operators.columns import conform
+from brokerloom.operators.totals import days_in
 from brokerloom.periods import Days
 from brokerloom.schemas import BIGINT, extended
 from brokerloom.session import cached
-from brokerloom.sources.table import Load
+from brokerloom.sources.receipts import Load
+from brokerloom.sources.table import REMOVED, Narrowing, Table
 from brokerloom.sources.warehouse import Warehouse
 
 MAX_PENDING_LOADS = 64
 
-Narrowing = Callable[[DataFrame], DataFrame]
 
+def append_batch(table: Table, rows: DataFrame, load_id: str, versions: dict | None = None) -> Load:
+    """Append a micro-batch, after compacting the earlier ones if ``MAX_PENDING_LOADS`` have piled up.
 
-def days_in(rows: DataFrame, time: ColumnOrName) -> set[date | None]:
-    """The dates on which the rows fall: a set that the calendar bounds, however many rows there are."""
-    return {row[0] for row in rows.select(day_of(time)).distinct().collect()}
+    The files that a compaction replaces stay until the next one, for slow readers.
+    """
+    if not table.finished(load_id) and sum(part.is_pending for part in table.parts()) >= MAX_PENDING_LOADS:
+        table.discard_superseded()
+        table.compact()
+    return table.append(rows, load_id, versions)
 
 
 class KeyedTable:
-    """A table with one current row per key. Changes are appended, and folded in every ``MAX_PENDING_LOADS``.
+    """Writes to a table with one current row per key. Whoever reads that table by name gets only these rows.
 
     Of a key's rows, the one that is greatest in the ``version`` columns is current, or else the last written.
     If the table is dated, that must be by a key column, so that all rows of a key fall on the same day.
@@ -45,38 +48,17 @@ class KeyedTable:
         dated_by: str | None = None,
     ):
         order = extended(version or StructType(), _change_no=BIGINT)
-        stored = extended(StructType([*columns, *order]), removed=BooleanType())
-        self.table = warehouse.table(name, stored, dated_by)
-        self._columns = columns.names
-        self._keys = keys
-        self._order = order.names
+        self.table = warehouse.table(name, columns, dated_by)
+        self._stored = StructType([*columns, *order]).add(REMOVED, BooleanType())
+        self._versions = {"keys": list(keys), "order": order.names}
 
     def apply(self, changes: DataFrame, load_id: str) -> None:
         """Write one row for each changed key. A true ``removed`` column takes a key out of the table."""
-        self.table.append(changes.withColumn("_change_no", F.lit(len(self.table.loads()))), load_id)
-        if len(self.table.live_loads()) > MAX_PENDING_LOADS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the pending changes in. Their files stay until the next compaction, for slow readers."""
-        self.table.discard_superseded()
-        self.table.replace(self._current())
+        numbered = changes.withColumn("_change_no", F.lit(self.table.write_count()))
+        append_batch(self.table, conform(numbered, self._stored), load_id, self._versions)
 
     def read(self, days: Days | None = None, narrow: Narrowing | None = None) -> DataFrame:
-        """The current rows, optionally only of some days.
-
-        ``narrow`` drops unwanted keys before their versions are compared, so it may look only at key columns.
-        """
-        return self._current(days, narrow).selectExpr(*self._columns)
-
-    def _current(self, days: Days | None = None, narrow: Narrowing | None = None) -> DataFrame:
-        loads = self.table.live_loads()
-        rows = self.table.read_loads(loads, days)
-        if narrow:
-            rows = narrow(rows)
-        if len(loads) > 1:
-            rows = latest_per_key(rows, self._keys, self._order)
-        return rows.where("removed IS NOT TRUE")
+        return self.table.read(days, narrow)
 
 
 class DistinctRows:
@@ -91,13 +73,13 @@ class DistinctRows:
     def admit(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Store and return the rows that are new. For a ``load_id`` seen before, return the same rows again."""
         load = self.table.finished(load_id) or self._append_unseen(rows, load_id)
-        return self.table.read_loads([load]).drop("_digest")
+        return self.table.read_parts(load.parts).drop("_digest")
 
     def _append_unseen(self, rows: DataFrame, load_id: str) -> Load:
         text = F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
         distinct = rows.distinct().withColumn("_digest", F.unhex(F.sha2(text, 256)))
         if not self.table.row_count():
-            return self.table.append(distinct, load_id)
+            return append_batch(self.table, distinct, load_id)
         with cached(distinct):
             seen = self.table.read(days_in(distinct, self.table.dated_by)).select("_digest")
-            return self.table.append(distinct.join(seen, "_digest", "left_anti"), load_id)
+            return append_batch(self.table, distinct.join(seen, "_digest", "left_anti"), load_id)

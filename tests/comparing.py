@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame
 
 from brokerloom.sources.dataset import TABLE_SCHEMAS, table_path
 
-# The engines divide and convert decimals slightly differently, in the last bits of a double.
-SIGNIFICANT_DIGITS = 13
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
@@ -24,7 +21,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table, ordered: bool = False) -> None:
-    """Names, types and rows must agree. Repeated rows must be repeated equally often."""
+    """Names, types and rows must agree, doubles to the last bit. Repeated rows must be repeated equally often."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     found, wanted = _rows(actual), _rows(expected)
@@ -41,9 +38,4 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _rows(table: pa.Table) -> list[tuple]:
-    def comparable(values: pa.ChunkedArray) -> list:
-        if pa.types.is_floating(values.type):
-            return [value and float(f"{value:.{SIGNIFICANT_DIGITS}g}") for value in values.to_pylist()]
-        return values.to_pylist()
-
-    return list(zip(*map(comparable, table.columns)))
+    return list(zip(*(values.to_pylist() for values in table.columns)))

@@ -39,8 +39,11 @@ def test_a_day_in_the_life_of_a_warehouse(run, tmp_path, database):
     assert run("show", "segments/new_users", *warehouse)[1][:2] == ["1", "Novo - Últimas 24h"]
     assert ["clean/users", "1", ""] in run("tables", *warehouse)
     assert ["trades", "1"] in run("publish", "--url", database.url, *warehouse)
-    assert ["trades", "3"] in run("publish-staged", "--url", database.url, "--staged", staged)
+    for _ in range(2):
+        assert ["trades", "3"] in run("publish-staged", "--url", database.url, "--staged", staged, *warehouse)
+    assert run("load-strict", "--staged", staged, *warehouse)[1:] == [["trades", "duplicate_key", "2"]]
     assert ["users", "0"] in run("reset", *warehouse)
+    assert ["deposits", "1"] in run("backfill", "--landing", landing, "--first", "2024-08-02", *warehouse)
 
 
 def test_affiliate_results_are_summarised_with_a_total(run, tmp_path):

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from brokerloom.books import Books
 from brokerloom.jobs import incremental, loads, maintenance, marketing
+from brokerloom.jobs.backfill import backfill
 from brokerloom.jobs.refresh import full_refresh
+from brokerloom.jobs.strict_loads import load_strictly
+from brokerloom.periods import DayRange
 from brokerloom.schemas import ENTITIES
 from brokerloom.sources.files import Journal
 from brokerloom.sources.warehouse import Warehouse
@@ -103,7 +106,7 @@ def test_daily_loads_happen_exactly_once_wherever_they_crash(spark, warehouse, c
         staged(spark, "deposits", [{"transaction_id": "1", "user_id": "9"}]),
         staged(spark, "trades", [dict(zip(("position_id", "user_id", "batch_no"), trade)) for trade in trades]),
     )
-    for place in ("batch_log", "warehouse/deposits", "quarantine/staged_trades"):
+    for place in ("batch_log/0", "warehouse/deposits", "quarantine/staged_trades"):
         with crash_at(place):
             incremental.load_batches(Warehouse(spark, warehouse.root), batches)
     for _ in range(2):
@@ -112,7 +115,7 @@ def test_daily_loads_happen_exactly_once_wherever_they_crash(spark, warehouse, c
     assert stored_ids(warehouse) == {"users": [1, 2], "deposits": [1], "trades": [1, 3]}
     rejected = warehouse.quarantine("staged_trades").read()
     assert tuples(rejected, "position_id", "reason") == [(None, "missing_id"), ("2", "unknown_user")]
-    assert [tuple(entry.values()) for entry in Journal(spark, f"{warehouse.root}/batch_log").entries()] == [
+    assert [tuple(entry.values()) for entry in Journal(spark, f"{warehouse.root}/batch_log/0").entries()] == [
         (1, "users", 1, 0, 1, 1),
         (1, "deposits", 1, 0, 1, 1),
         (1, "trades", 2, 1, 1, 1),
@@ -138,10 +141,97 @@ def test_a_reset_drops_rows_and_files_and_can_be_repeated(spark, tmp_path, wareh
     load = warehouse.table("users").append(spark.range(3).toDF("user_id"))
     maintenance.recreate_tables(warehouse)
     assert stored_ids(warehouse) == dict.fromkeys(ENTITIES, [])
-    assert not (tmp_path / "warehouse/users" / load.location).exists()
+    assert not (tmp_path / "warehouse/users" / load.parts[0].location).exists()
 
 
 def test_publishing_replaces_the_segments_of_an_earlier_day(spark, warehouse):
     maintenance.replace_tables(warehouse, books(spark, users=[{"user_id": 1, "registered": datetime(2025, 1, 1)}]))
     assert marketing.publish_segments(warehouse, datetime(2025, 1, 2)).count() == 1
     assert marketing.publish_segments(warehouse, datetime(2025, 2, 1)).count() == 0
+
+
+def test_both_ways_of_publishing_store_the_same_segment_table(spark, warehouse):
+    fresh = {"user_id": 1, "registered": datetime(2025, 1, 1), "email": "ann@example.test"}
+    maintenance.replace_tables(warehouse, books(spark, users=[fresh]))
+    together = marketing.publish_segments(warehouse, datetime(2025, 1, 2)).first().asDict()
+    marketing.publish_segment_table(warehouse, warehouse.books(), "new_users", datetime(2025, 1, 2))
+    assert marketing.stored_segments(warehouse, "new_users").read().first().asDict() == together
+
+
+def test_after_a_reset_by_another_run_the_same_batches_load_again(spark, warehouse):
+    batches = Books(
+        staged(spark, "users", [{"id": "1"}]),
+        staged(spark, "deposits", [{"transaction_id": "2", "user_id": "1"}]),
+        staged(spark, "trades", [{"position_id": "3", "user_id": "1"}]),
+    )
+    incremental.load_batches(Warehouse(spark, warehouse.root), batches)
+    warehouse.table("live/sessions").append(spark.range(3))
+    maintenance.recreate_tables(Warehouse(spark, warehouse.root))
+    assert incremental.load_log(Warehouse(spark, warehouse.root)).isEmpty()
+    assert warehouse.table("live/sessions").read().isEmpty()
+    incremental.load_batches(Warehouse(spark, warehouse.root), batches)
+    assert stored_ids(warehouse) == {"users": [1], "deposits": [2], "trades": [3]}
+
+
+@pytest.fixture
+def august(spark, tmp_path, warehouse):
+    """A refreshed trades table with position n on day n of August, and one without a time."""
+    lines = (f"{day},1,2024-08-{day:02d} 12:00:00" for day in range(1, 32))
+    land(tmp_path / "first", "users", "2024-08-01", "ID\n1")
+    land(tmp_path / "first", "trades", "2024-08-01", "\n".join(["Position ID,User ID,Position created", *lines, "99,1,"]))
+    return full_refresh(spark, str(tmp_path / "first"), warehouse.root, AUGUST_1, AUGUST_31).table("trades")
+
+
+def test_a_week_read_after_a_refresh_lists_only_that_weeks_files(spark, august):
+    monday = date(2024, 8, 12)
+    files = august.read(DayRange(monday, monday + timedelta(days=6))).inputFiles()
+    assert tuples(spark.read.parquet(*files), "position_id") == [(day,) for day in range(12, 19)]
+
+
+def test_a_merge_rewrites_only_the_folders_of_contested_ids(spark, warehouse, august):
+    def merge(position: str, created: str) -> list[int]:
+        """Returns the positions in the folders that were rewritten."""
+        before = set(august.read().inputFiles())
+        correction = {"position_id": position, "user_id": "1", "position_created": created}
+        loads.merge_corrections(warehouse, "trades", staged(spark, "trades", [correction]))
+        replaced = spark.read.parquet(*before - set(august.read().inputFiles()))
+        return [position for (position,) in tuples(replaced, "position_id")]
+
+    assert merge("2", "2024-08-02") == [1, 2, 3, 4]
+    assert merge("3", "2024-08-20") == [1, 2, 3, 4]
+    assert tuples(august.read({date(2024, 8, 3), date(2024, 8, 20)}), "position_id") == [(3,), (20,)]
+    assert all(part.is_unique for part in august.parts())
+    august.append(august.read().where("position_id = 99"))
+    assert merge("100", "2024-08-20") == [99, 99]
+    assert stored_ids(warehouse)["trades"] == [*range(1, 32), 99, 100] and august.row_count() == 33
+
+
+def test_a_backfill_replaces_its_days_and_opens_and_rewrites_nothing_else(spark, tmp_path, warehouse, august, crash_at):
+    retried, days = tmp_path / "retried", DayRange(date(2024, 8, 13), date(2024, 8, 14))
+    lines = ["Position ID,Position created,Gross PNL", "50,2024-08-13,", "51,2024-08-15,", "52,,", "53,,junk", "54,,,"]
+    land(retried, "trades", "2024-08-11", "\n".join(lines))
+    for chunk in ("2024-08-06", "2024-08-16"):
+        land(retried, "trades", chunk, "not gzip, so reading it would fail", name="broken.csv.gz")
+    before = august.parts()
+    with crash_at("warehouse/trades"):
+        backfill(spark, str(retried), warehouse.root, days)
+    assert august.parts() == before
+    for _ in range(2):
+        backfill(spark, str(retried), warehouse.root, days)
+        assert stored_ids(warehouse)["trades"] == [*range(1, 13), *range(15, 32), 50, 99]
+    assert len(set(before) - set(august.parts())) == 1
+    assert [warehouse.quarantine(f"backfill_trades_{kind}").row_count() for kind in ("lines", "rows")] == [1, 1]
+
+
+def test_a_strict_load_that_is_sent_again_stores_no_fact_twice(spark, warehouse):
+    batches = Books(
+        staged(spark, "users", [{"id": "1", "email": "É@example.test"}, {"id": "2", "email": "é@example.test"}]),
+        staged(spark, "deposits", [{"transaction_id": key, "user_id": "1"} for key in "556"]),
+        staged(spark, "trades", [{"position_id": "7", "user_id": user_id} for user_id in "21"]),
+    )
+    first = [outcome for _, _, _, outcome, _ in tuples(load_strictly(warehouse, batches))]
+    assert first == ["loaded", "duplicate_key", "loaded", "unknown_user", "loaded", "loaded", "duplicate_email"]
+    again = load_strictly(warehouse, batches).where("outcome = 'loaded'")
+    assert tuples(again, "table_name", "record_id") == [("users", 1)]
+    assert stored_ids(warehouse) == {"users": [1], "deposits": [5, 6], "trades": [7]}
+    assert tuples(warehouse.quarantine("staged_deposits").read(), "reason") == [("duplicate_key",)] * 4

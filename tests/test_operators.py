@@ -11,7 +11,7 @@ from pyspark.errors import NumberFormatException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.money import joined_amount
+from brokerloom.functions.money import as_subtotal, joined_amount
 from brokerloom.operators import columns, components, running
 from brokerloom.operators.cleaning import clean, coerce_for_load, infer_types
 from brokerloom.operators.merging import upsert
@@ -99,14 +99,22 @@ def test_months_snap_back_to_day_one_and_stop_with_the_range(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_join_for_hot_keys_equals_a_plain_join(spark, skewed, as_if_large, how):
     one = spark.range(0, 500, 2).selectExpr("id AS key", "-id AS partner")
-    assert hot_keys(skewed, "key")[:2] == [0, None]
+    assert hot_keys(skewed, "key").take(2) == [(0, 8), (None, 8)]
     assert tuples(join_many_to_one(skewed, one, "key", how)) == tuples(skewed.join(one, "key", how))
 
 
+def test_the_join_spreads_a_hot_key_and_reads_its_rows_once(spark, as_if_large):
+    many = spark.range(4000, numPartitions=16).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    joined = join_many_to_one(many, spark.range(50).toDF("key"), "key", "left")
+    assert joined._jdf.queryExecution().executedPlan().toString().count("Range (0, 4000") == 1
+    assert max(rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()) < 1400
+
+
 def test_sliced_running_aggregates_equal_a_plain_window(skewed, as_if_large):
     rare = F.expr("IF(id % 400 = 0, id, NULL)")
     measures = {"n": running_sum(F.lit(1)), "top": running_max(rare), **running_money("paid")}
-    sliced = Slices(skewed, ["key"], ["time"]).with_running(skewed.withColumn("paid", skewed.id / 100), **measures)
+    paid = skewed.withColumn("paid", as_subtotal(skewed.id / 100))
+    sliced = Slices(skewed, ["key"], ["time"]).with_running(paid, **measures)
     sliced = sliced.select(*skewed.columns, "n", joined_amount("paid_dollars", "paid_millionths"), "top")
     window = Window.partitionBy("key").orderBy("time")
     plain = skewed.select("*", F.count("*").over(window), F.sum("id").over(window) / 100, F.max(rare).over(window))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+from collections import Counter
 
 import pytest
 
-from brokerloom.queries import affiliates, audits, exports, loads, reports, segments, sql, streams
+from brokerloom.queries import affiliates, audits, exports, loads, reports, segments, sql, standard, streams
+from brokerloom.sources.warehouse import Warehouse
 from tests.comparing import assert_same_table, run_sql
 from tests.datasets import write_extreme_dataset
 
@@ -21,6 +23,7 @@ ORDERED = {
     "affiliate_roi_preview",
     "depositor_report",
     "exports_to_depositor_report",
+    "stream_load_to_report",
     "top_depositors",
 }
 WITH_A_ROUTE_FOR_HOT_KEYS = [
@@ -28,6 +31,8 @@ WITH_A_ROUTE_FOR_HOT_KEYS = [
     "append_trades_known_users",
     "filter_trades",
     "linked_accounts",
+    "load_refusing_key_clashes",
+    "merge_trade_positions",
     "payment_channel_totals",
     "registration_funnel",
     "staged_user_changes",
@@ -42,11 +47,14 @@ WITH_ROWS_OR_STEPS_FOR_NO_INPUT = [
     "affiliate_overall_summary",
     "affiliate_roi_export",
     "asset_pnl_totals",
+    "backfill_date_range",
     "daily_kpis",
     "export_chunk_coverage",
     "full_refresh",
     "incremental_load_restart",
     "linked_accounts",
+    "load_refusing_key_clashes",
+    "merge_deposit_corrections",
     "roi_records_per_month",
     "segment_sizes_daily",
     "stream_trading_sessions",
@@ -93,3 +101,11 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", WITH_ARITHMETIC_ON_IDS_TIMES_OR_DEPTH)
 def test_on_extreme_values(spark, tmp_path, name):
     check(spark, write_extreme_dataset(tmp_path), name)
+
+
+def test_the_tally_of_download_chunks_is_stored(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(standard, "work_folder", lambda *_: str(tmp_path))
+    exports.export_chunk_coverage(spark, sample_dir)
+    statuses = Counter(run_sql(sample_dir, sql.statement("export_chunk_coverage"))["status"].to_pylist())
+    wanted = {"expected_chunks": statuses.total()} | {f"{name}_chunks": statuses[name] for name in ("data", "empty", "failed")}
+    assert Warehouse(spark, tmp_path).report("chunk_tally").read().first().asDict() == wanted

@@ -12,6 +12,7 @@ from brokerloom.operators.cleaning import clean
 from brokerloom.operators.merging import latest_per_key
 from brokerloom.periods import DayRange
 from brokerloom.plans.affiliate_tables import roi_records
+from brokerloom.plans.warehouse_audits import repeated_ids
 from brokerloom.queries import affiliates, audits, reports, segments
 from brokerloom.sources.dataset import read_table
 from brokerloom.sources.warehouse import Warehouse
@@ -32,6 +33,7 @@ OVER_THE_FACTS = [
     segments.segment_changes,
     segments.segment_sizes_daily,
 ]
+WITH_RUNNING_TOTALS = [reports.trading_after_deposit, reports.user_running_ledger, reports.withdrawals_without_trading]
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -51,6 +53,19 @@ def test_trades_are_scanned_once_with_no_python_forced_broadcast_or_single_task(
     assert not re.search("Python|Broadcast|Cartesian|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("query", OVER_THE_FACTS)
+def test_the_routes_for_hot_keys_scan_trades_again_only_for_a_carry(spark, sample_dir, as_if_large, query):
+    plan = plan_of(query(spark, sample_dir))
+    assert plan.count("trades.parquet") <= (2 if query in WITH_RUNNING_TOTALS else 1)
+    assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan)
+
+
+def test_stored_ids_meet_the_batch_before_any_shuffle(spark, sample_dir):
+    deposits = read_table(spark, sample_dir, "deposits")
+    plan = plan_of(repeated_ids(deposits, deposits.limit(5), "transaction_id"))
+    assert plan.count("Exchange hash") == 1 and plan.index("Exchange hash") < plan.index("LeftSemi")
+
+
 def test_the_depositor_report_reads_only_the_columns_that_it_needs(spark, sample_dir):
     read = re.findall(r"ReadSchema: struct<(.*)>", plan_of(reports.depositor_report(spark, sample_dir)))
     assert sorted(columns.count(":") for columns in read) == [3, 4, 4]

@@ -7,20 +7,49 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from brokerloom.queries import sql, streams
-from brokerloom.schemas import DEPOSITS, TRADES
+from brokerloom.queries import sql, standard, streams
+from brokerloom.schemas import BIGINT, DEPOSITS, TIME, TRADES, schema
 from brokerloom.sources.warehouse import Warehouse
 from brokerloom.streaming import stores
+from brokerloom.streaming.ingestion import TradeRouter, UserStream, WarehouseStream
 from brokerloom.streaming.replay import replay
 from brokerloom.streaming.reports import SegmentStream, SessionStream
 from tests.comparing import assert_same_table, run_sql
-from tests.datasets import frame, tuples
+from tests.datasets import frame, staged, tuples
 
 NOON = datetime(2025, 5, 30, 12)
 
 
+def unsound(table: str, key: str) -> str:
+    typed = sql.statement(f"typed_{table}", f"staged_{table}")
+    return f"FROM ({typed}) WHERE NOT sound OR {key} IS NULL OR user_id IS NULL"
+
+
+IN_HISTORY = "chunk_start BETWEEN '2024-08-01' AND '2025-05-31'"
+# For each stream's quarantines, a statement with as many rows as they must hold.
+QUARANTINES = {
+    "stream_user_upsert": {"staged_users": unsound("users", "user_id")},
+    "stream_load_to_report": {
+        "staged_users": unsound("users", "user_id"),
+        "staged_deposits": unsound("deposits", "transaction_id"),
+        "staged_trades": unsound("trades", "position_id"),
+    },
+    "stream_trades_known_users": {
+        "live_trades": f"FROM ({sql.statement('stream_trades_known_users')}) WHERE outcome != 'loaded'"
+    },
+    "stream_roi_latest": {"roi_pages": f"FROM ({sql.statement('page_rejects')}) t(source) WHERE source LIKE 'roi%'"},
+    "stream_trade_exports": {
+        "trades_lines": f"""FROM ({sql.statement('split_lines')})
+            WHERE report = 'trades' AND {IN_HISTORY} AND (header IS NULL OR len(fields) > len(header))""",
+        "trades_rows": f"""
+            WITH ingested AS (SELECT NULL AS row_id, NULL AS batch_no, * FROM ({sql.statement('ingest_trade_exports')}))
+            FROM ({sql.statement('typed_trades', 'ingested')}) WHERE NOT sound""",
+    },
+}
+
+
 @pytest.mark.parametrize("name", [name for name in dir(streams) if name.startswith("stream_")])
-def test_shuffled_rows_repeated_batches_and_compaction_change_nothing(spark, awkward_dir, monkeypatch, name):
+def test_shuffled_rows_repeated_batches_and_compaction_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
     def replay_shuffled(job, *tables):
         process = job.process
         monkeypatch.setattr(job, "process", lambda batch, load_id: [process(batch, load_id) for _ in range(2)])
@@ -28,7 +57,11 @@ def test_shuffled_rows_repeated_batches_and_compaction_change_nothing(spark, awk
 
     monkeypatch.setattr(streams, "replay", replay_shuffled)
     monkeypatch.setattr(stores, "MAX_PENDING_LOADS", 1)
+    monkeypatch.setattr(standard, "work_folder", lambda *_: str(tmp_path))
     assert_same_table(getattr(streams, name)(spark, awkward_dir), run_sql(awkward_dir, sql.statement(name)))
+    for quarantine, statement in QUARANTINES.get(name, {}).items():
+        rejected = Warehouse(spark, tmp_path).quarantine(quarantine).read().where("reason IS NOT NULL")
+        assert rejected.count() == run_sql(awkward_dir, statement).num_rows > 0
 
 
 def test_a_late_trade_unites_two_stored_sessions(spark, tmp_path):
@@ -66,3 +99,39 @@ def test_labels_are_added_and_withdrawn_as_rows_arrive_even_across_a_crash(spark
     assert drain() == [("Perdedores 30 Dias", -2.0)]
     arrive(2.0)
     assert drain() == []
+
+
+def test_compaction_leaves_the_folders_of_untouched_days_alone(spark, tmp_path):
+    columns, old = schema(time=TIME, value=BIGINT), NOON - timedelta(days=100)
+    keyed = stores.KeyedTable(Warehouse(spark, tmp_path), "live/values", columns, ["time"], dated_by="time")
+    (old_part,) = keyed.table.replace(frame(spark, columns, [(old, -1)])).parts
+    for number in range(stores.MAX_PENDING_LOADS + 2):
+        keyed.apply(frame(spark, columns, [(NOON, number)]), load_id=str(number))
+    reopened = Warehouse(spark, tmp_path).table("live/values")
+    assert old_part in reopened.parts() and len(reopened.parts()) == 4
+    assert tuples(reopened.read()) == [(old, -1), (NOON, stores.MAX_PENDING_LOADS + 1)]
+
+
+def test_streamed_customers_and_trades_reach_the_tables_that_reports_read(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    for batch_no, city in ((2, "Newton"), (1, "Oldham")):
+        UserStream(warehouse).process(staged(spark, "users", [{"id": "1", "city": city, "batch_no": batch_no}]), city)
+    trade = staged(spark, "trades", [{"position_id": "5", "user_id": "1"}])
+    TradeRouter(warehouse, warehouse.books().users).process(trade, "first")
+    books = Warehouse(spark, tmp_path).books()
+    assert tuples(books.users.join(books.trades, "user_id"), "city", "position_id") == [("Newton", 5)]
+
+
+def test_a_trade_waits_for_its_customer_and_is_released_once_across_a_crash(spark, tmp_path, crash_at):
+    def arrive(load_id: str, users: str, trades: str) -> list[tuple]:
+        job = WarehouseStream(Warehouse(spark, tmp_path))
+        customers = staged(spark, "users", [{"id": key} for key in users])
+        positions = staged(spark, "trades", [{"position_id": key, "user_id": key} for key in trades])
+        job.process(job.combine(customers, staged(spark, "deposits", []), positions), load_id)
+        return tuples(Warehouse(spark, tmp_path).books().trades, "position_id")
+
+    assert arrive("first", users="1", trades="123") == [(1,)]
+    with crash_at("live/waiting_trades"):
+        arrive("second", users="2", trades="")
+    assert arrive("second", users="2", trades="") == arrive("third", users="2", trades="") == [(1,), (2,)]
+    assert tuples(Warehouse(spark, tmp_path).table("live/waiting_trades").read(), "position_id") == [(3,)]

@@ -11,7 +11,8 @@ from pyspark.errors import PySparkException
 
 from brokerloom.periods import DayRange
 from brokerloom.schemas import BIGINT, TEXT, TIME, schema
-from brokerloom.sources.files import Journal
+from brokerloom.sources.files import Folder, Journal
+from brokerloom.sources.receipts import SERIES_MARK, SUMMARY_EVERY, Load, Part, Receipts
 from brokerloom.sources.table import Table
 from tests.datasets import frame, tuples
 
@@ -58,8 +59,8 @@ def test_only_folders_that_the_same_run_wrote_are_removed(spark, tmp_path):
     own = table.append(spark.range(1))
     table.replace(spark.range(7))
     table.discard_superseded()
-    assert not (root / own.location).exists()
-    assert [Path(path) for path in table.superseded_paths()] == [root / foreign.location]
+    assert not (root / own.parts[0].location).exists()
+    assert [Path(path) for path in table.superseded_paths()] == [root / foreign.parts[0].location]
     assert (spark.read.parquet(str(shared)).count(), table.read().count()) == (3, 7)
 
 
@@ -77,7 +78,30 @@ def test_loads_of_other_days_are_not_even_listed(spark, tmp_path):
     table = Table(spark, tmp_path, EVENTS, dated_by="time")
     loads = [table.append(frame(spark, EVENTS, [(day, datetime(2025, 1, day))])) for day in (1, 2, 3)]
     for days in ({date(2025, 1, 2)}, DayRange(date(2025, 1, 2), date(2025, 1, 2))):
-        assert {Path(file).parent.name for file in table.read(days).inputFiles()} == {loads[1].location}
+        assert {Path(file).parent.name for file in table.read(days).inputFiles()} == {loads[1].parts[0].location}
+
+
+def test_a_busy_day_is_written_by_many_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id", "TIMESTAMP_NTZ '2025-01-01' AS time")
+    table = Table(spark, tmp_path, EVENTS, dated_by="time")
+    table.replace(rows)
+    assert len(table.read({date(2025, 1, 1)}).inputFiles()) == 8
+
+
+def test_a_long_history_is_opened_from_its_last_summary(spark, tmp_path, monkeypatch):
+    receipts, writes = Receipts(spark, tmp_path), 3 * SUMMARY_EVERY + 5
+    receipts.record(Load("monday", 1, [Part("first")], 1, {}))
+    for number in range(1, writes):
+        receipts.record(Load(f"feed{SERIES_MARK}{number}", 1, [Part(str(number))], 2, {}, retires=[str(number - 1)]))
+
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    reopened = Receipts(spark, tmp_path)
+    assert reopened.parts() == [Part("first"), Part(str(writes - 1))] and reopened.count() == writes
+    assert reopened.finished("monday") and reopened.finished(f"feed{SERIES_MARK}{writes - 1}")
+    assert not reopened.finished(f"feed{SERIES_MARK}{writes}")
+    assert len(opened) == 5 and (tmp_path / opened[0]).stat().st_size < 2_000
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
