@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
 FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
-QUOTE_AT_FIELD_EDGE = r'(?:\A|,)"|"(?:,|\r?\z)'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# Whole fields, then one that starts with a quote and does not close it. Any other quote is an ordinary character.
+ENDS_INSIDE_QUOTES = rf'\A{BYTE_ORDER_MARK}?+(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+# Read from inside a quoted field: a quote that is neither doubled nor at the field's end.
+BREAKS_QUOTED_FIELD = rf'\A{QUOTED_TEXT}"(?!,|\r?\z)'
 OUTER_WHITE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
@@ -28,12 +32,24 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.like('"%"'), inside).otherwise(field)
 
 
-def has_unpaired_quote(line: Column) -> Column:
-    """Whether a physical line opens or closes a quoted field that holds a line break.
+def ends_inside_quotes(record: Column) -> Column:
+    """Whether a record opens a quoted field and leaves it open."""
+    return record.contains('"') & record.rlike(ENDS_INSIDE_QUOTES)
 
-    A stray quote in the middle of a field does neither.
+
+def quote_role(line: Column) -> Column:
+    """The part that a physical line can play in a record with line breaks, null if its quotes change nothing.
+
+    ``o`` can only open such a record and ``c`` only close one. ``t`` can do either. ``r`` can open one, or close a
+    field of one and reopen the next. ``b`` can be no part of one, which shows that an open quote was never closed.
     """
-    return (_occurrences(line, '"') % 2 == 1) & line.rlike(QUOTE_AT_FIELD_EDGE)
+    opens = ends_inside_quotes(line)
+    return (
+        F.when(~line.contains('"'), None)
+        .when(line.rlike(BREAKS_QUOTED_FIELD), F.when(opens, "o").otherwise("b"))
+        .when(ends_inside_quotes(F.concat(F.lit('"'), line)), F.when(opens, "r"))
+        .otherwise(F.when(opens, "t").otherwise("c"))
+    )
 
 
 def most_fields(record: Column) -> Column:

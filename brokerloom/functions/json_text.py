@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 END_MARK = "end of document 5f0c1d7e"
+# JSON lets a name repeat, and the last value counts. Spark's parser accepts that only with this session setting.
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 # Python's constants and their JSON spellings.
 JSON_WORDS = {"None": "null", "True": "true", "False": "false"}
@@ -33,6 +35,23 @@ def json_document(text: Column) -> Column:
     return F.get(F.transform(F.array(marked), document), 0)
 
 
+def document_with_repeated_names(text: Column) -> Column:
+    """``json_document`` by way of Python's parser, for sessions without ``REPEATED_NAMES_SETTING``."""
+
+    # Both functions are local so that they travel to the executors by value.
+    def without_repeats(document: str) -> str | None:
+        try:
+            return json.dumps(json.loads(document))
+        except (ValueError, RecursionError):
+            return None
+
+    @F.arrow_udf(StringType())
+    def rewritten(documents: pa.Array) -> pa.Array:
+        return pa.array([document and without_repeats(document) for document in documents.to_pylist()], pa.string())
+
+    return F.try_parse_json(rewritten(text))
+
+
 def is_object(value: Column) -> Column:
     """Whether a value is a JSON object, never null."""
     return value.try_cast("struct<>").isNotNull()

@@ -12,7 +12,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerloom.functions.csv_text import csv_fields, first_occurrences, header_names, most_fields, unless_null_word
+from brokerloom.functions.csv_text import (
+    csv_fields,
+    ends_inside_quotes,
+    first_occurrences,
+    header_names,
+    most_fields,
+    unless_null_word,
+)
 from brokerloom.functions.names import quoted
 from brokerloom.operators.columns import compute_once
 from brokerloom.operators.skew import broadcast_if_within
@@ -91,12 +98,18 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 def misfit() -> Column:
     """Why a split line cannot be read under its header, null if it can."""
-    return F.expr("CASE WHEN header IS NULL THEN 'no_header' WHEN size(fields) > size(header) THEN 'too_long' END")
+    return (
+        F.when(F.isnull("header"), "no_header")
+        .when(ends_inside_quotes(F.col("line_text")), "unclosed_quote")
+        .when(F.size("fields") > F.size("header"), "too_long")
+    )
 
 
 def rejected_lines(exports: Exports) -> DataFrame:
-    """The lines that have no header or more fields than it, with the ``reason``."""
-    suspects = _with_header(exports).where(F.isnull("header") | (most_fields(F.col("line_text")) > F.size("header")))
+    """The lines that have no header, an unclosed quote or more fields than the header, with the ``reason``."""
+    text = F.col("line_text")
+    may_be_too_long = most_fields(text) > F.size("header")
+    suspects = _with_header(exports).where(F.isnull("header") | may_be_too_long | ends_inside_quotes(text))
     lines = _with_fields(suspects).withColumn("reason", misfit()).where("reason IS NOT NULL")
     return lines.selectExpr("string(export_id) AS export_id", "report", "chunk_start", "line_text", "reason")
 

@@ -22,12 +22,14 @@ def page_items(pages: DataFrame) -> DataFrame:
     A body is a list, an object with a ``data`` list, or one object without ``data``. Any other body gives
     a single row with ``record_no`` 0, which alone keeps the ``body``.
     """
-    # JSON lets a name repeat, and the last value counts. Spark offers that only as a session setting.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     page = F.col("page")
     data = member(page, "data")
     items = F.coalesce(elements(page), elements(data), F.when(is_object(page) & data.isNull(), F.array(page)))
-    parsed = compute_once(compute_once(pages, page=json_text.json_document(F.col("body"))), items=items)
+    parsed = compute_once(pages, page=json_text.json_document(F.col("body")))
+    if pages.sparkSession.conf.get(json_text.REPEATED_NAMES_SETTING) != "true":
+        retried = json_text.document_with_repeated_names(F.when(page.isNull(), F.col("body")))
+        parsed = compute_once(parsed, retried=retried).withColumn("page", F.coalesce(page, "retried"))
+    parsed = compute_once(parsed, items=items)
     others = [name for name in pages.columns if name != "body"]
     listed = parsed.withColumn("body", F.expr("IF(items IS NULL, body, NULL)")).selectExpr(
         *others, "body", "posexplode(coalesce(items, array(CAST(NULL AS VARIANT)))) AS (place, item)"

@@ -26,6 +26,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # A year of a table's weekly folders is listed faster without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

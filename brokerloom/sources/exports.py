@@ -4,7 +4,8 @@ A landing folder holds ``report=<name>/chunk_start=<date>/`` folders. Each entry
 or a subfolder of files that each start with the header.
 
 Quoted fields may hold line breaks, for which Spark's CSV reader needs a whole file in one task. Here files are
-read in blocks like any text, and the lines of multi-line records are put together afterwards.
+read in blocks like any text, and the lines of multi-line records are put together afterwards. A quote that is
+never closed joins no lines: its own line is rejected later, and the lines after it are read as usual.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerloom.functions.csv_text import has_unpaired_quote
-from brokerloom.operators.columns import no_rows, union_by_name
+from brokerloom.functions.csv_text import quote_role
+from brokerloom.operators.columns import compute_once, no_rows, union_by_name
 from brokerloom.operators.exports import Exports
 from brokerloom.operators.skew import broadcast_if_within
 from brokerloom.periods import DayRange
@@ -32,13 +33,15 @@ PHYSICAL_LINES = schema(file_id=TEXT, block=BIGINT, line_id=BIGINT, text=TEXT)
 EXPORT_IN_PATH = r".*/(chunk_start=([^/]+)/[^/]+)"
 # A record without the carriage return of a CRLF ending.
 RECORD_TEXT = r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)"
+# In a row of quote roles: the lines of a record from its opening on, closed or not, or else any single line.
+RUN_OF_ROLES = "[otr]r*+[tc]?|."
 
 
 @contextmanager
 def open_landed_exports(spark: SparkSession, landing: str, report: str, days: DayRange) -> Iterator[Exports]:
     """Read one report's files whose chunks start on the given days. No other chunk is even listed."""
     folders = _chunk_folders(Folder(spark, f"{landing}/report={report}"), days)
-    lines = _physical_lines(spark, folders).withColumn("is_turn", has_unpaired_quote(F.col("text")))
+    lines = _physical_lines(spark, folders).withColumn("role", quote_role(F.col("text")))
     # Caching pins the split into blocks, on which the line ids rest.
     with cached(lines):
         headers, records, file_count = _headers_and_records(lines)
@@ -73,45 +76,73 @@ def _physical_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
 def _headers_and_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Each file's header, its whole data records, and the number of files.
 
-    A turn, which is a line with an unpaired quote, always belongs to a multi-line record. Of all the other
-    lines only a few are marked, so they meet the marks by broadcast and stay where they are.
+    A turn is a line that can open or close a multi-line record. Of all the other lines only a few are marked,
+    so they meet the marks by broadcast and stay where they are.
     """
     marks, (unobvious_count, file_count) = materialize_measured(
         _marks(_blocks(lines)), "count_if(NOT is_sure_turn)", "count_if(starts_file)"
     )
     unobvious = broadcast_if_within(marks.where("NOT is_sure_turn"), unobvious_count, MAX_BROADCAST_LINE_IDS)
-    turns, others = lines.where("is_turn"), lines.where("NOT is_turn")
-    assembled = materialize(_assemble(turns.join(marks, "line_id").union(others.join(unobvious, "line_id"))))
+    is_turn = F.expr("coalesce(role, 'b') != 'b'")
+    turns, others = lines.where(is_turn), lines.where(~is_turn)
+    assembled = materialize(_assemble(turns.join(marks, "line_id", "left").union(others.join(unobvious, "line_id"))))
     records = union_by_name([others.join(unobvious, "line_id", "left_anti"), assembled.where("NOT is_header")])
     return assembled.where("is_header"), records, file_count
 
 
+def _runs(roles: str, starts_inside: str) -> str:
+    """SQL that cuts a block's roles into runs. A record that is open at its start counts as opened just before."""
+    return f"regexp_extract_all(concat(IF({starts_inside}, 'o', ''), {roles}), '{RUN_OF_ROLES}', 0)"
+
+
+def _ends_inside(roles: str, starts_inside: str) -> str:
+    return f"coalesce(try_element_at({_runs(roles, starts_inside)}, -1) RLIKE '^[otr]r*$', false)"
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
-    """Per block: its ``first`` and ``last`` line, its ``turns``, and the number of turns ``before`` it.
+    """Per block: its ``first`` and ``last`` line, and the ``bounds`` of its multi-line records in pairs.
 
-    Within a file, turns open and close multi-line records alternately, so a block starts inside a record if
-    an odd number of them came before.
+    A block's own ends stand in for the bounds that lie in its neighbours.
     """
     blocks = lines.groupBy("file_id", "block").agg(
         F.min("line_id").alias("first"),
         F.max("line_id").alias("last"),
-        F.expr("sort_array(collect_list(line_id) FILTER (WHERE is_turn)) AS turns"),
+        F.expr("sort_array(collect_list(struct(line_id, role)) FILTER (WHERE role IS NOT NULL)) AS quoted"),
     )
-    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    return blocks.withColumn("before", F.coalesce(F.sum(F.size("turns")).over(earlier), F.lit(0)))
+    blocks = blocks.selectExpr("* EXCEPT (quoted)", "quoted.line_id AS ids", "array_join(quoted.role, '') AS roles")
+    # All that the other blocks need to know: how this one ends for either start, and whether it closes an open record.
+    blocks = blocks.selectExpr(
+        "*",
+        f"array({_ends_inside('roles', 'false')}, {_ends_inside('roles', 'true')}) AS endings",
+        "nullif(left(trim(LEADING 'r' FROM roles), 1), '') IN ('t', 'c') AS closes",
+    )
+    in_file = "OVER (PARTITION BY file_id ORDER BY block {} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    blocks = blocks.selectExpr(
+        "*",
+        f"collect_list(endings) {in_file.format('ASC')} AS earlier",
+        f"last(closes, true) {in_file.format('DESC')} AS closed_later",
+    )
+    starts_inside = F.expr("aggregate(earlier, false, (inside, ending) -> ending[int(inside)])")
+    blocks = compute_once(blocks, starts_inside=starts_inside)
+    blocks = blocks.selectExpr("*", "endings[int(starts_inside)] AND closed_later IS TRUE AS goes_on")
+
+    runs = _runs("concat(roles, IF(goes_on, 'c', ''))", "starts_inside")
+    is_bound = f"""flatten(transform({runs}, run -> IF(run RLIKE '.[tc]$',
+        concat(array(true), array_repeat(false, length(run) - 2), array(true)), array_repeat(false, length(run)))))"""
+    ids = "concat(IF(starts_inside, array(first), array()), ids, IF(goes_on, array(last), array()))"
+    bounds = F.expr(f"array_compact(zip_with({ids}, {is_bound}, (id, is_bound) -> IF(is_bound, id, NULL)))")
+    return compute_once(blocks, bounds=bounds).select("file_id", "block", "first", "last", "bounds", "goes_on")
 
 
 def _marks(blocks: DataFrame) -> DataFrame:
     """The lines that are no data record by themselves. Those of one record or header share ``record_no``."""
-    # A block's own ends stand in for the turns that lie in its neighbours, which makes the bounds pair up.
-    bounds = """concat(IF(before % 2 = 1, array(first), array()),
-                       turns,
-                       IF((before + size(turns)) % 2 = 1, array(last), array()))"""
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    finished = F.coalesce(F.expr("sum(size(bounds) DIV 2 - int(goes_on))").over(earlier), F.lit(0))
     multi_line = """transform(bounds, (bound, i) -> IF(i % 2 = 0,
-                        struct((before + i) DIV 2 AS record_no, bound AS low, bounds[i + 1] AS high), NULL))"""
-    one_line_header = """IF(block = 0 AND NOT array_contains(turns, first),
+                        struct(finished + i DIV 2 AS record_no, bound AS low, bounds[i + 1] AS high), NULL))"""
+    one_line_header = """IF(block = 0 AND NOT array_contains(bounds, first),
                             struct(-1L AS record_no, first AS low, first AS high), NULL)"""
-    spans = blocks.selectExpr("*", f"{bounds} AS bounds").selectExpr(
+    spans = blocks.withColumn("finished", finished).selectExpr(
         "block", "first", "last", f"inline(array_compact(array_append({multi_line}, {one_line_header})))"
     )
     return spans.selectExpr("*", "explode(sequence(low, high)) AS line_id").selectExpr(
@@ -123,8 +154,9 @@ def _marks(blocks: DataFrame) -> DataFrame:
 
 
 def _assemble(marked: DataFrame) -> DataFrame:
-    return marked.groupBy("file_id", "record_no").agg(
-        F.bool_or("starts_file").alias("is_header"),
+    """Join the lines of each record. A turn without a mark is a record by itself."""
+    return marked.groupBy("file_id", F.expr("coalesce(record_no, -2 - line_id) AS record_no")).agg(
+        F.expr("count_if(starts_file) > 0 AS is_header"),
         F.min("line_id").alias("line_id"),
         F.expr(r"array_join(sort_array(collect_list(struct(block, line_id, text))).text, '\n') AS text"),
     )

@@ -10,11 +10,11 @@ from pathlib import Path
 
 import pytest
 
+from brokerloom.functions.json_text import REPEATED_NAMES_SETTING
 from brokerloom.jobs.csv_exports import export_affiliate_directory, export_affiliate_roi, export_users
 from brokerloom.operators.exports import raw_facts, raw_users, rejected_lines
 from brokerloom.operators.records import page_records, record_leaves
 from brokerloom.periods import DayRange
-from brokerloom.plans.affiliate_tables import ROI_LABELS
 from brokerloom.sources.archive import archived_exports, restore_exports
 from brokerloom.sources.dataset import read_table, read_tables
 from brokerloom.sources.exports import open_landed_exports
@@ -79,7 +79,41 @@ def test_a_download_cut_off_inside_quotes_harms_no_other_record(spark, tmp_path)
     land(tmp_path, "trades", "2024-08-01", 'User ID,Asset\n1,a\n2,"cut\nof')
     land(tmp_path, "trades", "2024-08-06", "User ID,Asset\n3,c\n")
     with open_landed_exports(spark, str(tmp_path), "trades", AUGUST) as exports:
-        assert tuples(raw_facts(exports, "trades"), "user_id", "asset") == [("1", "a"), ("2", '"cut\nof'), ("3", "c")]
+        assert tuples(raw_facts(exports, "trades"), "user_id", "asset") == [("1", "a"), ("3", "c"), ("of", None)]
+        assert tuples(rejected_lines(exports), "line_text", "reason") == [('2,"cut', "unclosed_quote")]
+
+
+@pytest.mark.parametrize(("first_row", "kept"), [('0,bar 5"', 1000), ('0,"never closed', 999)])
+def test_a_bad_quote_in_the_first_row_costs_no_other_row(spark, tmp_path, configure, first_row, kept):
+    configure("spark.sql.files.maxPartitionBytes", 1500)
+    land(tmp_path, "trades", "2024-08-01", "\n".join(["User ID,Asset", first_row, *(f"{n},x" for n in range(1, 1000))]))
+    with open_landed_exports(spark, str(tmp_path), "trades", AUGUST) as exports:
+        assert (raw_facts(exports, "trades").count(), rejected_lines(exports).count()) == (kept, 1000 - kept)
+
+
+@pytest.mark.parametrize("block_bytes", [61, 10_000])
+def test_any_mix_of_good_and_bad_quotes_is_cut_into_records_as_by_one_reader(spark, tmp_path, configure, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", block_bytes)
+    # For each made-up line: whether it opens a field, and what it does to a field that is open.
+    kinds = {
+        "plain": (False, "stays"),
+        'a "" b': (False, "stays"),
+        '1,"open': (True, "breaks"),
+        'shut",2': (False, "closes"),
+        'shut","open': (True, "stays"),
+        '"': (True, "closes"),
+        '"whole",3': (False, "breaks"),
+    }
+    lines = random.Random(block_bytes).choices(list(kinds), weights=[12, 2, 3, 3, 2, 1, 1], k=400)
+    records, start = [], 0
+    while start < len(lines):
+        ending = next((end for end in range(start + 1, len(lines)) if kinds[lines[end]][1] != "stays"), None)
+        stop = ending + 1 if kinds[lines[start]][0] and ending and kinds[lines[ending]][1] == "closes" else start + 1
+        records.append(("\n".join(lines[start:stop]),))
+        start = stop
+    land(tmp_path, "trades", "2024-08-01", "\n".join(["User ID", *lines]))
+    with open_landed_exports(spark, str(tmp_path), "trades", AUGUST) as exports:
+        assert tuples(exports.lines, "line_text") == sorted(records)
 
 
 def test_a_stray_quote_inside_a_field_swallows_no_line(spark, tmp_path):
@@ -118,10 +152,13 @@ def test_literals_are_read_as_python_reads_them(spark, literal, record):
     assert json.loads(records.selectExpr("coalesce(to_json(record), 'null')").first()[0]) == record
 
 
-def test_a_repeated_name_keeps_its_last_value_and_trailing_text_spoils_a_page(spark):
+@pytest.mark.parametrize("allowed", ["true", "false"])
+def test_a_repeated_name_keeps_its_last_value_and_trailing_text_spoils_a_page(spark, configure, allowed):
+    configure(REPEATED_NAMES_SETTING, allowed)
     records = page_records(frame(spark, PAGE, [(1, '{"a": 1, "a": 2}'), (2, '{"a": 1} x'), (3, "[1], [2]"), (4, "[]")]))
     assert tuples(record_leaves(records.accepted())) == [(1, 1, "a", "number", None, 2.0)]
     assert tuples(records.rejected()) == [(2, 0, '{"a": 1} x', "bad_page"), (3, 0, "[1], [2]", "bad_page")]
+    assert spark.conf.get(REPEATED_NAMES_SETTING) == allowed
 
 
 def test_the_directory_is_exported_by_descending_id_from_single_page_files(spark, tmp_path):
@@ -140,7 +177,10 @@ def test_results_are_exported_under_their_labels_and_their_pages_month(spark, tm
         (folder / "page-1.json").write_text(json.dumps([record]))
     export_affiliate_roi(spark, str(tmp_path / "pages"), str(tmp_path / "out"), AUGUST)
     (row,) = csv_rows(tmp_path / "out/csv")
-    assert list(row) == list(ROI_LABELS.values())
+    assert ",".join(row) == (
+        "Month,Affiliate,Hits,Uniques,Installs,Registrations,FTD,PNL,In-Out,Our Profit,Aff Profit,ROI,ROAS,Clicks,"
+        "Deposit count,Deposit sum"
+    )
     assert (row["Month"], row["Affiliate"], row["PNL"]) == ("2024-08", "7", "1234.5")
 
 
