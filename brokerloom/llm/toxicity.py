@@ -28,6 +28,7 @@ from brokerloom.llm.training import CLASSES, fit_logistic, sample_labelled, sigm
 
 STEM_LENGTHS = (4, 6)
 WINDOW_WORDS = 32
+PASSAGE_WINDOWS = 16
 DICTIONARY_BYTES = 64 * 1024
 # A code is typical of a class if its log-likelihood ratio against an even spread reaches this.
 MIN_EVIDENCE = 9.0
@@ -147,7 +148,7 @@ def _typical_codes(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return codes[(evidence >= MIN_EVIDENCE) & (rate_here >= MIN_ODDS_RATIO * rate_there)]
 
 
-def _compressed_sizes(windows: list[memoryview], dictionary: bytes) -> np.ndarray:
+def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     # The greedy matcher looks at every position. The faster ones skip ahead in data as random as these codes.
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=3, window_log=17, hash_log=15, chain_log=15
@@ -159,13 +160,20 @@ def _compressed_sizes(windows: list[memoryview], dictionary: bytes) -> np.ndarra
 
 
 def _savings(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """Per text: 1 and, on log scales, the toxic dictionary's mean and best saving and the number of windows."""
+    """Per text: 1 and, on log scales, the toxic dictionary's saving in the best passage and window, and the length.
+
+    Passages rather than whole texts are compared, so that a long clean text does not hide a toxic part.
+    """
     codes, lengths = _encode(texts)
     n_windows, ends = np.maximum(1, -(-lengths // WINDOW_WORDS)), offsets_of(lengths)
-    starts = np.repeat(ends[:-1], n_windows) + WINDOW_WORDS * ranges(np.zeros_like(n_windows), n_windows)
+    places = ranges(np.zeros_like(n_windows), n_windows)
+    starts = np.repeat(ends[:-1], n_windows) + WINDOW_WORDS * places
     stops = np.minimum(starts + WINDOW_WORDS, np.repeat(ends[1:], n_windows))
     windows = [MARGIN + codes[start:stop].tobytes() + MARGIN for start, stop in zip(starts.tolist(), stops.tolist())]
     ordinary, toxic = (_compressed_sizes(windows, dictionary) for dictionary in dictionaries)
-    saved, firsts = ordinary - toxic, offsets_of(n_windows)[:-1]
-    mean, best = np.add.reduceat(saved, firsts) / (lengths / WINDOW_WORDS + 1), np.maximum.reduceat(saved, firsts)
-    return np.column_stack([np.ones(len(texts)), np.arcsinh(mean), np.arcsinh(best / codes.itemsize), np.log(n_windows)])
+
+    so_far, firsts = offsets_of(ordinary - toxic), offsets_of(n_windows)[:-1]
+    passages = so_far[1:] - so_far[np.arange(len(windows)) - np.minimum(places, PASSAGE_WINDOWS - 1)]
+    best_passage = np.maximum.reduceat(passages, firsts) / np.minimum(lengths / WINDOW_WORDS + 1, PASSAGE_WINDOWS)
+    best_window = np.maximum.reduceat(ordinary - toxic, firsts) / codes.itemsize
+    return np.column_stack([np.ones(len(texts)), np.arcsinh(best_passage), np.arcsinh(best_window), np.log(n_windows)])
