@@ -96,7 +96,7 @@ def _fit(texts: pa.Array, classes: np.ndarray, weights: np.ndarray) -> ToxicityM
 
 
 def _code_sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct codes of each text.
+    """The codes of each text's distinct words.
 
     A near copy of an earlier text, known by its smallest hashes of word triples, has none. Otherwise a few copies of
     one toxic text would make all its rare words look typical.
@@ -109,7 +109,7 @@ def _code_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             sketch = set(np.sort(chain_hash(chain_hash(words[:-2], words[1:-1]), words[2:]))[:SKETCH_SIZE].tolist())
             is_copy = 2 * len(sketch & sketched) > len(sketch)
             sketched |= sketch
-            yield words[:0] if is_copy else np.unique_counts(own).values
+            yield words[:0] if is_copy else own[np.unique(words, return_index=True)[1]].ravel()
 
 
 def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +126,7 @@ def _train_dictionaries(code_sets: list[np.ndarray], classes: np.ndarray) -> tup
     dictionaries = []
     for documents, own, other in zip(by_class, pooled, reversed(pooled)):
         typical = _typical_codes(own, other)
-        samples = [sample for codes in documents if (sample := codes[np.isin(codes, typical, True)].tobytes())]
+        samples = [sample for codes in documents if (sample := codes[_counts_in(typical, codes) > 0].tobytes())]
         try:
             trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8, split_point=1.0)
             dictionaries.append(trained.as_bytes())
@@ -141,13 +141,17 @@ def _typical_codes(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     if not len(own) or not len(other):
         return own[:0]
     codes, here = np.unique(own, return_counts=True)
-    there = np.searchsorted(other, codes, "right") - np.searchsorted(other, codes)
+    there = _counts_in(other, codes)
     even_rate = (here + there) / (len(own) + len(other))
     rate_here, rate_there = here / len(own), there / len(other)
     evidence = here * np.log(rate_here / even_rate) + there * np.log(np.maximum(rate_there, 1e-30) / even_rate)
     return codes[(evidence >= MIN_EVIDENCE) & (rate_here >= MIN_ODDS_RATIO * rate_there)]
 
 
+def _counts_in(ordered: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, codes, "right") - np.searchsorted(ordered, codes)
+
+
 def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
     # The greedy matcher looks at every position. The faster ones skip ahead in data as random as these codes.
     settings = zstandard.ZstdCompressionParameters(
