@@ -43,7 +43,7 @@ class Banding(NamedTuple):
 
 
 class Similarity(NamedTuple):
-    """What counts as a link, and how surely one at the threshold is found. More similar pairs are found more surely."""
+    """What counts as a link, and how surely one at the threshold is found. Closer pairs are found more surely."""
 
     gram_words: int = 5
     threshold: float = 0.8
@@ -96,7 +96,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         wanted = nodes.join(placed, "node").select("first.*", "node", "copies", "buckets", "chunk", "partners")
         keys = broadcast_if_small(store(wanted.select(*KEY), scratch))
         with_text = one_per_key(keyed_rows(texts).join(keys, KEY, "left_semi")).join(wanted, KEY)
-        dealt = with_text.select("node", "copies", "buckets", "row.text", "chunk", F.explode("partners").alias("partner"))
+        partner = F.explode("partners").alias("partner")
+        dealt = with_text.select("node", "copies", "buckets", "row.text", "chunk", partner)
         dealt = dealt.withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
         links = "node BIGINT, root BIGINT, n_links BIGINT"
         found = store(dealt.groupBy("low", "high").applyInArrow(lambda tile: _verify(tile, similarity), links), scratch)
@@ -107,8 +108,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         linked = store(linked.withColumn("component", F.coalesce("component", "node")), scratch)
         classes = linked.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size"))
         n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        # Both sides of these joins are stored tables, so adaptive execution can split a huge class or group of copies.
-        verdicts = store(linked.join(store(classes, scratch), "component").select("digest", "leader", "class_size", n_links))
+        # Both sides of the last joins are stored, so adaptive execution can split a huge class or group of copies.
+        classed = linked.join(store(classes, scratch), "component")
+        verdicts = store(classed.select("digest", "leader", "class_size", n_links))
 
     members = signed.where("n_grams > 0").join(verdicts, "digest")
     alone = signed.where("n_grams = 0").withColumns({"leader": member, "class_size": F.lit(1), "n_links": F.lit(0)})

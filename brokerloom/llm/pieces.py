@@ -113,8 +113,8 @@ def _choose_states(chunks: pa.Table) -> pa.Table:
 def _backtrace(batches: Iterable[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
     model = PieceModel(content)
     for batch in text_batches(batches, ENCODE_BYTES):
-        paths = map(Lattice.backtrace, _lattices(model, batch), batch["entry"].to_pylist(), batch["leaving"].to_pylist())
-        heads, bodies, tails = zip(*paths)
+        states = (batch[name].to_pylist() for name in ("entry", "leaving"))
+        heads, bodies, tails = zip(*map(Lattice.backtrace, _lattices(model, batch), *states))
         parts = zip(heads, model.encode(pa.array(bodies)).to_numpy(zero_copy_only=False), tails)
         ids = [np.concatenate(part).astype(np.int32) for part in parts]
         yield batch.select(CHUNK_KEY).append_column("ids", pa.array(ids, pa.list_(pa.int32())))

@@ -32,6 +32,7 @@ from brokerloom.sources.files import Folder
 from brokerloom.sources.scratch import Scratch
 
 MANIFEST = "manifest.json"
+RUN_TOKENS = 2**12
 READ_TOKENS = 2**20
 
 
@@ -99,13 +100,13 @@ def write_token_shards(
     with Scratch(spark) as scratch:
         ordered = docs.select(*row_key(), "text").repartitionByRange(*KEY).sortWithinPartitions(*KEY)
         tokenise = partial(_tokenise, content=content, dtype=dtype)
-        texts = store(ordered.mapInArrow(tokenise, "part BIGINT, start BIGINT, size BIGINT, ids BINARY"), scratch)
+        runs = store(ordered.mapInArrow(tokenise, "part BIGINT, start BIGINT, size BIGINT, ids BINARY"), scratch)
         # One total for each range partition, however many documents there are.
-        totals = sorted(texts.groupBy("part").agg(F.sum("size")).collect())
+        totals = sorted(runs.groupBy("part").agg(F.sum("size")).collect())
         starts = list(accumulate((size for _, size in totals), initial=0))
         layout = ShardLayout(starts[-1], sequence_length, sequences_per_shard, dtype, model.end_id, key)
         parts = pa.table({"part": pa.array([part for part, _ in totals], pa.int64()), "before": np.int64(starts[:-1])})
-        placed = texts.join(F.broadcast(spark.createDataFrame(parts)), "part")
+        placed = runs.join(F.broadcast(spark.createDataFrame(parts)), "part")
         fragments = _fragments(placed.withColumn("start", F.col("before") + F.col("start")), layout)
 
         folder.create()
@@ -141,7 +142,7 @@ def iterate_sequences(uri: str, start_slot: int = 0, stop_slot: int | None = Non
 
 
 def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored sequence: ``slot``, ``shard``, ``sequence_no`` in the stream and ``token_ids`` without the filling."""
+    """Each stored sequence: ``slot``, ``shard``, ``sequence_no`` in the stream and ``token_ids`` without filling."""
     uri = Folder(spark, path).uri()
     layout = read_layout(uri)
 
@@ -161,20 +162,20 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _tokenise(batches: Iterable[pa.RecordBatch], content: bytes, dtype: str) -> Iterator[pa.RecordBatch]:
-    """Each text's ids as bytes, and where they ``start`` among those of its partition."""
+    """A partition's part of the stream in short runs of bytes, each with its ``start`` in that part."""
     model, part, before = PieceModel(content), TaskContext.get().partitionId(), 0
     for batch in text_batches(batches, ENCODE_BYTES):
         encoded = model.encode(with_leading_space(batch["text"]))
-        sizes = pc.list_value_length(encoded).to_numpy().astype(np.int64)
-        ids = np.insert(encoded.flatten().to_numpy().astype(dtype), np.cumsum(sizes), model.end_id)
-        offsets = offsets_of(sizes + 1)
-        place = {"part": np.full(len(sizes), part), "start": before + offsets[:-1], "size": sizes + 1}
+        ends = np.cumsum(pc.list_value_length(encoded).to_numpy())
+        ids = np.insert(encoded.flatten().to_numpy().astype(dtype), ends, model.end_id)
+        offsets = np.append(np.arange(0, len(ids), RUN_TOKENS), len(ids))
+        place = {"part": np.full(len(offsets) - 1, part), "start": before + offsets[:-1], "size": np.diff(offsets)}
         yield pa.record_batch(place | {"ids": binary_runs(ids, offsets)})
         before += len(ids)
 
 
-def _fragments(texts: DataFrame, layout: ShardLayout) -> DataFrame:
-    """The parts of each text that fall into one sequence, with that sequence's slot and shard."""
+def _fragments(runs: DataFrame, layout: ShardLayout) -> DataFrame:
+    """The parts of each run that fall into one sequence, with that sequence's slot and shard."""
 
     @F.arrow_udf("long")
     def slot_of(numbers: pa.Array) -> pa.Array:
@@ -185,7 +186,7 @@ def _fragments(texts: DataFrame, layout: ShardLayout) -> DataFrame:
     first = F.greatest(F.col("number") * length - F.col("start"), F.lit(0))
     last = F.least((F.col("number") + 1) * length - F.col("start"), F.col("size"))
     ids = F.col("ids").substr((first * width + 1).cast("int"), ((last - first) * width).cast("int"))
-    cut = texts.withColumn("number", touched).select("number", "start", ids.alias("ids"))
+    cut = runs.withColumn("number", touched).select("number", "start", ids.alias("ids"))
     slotted = cut.withColumn("slot", slot_of.asNondeterministic()("number")).drop("number")
     return slotted.withColumn("shard", F.expr(f"slot DIV {layout.sequences_per_shard}"))
 
