@@ -7,6 +7,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brokerloom.models.learning import UNTIL_CONVERGED
 from brokerloom.operators.merging import of_known_users
 from brokerloom.session import materialize_counted
 
@@ -16,9 +17,8 @@ HABITS = {
     "win_share": "count_if(gross_pnl > 0) / count(*)",
     "leveraged_share": "count_if(leverage > 1) / count(*)",
 }
-MAX_PASSES = 20
 # Centres that move less than this many standard deviations have settled.
-TOLERANCE = 0.02
+TOLERANCE = 1e-4
 
 
 def trader_clusters(users: DataFrame, trades: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
@@ -30,5 +30,5 @@ def trader_clusters(users: DataFrame, trades: DataFrame, clusters: int = 5, seed
         return habits.withColumn("cluster_id", F.lit(0))
     vectors = VectorAssembler(inputCols=list(HABITS), outputCol="habits").transform(habits)
     scaled = StandardScaler(inputCol="habits", outputCol="features", withMean=True).fit(vectors).transform(vectors)
-    learner = KMeans(k=clusters, seed=seed, maxIter=MAX_PASSES, tol=TOLERANCE, predictionCol="cluster_id")
+    learner = KMeans(k=clusters, seed=seed, maxIter=UNTIL_CONVERGED, tol=TOLERANCE, predictionCol="cluster_id")
     return learner.fit(scaled).transform(scaled).select("user_id", *HABITS, "cluster_id")

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brokerloom.functions.money import or_zero
 from brokerloom.functions.movements import is_deposit
 from brokerloom.functions.parsing import whole_number
 from brokerloom.functions.times import instant, interval, on_days
 from brokerloom.models.learning import with_chance
 from brokerloom.operators.skew import join_many_to_one
 from brokerloom.periods import DayRange
+from brokerloom.session import materialize, materialize_measured
 
 CONVERSION_WINDOW = timedelta(days=6)
-CATEGORIES = ("platform", "country", "currency", "aff_model", "aff", "age_decade")
-# Hashing keeps the model's size fixed as affiliates are added, and needs no pass to list the categories.
-HASH_BUCKETS = 2**15
+# These have few values, and each value gets a feature of its own. Affiliates grow with the data, and get a rate.
+CATEGORIES = ("platform", "country", "currency", "aff_model", "age_decade")
+FOLDS = 5
+# An affiliate's rate starts from this many customers who convert at the overall rate.
+PRIOR_CUSTOMERS = 20
 
 
 def predict_first_deposit(
@@ -31,9 +35,33 @@ def predict_first_deposit(
     """Score the customers who registered on ``scored_days``, beside whether they have ``converted``."""
     training = _examples(users.where(F.col("registered") < instant(learn_before)), deposits, window)
     scoring = _examples(users.where(on_days("registered", scored_days)), deposits, window)
+    training, (overall_rate,) = materialize_measured(training, "(count_if(converted) + 1) / (count(*) + 2)")
+    categories = CountVectorizer(inputCol="categories", outputCol="one_hot", vocabSize=2**31 - 1).fit(training)
+    assembler = VectorAssembler(inputCols=["one_hot", "affiliate_odds"], outputCol="features")
+    rated = with_affiliate_odds(training, scoring, overall_rate)
+    training, scoring = (assembler.transform(categories.transform(rows)) for rows in rated)
     return with_chance(training, scoring, "converted", "score").select("user_id", "converted", "score")
 
 
+def with_affiliate_odds(training: DataFrame, scoring: DataFrame, overall_rate: float) -> tuple[DataFrame, DataFrame]:
+    """Add the log odds that a training customer of the same ``affiliate`` converts, smoothed towards the overall rate.
+
+    A training row sees only the other folds, so that its own outcome does not leak into its feature.
+    """
+    cell = F.struct("affiliate", F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)).alias("fold"))
+    training = training.withColumn("cell", cell)
+    cells = materialize(training.groupBy("cell").agg(F.count("*").alias("seen"), F.count_if("converted").alias("won")))
+    counts = ("seen", "won")
+    whole = cells.groupBy("cell.affiliate").agg(*(F.sum(name).alias(name) for name in counts))
+    others = {name: F.sum(name).over(Window.partitionBy("cell.affiliate")) - F.col(name) for name in counts}
+    rate = (or_zero("won") + PRIOR_CUSTOMERS * overall_rate) / (or_zero("seen") + PRIOR_CUSTOMERS)
+
+    def rated(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+        return join_many_to_one(rows, totals, key, "left").withColumn("affiliate_odds", F.log(rate / (1 - rate)))
+
+    return rated(training, cells.withColumns(others), "cell"), rated(scoring, whole, "affiliate")
+
+
 def _examples(users: DataFrame, deposits: DataFrame, window: timedelta) -> DataFrame:
     paid = deposits.where(is_deposit()).select("user_id", "transaction_created")
     registered = F.col("registered")
@@ -41,8 +69,8 @@ def _examples(users: DataFrame, deposits: DataFrame, window: timedelta) -> DataF
         F.col("transaction_created").between(registered, registered + interval(window))
     )
     labelled = users.join(converts.selectExpr("user_id", "true AS paid").distinct(), "user_id", "left")
-    described = labelled.withColumn("age_decade", F.floor(whole_number(F.col("age")) / 10)).selectExpr(
-        "user_id", "paid IS TRUE AS converted", *(f"coalesce(string({name}), '') AS {name}" for name in CATEGORIES)
+    values = ", ".join(f"concat_ws('=', '{name}', string({name}))" for name in CATEGORIES)
+    # As a struct, the affiliate of customers without one matches in a join.
+    return labelled.withColumn("age_decade", F.floor(whole_number(F.col("age")) / 10)).selectExpr(
+        "user_id", "paid IS TRUE AS converted", f"array({values}) AS categories", "struct(aff) AS affiliate"
     )
-    hasher = FeatureHasher(inputCols=list(CATEGORIES), outputCol="features", numFeatures=HASH_BUCKETS)
-    return hasher.transform(described)

@@ -13,8 +13,9 @@ from brokerloom.sources.scratch import Scratch
 
 # The ridge penalty is worth this many rows, so it matters for rare categories and fades as data grows.
 PRIOR_STRENGTH = 4.0
-MAX_PASSES = 40
-TOLERANCE = 1e-4
+# Spark ML wants a number of passes. With this one, only the tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1
+TOLERANCE = 1e-7
 
 
 def with_chance(training: DataFrame, scoring: DataFrame, outcome: str, name: str) -> DataFrame:
@@ -25,9 +26,8 @@ def with_chance(training: DataFrame, scoring: DataFrame, outcome: str, name: str
     examples, count = materialize_counted(training.select("features", F.col(outcome).cast("double").alias("label")))
     if not count:
         return scoring.withColumn(name, F.lit(0.5))
-    learner = LogisticRegression(
-        family="binomial", regParam=PRIOR_STRENGTH / count, standardization=False, maxIter=MAX_PASSES, tol=TOLERANCE
-    )
+    learner = LogisticRegression(family="binomial", regParam=PRIOR_STRENGTH / count, standardization=False)
+    learner.setParams(maxIter=UNTIL_CONVERGED, tol=TOLERANCE)
     # A freshly fitted model holds on to the session through its training summary, and a session that has
     # observed a metric cannot be sent to executors. A saved model has no summary.
     with Scratch(training.sparkSession) as scratch:

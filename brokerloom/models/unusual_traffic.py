@@ -2,7 +2,8 @@
 
 Every signal is a share, so many events out of so many trials. It is compared with the share among the
 affiliates of the same programme and month in the manner of a funnel plot (Spiegelhalter, 2005): a gap counts
-for more the more trials back it, and for less the more the peers differ among themselves.
+for more the more trials back it, and for less the more the peers differ among themselves. A small programme
+borrows its norm from the whole month, so every share with a trial gets a score.
 """
 
 from __future__ import annotations
@@ -15,11 +16,12 @@ from brokerloom.functions.movements import is_deposit
 from brokerloom.functions.times import affiliate_month_of, in_affiliate_months, month_label
 from brokerloom.operators.columns import zero_if_null
 from brokerloom.operators.merging import top_per_key
+from brokerloom.operators.skew import broadcast_if_within
 from brokerloom.operators.totals import add_up
 from brokerloom.periods import DayRange
 from brokerloom.plans.affiliate_tables import current_directory, current_roi
 from brokerloom.plans.customers import account_links
-from brokerloom.session import materialize
+from brokerloom.session import materialize, materialize_counted
 
 # Each signal's events and trials.
 SIGNALS = {
@@ -31,13 +33,14 @@ SIGNALS = {
     "linked_customers": ("linked", "referred"),
     "depositors_without_trades": ("idle", "confirmed_ftd"),
 }
-MIN_TRIALS = 5
-MIN_PEERS = 5
-# No affiliate weighs more than this many trials in its peers' share, so the biggest cannot set the norm.
-MAX_WEIGHT = 100
+# A share of this many trials has half the say in its peers' norm that a share of countless trials has.
+PRIOR_TRIALS = 100
+# A programme's figures start from this many affiliates who are like all those of the month.
+PRIOR_PEERS = 20
+MAX_BROADCAST_PEER_GROUPS = 200_000
 FLAG_SCORE = 3.0
-# The distance between the quartiles of a standard normal variable.
-NORMAL_QUARTILE_RANGE = 1.349
+# The median distance of a standard normal variable from its mean.
+NORMAL_MEDIAN_DEVIATION = 0.6745
 
 
 def unusual_affiliate_months(
@@ -62,30 +65,35 @@ def unusual_affiliate_months(
 
 
 def score_signals(counts: DataFrame) -> DataFrame:
-    """Score each of ``SIGNALS`` that has enough trials and peers, for every month and affiliate."""
+    """Score each of ``SIGNALS`` that has a trial, for every month and affiliate."""
     cells = ", ".join(f"'{name}', {events}, {trials}" for name, (events, trials) in SIGNALS.items())
     shares = counts.selectExpr(
         *("month", "affiliate_id", "program", "manager_id"),
         f"stack({len(SIGNALS)}, {cells}) AS (signal, events, trials)",
     )
-    shares = shares.where(f"trials >= {MIN_TRIALS} AND events IS NOT NULL").selectExpr(
+    shares = shares.where("trials > 0 AND events IS NOT NULL").selectExpr(
         "*",
         "least(greatest(events / trials, 0), 1) AS share",
-        f"least(trials, {MAX_WEIGHT}) AS weight",
-        "struct(month, program, signal) AS peers",
-    )
-    shares = materialize(shares)
-    norms = shares.groupBy("peers").agg(
-        F.expr("sum(share * weight) / sum(weight) AS peer_share"), F.count("*").alias("size")
+        f"trials / (double(trials) + {PRIOR_TRIALS}) AS weight",
+        "struct(month, signal) AS field",
+        "struct(month, signal, program) AS peers",
     )
+    shares = _with_peer_figure(materialize(shares), "peer_share", "sum(share * weight) / sum(weight)")
     # The arcsine of a share's root has a variance of 1 / (4 trials), whatever the share.
-    gaps = shares.join(norms.where(f"size >= {MIN_PEERS}"), "peers").selectExpr(
-        "*", "2 * sqrt(trials) * (asin(sqrt(share)) - asin(sqrt(least(peer_share, 1)))) AS gap"
-    )
+    gaps = shares.selectExpr("*", "2 * sqrt(trials) * (asin(sqrt(share)) - asin(sqrt(least(peer_share, 1)))) AS gap")
     # An outlier pulls the peers' share towards itself, but it moves neither their median gap nor its spread.
-    quartiles = gaps.groupBy("peers").agg(F.percentile_approx("gap", [0.25, 0.5, 0.75]).alias("quartiles"))
-    spread = f"greatest((quartiles[2] - quartiles[0]) / {NORMAL_QUARTILE_RANGE}, 1)"
-    return gaps.join(quartiles, "peers").selectExpr("*", f"(gap - quartiles[1]) / {spread} AS score")
+    gaps = _with_peer_figure(gaps, "centre", "percentile_approx(gap, 0.5)")
+    gaps = _with_peer_figure(gaps, "deviation", "percentile_approx(abs(gap - centre), 0.5)")
+    return gaps.selectExpr("*", f"(gap - centre) / greatest(deviation / {NORMAL_MEDIAN_DEVIATION}, 1) AS score")
+
+
+def _with_peer_figure(rows: DataFrame, name: str, aggregate: str) -> DataFrame:
+    """Add an aggregate over each row's peers, shrunk towards the same aggregate over all programmes."""
+    own = rows.groupBy("field", "peers").agg(F.expr(f"{aggregate} AS own"), F.count("*").alias("size"))
+    both = own.join(rows.groupBy("field").agg(F.expr(f"{aggregate} AS overall")), "field")
+    blended = f"(size * own + {PRIOR_PEERS} * overall) / (size + {PRIOR_PEERS}) AS {name}"
+    figures, count = materialize_counted(both.selectExpr("peers", blended))
+    return rows.join(broadcast_if_within(figures, count, MAX_BROADCAST_PEER_GROUPS), "peers")
 
 
 def _customer_counts(books: Books, days: DayRange) -> list[DataFrame]:

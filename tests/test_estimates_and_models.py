@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 
-from brokerloom.models.unusual_traffic import unusual_affiliate_months
+from brokerloom.models import behaviour, conversion, learning
+from brokerloom.models.unusual_traffic import score_signals, unusual_affiliate_months
 from brokerloom.plans import estimates
 from brokerloom.queries import exports, models, reports, sql
 from brokerloom.queries.standard import AFFILIATE_MONTHS
@@ -153,7 +155,33 @@ def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir
     assert model(spark, empty_dir).count() == 0
 
 
-def test_clusters_are_tight_and_all_in_use(spark, large_dir):
+@pytest.mark.parametrize(
+    ("module", "model"), [(conversion, models.predict_first_deposit), (behaviour, models.predict_trader_churn)]
+)
+def test_fits_go_on_until_the_gradient_vanishes(spark, large_dir, monkeypatch, module, model):
+    def fitted_on_itself(training, _, outcome, name):
+        fitted = learning.with_chance(training, training, outcome, name)
+        rows = fitted.select(vector_to_array("features").alias("features"), outcome, name).toArrow().to_pandas()
+        features = np.column_stack([np.ones(len(rows)), np.stack(rows.features)])
+        # At the optimum, the penalty's pull balances the errors', which gives the coefficients back.
+        pull = features.T @ (rows[outcome] - rows[name]) / learning.PRIOR_STRENGTH
+        assert abs(pull[0]) < 0.01 and np.std(features @ pull - np.log(rows[name] / (1 - rows[name]))) < 0.02
+        return fitted
+
+    monkeypatch.setattr(module, "with_chance", fitted_on_itself)
+    model(spark, large_dir)
+
+
+def test_each_affiliate_has_a_rate_of_its_own_that_leaves_out_the_rows_own_outcome(spark):
+    rows = [*((n, 1, True) for n in range(50)), *((n, 2, False) for n in range(50, 100)), (100, 3, True)]
+    training = frame(spark, "user_id BIGINT, affiliate BIGINT, converted BOOLEAN", rows)
+    trained, scored = conversion.with_affiliate_odds(training, spark.range(1, 5).toDF("affiliate"), overall_rate=0.5)
+    assert tuples(trained.where("affiliate = 3"), "affiliate_odds") == [(0.0,)]
+    odds = [np.exp(value) for _, value in tuples(scored, "affiliate", "affiliate_odds")]
+    assert odds == pytest.approx([6, 1 / 6, 1.1, 1])
+
+
+def test_clusters_have_settled_and_are_tight_and_all_in_use(spark, large_dir):
     truth = """
         SELECT user_id, [ln(1 + count(*)), ln(1 + avg(total_investment)), avg((gross_pnl > 0)::INT),
                          avg(coalesce(leverage > 1, false)::INT)] AS habits
@@ -166,7 +194,7 @@ def test_clusters_are_tight_and_all_in_use(spark, large_dir):
     scaled = (habits - habits.mean(axis=0)) / habits.std(axis=0)
     distances = np.stack([((scaled - scaled[both.cluster_id == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(5)])
     assert set(both.cluster_id) == set(range(5))
-    assert (distances.argmin(axis=0) == both.cluster_id).mean() > 0.95
+    assert (distances.argmin(axis=0) == both.cluster_id).all()
     assert distances[both.cluster_id, np.arange(len(both))].sum() < 0.6 * (scaled**2).sum()
 
 
@@ -190,3 +218,18 @@ def test_planted_oddities_are_flagged_and_ordinary_affiliates_are_not(spark):
         (100, "unique_visitors", False),
         (101, "unique_visitors", True),
     ]
+
+
+@pytest.mark.parametrize("large_programme", [0, 60])
+def test_every_share_with_a_trial_is_scored_even_in_a_programme_of_four(spark, large_programme):
+    small = [("small", 900, 550), ("small", 1, 1), ("small", 1100, 650), ("small", 1_000_000, 6)]
+    rows = [*small, *(("large", 1000, 570 + number) for number in range(large_programme))]
+    counts = frame(spark, "program STRING, hits BIGINT, uniques BIGINT", rows).selectExpr(
+        "*",
+        "'2025-01' AS month",
+        *(f"0L AS {name}" for name in ("affiliate_id", "manager_id", "referred", "confirmed_ftd", "linked", "idle")),
+        *(f"bigint(NULL) AS {name}" for name in ("registrations", "ftd")),
+    )
+    scores = score_signals(counts).where("score IS NOT NULL")
+    assert scores.count() == len(rows)
+    assert tuples(scores.where("abs(score) >= 3"), "hits") == [(1_000_000,)]
