@@ -176,9 +176,9 @@ def test_after_a_reset_by_another_run_the_same_batches_load_again(spark, warehou
 @pytest.fixture
 def august(spark, tmp_path, warehouse):
     """A refreshed trades table with position n on day n of August, and one without a time."""
-    lines = (f"{day},1,2024-08-{day:02d} 12:00:00" for day in range(1, 32))
+    lines = ["Position ID,User ID,Position created", *(f"{day},1,2024-08-{day:02d} 12:00:00" for day in range(1, 32))]
     land(tmp_path / "first", "users", "2024-08-01", "ID\n1")
-    land(tmp_path / "first", "trades", "2024-08-01", "\n".join(["Position ID,User ID,Position created", *lines, "99,1,"]))
+    land(tmp_path / "first", "trades", "2024-08-01", "\n".join([*lines, "99,1,"]))
     return full_refresh(spark, str(tmp_path / "first"), warehouse.root, AUGUST_1, AUGUST_31).table("trades")
 
 

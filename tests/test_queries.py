@@ -107,5 +107,6 @@ def test_the_tally_of_download_chunks_is_stored(spark, sample_dir, tmp_path, mon
     monkeypatch.setattr(standard, "work_folder", lambda *_: str(tmp_path))
     exports.export_chunk_coverage(spark, sample_dir)
     statuses = Counter(run_sql(sample_dir, sql.statement("export_chunk_coverage"))["status"].to_pylist())
-    wanted = {"expected_chunks": statuses.total()} | {f"{name}_chunks": statuses[name] for name in ("data", "empty", "failed")}
+    statuses["expected"] = statuses.total()
+    wanted = {f"{name}_chunks": statuses[name] for name in ("expected", "data", "empty", "failed")}
     assert Warehouse(spark, tmp_path).report("chunk_tally").read().first().asDict() == wanted
