@@ -46,7 +46,7 @@ QUALIFY rank <= 20
 UNIGRAM_SCORES = f"""
 WITH lowered AS (
     SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text,
-           flatten([[ascii(digit)::BIGINT >> shift & 1 FOR shift IN range(8)] FOR digit IN split(doc_id::TEXT, '')]) AS bits
+           flatten([[ascii(digit)::BIGINT >> n & 1 FOR n IN range(8)] FOR digit IN split(doc_id::TEXT, '')]) AS bits
     FROM documents
 ), texts AS MATERIALIZED (
     -- CRC-32, bit by bit. A space stands for the end token, since no word holds one.
@@ -102,7 +102,8 @@ WITH texts AS MATERIALIZED (
     FROM (SELECT row_no, unnest(range(place, place + 8)) AS word FROM repeats) GROUP BY row_no
 )
 SELECT doc_id, len(words) AS n_words, coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars,
-       len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+       len(regexp_extract_all(content, '[#*$%&|<>]')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines,
        coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (row_no)
 """

@@ -21,7 +21,8 @@ def test_the_exact_columns_agree_with_sql(spark, request, name, dataset):
     assert_same_table(found.select(exact), wanted.select(exact))
     for column in set(wanted.column_names) - set(exact):
         order = [(key, "ascending") for key in (*exact, column)]
-        assert found.sort_by(order)[column].to_pylist() == pytest.approx(wanted.sort_by(order)[column].to_pylist(), 1e-9)
+        ours, theirs = (table.sort_by(order)[column].to_pylist() for table in (found, wanted))
+        assert ours == pytest.approx(theirs, rel=1e-9)
 
 
 @pytest.mark.parametrize("name", WITH_SQL + OTHERS)

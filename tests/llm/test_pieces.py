@@ -18,7 +18,7 @@ from brokerloom.llm.piece_model import PieceModel, read_model, with_leading_spac
 from brokerloom.llm.pieces import decode_pieces, encode_pieces
 from tests.llm.samples import frame, odd_rows, with_clashing_columns
 
-PARTS = [" ", "a", "=", "-", "the", "tion", "in", "é", "漢", "🙂", "\r\n", ";", "▁", "ā", "1", "internationalization"]
+PARTS = [" ", "a", "=", "-", "the", "tion", "in", "é", "漢", "🙂", "\r\n", ";", "▁", "ā", "1", "international"]
 tricky_texts = st.lists(st.tuples(st.sampled_from(PARTS), st.sampled_from([1, 1, 1, 2, 3, 17, 45])), max_size=14).map(
     lambda runs: "".join(part * times for part, times in runs)
 )

@@ -21,7 +21,8 @@ def test_the_score_is_the_mean_log_ratio_over_words_and_pairs(spark):
         return math.log((trusted + buckets * raw_share) / (3 + buckets) / raw_share)
 
     wanted = {1: (log_ratio(1, 2) + 2 * log_ratio(1, 1)) / 3, 2: (log_ratio(1, 2) + 2 * log_ratio(0, 1)) / 3}
-    assert dict(apply_quality_rules(docs, model).select("doc_id", "log_ratio").collect()) == pytest.approx(wanted, abs=1e-6)
+    found = dict(apply_quality_rules(docs, model).select("doc_id", "log_ratio").collect())
+    assert found == pytest.approx(wanted, abs=1e-6)
 
 
 def test_without_trusted_text_only_the_base_rules_reject(spark):

@@ -53,8 +53,8 @@ def test_buckets_are_bounded_and_make_up_the_suffix_array(text, bucket_size):
 def test_only_strings_of_the_full_length_inside_documents_count(spark):
     rng = random.Random(1)
     exact, short, split = ("".join(rng.choices("abcdefgh", k=length)) for length in (200, 199, 300))
-    texts = [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", split, split[:150], split[150:], "y" * 200, "z" * 201]
-    rows = [*odd_rows(), *enumerate(texts, start=20)]
+    texts = [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", split, split[:150], split[150:]]
+    rows = [*odd_rows(), *enumerate([*texts, "y" * 200, "z" * 201], start=20)]
     found = marked(spark, rows, 200)
     assert found == brute_force(rows, 200)
     spans = {doc_id: spans for doc_id, spans, _ in found}
