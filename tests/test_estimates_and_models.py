@@ -232,4 +232,4 @@ def test_every_share_with_a_trial_is_scored_even_in_a_programme_of_four(spark, l
     )
     scores = score_signals(counts).where("score IS NOT NULL")
     assert scores.count() == len(rows)
-    assert tuples(scores.where("abs(score) >= 3"), "hits") == [(1_000_000,)]
+    assert tuples(scores.where("abs(score) >= 3"), "trials") == [(1_000_000,)]
