@@ -2,11 +2,12 @@
 
 1. Documents with the same set of n-grams become one *node*, so exact copies never form pairs.
 2. Nodes are shuffled on their band hashes. Two that share a bucket are candidates.
-3. Nodes that share buckets are gathered into *chunks* of bounded size. Two chunks with a bucket in common form
-   a *tile*, and a node goes only to the tiles in which it has a candidate.
-4. A task verifies a tile's candidates on their full n-gram sets. It reports link counts and a spanning forest,
-   so a large group of near copies is spread over many tasks and its pairs are never written out.
-5. The connected components of these forests are the classes.
+3. Nodes that share buckets are gathered into *chunks* of bounded size.
+4. In a group that fills several chunks, the nodes very close to its majority text form a *core*. Jaccard distance
+   obeys the triangle inequality, so these are all linked, and are never compared with each other.
+5. Any other two chunks with a bucket in common form a *tile*. A task verifies a tile's candidates on their full
+   n-gram sets, and reports link counts and a spanning forest instead of pairs.
+6. The connected components of the cores and forests are the classes.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from brokerloom.sources.scratch import Scratch
 CHUNK_NODES = 512
 CHUNK_GRAMS = 2**19
 GRAMS_AT_ONCE = 2**12
+LINKS = "node BIGINT, root BIGINT, n_links BIGINT"
 
 
 class Banding(NamedTuple):
@@ -70,16 +72,17 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     A text with fewer words than an n-gram is one n-gram. A null or wordless text links to nothing. Repeated rows are
     copies of each other. A null ``doc_id`` is passed on, and names a class only if all its ids are null.
     """
-    return _classify(docs, similarity).select("doc_id", "class_id", "class_size", "n_links")
+    return _classify(docs, similarity, count_links=True).select("doc_id", "class_id", "class_size", "n_links")
 
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the ``jaccard_classes``, one row of ``docs`` with the smallest id. A repeated row stays once."""
-    leaders = _classify(docs, similarity).where("leads").select(*KEY)
+    leaders = _classify(docs, similarity, count_links=False).where("leads").select(*KEY)
     return one_per_key(keyed_rows(docs)).join(leaders, KEY, "left_semi").select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row with its class. Without ``count_links``, cores may be wider and ``n_links`` means nothing."""
     texts = docs.select(*row_key(), F.col("doc_id").cast("long"), "text")
     sign = partial(_sign, gram_words=similarity.gram_words, banding=similarity.banding())
     signature = "key_id BIGINT, key_hash BIGINT, doc_id BIGINT, digest BINARY, n_grams BIGINT, buckets ARRAY<BIGINT>"
@@ -92,16 +95,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = sets.agg(F.count("*").alias("copies"), F.min(member).alias("first"), *same)
         nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), scratch)
 
-        placed = store(_place_in_tiles(nodes, scratch), scratch)
-        wanted = nodes.join(placed, "node").select("first.*", "node", "copies", "buckets", "chunk", "partners")
-        keys = broadcast_if_small(store(wanted.select(*KEY), scratch))
-        with_text = one_per_key(keyed_rows(texts).join(keys, KEY, "left_semi")).join(wanted, KEY)
-        partner = F.explode("partners").alias("partner")
-        dealt = with_text.select("node", "copies", "buckets", "row.text", "chunk", partner)
-        dealt = dealt.withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
-        links = "node BIGINT, root BIGINT, n_links BIGINT"
-        found = store(dealt.groupBy("low", "high").applyInArrow(lambda tile: _verify(tile, similarity), links), scratch)
-
+        found = store(_find_links(nodes, texts, similarity, count_links, scratch), scratch)
         components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         linked = nodes.drop("buckets").join(components, "node", "left").join(degrees, "node", "left")
@@ -118,8 +112,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return everyone.withColumns({"class_id": F.col("leader.doc_id"), "leads": member.eqNullSafe(F.col("leader"))})
 
 
-def _place_in_tiles(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each node that has a candidate, with its ``chunk`` and the ``partners``, the chunks that its buckets reach."""
+def _find_links(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool, scratch: Scratch
+) -> DataFrame:
+    """Rows that tie a ``node`` to a ``root`` of its class. A node's ``n_links`` add up to its links to other nodes."""
     entries = nodes.select("node", "n_grams", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("family"))
     shared = store(buckets.where("size > 1").drop("size"), scratch)
@@ -127,15 +123,47 @@ def _place_in_tiles(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
     # Any assignment to chunks is correct. Following the smallest bucket mate keeps most candidates in one chunk.
     families = store(entries.groupBy("node", "n_grams").agg(F.min("family").alias("family")), scratch)
+    wanted = nodes.join(families, "node", "left_semi").select("first.*", "node", "copies", "buckets")
+    keys = broadcast_if_small(store(wanted.select(*KEY), scratch))
+    candidates = one_per_key(keyed_rows(texts).join(keys, KEY, "left_semi")).join(wanted, KEY)
+    candidates = store(candidates.select("node", "copies", "buckets", "row.text"), scratch)
+
+    def find_core(chunk: pa.Table) -> pa.Table:
+        return _find_core(chunk, similarity, count_links)
+
+    crowded = candidates.join(_in_chunks(families, scratch).where("n_chunks > 1"), "node")
+    cores = store(crowded.groupBy("chunk").applyInArrow(find_core, "node BIGINT, copies BIGINT, core BIGINT"), scratch)
+    totals = store(cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("size")), scratch)
+    in_cores = cores.join(totals, "core").selectExpr("node", "root", "size - copies AS n_links")
+
+    regrouped = families.join(cores, "node", "left").withColumn("family", F.coalesce("core", "family"))
+    chunks = _in_chunks(store(regrouped, scratch), scratch).select("node", "chunk", "core")
+    dealt = candidates.join(_partners(entries.select("node", "bucket").join(chunks, "node"), scratch), "node")
+    tiles = dealt.withColumns({"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")})
+    in_tiles = tiles.groupBy("low", "high").applyInArrow(lambda tile: _verify(tile, similarity), LINKS)
+    return in_cores.unionByName(in_tiles)
+
+
+def _in_chunks(families: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add each node's ``chunk``, and the ``n_chunks`` of its family."""
     needed = F.ceil(F.greatest(F.count("*") / CHUNK_NODES, F.sum("n_grams") / CHUNK_GRAMS))
     sizes = store(families.groupBy("family").agg(needed.alias("n_chunks")), scratch)
-    chunk = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_chunks")).alias("chunk")
-    chunks = families.join(sizes, "family").select("node", chunk)
-    entries = store(entries.select("node", "bucket").join(chunks, "node"), scratch)
+    chunk = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_chunks"))
+    return families.join(sizes, "family").withColumn("chunk", chunk)
 
-    reach = store(entries.groupBy("bucket").agg(F.collect_set("chunk").alias("partners")), scratch)
-    partners = F.array_distinct(F.flatten(F.collect_list("partners"))).alias("partners")
-    return entries.join(reach, "bucket").groupBy("node", "chunk").agg(partners)
+
+def _partners(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with its ``chunk``, once for every ``partner``: a chunk in its buckets but not in its core."""
+    entries = store(entries, scratch)
+    present = entries.select("bucket", "core", "chunk").distinct()
+    cores = F.collect_set(F.struct("core")).alias("cores")
+    by_bucket = present.groupBy("bucket").agg(cores, F.collect_list(F.struct("chunk", "core")).alias("chunks"))
+    others = F.filter("chunks", lambda other: ~(other["core"] == F.col("core")).eqNullSafe(True))["chunk"]
+    cell = F.struct("bucket", "core").alias("cell")
+    reach = by_bucket.select("bucket", "chunks", F.inline("cores")).select(cell, others.alias("partners"))
+    reaching = entries.select("node", "chunk", cell).join(store(reach, scratch), "cell")
+    partners = reaching.groupBy("node", "chunk").agg(F.flatten(F.collect_list("partners")).alias("partners"))
+    return partners.select("node", "chunk", F.explode(F.array_distinct("partners")).alias("partner"))
 
 
 def gram_sets(texts: pa.Array, gram_words: int) -> Iterator[np.ndarray]:
@@ -170,6 +198,24 @@ def _sign(batches: Iterable[pa.RecordBatch], gram_words: int, banding: Banding)
         yield pa.record_batch({name: batch[name] for name in (*KEY, "doc_id")} | signature)
 
 
+def _find_core(chunk: pa.Table, similarity: Similarity, count_links: bool) -> pa.Table:
+    """The nodes close to the n-grams that most of a chunk has. Chunks that agree on these share one core.
+
+    Nodes within half the allowed distance are linked to each other. Where links are not counted, it is enough that
+    a node is surely linked to one of these.
+    """
+    sets = list(gram_sets(chunk["text"].combine_chunks(), similarity.gram_words))
+    sizes = np.array(list(map(len, sets)))
+    grams, found, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    in_majority = 2 * counts > len(sets)
+    common = np.add.reduceat(in_majority[found], offsets_of(sizes)[:-1])
+    # The margin leaves pairs at the very threshold to the exact comparison.
+    distances, allowed = 1 - common / (sizes + in_majority.sum() - common), 1 - similarity.threshold - 1e-9
+    radius = allowed / 2 if count_links else allowed - distances.min()
+    core = np.full(len(sets), xxhash.xxh3_64_intdigest(grams[in_majority]), np.uint64).view(np.int64)
+    return chunk.select(["node", "copies"]).append_column("core", pa.array(core)).filter(distances <= radius)
+
+
 def _verify(tile: pa.Table, similarity: Similarity) -> pa.Table:
     """Each linked node of a tile, with the documents that it links to and the root of its component in the tile."""
     nodes, copies, chunks, partners = (tile[name].to_numpy() for name in ("node", "copies", "chunk", "partner"))

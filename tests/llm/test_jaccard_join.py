@@ -70,7 +70,16 @@ def test_the_sample_corpus_agrees_with_brute_force(spark, sample_dir):
     assert bag(queries.near_duplicate_classes(spark, sample_dir)) == brute_force(rows)
 
 
-def test_one_row_of_each_class_stays_with_all_its_columns(spark):
+def test_a_tight_group_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_verify", None)
+    rng = random.Random(3)
+    original = prose(rng, 300)
+    rows = [(doc_id, with_words(rng, original, [f"edit{doc_id}"])) for doc_id in range(3000)]
+    assert bag(jaccard_classes(frame(spark, rows)), "class_id", "class_size", "n_links") == {(0, 3000, 2999): 3000}
+
+
+def test_one_row_of_each_class_stays_with_all_its_columns(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "CHUNK_NODES", 15)
     rows = crowded_rows()
     docs = with_clashing_columns(frame(spark, rows))
     kept = keep_one_per_class(docs)
