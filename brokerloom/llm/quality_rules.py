@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from brokerloom.llm.corpus import WORD, let, words_of
 
 BUCKETS = 2**15
+PRIOR_COUNT = 10
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -33,8 +34,9 @@ class LikelihoodRatio(NamedTuple):
 def fit_likelihood_ratio(docs: DataFrame, trusted: Column, buckets: int = BUCKETS) -> LikelihoodRatio:
     """Count the n-grams of all ``docs``, and of those that are ``trusted``, in one pass.
 
-    The raw counts get one added. The trusted ones get as much added in all, but in the raw proportions, so that
-    scarce evidence pulls a ratio towards 1. Without trusted text, all ratios are 1 and the model rejects nothing.
+    The raw counts get one added. A bucket's trusted count, and the count that its raw share would lead one to expect,
+    both get ``PRIOR_COUNT`` added, so that scarce evidence pulls their ratio towards 1. Without trusted text, all
+    ratios are 1 and the model rejects nothing.
     """
     hashed = _gram_buckets(words_of(F.col("text")), buckets)
     grams = docs.select(trusted.alias("trusted"), "text").select("trusted", F.explode(hashed).alias("bucket"))
@@ -42,18 +44,17 @@ def fit_likelihood_ratio(docs: DataFrame, trusted: Column, buckets: int = BUCKET
     for bucket, n_raw, n_trusted in grams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect():
         raw[bucket], target[bucket] = n_raw + 1, n_trusted
 
-    raw_total, target_total = sum(raw), sum(target) + buckets
-    raw_shares = [count / raw_total for count in raw]
-    ratios = [(count / share + buckets) / target_total for count, share in zip(target, raw_shares)]
-    log_ratios = [math.log(ratio) for ratio in ratios]
-    trusted_shares = [share * ratio for share, ratio in zip(raw_shares, ratios)]
-
     def mean(shares: list[float], values: list[float]) -> float:
-        return math.fsum(share * value for share, value in zip(shares, values))
+        return math.fsum(share * value for share, value in zip(shares, values)) / math.fsum(shares)
 
+    trusted_part = sum(target) / sum(raw)
+    ratios = [(seen + PRIOR_COUNT) / (count * trusted_part + PRIOR_COUNT) for seen, count in zip(target, raw)]
+    scale = mean(raw, ratios)
+    log_ratios = [math.log(ratio / scale) for ratio in ratios]
+    trusted_shares = [count * ratio for count, ratio in zip(raw, ratios)]
     trusted_mean = mean(trusted_shares, log_ratios)
     variance = mean(trusted_shares, [(value - trusted_mean) ** 2 for value in log_ratios])
-    return LikelihoodRatio(log_ratios, mean(raw_shares, log_ratios), math.sqrt(variance))
+    return LikelihoodRatio(log_ratios, mean(raw, log_ratios), math.sqrt(variance))
 
 
 def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, tolerance: float = 3.0) -> DataFrame:

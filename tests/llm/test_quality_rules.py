@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from brokerloom.llm import queries
 from brokerloom.llm.corpus import read_table
-from brokerloom.llm.quality_rules import apply_quality_rules, fit_likelihood_ratio
+from brokerloom.llm.quality_rules import PRIOR_COUNT, apply_quality_rules, fit_likelihood_ratio
 from tests.llm.samples import bag, frame, odd_rows, with_clashing_columns
 
 
@@ -16,9 +16,12 @@ def test_the_score_is_the_mean_log_ratio_over_words_and_pairs(spark):
     docs, buckets = frame(spark, [(1, "a b"), (2, "a c")]), 1000
     model = fit_likelihood_ratio(docs, F.col("doc_id") == 1, buckets)
 
+    def ratio(trusted: int, raw: int) -> float:
+        return (trusted + PRIOR_COUNT) / (3 * (raw + 1) / (6 + buckets) + PRIOR_COUNT)
+
     def log_ratio(trusted: int, raw: int) -> float:
-        raw_share = (raw + 1) / (6 + buckets)
-        return math.log((trusted + buckets * raw_share) / (3 + buckets) / raw_share)
+        counts = [(1, 2), (1, 1), (1, 1), (0, 1), (0, 1), *[(0, 0)] * (buckets - 5)]
+        return math.log(ratio(trusted, raw) / sum(ratio(t, r) * (r + 1) / (6 + buckets) for t, r in counts))
 
     wanted = {1: (log_ratio(1, 2) + 2 * log_ratio(1, 1)) / 3, 2: (log_ratio(1, 2) + 2 * log_ratio(0, 1)) / 3}
     found = dict(apply_quality_rules(docs, model).select("doc_id", "log_ratio").collect())
