@@ -82,8 +82,11 @@ class Slices:
         """
         if not self._most_cuts:
             return self._windowed(rows, self._keys, measures)
-        sliced = self._with_slice(rows)
-        local = self._windowed(sliced.drop("_key", "_is_cut"), [*self._keys, "_slice"], measures)
+        slice_keys = [*self._keys, "_slice"]
+        shuffled = self._with_slice(rows).repartition(*slice_keys)
+        # Behind a generator, neither use below can prune or filter the shuffle, so both read the same one.
+        sliced = shuffled.select(*slice_keys, F.inline(F.array(F.struct(*shuffled.drop(*slice_keys).columns))))
+        local = self._windowed(sliced.drop("_key", "_is_cut"), slice_keys, measures)
         # One row per slice of a cut key, so about twice MAX_SLICES at most.
         carry = F.broadcast(self._carried(sliced.where("_is_cut"), measures))
         both = local.withColumn("_key", F.struct(*self._keys)).join(carry, ["_key", "_slice"], "left")
@@ -112,10 +115,9 @@ class Slices:
         so_far = Window.partitionBy(*keys).orderBy(*self._order)
         return rows.withColumns({name: m.aggregate(m.value).over(so_far) for name, m in measures.items()})
 
-    @staticmethod
-    def _carried(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
+    def _carried(self, sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
         """For each slice, the aggregates over all earlier slices of its key."""
-        slices = sliced.groupBy("_key", "_slice")
+        slices = sliced.groupBy(*self._keys, "_key", "_slice")
         totals = slices.agg(*(m.aggregate(m.value).alias(name) for name, m in measures.items()))
         earlier = Window.partitionBy("_key").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carried = F.struct(*(m.aggregate(name).over(earlier).alias(name) for name, m in measures.items()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -43,17 +45,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a temporary folder that goes when Python exits.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
         if not shared and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="brokerloom-"))
+        context.setCheckpointDir(shared or _temporary_folder())
     return context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="brokerloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path on shared storage that nothing has used yet."""
     return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -79,6 +79,13 @@ class OwnedFolders(Folder):
         self._made.add(name)
         return name
 
+    def name_inside(self, own: str, child: str) -> str:
+        """The name of a folder inside one that this object handed out, which can then be removed by itself."""
+        if own not in self._made:
+            raise ValueError(f"{self / own} was not made here")
+        self._made.add(name := f"{own}/{child}")
+        return name
+
     def remove_own(self, keep: set[str]) -> None:
         """Remove the subfolders that this object handed out, except those named in ``keep``."""
         for name in self._made - keep:

@@ -7,9 +7,9 @@ new ones. So every load writes folders of its own, and counts only once its rece
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +36,8 @@ FOLDER_DAYS_SETTING = "spark.brokerloom.folderDays"
 FOLDER_DAYS = 7
 # Days are numbered from a Thursday. Counted from this one, weeks start on Mondays.
 FIRST_MONDAY = 4
+PERIOD, NO_PERIOD = "_period", "none"
+ROW_COUNT = "count(*) AS rows"
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
@@ -162,8 +164,9 @@ class Table:
         return [self._folder / name for name in written if name not in live and self._folder.has(name)]
 
     def discard_superseded(self) -> None:
-        """Free the loads of this object that failed or have wholly left the table. Other runs' files are left alone."""
-        self._folder.remove_own(keep={part.location.partition("/")[0] for part in self.parts()})
+        """Free the replaced and failed folders that this object wrote. Files of other runs are left alone."""
+        live = {part.location for part in self.parts()}
+        self._folder.remove_own(keep=live | {location.partition("/")[0] for location in live})
 
     def _scoped(self, load_id: str) -> str:
         return f"{self.generation}/{load_id}"
@@ -200,28 +203,34 @@ class Table:
         return Load(scoped, count, parts, total, columns.jsonValue(), replaces, versions=versions)
 
     def _write_files(self, rows: DataFrame, pending: bool) -> tuple[int, list[Part]]:
-        name, written, metrics = self._folder.new_name(), Observation(), ["count(*) AS rows"]
-        by_period = bool(self.dated_by) and not pending
-        span = int(self.spark.conf.get(FOLDER_DAYS_SETTING, str(FOLDER_DAYS)))
-        if self.dated_by:
-            rows, day = rows.withColumn(DAY_COLUMN, day_of(self.dated_by)), f"unix_date({DAY_COLUMN})"
-            metrics += [f"collect_set({day}) AS days", f"count_if({day} IS NULL) > 0 AS has_undated"]
-            if by_period:
-                period = F.expr(f"coalesce(string(floor(({day} - {FIRST_MONDAY}) / {span})), 'none')")
-                # Rebalancing gathers each period, merges small ones and splits a busy one over many tasks.
-                rows = rows.withColumn("_period", period).hint("rebalance", "_period")
-            rows = rows.sortWithinPartitions(*["_period"] * by_period, DAY_COLUMN)
-        writer = rows.observe(written, *map(F.expr, metrics)).write.partitionBy(["_period"] * by_period)
-        writer.parquet(self._folder / name, compression="snappy")
-
-        count, days, has_undated = (written.get.get(metric) for metric in ("rows", "days", "has_undated"))
-        if not count or not self.dated_by:
+        name = self._folder.new_name()
+        if not self.dated_by:
+            (count,) = self._save(rows, name, [ROW_COUNT])
             return count, [Part(name, is_pending=pending)] if count else []
+
+        rows, day = rows.withColumn(DAY_COLUMN, day_of(self.dated_by)), f"unix_date({DAY_COLUMN})"
+        metrics = [ROW_COUNT, f"collect_set({day}) AS days", f"count_if({day} IS NULL) > 0 AS has_undated"]
         if pending:
-            return count, [_dated_part(name, days, has_undated, is_pending=True)]
-        periods = groupby(sorted(days), key=lambda day: (day - FIRST_MONDAY) // span)
-        parts = [_dated_part(f"{name}/_period={number}", list(own), has_undated=False) for number, own in periods]
-        return count, parts + [_dated_part(f"{name}/_period=none", [], has_undated=True)] * has_undated
+            count, days, has_undated = self._save(rows.sortWithinPartitions(DAY_COLUMN), name, metrics)
+            return count, [_dated_part(name, days, has_undated, is_pending=True)] if count else []
+
+        span = int(self.spark.conf.get(FOLDER_DAYS_SETTING, str(FOLDER_DAYS)))
+        period = F.expr(f"coalesce(string(floor(({day} - {FIRST_MONDAY}) / {span})), '{NO_PERIOD}')")
+        # Rebalancing gathers each period, merges small ones and splits a busy one over many tasks.
+        rows = rows.withColumn(PERIOD, period).hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, DAY_COLUMN)
+        count, days, has_undated = self._save(rows, name, metrics, folders=[PERIOD])
+        periods = defaultdict(list, {NO_PERIOD: []} if has_undated else {})
+        for number in days:
+            periods[(number - FIRST_MONDAY) // span].append(number)
+        folders = {self._folder.name_inside(name, f"{PERIOD}={label}"): own for label, own in periods.items()}
+        return count, [_dated_part(folder, own, has_undated=not own) for folder, own in sorted(folders.items())]
+
+    def _save(self, rows: DataFrame, name: str, metrics: Sequence[str], folders: Sequence[str] = ()) -> list:
+        """Write a new folder, and work out SQL aggregates over its rows in the same pass."""
+        written = Observation()
+        writer = rows.observe(written, *map(F.expr, metrics)).write.partitionBy(list(folders))
+        writer.parquet(self._folder / name, compression="snappy")
+        return list(written.get.values())
 
     def _record(self, load: Load) -> Load:
         self._receipts.record(load)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brokerloom.session import concurrently
 from brokerloom.sources.files import Folder
@@ -31,18 +30,18 @@ def replay(job: StreamJob, *tables: DataFrame, portions: int = 3) -> DataFrame:
 
 
 class _Feed:
-    """A table written out as files, which are moved by portions into the folder that ``stream`` watches."""
+    """A table written out in a folder per portion. These are moved into the folder that ``stream`` watches."""
 
     def __init__(self, rows: DataFrame, folder: str, portions: int):
         spark = rows.sparkSession
         self._waiting, self._inbox = Folder(spark, f"{folder}/waiting"), Folder(spark, f"{folder}/inbox")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / portions)).parquet(self._waiting.path)
-        names = self._waiting.names()
-        bounds = [len(names) * portion // portions for portion in range(portions + 1)]
-        self._portions = [names[first:last] for first, last in pairwise(bounds)]
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        cuts = placed.approxQuantile("_place", [number / portions for number in range(1, portions)], 0.01)
+        portion = sum(((F.col("_place") > cut).cast("int") for cut in cuts), F.lit(0))
+        placed.withColumn("portion", portion).drop("_place").write.partitionBy("portion").parquet(self._waiting.path)
         self._inbox.create()
-        self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox.path)
+        self.stream = spark.readStream.schema(rows.schema).parquet(self._inbox / "*")
 
     def deliver(self, portion: int) -> None:
-        for name in self._portions[portion]:
-            self._waiting.move(name, self._inbox / name)
+        if self._waiting.has(name := f"portion={portion}"):
+            self._waiting.move(name, self._inbox / str(portion))

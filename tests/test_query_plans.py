@@ -33,7 +33,6 @@ OVER_THE_FACTS = [
     segments.segment_changes,
     segments.segment_sizes_daily,
 ]
-WITH_RUNNING_TOTALS = [reports.trading_after_deposit, reports.user_running_ledger, reports.withdrawals_without_trading]
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -54,9 +53,11 @@ def test_trades_are_scanned_once_with_no_python_forced_broadcast_or_single_task(
 
 
 @pytest.mark.parametrize("query", OVER_THE_FACTS)
-def test_the_routes_for_hot_keys_scan_trades_again_only_for_a_carry(spark, sample_dir, as_if_large, query):
-    plan = plan_of(query(spark, sample_dir))
-    assert plan.count("trades.parquet") <= (2 if query in WITH_RUNNING_TOTALS else 1)
+def test_the_routes_for_hot_keys_scan_trades_once_too(spark, sample_dir, as_if_large, query):
+    rows = query(spark, sample_dir)
+    rows.collect()
+    plan = plan_of(rows).partition("== Initial Plan ==")[0]
+    assert plan.count("trades.parquet") <= 1
     assert not re.search("Python|NestedLoop|Cartesian|SinglePartition", plan)
 
 
