@@ -31,7 +31,7 @@ from brokerloom.sources.scratch import Scratch
 
 CHUNK_NODES = 512
 CHUNK_GRAMS = 2**19
-GRAMS_AT_ONCE = 2**12
+MATRIX_CELLS = 2**22
 LINKS = "node BIGINT, root BIGINT, n_links BIGINT"
 
 
@@ -241,10 +241,10 @@ def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     """The n-grams that any two different sets have in common, from products of their incidence matrix."""
     owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     _, grams, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts[grams] > 1
-    owners, (slabs, columns) = owners[shared], np.divmod(np.cumsum(counts > 1)[grams[shared]] - 1, GRAMS_AT_ONCE)
+    shared, width = counts[grams] > 1, MATRIX_CELLS // len(sets)
+    owners, (slabs, columns) = owners[shared], np.divmod(np.cumsum(counts > 1)[grams[shared]] - 1, width)
     common = np.zeros((len(sets), len(sets)))
-    for slab in range(math.ceil(np.count_nonzero(counts > 1) / GRAMS_AT_ONCE)):
+    for slab in range(math.ceil(np.count_nonzero(counts > 1) / width)):
         inside = slabs == slab
         incidence = np.zeros((len(sets), columns[inside].max() + 1), np.float32)
         incidence[owners[inside], columns[inside]] = 1
