@@ -10,9 +10,12 @@ from each state at its start to each state at its end, and matrices combine by t
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial, reduce
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +33,12 @@ class Chunk(NamedTuple):
     stop: int
 
 
+class _Arrival(NamedTuple):
+    span: Span
+    piece: str
+    weights: np.ndarray
+
+
 def cut_chunks(text: str, chunk_chars: int, margin: int) -> Iterator[Chunk]:
     """Cut a whole text at fixed distances, inside words or not. ``margin`` is the length of the longest piece."""
     text = " " + text.replace(SPACE_MARK, " ")
@@ -47,53 +56,65 @@ class Lattice:
 
     def __init__(self, model: PieceModel, chunk: Chunk):
         self._model, self._text = model, chunk.text
-        self._encode = cache(model.encode_one)
+        # Only repetitive text has long stretches without a barrier, and there the same questions come up again.
+        self._lengths_at = cache(partial(_piece_lengths, model))
+        self._stay_apart = cache(partial(_stay_apart, model))
         self._entries, self._exits = self._covering(chunk.start), self._covering(chunk.stop)
         inside = range(chunk.start + 1, chunk.stop)
         first = next(filter(self._is_barrier, inside), chunk.stop)
         last = next(filter(self._is_barrier, range(chunk.stop - 1, first, -1)), first)
         self._body = (first, last) if first < last else None
-        places = [*range(inside.start, first), *range(last, inside.stop)]
-        inner = [span for place in places for span in self._starting_at(place) if span[1] <= chunk.stop]
-        self._spans = sorted({*self._entries, *inner, *filter(None, [self._body]), *self._exits})
+        self._outside_body = range(inside.start, first), range(last, inside.stop)
 
     def transfer_matrix(self) -> np.ndarray:
-        best = self._best_weights(np.where(np.eye(len(self._entries)), 0.0, -np.inf))
-        return np.column_stack([best.get(span, (np.full(len(self._entries), -np.inf),))[0] for span in self._exits])
+        columns = dict.fromkeys(self._exits, np.full(len(self._entries), -np.inf))
+        for span, weights, _ in self._sweep(np.where(np.eye(len(self._entries)), 0.0, -np.inf)):
+            if span in columns:
+                columns[span] = weights
+        return np.column_stack(list(columns.values()))
 
     def backtrace(self, entry: int, leaving: int) -> tuple[list[int], str, list[int]]:
         """The ids before the body, the body's text and the ids after it, from a state up to but without another."""
-        best = self._best_weights(np.where(np.arange(len(self._entries)) == entry, 0.0, -np.inf)[:, None])
+        from_entry = np.where(np.arange(len(self._entries)) == entry, 0.0, -np.inf)[:, None]
+        previous = {span: source for span, _, source in self._sweep(from_entry)}
         path, span = [], self._exits[leaving]
-        while sources := best[span][1]:
-            path.append(span := max(sources, key=lambda source: best[source][0][0]))
+        while span := previous[span]:
+            path.append(span)
         path.reverse()
         middle = path.index(self._body) if self._body else len(path)
         head, tail = ([i for span in spans for i in self._ids(span)] for spans in (path[:middle], path[middle + 1 :]))
         return head, self._text[slice(*self._body)] if self._body else "", tail
 
-    def _best_weights(self, entry_weights: np.ndarray) -> dict[Span, tuple[np.ndarray, list[Span]]]:
-        """For each piece within reach, its best weights from the entries and the pieces that lead to it."""
-        best = {span: (row, []) for span, row in zip(self._entries, entry_weights) if row.max() > -np.inf}
+    def _sweep(self, entry_weights: np.ndarray) -> Iterator[tuple[Span, np.ndarray, Span | None]]:
+        """Each piece within reach, with its best weights and its best predecessor by the first of these."""
+        seeds = {span: row for span, row in zip(self._entries, entry_weights) if row.max() > -np.inf}
         ending_at = defaultdict(list)
-        for span in self._spans:
-            if sources := [source for source in ending_at[span[0]] if self._may_follow(source, span)]:
-                best[span] = np.maximum.reduce([best[source][0] for source in sources]) - 1, sources
-            if span in best:
-                ending_at[span[1]].append(span)
-        return best
-
-    def _may_follow(self, left: Span, right: Span) -> bool:
-        return self._body in (left, right) or self._ids((left[0], right[1])) == self._ids(left) + self._ids(right)
+        for start, spans in groupby(self._spans(), key=itemgetter(0)):
+            arrivals = ending_at.pop(start, [])
+            for span in spans:
+                # The body stands as an empty piece, which may be anyone's neighbour.
+                piece = "" if span == self._body else self._text[start : span[1]]
+                if sources := [source for source in arrivals if self._stay_apart(source.piece, piece)]:
+                    weights = reduce(np.maximum, (source.weights for source in sources)) - 1
+                    yield span, weights, max(sources, key=lambda source: source.weights[0]).span
+                elif span in seeds:
+                    yield span, (weights := seeds[span]), None
+                else:
+                    continue
+                ending_at[span[1]].append(_Arrival(span, piece, weights))
+
+    def _spans(self) -> Iterator[Span]:
+        """All steps of the lattice, by their start."""
+        stop, places = self._outside_body[-1].stop, chain(*self._outside_body)
+        inner = (span for place in places for span in self._starting_at(place) if span[1] <= stop)
+        return heapq.merge(self._entries, inner, filter(None, [self._body]), self._exits)
 
     def _ids(self, span: Span) -> list[int]:
-        return self._encode(self._text[slice(*span)])
+        return self._model.encode_one(self._text[slice(*span)])
 
     def _starting_at(self, place: int) -> list[Span]:
-        """The character there, which may fall back to bytes, and each longer piece that encodes as itself."""
-        stops = range(place + 2, min(place + self._model.longest_piece, len(self._text)) + 1)
-        known = ((place, stop) for stop in stops if self._text[place:stop] in self._model.pieces)
-        return [(place, place + 1), *(span for span in known if len(self._ids(span)) == 1)]
+        ahead = self._text[place : place + self._model.longest_piece]
+        return [(place, place + length) for length in self._lengths_at(ahead)]
 
     def _covering(self, place: int) -> list[Span]:
         """The states at a cut. The end of the text has a single, empty one."""
@@ -103,7 +124,18 @@ class Lattice:
         return [span for start in starts for span in self._starting_at(start) if span[1] > place]
 
     def _is_barrier(self, place: int) -> bool:
-        return self._covering(place)[0][0] == place
+        starts = range(place - 1, max(-1, place - self._model.longest_piece), -1)
+        return all(self._starting_at(start)[-1][1] <= place for start in starts)
+
+
+def _piece_lengths(model: PieceModel, ahead: str) -> list[int]:
+    """The lengths of a text's first character, which may fall back to bytes, and of its prefixes that are one piece."""
+    known = (length for length in range(2, len(ahead) + 1) if ahead[:length] in model.pieces)
+    return [1, *(length for length in known if len(model.encode_one(ahead[:length])) == 1)]
+
+
+def _stay_apart(model: PieceModel, left: str, right: str) -> bool:
+    return model.encode_one(left + right) == model.encode_one(left) + model.encode_one(right)
 
 
 def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -25,6 +25,7 @@ from brokerloom.llm.arrays import MEGABYTE, slices_within, text_batches, text_sl
 from brokerloom.llm.corpus import KEY, keyed_rows, one_per_key, store
 from brokerloom.llm.piece_lattice import Chunk, Lattice, best_states, cut_chunks
 from brokerloom.llm.piece_model import PieceModel, read_model, with_leading_space
+from brokerloom.session import shuffle_partitions
 from brokerloom.sources.scratch import Scratch
 
 CHUNK_CHARS = 2**15
@@ -75,7 +76,8 @@ def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 def _scan(texts: DataFrame, content: bytes, chunk_chars: int, margin: int) -> DataFrame:
     """The ``token_ids`` of texts with distinct keys."""
     with Scratch(texts.sparkSession) as scratch:
-        chunks = texts.mapInArrow(partial(_cut, chunk_chars=chunk_chars, margin=margin), CHUNK).repartition(*CHUNK_KEY)
+        chunks = texts.mapInArrow(partial(_cut, chunk_chars=chunk_chars, margin=margin), CHUNK)
+        chunks = chunks.repartition(shuffle_partitions(texts.sparkSession), *CHUNK_KEY)
         matrices = chunks.mapInArrow(partial(_add_matrices, content=content), f"{CHUNK}, matrix ARRAY<ARRAY<DOUBLE>>")
         chunks = store(matrices, scratch)
         by_text = chunks.select(*CHUNK_KEY, "matrix").groupBy(*KEY)
