@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brokerloom.functions.money import or_zero, subtotal_parts
 from brokerloom.functions.names import ColumnOrName, column
+from brokerloom.operators.skew import is_small
 from brokerloom.session import materialize_counted, materialize_measured, shuffle_partitions
 
 MIN_SLICE_ROWS = 50_000
@@ -60,20 +61,19 @@ class Slices:
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = keys, order
-        self._cuts, self._most_cuts, self.has_large_tie = None, 0, False
-        # The finest sample that could be needed also tells the table's size, and is thinned to a fixed size later.
         fraction = min(SAMPLES_PER_SLICE / MIN_SLICE_ROWS, 1.0)
         places = rows.select(F.struct(*keys).alias("_key"), F.struct(*order).alias("position"))
-        sample, sampled = materialize_counted(places.sample(fraction, seed=0))
-        total = sampled / fraction
-        slice_count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        slice_rows = max(total / slice_count, MIN_SLICE_ROWS)
-        if total > slice_rows:
-            self._cuts, (self._most_cuts, self.has_large_tie) = materialize_measured(
-                self._cuts_in(sample.sample(min(SAMPLES_PER_SLICE / slice_rows / fraction, 1.0), seed=1)),
-                "coalesce(max(size(_cuts)), 0)",
-                "count_if(size(array_distinct(_cuts)) < size(_cuts)) > 0",
-            )
+        sample = places.sample(fraction, seed=0)
+        if not is_small(rows):
+            # The finest sample that could be needed tells the table's size, and is then thinned to a fixed size.
+            sample, sampled = materialize_counted(sample)
+            wanted = SAMPLES_PER_SLICE * min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+            sample = sample.sample(wanted / max(sampled, wanted), seed=1)
+        self._cuts, (self._most_cuts, self.has_large_tie) = materialize_measured(
+            self._cuts_in(sample),
+            "coalesce(max(size(_cuts)), 0)",
+            "count_if(size(array_distinct(_cuts)) < size(_cuts)) > 0",
+        )
 
     def with_running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add aggregates over each key's rows up to and including the current one, in ascending order.

@@ -60,6 +60,11 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(tasks, unique_key) if tasks > 1 and size < cores * FULL_TASK_BYTES else rows
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate says that one task could take all the rows. It may choose a route, never a result."""
+    return _estimated_bytes(rows) <= FULL_TASK_BYTES
+
+
 def _spark_would_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 

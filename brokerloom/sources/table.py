@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from brokerloom.functions.times import day_of, is_one_of
 from brokerloom.operators.columns import conform, no_rows
 from brokerloom.operators.merging import latest_per_key
+from brokerloom.operators.skew import is_small
 from brokerloom.operators.totals import days_in
 from brokerloom.periods import Days
 from brokerloom.schemas import DATE, extended
@@ -216,9 +217,11 @@ class Table:
 
         span = int(self.spark.conf.get(FOLDER_DAYS_SETTING, str(FOLDER_DAYS)))
         period = F.expr(f"coalesce(string(floor(({day} - {FIRST_MONDAY}) / {span})), '{NO_PERIOD}')")
-        # Rebalancing gathers each period, merges small ones and splits a busy one over many tasks.
-        rows = rows.withColumn(PERIOD, period).hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, DAY_COLUMN)
-        count, days, has_undated = self._save(rows, name, metrics, folders=[PERIOD])
+        rows = rows.withColumn(PERIOD, period)
+        # Rebalancing splits a busy period over many tasks, but it would leave all folders of a small table to one.
+        tasks = self.spark.sparkContext.defaultParallelism
+        rows = rows.repartition(tasks, PERIOD) if is_small(rows) else rows.hint("rebalance", PERIOD)
+        count, days, has_undated = self._save(rows.sortWithinPartitions(PERIOD, DAY_COLUMN), name, metrics, [PERIOD])
         periods = defaultdict(list, {NO_PERIOD: []} if has_undated else {})
         for number in days:
             periods[(number - FIRST_MONDAY) // span].append(number)

@@ -78,6 +78,7 @@ def as_if_large(configure: Callable[[str, object], None], monkeypatch: pytest.Mo
     monkeypatch.setattr(running, "SAMPLES_PER_SLICE", 3)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.5)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 6)
+    monkeypatch.setattr(skew, "FULL_TASK_BYTES", 0)
 
 
 @pytest.fixture

@@ -81,7 +81,7 @@ def test_loads_of_other_days_are_not_even_listed(spark, tmp_path):
         assert {Path(file).parent.name for file in table.read(days).inputFiles()} == {loads[1].parts[0].location}
 
 
-def test_a_busy_day_is_written_by_many_tasks(spark, tmp_path, configure):
+def test_a_busy_day_is_written_by_many_tasks(spark, tmp_path, configure, as_if_large):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     rows = spark.range(40_000, numPartitions=8).selectExpr("id", "TIMESTAMP_NTZ '2025-01-01' AS time")
     table = Table(spark, tmp_path, EVENTS, dated_by="time")
