@@ -85,7 +85,7 @@ def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
 def _fit(texts: pa.Array, classes: np.ndarray, weights: np.ndarray) -> ToxicityModel:
     code_sets = list(_code_sets(texts))
-    no_evidence = np.array([-1.0, 0.0, 0.0, 0.0])
+    no_evidence = np.array([-1.0, 0.0, 0.0])
     savings, folds = np.zeros((len(texts), len(no_evidence))), np.arange(len(texts)) % CALIBRATION_FOLDS
     for fold in range(CALIBRATION_FOLDS):
         seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
@@ -164,7 +164,7 @@ def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
 
 
 def _savings(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """Per text: 1 and, on log scales, the toxic dictionary's saving in the best passage and window, and the length.
+    """Per text: 1 and, on log scales, the toxic dictionary's saving in the best passage and in the best window.
 
     Passages rather than whole texts are compared, so that a long clean text does not hide a toxic part.
     """
@@ -180,4 +180,4 @@ def _savings(texts: pa.Array, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
     passages = so_far[1:] - so_far[np.arange(len(windows)) - np.minimum(places, PASSAGE_WINDOWS - 1)]
     best_passage = np.maximum.reduceat(passages, firsts) / np.minimum(lengths / WINDOW_WORDS + 1, PASSAGE_WINDOWS)
     best_window = np.maximum.reduceat(ordinary - toxic, firsts) / codes.itemsize
-    return np.column_stack([np.ones(len(texts)), np.arcsinh(best_passage), np.arcsinh(best_window), np.log(n_windows)])
+    return np.column_stack([np.ones(len(texts)), np.arcsinh(best_passage), np.arcsinh(best_window)])
