@@ -20,6 +20,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from brokerloom.llm.corpus import store
 from brokerloom.session import shuffle_partitions
 
 BLOCK_BYTES = 4 * MEGABYTE
+BLOCKS_PER_TASK = 2
 SHARD_GRAMS = 2**19
 END_HASH = np.uint64(1)
 
@@ -37,8 +39,8 @@ BLOCK = (
     "block BIGINT, n_tokens BIGINT, train_tokens BIGINT, doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, "
     "lengths BINARY, vocabulary BINARY, tokens BINARY"
 )
-QUESTION = "block BIGINT, shard BIGINT, keys BINARY, counts BINARY"
-ANSWER = "block BIGINT, shard BIGINT, counts BINARY, n_distinct BIGINT"
+QUESTION = "block BIGINT, shard INT, keys BINARY, counts BINARY"
+ANSWER = "block BIGINT, shard INT, counts BINARY, n_distinct BIGINT"
 SCORE = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
     "base_score DOUBLE, score DOUBLE"
@@ -62,22 +64,23 @@ def score_with_language_model(
         raise ValueError("The order and half_count must be positive, and max_trust from 0 to below 1")
     texts = docs.select(F.col("doc_id").cast("long"), held_out.eqNullSafe(True).alias("held_out"), "text")
     blocks = store(texts.mapInArrow(_tokenise, BLOCK))
-    all_tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("n_tokens"), F.sum("train_tokens")).first())
-    # Several shards for each task even out how many of them the hash deals to one.
-    shards = max(all_tokens // SHARD_GRAMS, 4 * shuffle_partitions(docs.sparkSession))
+    totals = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens")).first()
+    n_blocks, all_tokens, train_tokens = (total or 0 for total in totals)
+    tasks = max(n_blocks // BLOCKS_PER_TASK, shuffle_partitions(docs.sparkSession))
+    shards = tasks * (all_tokens // (tasks * SHARD_GRAMS) + 1)
 
     answers = {}
     for length in range(order, 0, -1):
         questions = blocks.mapInArrow(partial(_ask, length=length, shards=shards), QUESTION)
-        counted = questions.groupBy("shard").applyInArrow(lambda asked: _answer(asked), ANSWER)
+        counted = questions.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_answer, ANSWER)
         answers[length] = store(counted).withColumn("length", F.lit(length))
     distinct_words = answers[1].agg(F.sum("n_distinct")).first()[0] or 0
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, smoothing, train_tokens, distinct_words)
 
-    by_block = reduce(DataFrame.unionByName, answers.values()).groupBy("block")
-    scores = blocks.groupBy("block").cogroup(by_block).applyInArrow(score, SCORE)
+    by_block = reduce(DataFrame.unionByName, answers.values()).repartition(tasks, "block").groupBy("block")
+    scores = blocks.repartition(tasks, "block").groupBy("block").cogroup(by_block).applyInArrow(score, SCORE)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -95,7 +98,7 @@ def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "held_out": pa.ListArray.from_arrays([0, len(batch)], batch["held_out"]),
                 "lengths": [lengths.tobytes()],
                 "vocabulary": [np.append(END_HASH, hash_strings(words.spellings)).tobytes()],
-                "tokens": [tokens.tobytes()],
+                "tokens": [_squeeze(tokens)],
             }
         )
 
@@ -105,9 +108,16 @@ def _unpack(packets: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(packets.to_pylist()), kind)
 
 
+def _squeeze(tokens: np.ndarray) -> bytes:
+    """Common words have small codes, so the codes compress well once their bytes are grouped by significance."""
+    return zstandard.compress(tokens.view(np.uint8).reshape(len(tokens), -1).T.tobytes(), 1)
+
+
 def _open_block(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    kinds = {"vocabulary": np.uint64, "tokens": np.int32, "lengths": np.int64}
-    return tuple(_unpack(block[name], kind) for name, kind in kinds.items())
+    """A block's vocabulary, its tokens and the lengths of its texts."""
+    planes = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), np.uint8)
+    tokens = planes.reshape(-1, block["n_tokens"][0].as_py()).T.flatten().view(np.int32)
+    return _unpack(block["vocabulary"], np.uint64), tokens, _unpack(block["lengths"], np.int64)
 
 
 def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
@@ -119,7 +129,7 @@ def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterato
         counts = np.bincount(grams.ending_at[trains & (grams.ending_at >= 0)], minlength=len(grams.keys))
         by_key = np.argsort(grams.keys)
         keys = grams.keys[by_key]
-        owners = (keys // np.uint64(2**64 // shards + 1)).astype(np.int64)
+        owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
         firsts = np.flatnonzero(run_starts(owners))
         offsets = np.append(firsts, len(keys))
         yield pa.record_batch(
