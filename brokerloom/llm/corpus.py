@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,11 @@ def store(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a ``with`` block, send texts to Python a few megabytes at a time. Both sides copy a batch."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Broadcast a stored table of narrow rows if their count allows it. Otherwise the join shuffles."""
     return broadcast_if_within(stored, stored.count(), MAX_BROADCAST_ROWS)

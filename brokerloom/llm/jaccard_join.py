@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerloom.llm.arrays import MEGABYTE, chain_hash, hash_strings, offsets_of, split_words, text_batches, text_slices
-from brokerloom.llm.corpus import KEY, broadcast_if_small, keyed_rows, one_per_key, row_key, store
+from brokerloom.llm.corpus import KEY, broadcast_if_small, keyed_rows, one_per_key, row_key, small_batches, store
 from brokerloom.operators.components import connected_components
 from brokerloom.sources.scratch import Scratch
 
@@ -86,7 +86,8 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> Dat
     texts = docs.select(*row_key(), F.col("doc_id").cast("long"), "text")
     sign = partial(_sign, gram_words=similarity.gram_words, banding=similarity.banding())
     signature = "key_id BIGINT, key_hash BIGINT, doc_id BIGINT, digest BINARY, n_grams BIGINT, buckets ARRAY<BIGINT>"
-    signed = store(texts.mapInArrow(sign, signature))
+    with small_batches(docs.sparkSession):
+        signed = store(texts.mapInArrow(sign, signature))
     member = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", *KEY)
 
     with Scratch(docs.sparkSession) as scratch:

@@ -16,12 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from brokerloom.llm.arrays import MEGABYTE, hash_strings, run_starts, split_words, text_batches
 from brokerloom.llm.network import Network, fit_network
-from brokerloom.llm.training import sample_labelled, with_scores
+from brokerloom.llm.training import collect_in_order, sample_labelled, with_scores
 
 WORD_ROWS = 2**16
 DIMENSIONS = 48
@@ -66,10 +65,8 @@ def fit_quality_model(
             yield batch.select(["label", "ticket"]).append_column("pool", pa.array(pools, pa.binary()))
 
     sample = sample_labelled(docs, labels, max_rows_per_class)
-    rows = sample.rows.mapInArrow(pool, "label INT, ticket BIGINT, pool BINARY").toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("ticket", "ascending")])
-    pools = np.frombuffer(b"".join(rows["pool"].to_pylist()), np.float32).reshape(-1, 3 * DIMENSIONS + 2)
-    classes = rows["label"].to_numpy()
+    pooled, classes = collect_in_order(sample.rows.mapInArrow(pool, "label INT, ticket BIGINT, pool BINARY"), "pool")
+    pools = np.frombuffer(b"".join(pooled.to_pylist()), np.float32).reshape(-1, 3 * DIMENSIONS + 2)
     return QualityModel(word_vectors, fit_network(pools, classes, sample.weights(classes), seed))
 
 

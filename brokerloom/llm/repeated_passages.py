@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerloom.llm.arrays import GOLDEN_RATIO, MEGABYTE, offsets_of, ranges, run_starts, text_batches, utf8_bytes
-from brokerloom.llm.corpus import KEY, broadcast_if_small, keyed_rows, row_key, store
+from brokerloom.llm.corpus import KEY, broadcast_if_small, keyed_rows, row_key, small_batches, store
 from brokerloom.llm.suffix_array import SuffixSorter
 from brokerloom.sources.scratch import Scratch
 
@@ -105,7 +105,7 @@ def _cut_rows(docs: DataFrame, window: int) -> DataFrame:
 def _repeated_window_edges(texts: DataFrame, window: int) -> DataFrame:
     """Per document, offsets whose ``_odd_runs`` are its repeated windows."""
     first_anchor, *longer_anchors = sorted({max(1, window // 3), max(1, window * 7 // 8), window})
-    with Scratch(texts.sparkSession) as scratch:
+    with Scratch(texts.sparkSession) as scratch, small_batches(texts.sparkSession):
         anchors = texts.mapInArrow(partial(_anchor_texts, window=window, anchor=first_anchor), ANCHORED_RUN)
         lone = _edges(_merge(anchors, "anchor").where("copies = 1"))
         cut_suspects = partial(_cut_suspects, window=window, anchor=first_anchor)

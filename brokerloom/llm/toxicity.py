@@ -23,8 +23,25 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.llm.arrays import MEGABYTE, chain_hash, hash_strings, offsets_of, ranges, split_words, text_slices
-from brokerloom.llm.training import CLASSES, fit_logistic, sample_labelled, sigmoid, with_scores
+from brokerloom.llm.arrays import (
+    MEGABYTE,
+    chain_hash,
+    hash_strings,
+    offsets_of,
+    ranges,
+    run_starts,
+    split_words,
+    text_slices,
+)
+from brokerloom.llm.training import (
+    CLASSES,
+    SCORING_BYTES,
+    collect_in_order,
+    fit_logistic,
+    sample_labelled,
+    sigmoid,
+    with_scores,
+)
 
 STEM_LENGTHS = (4, 6)
 WINDOW_WORDS = 32
@@ -58,10 +75,8 @@ def fit_toxicity_model(
     size = F.octet_length("text")
     used = F.sum(size).over(Window.partitionBy("label").orderBy("ticket"))
     fitting = sample.rows.where(size <= max_bytes_per_class).withColumn("used", used)
-    rows = fitting.where(F.col("used") <= max_bytes_per_class).toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("ticket", "ascending")])
-    classes = rows["label"].to_numpy()
-    return _fit(rows["text"].combine_chunks(), classes, sample.weights(classes))
+    texts, classes = collect_in_order(fitting.where(F.col("used") <= max_bytes_per_class), "text")
+    return _fit(texts, classes, sample.weights(classes))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -90,7 +105,7 @@ def _fit(texts: pa.Array, classes: np.ndarray, weights: np.ndarray) -> ToxicityM
     for fold in range(CALIBRATION_FOLDS):
         seen, unseen = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
         dictionaries = _train_dictionaries([code_sets[row] for row in seen], classes[seen])
-        for part in text_slices(texts.take(unseen), MEGABYTE):
+        for part in text_slices(texts.take(unseen), SCORING_BYTES):
             savings[unseen[part]] = _savings(texts.take(unseen[part]), dictionaries)
     return ToxicityModel(_train_dictionaries(code_sets, classes), fit_logistic(savings, classes, weights, no_evidence))
 
@@ -102,7 +117,7 @@ def _code_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     one toxic text would make all its rare words look typical.
     """
     sketched = set()
-    for part in text_slices(texts, MEGABYTE):
+    for part in text_slices(texts, SCORING_BYTES):
         codes, lengths = _encode(texts[part])
         for own in np.split(codes, np.cumsum(lengths)[:-1]):
             words = own[:, -1]
@@ -122,7 +137,9 @@ def _encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _train_dictionaries(code_sets: list[np.ndarray], classes: np.ndarray) -> tuple[bytes, bytes]:
     by_class = [[codes for codes, own in zip(code_sets, classes) if own == label] for label in CLASSES]
-    pooled = [np.sort(np.concatenate([np.empty(0, np.uint64), *documents])) for documents in by_class]
+    pooled = [np.concatenate([np.empty(0, np.uint64), *documents]) for documents in by_class]
+    for codes in pooled:
+        codes.sort()
     dictionaries = []
     for documents, own, other in zip(by_class, pooled, reversed(pooled)):
         typical = _typical_codes(own, other)
@@ -140,8 +157,10 @@ def _typical_codes(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     """The codes that are much and reliably more common in the first of two sorted arrays."""
     if not len(own) or not len(other):
         return own[:0]
-    codes, here = np.unique(own, return_counts=True)
-    there = _counts_in(other, codes)
+    starts = run_starts(own)
+    # A code that occurs only once is no evidence.
+    codes = own[:-1][starts[:-1] & ~starts[1:]]
+    here, there = _counts_in(own, codes), _counts_in(other, codes)
     even_rate = (here + there) / (len(own) + len(other))
     rate_here, rate_there = here / len(own), there / len(other)
     evidence = here * np.log(rate_here / even_rate) + there * np.log(np.maximum(rate_there, 1e-30) / even_rate)

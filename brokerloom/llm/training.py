@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from brokerloom.llm.arrays import MEGABYTE, text_slices
 
 CLASSES = (0, 1)
+SCORING_BYTES = MEGABYTE // 4
 
 
 class LabelledSample(NamedTuple):
@@ -48,6 +49,14 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, max_rows_per_class: int)
     return LabelledSample(rows.withColumn("ticket", F.xxhash64("text")), np.array([sizes.get(c, 0) for c in CLASSES]))
 
 
+def collect_in_order(sampled: DataFrame, column: str) -> tuple[pa.Array, np.ndarray]:
+    """One column of a sample's rows and their labels, in an order that does not depend on the partitioning."""
+    rows = sampled.select("label", "ticket", column).toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("ticket", "ascending")]).combine_chunks()
+    pa.default_memory_pool().release_unused()
+    return rows[column].chunk(0) if len(rows) else pa.array([], rows[column].type), rows["label"].to_numpy()
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
@@ -77,7 +86,8 @@ def with_scores(docs: DataFrame, probabilities: Callable[[pa.Array], np.ndarray]
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([[], *(probabilities(texts[part]) for part in text_slices(texts, MEGABYTE))]))
+        parts = (probabilities(texts[part]) for part in text_slices(texts, SCORING_BYTES))
+        return pa.array(np.concatenate([[], *parts]))
 
     # Marked as nondeterministic, the function is not copied into a later filter and run twice.
     scored = docs.withColumn("score", score.asNondeterministic()("text"))
