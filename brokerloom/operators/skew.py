@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brokerloom.session import materialize_counted, shuffle_partitions
@@ -19,38 +21,48 @@ def broadcast_if_within(rows: DataFrame, count: int, limit: int) -> DataFrame:
     return F.broadcast(rows) if count <= limit else rows
 
 
-def join_many_to_one(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_many_to_one(many: DataFrame, one: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a side with one row per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     The rows of a hot key are salted by the partition that they come from, and its partner is repeated for each
     salt. The sample that finds these keys picks only the route, never the result. Adaptive execution cannot stand
     in for this, as it splits no join whose other side is an aggregate.
     """
+    names = [key] if isinstance(key, str) else list(key)
     if _spark_would_broadcast(one):
-        return many.join(one, key, how)
+        return many.join(one, names, how)
     hot, count = materialize_counted(hot_keys(many, key))
     if not count:
-        return many.join(one, key, how)
+        return many.join(one, names, how)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        marked = rows.join(F.broadcast(hot), is_hot_key(key), "left")
         return marked.withColumn("_salt", F.expr(salt)).drop(*hot.columns)
 
     left = salted(many, "spark_partition_id() % coalesce(_salts, 1)")
     right = salted(one, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+    return left.join(right, [*names, "_salt"], how).drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Each ``_hot_key`` with about ``HOT_KEY_ROWS`` rows or more, busiest first, and the ``_salts`` that it needs.
 
     There are at most as many as a shuffle has tasks. Any further key has less than one task's share of the rows.
     """
     tasks, threshold = shuffle_partitions(rows.sparkSession), HOT_KEY_ROWS * SAMPLE_FRACTION
-    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
+    sampled = rows.select(_value_of(key).alias("_hot_key")).sample(SAMPLE_FRACTION, seed=0).groupBy("_hot_key").count()
     busiest = sampled.where(F.col("count") >= threshold).orderBy(F.desc("count")).limit(tasks)
     salts = F.least(F.ceil(F.col("count") / threshold), F.lit(tasks)).cast("int")
-    return busiest.select(F.col(key).alias("_hot_key"), salts.alias("_salts"))
+    return busiest.select("_hot_key", salts.alias("_salts"))
+
+
+def is_hot_key(key: str | Sequence[str]) -> Column:
+    """The condition that joins rows to their ``hot_keys``."""
+    return _value_of(key).eqNullSafe(F.col("_hot_key"))
+
+
+def _value_of(key: str | Sequence[str]) -> Column:
+    return F.col(key) if isinstance(key, str) else F.struct(*key)
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:

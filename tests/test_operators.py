@@ -148,3 +148,12 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, as_if_large, monke
     labels = components.connected_components(frame(spark, "a BIGINT, b BIGINT", edges))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert sorted(nodes for _, nodes in groups.collect()) == [cycle, sorted(chain), list(star)]
+
+
+def test_a_hot_key_of_several_columns_is_spread_over_tasks(spark, as_if_large):
+    many = spark.range(0, 900, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS a", "id % 3 AS b")
+    one = many.select("a", "b").distinct().withColumn("found", F.col("a") + F.col("b"))
+    joined = join_many_to_one(many, one, ["a", "b"])
+    assert tuples(joined) == tuples(many.join(one, ["a", "b"]))
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in placed if row.found == 0}) > 2
