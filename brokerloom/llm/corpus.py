@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brokerloom.operators.skew import broadcast_if_within
-from brokerloom.session import setting, work_folder
+from brokerloom.operators.skew import broadcast_if_within, hot_keys, is_hot_key, is_small, join_many_to_one
+from brokerloom.session import materialize_counted, setting, work_folder
 from brokerloom.sources.dataset import table_path
 from brokerloom.sources.scratch import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["key_id", "key_hash"]
 MAX_BROADCAST_ROWS = 500_000
+# Beyond this many tasks in a stage, a task takes more groups, one after the other.
+MAX_TASKS = 2**16
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,10 +51,24 @@ def keyed_rows(docs: DataFrame, *further: Column) -> DataFrame:
     return docs.select(*row_key(*further), F.struct("*").alias("row"))
 
 
-def one_per_key(keyed: DataFrame) -> DataFrame:
-    """One of the ``keyed_rows`` for each key, the same one in every run."""
+def one_per_key(keyed: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One of the ``keyed_rows`` for each key, the same one in every run.
+
+    The rows of a hot key are thinned out before the shuffle. Hot keys are looked for in ``keys`` if the caller
+    has such a narrow table with the ``KEY`` of every row, which spares a scan of the texts.
+    """
     place = F.row_number().over(Window.partitionBy(*KEY).orderBy(F.col("row").dropFields("text").cast("string")))
-    return keyed.repartition(*KEY).withColumn("place", place).where("place = 1").drop("place")
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("place", place).where("place = 1").drop("place")
+
+    if not is_small(keyed):
+        hot, count = materialize_counted(hot_keys(keyed if keys is None else keys, KEY))
+        if count:
+            crowded, others = (keyed.join(F.broadcast(hot), is_hot_key(KEY), how) for how in ("left_semi", "left_anti"))
+            keyed = others.unionByName(firsts(crowded))
+    # Left to itself, Spark thins out all rows before the shuffle, and sorts every text twice for that.
+    return firsts(keyed.repartition(*KEY))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -81,3 +97,10 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Broadcast a stored table of narrow rows if their count allows it. Otherwise the join shuffles."""
     return broadcast_if_within(stored, stored.count(), MAX_BROADCAST_ROWS)
+
+
+def look_up(rows: DataFrame, stored: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Join rows to a stored table with one narrow row per key: broadcast if its count allows, else salted."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key)
+    return join_many_to_one(rows, stored, key)

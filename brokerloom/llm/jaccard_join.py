@@ -25,8 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brokerloom.llm.arrays import MEGABYTE, chain_hash, hash_strings, offsets_of, split_words, text_batches, text_slices
-from brokerloom.llm.corpus import KEY, broadcast_if_small, keyed_rows, one_per_key, row_key, small_batches, store
+from brokerloom.llm.corpus import (
+    KEY,
+    broadcast_if_small,
+    keyed_rows,
+    look_up,
+    one_per_key,
+    row_key,
+    small_batches,
+    store,
+)
 from brokerloom.operators.components import connected_components
+from brokerloom.operators.skew import join_many_to_one
 from brokerloom.sources.scratch import Scratch
 
 CHUNK_NODES = 512
@@ -103,11 +113,10 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> Dat
         linked = store(linked.withColumn("component", F.coalesce("component", "node")), scratch)
         classes = linked.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("class_size"))
         n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-        # Both sides of the last joins are stored, so adaptive execution can split a huge class or group of copies.
-        classed = linked.join(store(classes, scratch), "component")
+        classed = join_many_to_one(linked, store(classes, scratch), "component")
         verdicts = store(classed.select("digest", "leader", "class_size", n_links))
 
-    members = signed.where("n_grams > 0").join(verdicts, "digest")
+    members = join_many_to_one(signed.where("n_grams > 0"), verdicts, "digest")
     alone = signed.where("n_grams = 0").withColumns({"leader": member, "class_size": F.lit(1), "n_links": F.lit(0)})
     everyone = members.unionByName(alone)
     return everyone.withColumns({"class_id": F.col("leader.doc_id"), "leads": member.eqNullSafe(F.col("leader"))})
@@ -120,7 +129,7 @@ def _find_links(
     entries = nodes.select("node", "n_grams", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("family"))
     shared = store(buckets.where("size > 1").drop("size"), scratch)
-    entries = store(entries.join(broadcast_if_small(shared), "bucket"), scratch)
+    entries = store(look_up(entries, shared, "bucket"), scratch)
 
     # Any assignment to chunks is correct. Following the smallest bucket mate keeps most candidates in one chunk.
     families = store(entries.groupBy("node", "n_grams").agg(F.min("family").alias("family")), scratch)
@@ -135,7 +144,7 @@ def _find_links(
     crowded = candidates.join(_in_chunks(families, scratch).where("n_chunks > 1"), "node")
     cores = store(crowded.groupBy("chunk").applyInArrow(find_core, "node BIGINT, copies BIGINT, core BIGINT"), scratch)
     totals = store(cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("size")), scratch)
-    in_cores = cores.join(totals, "core").selectExpr("node", "root", "size - copies AS n_links")
+    in_cores = join_many_to_one(cores, totals, "core").selectExpr("node", "root", "size - copies AS n_links")
 
     regrouped = families.join(cores, "node", "left").withColumn("family", F.coalesce("core", "family"))
     chunks = _in_chunks(store(regrouped, scratch), scratch).select("node", "chunk", "core")
@@ -150,7 +159,7 @@ def _in_chunks(families: DataFrame, scratch: Scratch) -> DataFrame:
     needed = F.ceil(F.greatest(F.count("*") / CHUNK_NODES, F.sum("n_grams") / CHUNK_GRAMS))
     sizes = store(families.groupBy("family").agg(needed.alias("n_chunks")), scratch)
     chunk = F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_chunks"))
-    return families.join(sizes, "family").withColumn("chunk", chunk)
+    return join_many_to_one(families, sizes, "family").withColumn("chunk", chunk)
 
 
 def _partners(entries: DataFrame, scratch: Scratch) -> DataFrame:
@@ -162,7 +171,7 @@ def _partners(entries: DataFrame, scratch: Scratch) -> DataFrame:
     others = F.filter("chunks", lambda other: ~(other["core"] == F.col("core")).eqNullSafe(True))["chunk"]
     cell = F.struct("bucket", "core").alias("cell")
     reach = by_bucket.select("bucket", "chunks", F.inline("cores")).select(cell, others.alias("partners"))
-    reaching = entries.select("node", "chunk", cell).join(store(reach, scratch), "cell")
+    reaching = join_many_to_one(entries.select("node", "chunk", cell), store(reach, scratch), "cell")
     partners = reaching.groupBy("node", "chunk").agg(F.flatten(F.collect_list("partners")).alias("partners"))
     return partners.select("node", "chunk", F.explode(F.array_distinct("partners")).alias("partner"))
 

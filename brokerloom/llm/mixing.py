@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.llm.corpus import KEY, WORD, broadcast_if_small, keyed_rows, one_per_key, row_key, store
+from brokerloom.llm.corpus import KEY, WORD, keyed_rows, look_up, one_per_key, row_key, store
 from brokerloom.operators.ranking import with_row_number
+from brokerloom.operators.skew import join_many_to_one
 from brokerloom.session import shuffle_partitions
 from brokerloom.sources.scratch import Scratch
 
@@ -71,14 +72,16 @@ def mix_sources(
         weighted = weighting(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         sources = store(weighted.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
         budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
-        targets = _with_targets(sources, budget, max_epochs).withColumnRenamed("source", "of_source")
-        sized = sized.join(broadcast_if_small(targets), F.col("source").eqNullSafe(F.col("of_source")))
+        # Inside a struct, the null source equals itself.
+        boxed = {"boxed": F.struct("source")}
+        targets = _with_targets(sources, budget, max_epochs).withColumns(boxed).drop("source")
+        sized = look_up(sized.withColumns(boxed), targets, "boxed")
         queued = _queue(sized.where("size > 0 AND weight > 0"), max_epochs, seed, scratch)
         served = _serve(store(queued, scratch), budget)
 
     counts = served.groupBy("row_no").agg(F.count("*").alias("copies"))
     shares = sized.join(counts, "row_no", "left").fillna({"copies": 0})
-    rows = one_per_key(keyed_rows(docs, other_columns)).join(served, KEY)
+    rows = join_many_to_one(served, one_per_key(keyed_rows(docs, other_columns), sized), KEY)
     # The words served so far tell each row's partition, so the texts need not be sampled for a range sort.
     tasks = shuffle_partitions(docs.sparkSession)
     in_order = rows.repartitionById(tasks, F.floor(F.col("served") / (budget + 1) * tasks).cast("int"))

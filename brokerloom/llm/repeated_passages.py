@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from brokerloom.llm.arrays import GOLDEN_RATIO, MEGABYTE, offsets_of, ranges, run_starts, text_batches, utf8_bytes
 from brokerloom.llm.corpus import KEY, broadcast_if_small, keyed_rows, row_key, small_batches, store
 from brokerloom.llm.suffix_array import SuffixSorter
+from brokerloom.operators.skew import join_many_to_one
 from brokerloom.sources.scratch import Scratch
 
 MIN_BYTES = 200
@@ -96,7 +97,7 @@ def _cut_rows(docs: DataFrame, window: int) -> DataFrame:
     text, touched = F.col("row.text"), F.col("edges").isNotNull()
     # Marked as nondeterministic, the function is not copied into a later filter and run twice.
     cut = cut_out.asNondeterministic()(F.when(touched, text), "edges")
-    rows = keyed_rows(docs).join(repeats, KEY, "left").withColumn("cut", cut)
+    rows = join_many_to_one(keyed_rows(docs), repeats, KEY, "left").withColumn("cut", cut)
     kept_bytes = F.when(touched | text.isNull(), F.col("cut.kept_bytes")).otherwise(text.cast("binary"))
     kept_text = F.when(touched, F.col("cut.kept_text")).otherwise(text)
     return rows.select("row", "cut.removed_spans", kept_bytes.alias("kept_bytes"), kept_text.alias("kept_text"))
