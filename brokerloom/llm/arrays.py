@@ -72,6 +72,11 @@ def binary_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def unpack(runs: pa.Array | pa.ChunkedArray, kind: type | np.dtype) -> np.ndarray:
+    """The numbers in some binary values, end to end."""
+    return np.frombuffer(b"".join(runs.to_pylist()), kind)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True at the first row and wherever any column differs from the row before."""
     starts = np.zeros(len(columns[0]), bool)

@@ -4,9 +4,8 @@ The model keeps every n-gram, so it grows with the corpus and can be neither bro
 Instead each block of texts is sent just the part of the automaton that it can reach:
 
 1. The texts are tokenised once and stored in blocks.
-2. A block sends each of its distinct n-grams, with its count in the block's training texts, to the shard that owns
-   the n-gram's hash. However common an n-gram is, a shard gets it once per block.
-3. A shard adds up the counts and answers every block in the order in which it was asked.
+2. A block sends each of its distinct n-grams once, with its count in the block's training texts.
+3. An exchange (see ``count_exchange``) adds up the counts and answers every block in the order in which it asked.
 4. A block builds its states and arcs from the answers and reads its texts from left to right.
 
 Words and n-grams are told apart by 64-bit hashes.
@@ -25,9 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerloom.llm.arrays import MEGABYTE, binary_runs, hash_strings, offsets_of, run_starts, split_words, text_batches
+from brokerloom.llm.arrays import MEGABYTE, hash_strings, offsets_of, split_words, text_batches, unpack
 from brokerloom.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, list_grams
-from brokerloom.llm.corpus import store
+from brokerloom.llm.corpus import MAX_TASKS, store
+from brokerloom.llm.count_exchange import QUESTION, Level, answer, ask, plan_levels
 from brokerloom.session import shuffle_partitions
 
 BLOCK_BYTES = 4 * MEGABYTE
@@ -39,8 +39,6 @@ BLOCK = (
     "block BIGINT, n_tokens BIGINT, train_tokens BIGINT, doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, "
     "lengths BINARY, vocabulary BINARY, tokens BINARY"
 )
-QUESTION = "block BIGINT, shard INT, keys BINARY, counts BINARY"
-ANSWER = "block BIGINT, shard INT, counts BINARY, n_distinct BIGINT"
 SCORE = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
     "base_score DOUBLE, score DOUBLE"
@@ -66,14 +64,14 @@ def score_with_language_model(
     blocks = store(texts.mapInArrow(_tokenise, BLOCK))
     totals = blocks.agg(F.count("*"), F.sum("n_tokens"), F.sum("train_tokens")).first()
     n_blocks, all_tokens, train_tokens = (total or 0 for total in totals)
-    tasks = max(n_blocks // BLOCKS_PER_TASK, shuffle_partitions(docs.sparkSession))
-    shards = tasks * (all_tokens // (tasks * SHARD_GRAMS) + 1)
+    tasks = max(min(n_blocks // BLOCKS_PER_TASK, MAX_TASKS), shuffle_partitions(docs.sparkSession))
+    levels = plan_levels(n_blocks, all_tokens, tasks)
 
     answers = {}
     for length in range(order, 0, -1):
-        questions = blocks.mapInArrow(partial(_ask, length=length, shards=shards), QUESTION)
-        counted = questions.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(_answer, ANSWER)
-        answers[length] = store(counted).withColumn("length", F.lit(length))
+        questions = blocks.mapInArrow(partial(_ask, length=length, level=levels[0]), QUESTION)
+        answered = answer(questions, levels, tasks).withColumnRenamed("sender", "block")
+        answers[length] = answered.withColumn("length", F.lit(length))
     distinct_words = answers[1].agg(F.sum("n_distinct")).first()[0] or 0
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
@@ -103,11 +101,6 @@ def _tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _unpack(packets: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The numbers in some binary values, end to end."""
-    return np.frombuffer(b"".join(packets.to_pylist()), kind)
-
-
 def _squeeze(tokens: np.ndarray) -> bytes:
     """Common words have small codes, so the codes compress well once their bytes are grouped by significance."""
     return zstandard.compress(tokens.view(np.uint8).reshape(len(tokens), -1).T.tobytes(), 1)
@@ -117,10 +110,10 @@ def _open_block(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarra
     """A block's vocabulary, its tokens and the lengths of its texts."""
     planes = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), np.uint8)
     tokens = planes.reshape(-1, block["n_tokens"][0].as_py()).T.flatten().view(np.int32)
-    return _unpack(block["vocabulary"], np.uint64), tokens, _unpack(block["lengths"], np.int64)
+    return unpack(block["vocabulary"], np.uint64), tokens, unpack(block["lengths"], np.int64)
 
 
-def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterable[pa.RecordBatch], length: int, level: Level) -> Iterator[pa.RecordBatch]:
     """Each block's n-grams of one length in the order of their keys, one row for every shard that owns some."""
     for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
         vocabulary, tokens, lengths = _open_block(block)
@@ -128,33 +121,7 @@ def _ask(batches: Iterable[pa.RecordBatch], length: int, shards: int) -> Iterato
         trains = ~np.repeat(block["held_out"].flatten().to_numpy(zero_copy_only=False), lengths)
         counts = np.bincount(grams.ending_at[trains & (grams.ending_at >= 0)], minlength=len(grams.keys))
         by_key = np.argsort(grams.keys)
-        keys = grams.keys[by_key]
-        owners = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
-        firsts = np.flatnonzero(run_starts(owners))
-        offsets = np.append(firsts, len(keys))
-        yield pa.record_batch(
-            {
-                "block": pa.repeat(block["block"][0], len(firsts)),
-                "shard": owners[firsts],
-                "keys": binary_runs(keys, offsets),
-                "counts": binary_runs(counts[by_key].astype(np.int32), offsets),
-            }
-        )
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """The corpus's counts for one shard's questions. The first answer also tells how many n-grams were seen."""
-    found = pa.array(_unpack(questions["keys"], np.uint64)).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(found, _unpack(questions["counts"], np.int32)).astype(np.int64)
-    offsets = offsets_of(pc.binary_length(questions["keys"]).to_numpy() // np.uint64().itemsize)
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "counts": binary_runs(totals[found], offsets),
-            "n_distinct": np.where(np.arange(len(questions)) == 0, np.count_nonzero(totals), 0),
-        }
-    )
+        yield ask(block["block"][0].as_py(), grams.keys[by_key], counts[by_key].astype(np.int32), level)
 
 
 def _score_block(
@@ -165,7 +132,7 @@ def _score_block(
     for length, grams in enumerate(levels, start=1):
         answered = answers.filter(pc.equal(answers["length"], length)).sort_by("shard")
         counts.append(np.empty(len(grams.keys), np.int64))
-        counts[-1][np.argsort(grams.keys)] = _unpack(answered["counts"], np.int64)
+        counts[-1][np.argsort(grams.keys)] = unpack(answered["counts"], np.int64)
     automaton = BackoffAutomaton(levels, counts, train_tokens + distinct_words + 1, smoothing)
     starts = offsets_of(lengths)[:-1]
     return pa.table(

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from brokerloom.llm import language_model, queries
+from brokerloom.llm import count_exchange, language_model, queries
 from brokerloom.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, list_grams
 from brokerloom.llm.language_model import score_with_language_model
 from tests.llm.samples import frame, lower_words, odd_rows, prose
@@ -40,8 +40,9 @@ def brute_force_scores(rows: list[tuple], training: list[tuple], order: int) ->
     return [sum(math.log10(probability(gram)) for gram in histories(row[1])) for row in rows]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_the_automaton_agrees_with_the_formula_across_blocks(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "team_size"), [(1, 1024), (2, 1024), (3, 1024), (4, 1024), (3, 4)])
+def test_the_automaton_agrees_with_the_formula_across_blocks(spark, monkeypatch, order, team_size):
+    monkeypatch.setattr(count_exchange, "TEAM_SIZE", team_size)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 3_000)
     rng = random.Random(order)
     rows = [*odd_rows(), *((20 + n, " ".join(rng.choices("aAbcd", k=rng.randint(0, 300)))) for n in range(40))]
