@@ -17,17 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brokerloom.llm.corpus import store
+from brokerloom.llm.arrays import unpack
+from brokerloom.llm.corpus import MAX_TASKS, store
 from brokerloom.sources.scratch import Scratch
 
 QUERY_BLOCK_ROWS = 1024
-CANDIDATE_BLOCK_ROWS = 8192
-QUERIES_AT_ONCE = 128
+CANDIDATE_BLOCK_ROWS = 16384
+QUERIES_AT_ONCE = 32
 BINS = 256
 # Below these squared lengths, an inner product is exact in a double, and a difference of two fits a BIGINT.
 EXACT_IN_DOUBLES = 2.0**52
 MAX_SQUARED_LENGTH = 2.0**61
 NO_SCORE = -(2**62)
+PACKED_BLOCK = "column INT, ids BINARY, components BINARY, dtype STRING"
 
 TileStep = Callable[[pa.Table, np.ndarray, np.ndarray], dict]
 
@@ -94,29 +96,47 @@ def _narrow(queries: DataFrame, bins: DataFrame) -> DataFrame:
 
 
 class _Tiles:
-    """Brings every block of queries together with every block of candidates. Neither side is broadcast."""
+    """Brings every block of queries together with every block of candidates. Neither side is broadcast.
+
+    A block of candidates travels to many tiles in every pass, so it is packed once into a single, compact row.
+    """
 
     def __init__(self, candidates: DataFrame, n_candidates: int, n_queries: int, exact_in_doubles: bool):
         self._query_blocks = n_queries // QUERY_BLOCK_ROWS + 1
         self._candidate_blocks = n_candidates // CANDIDATE_BLOCK_ROWS + 1
-        self._candidates = candidates
+        by_block = candidates.withColumn("column", _own_block(self._candidate_blocks)).groupBy("column")
+        self._packed = store(by_block.applyInArrow(_pack, PACKED_BLOCK))
         self._number_type = np.float64 if exact_in_doubles else np.int64
 
     def run(self, queries: DataFrame, step: TileStep, schema: str) -> DataFrame:
         """Apply ``step`` to some queries, the ascending ids of a block of candidates and their matrix of scores."""
+        left = queries.withColumn("row", _own_block(self._query_blocks))
+        left = left.withColumn("column", _every_block(self._candidate_blocks))
+        # The packed blocks fill few files, but copying them is work for many tasks.
+        right = self._packed.repartition(min(self._candidate_blocks, MAX_TASKS), "column")
+        right = right.withColumn("row", _every_block(self._query_blocks))
+        # A tile is much work for its bytes. Without a stated number of tasks, Spark would merge them by size.
+        tasks = min(self._query_blocks * self._candidate_blocks, MAX_TASKS)
+        left, right = (side.repartition(tasks, "row", "column").groupBy("row", "column") for side in (left, right))
+        score = partial(_score_tile, step=step, number_type=self._number_type)
+        return left.cogroup(right).applyInArrow(lambda asking, offered: score(asking, offered), schema)
 
-        def own(blocks: int) -> Column:
-            return F.pmod(F.xxhash64("row_no"), F.lit(blocks)).cast("int")
 
-        def every(blocks: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _own_block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("row_no"), F.lit(blocks)).cast("int")
 
-        left = queries.withColumn("row", own(self._query_blocks)).withColumn("column", every(self._candidate_blocks))
-        right = self._candidates.withColumn("row", every(self._query_blocks))
-        right = right.withColumn("column", own(self._candidate_blocks))
-        score = partial(_score_tile, step=step, number_type=self._number_type)
-        pairs = left.groupBy("row", "column").cogroup(right.groupBy("row", "column"))
-        return pairs.applyInArrow(lambda asking, offered: score(asking, offered), schema)
+
+def _every_block(blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+
+def _pack(block: pa.Table) -> pa.Table:
+    """A block's ascending ids, and its vectors as a matrix of the narrowest integers that hold them."""
+    block = block.sort_by("vec_id")
+    matrix = _matrix(block["vector"], np.int64)
+    narrow = matrix.astype(np.min_scalar_type(-1 - np.abs(matrix).max(initial=0)))
+    packed = {"ids": block["vec_id"].to_numpy().tobytes(), "components": narrow.tobytes(), "dtype": narrow.dtype.str}
+    return pa.table({"column": block["column"][:1]} | {name: [value] for name, value in packed.items()})
 
 
 def _matrix(vectors: pa.ChunkedArray, number_type: type) -> np.ndarray:
@@ -127,8 +147,9 @@ def _matrix(vectors: pa.ChunkedArray, number_type: type) -> np.ndarray:
 
 
 def _score_tile(queries: pa.Table, candidates: pa.Table, step: TileStep, number_type: type) -> pa.Table:
-    candidates = candidates.sort_by("vec_id")
-    ids, offered, parts = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"], number_type), []
+    ids, parts = unpack(candidates["ids"], np.int64), []
+    components = unpack(candidates["components"], np.dtype(candidates["dtype"][0].as_py() if len(ids) else np.int8))
+    offered = components.reshape(len(ids), len(components) // max(1, len(ids))).astype(number_type)
     for start in range(0, max(1, len(queries)), QUERIES_AT_ONCE):
         some = queries[start : start + QUERIES_AT_ONCE]
         asking = _matrix(some["vector"], number_type)
@@ -143,9 +164,10 @@ def _histograms(queries: pa.Table, ids: np.ndarray, scores: np.ndarray) -> dict:
     """Count the scores in each query's range. Bins that this tile alone rules out are not reported."""
     row_no, low, high, wanted = (queries[name].to_numpy() for name in ("row_no", "low", "high", "wanted"))
     width = (high - low) // BINS + 1
-    inside = (scores >= low[:, None]) & (scores <= high[:, None])
-    cells = (scores - low[:, None]) // width[:, None] + BINS * np.arange(len(low))[:, None]
-    counts = np.bincount(cells[inside], minlength=BINS * len(low)).reshape(-1, BINS)
+    counts = np.zeros((len(low), BINS), np.int64)
+    for query, own in enumerate(scores):
+        inside = own[(own >= low[query]) & (own <= high[query])]
+        counts[query] = np.bincount((inside - low[query]) // width[query], minlength=BINS)
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     query, number = np.nonzero((counts > 0) & (above < wanted[:, None]))
     bin_low = low[query] + number * width[query]

@@ -15,6 +15,7 @@ CASES = {
     "one vector holds a third": [(n, [9, 9] if n % 3 == 0 else [rng.randint(-9, 9), 1]) for n in range(150)],
     "scores beyond a double": [(n, [10**9 - rng.randint(0, 3), rng.randint(-2, 2)]) for n in range(40)],
     "fewer rows than places": [(0, [1]), (1, [-1]), (5, [0])],
+    "components at the edges of narrow types": list(enumerate([x] for x in (1, 127, 128, -128, -129, -1, 2**15))),
     "a query alone": [(0, [1, 2])],
     "uneven lengths and repeated rows": [(0, []), (5, [1]), (5, [1]), (6, [2, 3, 4]), (6, [2, 3, 4]), (10, [-1, 5])],
 }
