@@ -20,6 +20,8 @@ from brokerloom.operators.skew import join_many_to_one
 from brokerloom.session import shuffle_partitions
 from brokerloom.sources.scratch import Scratch
 
+COPIES_AT_ONCE = 2**12
+
 # Adds the column ``weight`` to a table that has one row for each ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
@@ -59,14 +61,14 @@ def mix_sources(
     or twice more than another of its source. The same seed gives the same mix under any partitioning.
 
     A null source is a source of its own. A null or wordless text has size 0 and is never taken. Repeated rows are
-    separate documents, and ``doc_id`` may be null.
+    separate documents, each with its own place in the shuffle, and ``doc_id`` may be null.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be positive")
     other_columns = F.struct("*").dropFields("text").cast("string")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    sized = store(docs.select(*row_key(other_columns), "doc_id", "source", size, row_no))
+    numbered = _number_copies(docs.select(*row_key(other_columns), "doc_id", "source", size))
+    sized = store(numbered.withColumn("row_no", F.monotonically_increasing_id()))
 
     with Scratch(docs.sparkSession) as scratch:
         weighted = weighting(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
@@ -91,6 +93,14 @@ def mix_sources(
     )
 
 
+def _number_copies(rows: DataFrame) -> DataFrame:
+    """Add ``copy_no``, which tells equal rows apart. They are counted map-side and dealt out again in short runs."""
+    counted = rows.groupBy(rows.columns).agg((F.count("*") - 1).alias("last"))
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(COPIES_AT_ONCE))))
+    numbers = F.sequence("first", F.least("last", F.col("first") + COPIES_AT_ONCE - 1))
+    return runs.repartition(*KEY, "first").select(*rows.columns, F.explode(numbers).alias("copy_no"))
+
+
 def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not yet full take up the rest of the budget."""
     supply, weight = F.col("source_size") * float(max_epochs), F.col("weight")
@@ -118,13 +128,13 @@ def _queue(sized: DataFrame, max_epochs: int, seed: int, scratch: Scratch) -> Da
     slice_bits = shuffle_partitions(sized.sparkSession).bit_length()
     entries = (
         sized.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "epoch", *KEY))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), "epoch", *KEY, "copy_no"))
         .withColumn("slice", F.struct("source", "epoch", F.shiftright("ticket", 64 - slice_bits).alias("range")))
     )
     slices = entries.groupBy("slice").agg(F.sum("size").alias("size"))
     before = _sum_so_far(["slice.source"], ["slice"]) - F.col("size")
     placed = entries.join(store(slices.select("slice", before.alias("before")), scratch), "slice")
-    given = F.col("before") + _sum_so_far(["slice"], ["ticket", *KEY, "row_no"])
+    given = F.col("before") + _sum_so_far(["slice"], ["ticket", *KEY, "copy_no"])
     return placed.select(*KEY, "row_no", "source", "size", (given / F.col("weight")).alias("finish"))
 
 

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from brokerloom.llm import mixing
 from brokerloom.llm.mixing import cycling_weights, mix_sources, named_weights
 from tests.llm.samples import bag, frame, odd_rows, prose, with_clashing_columns, words
 
@@ -57,6 +58,14 @@ def test_the_mix_follows_the_seed_and_not_the_partitioning(spark, as_if_large, c
     assert mix_sources(docs, named_weights(WEIGHTS), seed=1).documents.collect() != mix[1]
 
 
+def test_repeated_rows_are_shuffled_among_the_others(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPIES_AT_ONCE", 7)
+    docs = frame(spark, [(n, f"text {n}") if n % 3 else (None, "the same") for n in range(300)])
+    mixed = mix_sources(docs, cycling_weights([1])).documents.collect()
+    assert Counter(map(tuple, mixed)) == bag(docs)
+    assert all(10 < sum(row.doc_id is None for row in mixed[start : start + 100]) < 60 for start in (0, 100, 200))
+
+
 def test_a_budget_beyond_the_supply_takes_every_odd_row_in_every_epoch(spark):
     docs = with_clashing_columns(frame(spark, odd_rows()))
     mixed = mix_sources(docs, cycling_weights([5, 2, 1]), budget_share=9.0, max_epochs=2)
