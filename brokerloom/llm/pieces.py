@@ -25,6 +25,7 @@ from brokerloom.llm.arrays import MEGABYTE, slices_within, text_batches, text_sl
 from brokerloom.llm.corpus import KEY, keyed_rows, one_per_key, store
 from brokerloom.llm.piece_lattice import Chunk, Lattice, best_states, cut_chunks
 from brokerloom.llm.piece_model import PieceModel, read_model, with_leading_space
+from brokerloom.operators.skew import join_many_to_one
 from brokerloom.session import shuffle_partitions
 from brokerloom.sources.scratch import Scratch
 
@@ -49,10 +50,11 @@ def encode_pieces(docs: DataFrame, model_path: str | None = None, chunk_chars: i
     if chunk_chars < margin:
         raise ValueError(f"A chunk must hold the longest piece, {margin} characters")
     is_giant = F.coalesce(F.char_length("text"), F.lit(0)) > chunk_chars
-    giants = keyed_rows(docs.where(is_giant))
+    # The giants are read several times, and finding them takes a scan of all texts.
+    giants = store(keyed_rows(docs.where(is_giant)))
     scanned = _scan(one_per_key(giants).select(*KEY, "row.text"), content, chunk_chars, margin)
     unencoded = keyed_rows(docs.where(~is_giant)).withColumn("token_ids", F.lit(None).cast("array<int>"))
-    rows = unencoded.unionByName(giants.join(scanned, KEY)).select("row", "token_ids")
+    rows = unencoded.unionByName(join_many_to_one(giants, scanned, KEY)).select("row", "token_ids")
 
     schema = StructType([rows.schema["row"], *StructType.fromDDL("token_ids ARRAY<INT>, round_trip BOOLEAN")])
     row = F.col("row").withField("token_ids", F.col("token_ids"))

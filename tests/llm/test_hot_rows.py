@@ -12,6 +12,7 @@ from brokerloom.llm import corpus
 from brokerloom.llm.corpus import keyed_rows, one_per_key
 from brokerloom.llm.jaccard_join import jaccard_classes
 from brokerloom.llm.mixing import cycling_weights, mix_sources
+from brokerloom.llm.pieces import encode_pieces
 from brokerloom.llm.repeated_passages import mark_repeated_passages
 from tests.llm.samples import bag, frame, prose
 
@@ -46,6 +47,12 @@ def test_the_copies_are_cut_in_several_tasks(docs):
     assert len({row.task for row in hot}) > 2
 
 
+def test_the_copies_of_a_giant_get_their_ids_in_several_tasks(docs):
+    hot = hot_rows_by_task(encode_pieces(docs, chunk_chars=256))
+    assert len(hot[0].text) > 256 and [row.round_trip for row in hot] == [True] * COPIES
+    assert len({row.task for row in hot}) > 2
+
+
 def test_every_copy_is_mixed_as_a_document_of_its_own(docs):
     mix = mix_sources(docs, cycling_weights([1]), budget_share=5.0, max_epochs=2)
     assert bag(mix.documents) == bag(docs) + bag(docs)
