@@ -17,6 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brokerloom.llm.arrays import MEGABYTE, hash_strings, run_starts, split_words, text_batches
 from brokerloom.llm.network import Network, fit_network
@@ -26,6 +27,7 @@ WORD_ROWS = 2**16
 DIMENSIONS = 48
 NONZEROS = 4
 ROWS_PER_SHARD = 256
+TASKS_PER_TEAM = 1024
 WORDS_AT_ONCE = 2**13
 
 
@@ -37,14 +39,19 @@ class QualityModel(NamedTuple):
 def learn_word_vectors(docs: DataFrame, seed: int = 0) -> np.ndarray:
     """A unit vector for each of the ``WORD_ROWS``, from the neighbours of every word in every ``text``.
 
-    Each task adds up a whole table of integers, and the tables are merged in shards of rows. So a common word
-    costs no more than a rare one, and the result does not depend on the partitioning.
+    Each task adds up a whole table of integers. The tables are merged in shards of rows, first within teams of
+    tasks, so that no merge hears from the whole corpus. A common word costs no more than a rare one, and the result
+    does not depend on the partitioning.
     """
     shard = "shard BIGINT, sums BINARY"
     partial_sums = docs.select("text").mapInArrow(partial(_sum_neighbours, seed=seed), shard)
-    merged = partial_sums.groupBy("shard").applyInArrow(_merge_shard, shard).toArrow().sort_by("shard")
-    sums = np.frombuffer(b"".join(merged["sums"].to_pylist()), np.int64).reshape(-1, DIMENSIONS)
-    vectors = _unit(sums.astype(np.float32) if len(sums) else np.zeros((WORD_ROWS, DIMENSIONS), np.float32))
+    teams = partial_sums.withColumn("team", F.expr(f"spark_partition_id() DIV {TASKS_PER_TEAM}"))
+    team_sums = teams.groupBy("shard", "team").applyInArrow(_merge_shard, shard)
+    merged = team_sums.groupBy("shard").applyInArrow(_merge_shard, shard).toArrow()
+    sums = np.zeros((WORD_ROWS // ROWS_PER_SHARD, ROWS_PER_SHARD * DIMENSIONS), np.float32)
+    for number, packed in zip(merged["shard"].to_pylist(), merged["sums"]):
+        sums[number] = _unpack_shard(packed)
+    vectors = _unit(sums.reshape(WORD_ROWS, DIMENSIONS))
     # The commonest words are everyone's neighbours. Without the mean direction, what sets a word apart is left.
     seen = vectors.any(axis=1, keepdims=True)
     return _unit((vectors - vectors.sum(axis=0) / max(1, int(seen.sum()))) * seen)
@@ -119,12 +126,22 @@ def _sum_neighbours(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa
             for dimensions, signs in entries:
                 np.add.at(sums, words * DIMENSIONS + dimensions[neighbours], signs[neighbours])
     shards = sums.reshape(-1, ROWS_PER_SHARD * DIMENSIONS)
-    yield pa.record_batch({"shard": np.arange(len(shards)), "sums": [shard.tobytes() for shard in shards]})
+    yield pa.record_batch({"shard": np.arange(len(shards)), "sums": list(map(_pack_shard, shards))})
 
 
 def _merge_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(sums.as_buffer(), np.int64) for batch in batches for sums in batch["sums"])
-    yield pa.record_batch({"shard": [key[0].as_py()], "sums": [total.tobytes()]})
+    total = sum(_unpack_shard(packed) for batch in batches for packed in batch["sums"])
+    yield pa.record_batch({"shard": [key[0].as_py()], "sums": [_pack_shard(total)]})
+
+
+def _pack_shard(sums: np.ndarray) -> bytes:
+    """A shard's sums as the narrowest integers that hold them. Their length tells the width."""
+    return sums.astype(np.min_scalar_type(-1 - np.abs(sums).max())).tobytes()
+
+
+def _unpack_shard(packed: pa.BinaryScalar) -> np.ndarray:
+    raw = packed.as_buffer()
+    return np.frombuffer(raw, f"i{len(raw) // (ROWS_PER_SHARD * DIMENSIONS)}").astype(np.int64)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

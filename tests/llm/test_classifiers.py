@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from brokerloom.llm import queries
+from brokerloom.llm import quality_classifier, queries
 from brokerloom.llm.corpus import read_table
 from brokerloom.llm.network import fit_network
 from brokerloom.llm.quality_classifier import DIMENSIONS, learn_word_vectors, pool_words
@@ -61,6 +61,13 @@ def test_words_in_the_same_company_get_the_same_vector(spark):
     assert np.array_equal(vectors, learn_word_vectors(frame(spark, rows, partitions=4)))
 
 
+def test_sums_of_any_width_survive_the_merge_by_teams(spark, monkeypatch):
+    rows = list(enumerate(f"{'ka lo ' * repeats} ka mi" for repeats in (1, 50, 60, 70, 9_000, 9_000, 40_000)))
+    in_one_task = learn_word_vectors(frame(spark, rows, partitions=1))
+    monkeypatch.setattr(quality_classifier, "TASKS_PER_TEAM", 2)
+    assert np.array_equal(in_one_task, learn_word_vectors(frame(spark, rows, partitions=5)))
+
+
 def test_the_network_learns_a_curved_boundary_with_calibrated_probabilities():
     rng = np.random.default_rng(0)
     features = rng.normal(size=(12_000, 2))
