@@ -2,21 +2,26 @@
 
 Words and word pairs are hashed into a fixed number of buckets (Xie et al., "Data selection for language models
 via importance resampling", 2023). One multinomial over the buckets is counted on trusted documents and one on the
-raw corpus. A document's score is the mean log ratio of the two over its n-grams. Only bucket counts are shuffled.
+raw corpus. A document's score is the mean log ratio of the two over its n-grams. Both count each distinct text
+once, because a large group of copies would otherwise pass for what the raw corpus is like.
 """
 
 from __future__ import annotations
 
 import math
+from operator import sub
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brokerloom.llm.corpus import WORD, let, words_of
+from brokerloom.llm.corpus import MAX_BROADCAST_ROWS, WORD, let, store, words_of
+from brokerloom.sources.scratch import Scratch
 
 BUCKETS = 2**15
 PRIOR_COUNT = 10
+FOLDS = 5
+FLOOR_QUANTILE = 0.02
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -27,34 +32,38 @@ class LikelihoodRatio(NamedTuple):
     """What is learnt from the two multinomials. Logarithms are natural ones."""
 
     log_ratios: list[float]  # per bucket, the trusted probability over the raw one
-    raw_mean: float  # the mean log ratio of an n-gram of the raw corpus
+    trusted_floor: float  # the score that all but FLOOR_QUANTILE of the trusted texts reach
     trusted_spread: float  # the standard deviation of the log ratio of a trusted n-gram
 
 
 def fit_likelihood_ratio(docs: DataFrame, trusted: Column, buckets: int = BUCKETS) -> LikelihoodRatio:
-    """Count the n-grams of all ``docs``, and of those that are ``trusted``, in one pass.
+    """Count the n-grams of all distinct texts and of the ``trusted`` ones, and then score the trusted ones.
 
-    The raw counts get one added. A bucket's trusted count, and the count that its raw share would lead one to expect,
-    both get ``PRIOR_COUNT`` added, so that scarce evidence pulls their ratio towards 1. Without trusted text, all
-    ratios are 1 and the model rejects nothing.
+    A text is trusted if any of its copies is. It would score too well on ratios learnt from itself, so the trusted
+    texts are dealt into ``FOLDS`` folds, and each fold is scored on ratios learnt without it. Texts below
+    ``MIN_WORDS`` are never kept and do not set the floor. Without a longer trusted one, the model rejects nothing.
     """
+    fold = F.when(F.col("trusted"), F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
     hashed = _gram_buckets(words_of(F.col("text")), buckets)
-    grams = docs.select(trusted.alias("trusted"), "text").select("trusted", F.explode(hashed).alias("bucket"))
-    raw, target = [1] * buckets, [0] * buckets
-    for bucket, n_raw, n_trusted in grams.groupBy("bucket").agg(F.count("*"), F.count_if("trusted")).collect():
-        raw[bucket], target[bucket] = n_raw + 1, n_trusted
-
-    def mean(shares: list[float], values: list[float]) -> float:
-        return math.fsum(share * value for share, value in zip(shares, values)) / math.fsum(shares)
-
-    trusted_part = sum(target) / sum(raw)
-    ratios = [(seen + PRIOR_COUNT) / (count * trusted_part + PRIOR_COUNT) for seen, count in zip(target, raw)]
-    scale = mean(raw, ratios)
-    log_ratios = [math.log(ratio / scale) for ratio in ratios]
-    trusted_shares = [count * ratio for count, ratio in zip(raw, ratios)]
-    trusted_mean = mean(trusted_shares, log_ratios)
-    variance = mean(trusted_shares, [(value - trusted_mean) ** 2 for value in log_ratios])
-    return LikelihoodRatio(log_ratios, mean(raw, log_ratios), math.sqrt(variance))
+    with Scratch(docs.sparkSession) as scratch:
+        texts = _distinct_texts(docs.select(trusted.alias("trusted"), "text"), scratch).withColumn("fold", fold)
+        grams = texts.select("fold", F.explode(hashed).alias("bucket"))
+        per_fold = (F.count_if(F.col("fold") == number) for number in range(FOLDS))
+        raw, by_fold = [0] * buckets, [[0] * FOLDS] * buckets
+        for bucket, n_raw, *n_trusted in grams.groupBy("bucket").agg(F.count("*"), *per_fold).collect():
+            raw[bucket], by_fold[bucket] = n_raw, n_trusted
+        target = list(map(sum, by_fold))
+
+        out_of_fold = []
+        for own in zip(*by_fold):
+            out_of_fold += _log_ratios(list(map(sub, raw, own)), list(map(sub, target, own)))
+        floor = _trusted_floor(texts.where("trusted"), out_of_fold, buckets)
+
+    log_ratios = _log_ratios(raw, target)
+    trusted_shares = [(count + 1) * math.exp(value) for count, value in zip(raw, log_ratios)]
+    trusted_mean = _mean(trusted_shares, log_ratios)
+    variance = _mean(trusted_shares, [(value - trusted_mean) ** 2 for value in log_ratios])
+    return LikelihoodRatio(log_ratios, min(log_ratios) if floor is None else floor, math.sqrt(variance))
 
 
 def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, tolerance: float = 3.0) -> DataFrame:
@@ -68,13 +77,12 @@ def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, tolerance: floa
     - ``base_failed``: fewer than 20 words, or over 30% of them in such windows;
     - ``kept``: not ``base_failed``, and ``log_ratio`` is at least ``threshold``.
 
-    The threshold lies ``tolerance`` standard errors below the mean of the raw corpus. So a text goes only if it is
-    clearly less like the trusted ones than the corpus is as a whole, and a short text needs stronger evidence.
+    The threshold lies ``tolerance`` standard errors below the model's ``trusted_floor``. So a text goes only if it
+    scores clearly lower than nearly all trusted ones, and a short text needs stronger evidence.
     A null text counts as empty: all its figures are 0 and it fails. Repeated rows get the same verdict.
     """
     text = F.coalesce("text", F.lit(""))
-    # The optimizer folds this into one array literal, which reaches the tasks with the plan.
-    log_ratios = F.split(F.lit(" ".join(f"{value:.6f}" for value in model.log_ratios)), " ").cast("array<double>")
+    log_ratios = _array_literal(model.log_ratios)
 
     def measure(words: Column) -> Column:
         hashed = _gram_buckets(words, len(model.log_ratios))
@@ -92,7 +100,7 @@ def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, tolerance: floa
     n_words, n_grams = F.col("n_words"), F.greatest(2 * F.col("n_words") - 1, F.lit(1))
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     log_ratio = F.col("log_ratio") / n_grams
-    threshold = model.raw_mean - tolerance * model.trusted_spread / F.sqrt(n_grams)
+    threshold = model.trusted_floor - tolerance * model.trusted_spread / F.sqrt(n_grams)
     return measured.select(
         *measured.drop("log_ratio").columns,
         base_failed.alias("base_failed"),
@@ -102,6 +110,60 @@ def apply_quality_rules(docs: DataFrame, model: LikelihoodRatio, tolerance: floa
     )
 
 
+def _distinct_texts(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``text`` once, and whether any of its rows is ``trusted``. Copies are merged map-side.
+
+    If the hashes that repeat are few enough to broadcast, only their texts are shuffled.
+    """
+
+    def merged(copies: DataFrame) -> DataFrame:
+        return copies.groupBy("text").agg(F.bool_or("trusted").alias("trusted"))
+
+    digest = F.xxhash64("text")
+    repeated = store(rows.groupBy(digest.alias("digest")).count().where("count > 1").select("digest"), scratch)
+    if repeated.count() > MAX_BROADCAST_ROWS:
+        return merged(rows)
+    copies, singles = (rows.join(F.broadcast(repeated), digest == F.col("digest"), how) for how in ("semi", "anti"))
+    return singles.unionByName(merged(copies))
+
+
+def _log_ratios(raw: list[int], target: list[int]) -> list[float]:
+    """Per bucket, the logarithm of the trusted probability over the raw one.
+
+    The raw counts get one added. A bucket's trusted count, and the count that its raw share would lead one to expect,
+    both get ``PRIOR_COUNT`` added, so that scarce evidence pulls their ratio towards 1.
+    """
+    raw = [count + 1 for count in raw]
+    trusted_part = sum(target) / sum(raw)
+    ratios = [(seen + PRIOR_COUNT) / (count * trusted_part + PRIOR_COUNT) for seen, count in zip(target, raw)]
+    scale = _mean(raw, ratios)
+    return [math.log(ratio / scale) for ratio in ratios]
+
+
+def _trusted_floor(texts: DataFrame, out_of_fold: list[float], buckets: int) -> float | None:
+    """The ``FLOOR_QUANTILE`` of the texts' scores. ``out_of_fold`` holds the log ratios for each ``fold`` in turn."""
+    log_ratios = _array_literal(out_of_fold)
+
+    def score(hashed: Column) -> Column:
+        def summed(start: Column) -> Column:
+            return F.aggregate(hashed, F.lit(0.0), lambda total, bucket: total + log_ratios[start + bucket])
+
+        return F.when(F.size(hashed) >= 2 * MIN_WORDS - 1, let(F.col("fold") * buckets, summed) / F.size(hashed))
+
+    scores = texts.select(let(_gram_buckets(words_of(F.col("text")), buckets), score).alias("score"))
+    # An exact percentile keeps a count for each distinct value. Rounding bounds their number at any scale.
+    return scores.agg(F.percentile(F.round("score", 4), FLOOR_QUANTILE)).first()[0]
+
+
+def _mean(shares: list[float], values: list[float]) -> float:
+    return math.fsum(share * value for share, value in zip(shares, values)) / math.fsum(shares)
+
+
+def _array_literal(values: list[float]) -> Column:
+    """The optimizer folds this into one array literal, which reaches the tasks with the plan."""
+    return F.split(F.lit(" ".join(f"{value:.6f}" for value in values)), " ").cast("array<double>")
+
+
 def _gram_buckets(words: Column, buckets: int) -> Column:
     """The bucket of every word and of every pair of neighbouring words."""
 

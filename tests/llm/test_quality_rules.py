@@ -3,13 +3,15 @@ from __future__ import annotations
 import math
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from brokerloom.llm import queries
 from brokerloom.llm.corpus import read_table
 from brokerloom.llm.quality_rules import PRIOR_COUNT, apply_quality_rules, fit_likelihood_ratio
-from tests.llm.samples import bag, frame, odd_rows, with_clashing_columns
+from tests.llm.samples import LABELS, bag, documents, frame, odd_rows, with_clashing_columns, words, write_corpus
 
 
 def test_the_score_is_the_mean_log_ratio_over_words_and_pairs(spark):
@@ -41,3 +43,34 @@ def test_the_ratio_rejects_junk_that_passes_the_base_rules(spark, sample_dir):
     labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
     outcomes = bag(labelled.where(queries.label_is_held_out()), "quality", "kept")
     assert outcomes[1, True] > 20 * outcomes[1, False] and outcomes[0, False] > 2 * outcomes[0, True]
+
+
+@pytest.mark.parametrize("crowd", ["junk", "nearly equal junk", "clean", "trusted"])
+def test_junk_is_rejected_when_one_text_makes_up_a_third_of_the_rows(spark, sample_dir, tmp_path, crowd):
+    docs, labels = (pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist() for name in ("documents", "labels"))
+    texts = {doc["doc_id"]: doc["text"] for doc in docs}
+    clean = min((texts[row["doc_id"]] for row in labels if row["quality"]), key=lambda t: abs(len(words(t)) - 400))
+    # This junk is made up for the test.
+    text = " ".join(f"zq{number}x" for number in range(400)) if "junk" in crowd else clean
+    copies = {-n: f"{text} {n}" if "nearly" in crowd else text for n in range(1, len(docs) // 2 + 1)}
+    vouched = [{"doc_id": doc_id, "quality": 1} for doc_id in copies if crowd == "trusted"]
+    data_dir = write_corpus(
+        tmp_path, documents=documents((texts | copies).items()), labels=pa.Table.from_pylist(labels + vouched, LABELS)
+    )
+
+    verdicts = queries.quality_verdicts(spark, data_dir)
+    assert verdicts.count() == len(docs) + len(copies)
+    labelled = verdicts.where("NOT base_failed").join(read_table(spark, sample_dir, "labels"), "doc_id")
+    junk = bag(labelled.where("quality = 0"), "kept")
+    good = bag(labelled.where("quality = 1").where(queries.label_is_held_out()), "kept")
+    assert junk[(False,)] > 5 * junk[(True,)] and good[(True,)] > 20 * good[(False,)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_copies_do_not_change_the_model(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("brokerloom.llm.quality_rules.MAX_BROADCAST_ROWS", broadcast_rows)
+    rows = list(enumerate(dict.fromkeys(text for _, text, _ in odd_rows())))
+    copies = rows[::3] * 5 + [(None, text) for _, text in rows[::4]]
+    trusted = F.col("doc_id") % 2 == 0
+    wanted = fit_likelihood_ratio(frame(spark, rows, partitions=1), trusted, buckets=1000)
+    assert fit_likelihood_ratio(frame(spark, rows + copies), trusted, buckets=1000) == wanted
