@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 
+from brokerloom.jobs.maintenance import recreate_tables
 from brokerloom.jobs.refresh import full_refresh, snapshot_clean
 from brokerloom.operators.cleaning import clean
 from brokerloom.session import OPEN_FILES_SETTING
@@ -68,3 +70,31 @@ def test_a_refresh_keeps_several_files_open_only_while_it_writes_snapshots(spark
     full_refresh(spark, str(tmp_path / "landing"), warehouse.root, AUGUST_1, AUGUST_31)
     assert limits == {(ACCEPTED, "3"), (PERIOD, "0")}
     assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+@pytest.fixture
+def refresh_through(spark, tmp_path, warehouse):
+    """Refreshes from two chunks of trades. The second has a repeated id, a missing id and a missing time."""
+    header = "Position ID,Position created\n"
+    land(tmp_path / "landing", "trades", "2024-08-01", header + "1,2024-08-01")
+    land(tmp_path / "landing", "trades", "2024-08-21", header + "2,2024-08-21\n2,\n,2024-08-22")
+    return partial(full_refresh, spark, str(tmp_path / "landing"), warehouse.root, AUGUST_1)
+
+
+def test_a_restart_writes_no_file_that_the_stopped_run_had_written(tmp_path, refresh_through):
+    assert refresh_through(AUGUST_31, stop_after="users").table("trades").row_count() == 0
+    written = set(tmp_path.rglob("*.parquet"))
+    trades = refresh_through(AUGUST_31).table("trades")
+    assert set(tmp_path.rglob("*.parquet")) == written
+    assert (tuples(trades.read(), "position_id"), trades.row_count()) == ([(None,), (1,), (2,), (2,)], 4)
+
+
+def test_another_refresh_does_not_take_over_prepared_files(refresh_through):
+    refresh_through(AUGUST_31, stop_after="users")
+    assert tuples(refresh_through(AUGUST_1).table("trades").read(), "position_id") == [(1,)]
+
+
+@pytest.mark.parametrize("remove", [recreate_tables, lambda stopped: stopped.table("trades").discard_superseded()])
+def test_a_restart_writes_prepared_files_again_if_they_are_gone(refresh_through, remove):
+    remove(refresh_through(AUGUST_31, stop_after="users"))
+    assert tuples(refresh_through(AUGUST_31).table("trades").read(), "position_id") == [(None,), (1,), (2,), (2,)]
