@@ -82,11 +82,13 @@ def _headers_and_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     marks, (unobvious_count, file_count) = materialize_measured(
         _marks(_blocks(lines)), "count_if(NOT is_sure_turn)", "count_if(starts_file)"
     )
-    unobvious = broadcast_if_within(marks.where("NOT is_sure_turn"), unobvious_count, MAX_BROADCAST_LINE_IDS)
-    is_turn = F.expr("coalesce(role, 'b') != 'b'")
-    turns, others = lines.where(is_turn), lines.where(~is_turn)
-    assembled = materialize(_assemble(turns.join(marks, "line_id", "left").union(others.join(unobvious, "line_id"))))
-    records = union_by_name([others.join(unobvious, "line_id", "left_anti"), assembled.where("NOT is_header")])
+    unobvious = marks.where("NOT is_sure_turn").selectExpr("line_id AS marked_id")
+    unobvious = broadcast_if_within(unobvious, unobvious_count, MAX_BROADCAST_LINE_IDS)
+    is_turn, is_marked = F.expr("coalesce(role, 'b') != 'b'"), F.expr("line_id = marked_id")
+    pieces = lines.join(unobvious, is_marked, "left").where(is_turn | F.isnotnull("marked_id"))
+    assembled = materialize(_assemble(pieces.join(marks, "line_id", "left")))
+    whole_lines = lines.where(~is_turn).join(unobvious, is_marked, "left_anti")
+    records = union_by_name([whole_lines, assembled.where("NOT is_header")])
     return assembled.where("is_header"), records, file_count
 
 

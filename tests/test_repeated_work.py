@@ -10,7 +10,9 @@ import pytest
 from brokerloom.jobs.maintenance import recreate_tables
 from brokerloom.jobs.refresh import full_refresh, snapshot_clean
 from brokerloom.operators.cleaning import clean
-from brokerloom.session import OPEN_FILES_SETTING
+from brokerloom.periods import DayRange
+from brokerloom.session import OPEN_FILES_SETTING, materialize
+from brokerloom.sources import exports
 from brokerloom.sources.table import ACCEPTED, PERIOD, Table
 from brokerloom.sources.warehouse import Warehouse
 from tests.datasets import land, staged, tuples
@@ -98,3 +100,21 @@ def test_another_refresh_does_not_take_over_prepared_files(refresh_through):
 def test_a_restart_writes_prepared_files_again_if_they_are_gone(refresh_through, remove):
     remove(refresh_through(AUGUST_31, stop_after="users"))
     assert tuples(refresh_through(AUGUST_31).table("trades").read(), "position_id") == [(None,), (1,), (2,), (2,)]
+
+
+@pytest.mark.parametrize("broadcast_limit", [exports.MAX_BROADCAST_LINE_IDS, 0])
+def test_headers_and_records_are_put_together_in_one_scan(spark, tmp_path, monkeypatch, as_if_large, broadcast_limit):
+    records = ["1,a", "1,a", "", '2,"three\n\nlines"', '3,"two\nlines"', '4,shut"', ",", '5,"never closed', "6,b"]
+    land(tmp_path, "trades", "2024-08-01", "\n".join(['User ID,"Asset\n"', *records]))
+    scans = []
+
+    def noting_the_scans(rows):
+        scans.append(rows._jdf.queryExecution().optimizedPlan().toString().count("InMemoryRelation"))
+        return materialize(rows)
+
+    monkeypatch.setattr(exports, "materialize", noting_the_scans)
+    monkeypatch.setattr(exports, "MAX_BROADCAST_LINE_IDS", broadcast_limit)
+    with exports.open_landed_exports(spark, str(tmp_path), "trades", DayRange(AUGUST_1, AUGUST_31)) as landed:
+        assert tuples(landed.files, "header_text") == [('User ID,"Asset\n"',)]
+        assert tuples(landed.lines, "line_text") == sorted((record,) for record in records)
+    assert scans == [1]
