@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from brokerloom.functions.times import on_days
 from brokerloom.operators.cleaning import clean
 from brokerloom.operators.exports import raw_facts, rejected_lines
 from brokerloom.operators.screening import Screened
 from brokerloom.periods import CHUNK_DAYS, DayRange
-from brokerloom.session import concurrently
+from brokerloom.session import concurrently, two_folder_writes
 from brokerloom.sources.exports import open_landed_exports
 from brokerloom.sources.scratch import Scratch
 from brokerloom.sources.warehouse import Warehouse
@@ -31,15 +31,23 @@ def backfill(
     """
     warehouse, chunks = Warehouse(spark, target), DayRange(days.first - timedelta(chunk_days - 1), days.last)
 
-    def repair(name: str) -> None:
+    def stage(scratch: Scratch, name: str) -> DataFrame:
+        with open_landed_exports(spark, landing, name, chunks) as exports:
+            warehouse.quarantine(f"backfill_{name}_lines").replace(rejected_lines(exports))
+            typed = clean(name, raw_facts(exports, name)).without_spare_raw()
+            # With a folder for each verdict, the quarantine and the table read only their own rows.
+            screened = Screened(scratch.store(typed.rows, folders=["reason"]))
+        warehouse.quarantine(f"backfill_{name}_rows").replace(screened.rejected())
+        return screened.accepted()
+
+    def repair(name: str, accepted: DataFrame) -> None:
         table = warehouse.table(name)
-        with Scratch(spark) as scratch:
-            with open_landed_exports(spark, landing, name, chunks) as exports:
-                warehouse.quarantine(f"backfill_{name}_lines").replace(rejected_lines(exports))
-                screened = Screened(scratch.store(clean(name, raw_facts(exports, name)).without_spare_raw().rows))
-            warehouse.quarantine(f"backfill_{name}_rows").replace(screened.rejected())
-            parts, inside = table.parts(days), on_days(table.dated_by, days).eqNullSafe(True)
-            table.rewrite(parts, table.read_parts(parts).where(~inside).unionByName(screened.accepted().where(inside)))
-
-    concurrently(spark, *(partial(repair, name) for name in FACT_TABLES))
+        parts, inside = table.parts(days), on_days(table.dated_by, days).eqNullSafe(True)
+        kept = table.read_parts([part for part in parts if not part.lies_within(days)]).where(~inside)
+        table.rewrite(parts, kept.unionByName(accepted.where(inside)))
+
+    with Scratch(spark) as scratch:
+        with two_folder_writes(spark):
+            staged = concurrently(spark, *(partial(stage, scratch, name) for name in FACT_TABLES))
+        concurrently(spark, *(partial(repair, name, accepted) for name, accepted in zip(FACT_TABLES, staged)))
     return warehouse

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brokerloom.session import checkpoint_folder
@@ -24,8 +26,11 @@ class Scratch:
         """The path of a folder that does not exist yet."""
         return self._folders / self._folders.new_name()
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Keep rows as Parquet. Unlike a checkpoint, that can be read by column and skipped by filter."""
+    def store(self, rows: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+        """Keep rows as Parquet. Unlike a checkpoint, that can be read by column and skipped by filter.
+
+        The columns named in ``folders`` get a folder for each value, and come last in the result.
+        """
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.partitionBy(list(folders)).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

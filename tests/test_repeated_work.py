@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+import re
+from datetime import date, datetime
 from functools import partial
 
 import pytest
 
+from brokerloom.jobs.backfill import backfill
 from brokerloom.jobs.maintenance import recreate_tables
 from brokerloom.jobs.refresh import full_refresh, snapshot_clean
 from brokerloom.operators.cleaning import clean
@@ -15,7 +17,7 @@ from brokerloom.session import OPEN_FILES_SETTING, materialize
 from brokerloom.sources import exports
 from brokerloom.sources.table import ACCEPTED, PERIOD, Table
 from brokerloom.sources.warehouse import Warehouse
-from tests.datasets import land, staged, tuples
+from tests.datasets import frame, land, staged, tuples
 
 AUGUST_1, AUGUST_31 = date(2024, 8, 1), date(2024, 8, 31)
 READABLE = [{"position_id": "1", "gross_pnl": "$5"}] * 2 + [{"position_id": "x", "asset": ""}, {}]
@@ -118,3 +120,40 @@ def test_headers_and_records_are_put_together_in_one_scan(spark, tmp_path, monke
         assert tuples(landed.files, "header_text") == [('User ID,"Asset\n"',)]
         assert tuples(landed.lines, "line_text") == sorted((record,) for record in records)
     assert scans == [1]
+
+
+def august_trades(spark, days):
+    """Position n in the last second of day n. None gives a position with neither id nor time."""
+    rows = [(day, day and datetime(2024, 8, day, 23, 59, 59)) for day in days]
+    return frame(spark, "position_id BIGINT, position_created TIMESTAMP_NTZ", rows)
+
+
+def test_a_backfill_reads_only_the_folders_whose_rows_it_needs(spark, tmp_path, warehouse, monkeypatch):
+    warehouse.table("trades").replace(august_trades(spark, range(1, 32)))
+    lines = ["Position ID,Position created,Gross PNL", "50,2024-08-13,", "51,2024-08-13,junk"]
+    land(tmp_path / "retried", "trades", "2024-08-11", "\n".join(lines))
+    written, write_files = {}, Table._write_files
+
+    def noting_the_rows(table, rows, pending):
+        written[table._folder.path.removeprefix(f"{warehouse.root}/")] = rows
+        return write_files(table, rows, pending)
+
+    monkeypatch.setattr(Table, "_write_files", noting_the_rows)
+    backfill(spark, str(tmp_path / "retried"), warehouse.root, DayRange(date(2024, 8, 5), date(2024, 8, 20)))
+    stored_files = [file for file in written["trades"].inputFiles() if warehouse.root in file]
+    assert tuples(spark.read.parquet(*stored_files), "position_id") == [(day,) for day in range(19, 26)]
+    plan = written["quarantine/backfill_trades_rows"]._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(reason", plan)
+
+
+def test_a_backfill_keeps_repeats_other_days_and_missing_times_in_any_kind_of_folder(spark, tmp_path, warehouse):
+    table = warehouse.table("trades")
+    august_trades(spark, [None, 4, 5]).write.parquet(str(tmp_path / "shared"))
+    table.start_from(str(tmp_path / "shared"))
+    for days in ([None, 6], [11, 12, 12], [5, 11]):
+        table.append(august_trades(spark, days))
+    lines = ["Position ID,Position created", "50,2024-08-05", "50,2024-08-05", "50,2024-08-06", ",2024-08-07", "51,"]
+    land(tmp_path / "retried", "trades", "2024-08-05", "\n".join(lines))
+    backfill(spark, str(tmp_path / "retried"), warehouse.root, DayRange(date(2024, 8, 5), date(2024, 8, 11)))
+    assert [key for (key,) in tuples(table.read(), "position_id")] == [None, None, None, 4, 12, 12, 50, 50]
+    assert table.row_count() == 8
